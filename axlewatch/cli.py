@@ -1,0 +1,204 @@
+"""The command line: one command per job, each taking the addresses of its inputs and outputs."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from axlewatch.jobs import lake, nightly, serving, training, warehouse
+from axlewatch.models.forest import CONTAMINATION, SEED, IsolationForest
+from axlewatch.models.registry import MODEL_NAME, ModelRegistry
+from axlewatch.operators.codec import decode_measures, encode, timed
+from axlewatch.plans.catalog import named_queries
+from axlewatch.runtime import build_session
+from axlewatch.schemas import ALERT, DAILY, FEATURES, READING, REQUEST, SHIPMENT, SNAPSHOT
+from axlewatch.sources.locations import open_documents, open_table, open_topic
+from axlewatch.sources.tables import feature_snapshot, raw_lake
+from axlewatch.sources.topics import EARLIEST, LATEST
+from axlewatch.streaming import live
+from axlewatch.streaming.control import await_all
+
+_WIRE_FORMATS = {"readings": READING, "shipments": SHIPMENT}
+_TABLE = "a Parquet folder or jdbc:<database>#<table>"
+
+_ADDRESSES = {
+    "topic": "a folder of captured messages or kafka://<brokers>/<topic>",
+    "lake": "folder of the raw lake",
+    "documents": "a folder or mongodb://<hosts>/<database>.<collection>",
+    "checkpoint": "shared folder for the streams' checkpoints",
+    "source": f"the rows to publish: {_TABLE}",
+    "daily": f"the daily table: {_TABLE}",
+    "features": f"the feature table: {_TABLE}",
+    "alerts": f"the alert table: {_TABLE}",
+    "requests": f"the prediction requests: {_TABLE}",
+    "answers": f"the table to append the answers to: {_TABLE}",
+    "snapshot": "folder of a CSV feature snapshot",
+    "registry": "root folder of the model registry",
+    "data": "data folder with the fleet's tables",
+    "output": "folder to write Parquet to",
+}
+_SETTINGS = {
+    "name": {"default": MODEL_NAME, "help": "the model's registered name"},
+    "version": {"type": int, "help": "model version; else the promoted one, else the highest"},
+    "contamination": {"type": float, "default": CONTAMINATION, "help": "share of rows to flag"},
+    "seed": {"type": int, "default": SEED, "help": "seed of the forest"},
+    "starting": {"choices": [LATEST, EARLIEST], "default": LATEST, "help": "for a first start"},
+    "archive-every": {"default": live.ARCHIVE_EVERY, "help": "trigger of the archive"},
+    "score-every": {"default": live.SCORE_EVERY, "help": "trigger of the scoring"},
+    "once": {"action": "store_true", "help": "take what the topic holds, then stop"},
+    "kind": {"choices": list(_WIRE_FORMATS), "default": "readings", "help": "wire format"},
+    "load-no": {"type": int, "required": True, "help": "number to mark this load's rows with"},
+    "retry-delay": {"type": float, "default": nightly.RETRY_DELAY_SECONDS, "help": "in seconds"},
+}
+_FOREST = ("registry", "name", "contamination", "seed")
+
+
+def run_live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Archive the sensor topic and store its scored windows."""
+    job = live.start_live_job(
+        open_topic(spark, args.topic),
+        raw_lake(spark, args.lake),
+        open_documents(spark, args.documents),
+        args.checkpoint,
+        args.starting,
+        archive_every=None if args.once else args.archive_every,
+        score_every=None if args.once else args.score_every,
+    )
+    await_all(*job)
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a table of readings or shipment events to a topic."""
+    schema = _WIRE_FORMATS[args.kind]
+    payloads = encode(open_table(spark, args.source, schema).read(), schema)
+    open_topic(spark, args.topic).publish(payloads)
+
+
+def load_daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the daily table with the means of the whole lake."""
+    warehouse.load_daily_table(raw_lake(spark, args.lake), open_table(spark, args.daily, DAILY))
+
+
+def load_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the alerts that the warehouse lacks from the document store."""
+    windows = open_documents(spark, args.documents).read()
+    warehouse.load_alerts(windows, open_table(spark, args.alerts, ALERT), args.load_no)
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct the stored windows that lost late readings."""
+    readings = timed(decode_measures(open_topic(spark, args.topic).read()))
+    repairs = warehouse.repair_windows(readings, open_documents(spark, args.documents))
+    print(f"repaired {repairs.count()} windows")
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the lake into few large files by date, replacing what the output folder holds."""
+    lake.compact_lake(raw_lake(spark, args.lake), args.output)
+
+
+def append_features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the rows of a CSV snapshot to the feature table, creating it if absent."""
+    rows = feature_snapshot(spark, args.snapshot).read()
+    warehouse.append_features(open_table(spark, args.features, FEATURES), rows, SNAPSHOT.names)
+
+
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a forest on the feature table, evaluate it and register it."""
+    features = open_table(spark, args.features, FEATURES)
+    version = training.train_and_register(features, _registry(spark, args), _forest(args))
+    print(f"registered version {version}")
+
+
+def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Snapshot the feature table, fit a forest on the snapshot and register it."""
+    features = open_table(spark, args.features, FEATURES)
+    snapshot = feature_snapshot(spark, args.snapshot)
+    version = training.retrain(features, snapshot, _registry(spark, args), _forest(args))
+    print(f"registered version {version}")
+
+
+def run_nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the daily table, then retrain if that succeeded."""
+    version = nightly.refresh(
+        raw_lake(spark, args.lake),
+        open_table(spark, args.daily, DAILY),
+        open_table(spark, args.features, FEATURES),
+        feature_snapshot(spark, args.snapshot),
+        _registry(spark, args),
+        _forest(args),
+        retry_delay_seconds=args.retry_delay,
+    )
+    print(f"registered version {version}")
+
+
+def promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Promote the version with the best F1 on the feature table."""
+    features = open_table(spark, args.features, FEATURES)
+    training.promote_best(features, _registry(spark, args)).orderBy("model_rank").show()
+
+
+def score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a table of prediction requests."""
+    requests = open_table(spark, args.requests, REQUEST).read()
+    answers = serving.answer_requests(requests, _registry(spark, args), args.version)
+    open_table(spark, args.answers, serving.ANSWER).append(answers)
+
+
+def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query over a data folder and write its result to a new folder."""
+    named_queries()[args.query](spark, args.data).write.parquet(args.output)
+
+
+def _registry(spark: SparkSession, args: argparse.Namespace) -> ModelRegistry:
+    return ModelRegistry.named(spark, args.registry, args.name)
+
+
+def _forest(args: argparse.Namespace) -> IsolationForest:
+    return IsolationForest(contamination=args.contamination, seed=args.seed)
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("%", "%%")
+
+
+def _add_command(commands, name: str, described: Callable, *options: str) -> argparse.ArgumentParser:
+    parser = commands.add_parser(name, help=_summary(described), description=described.__doc__)
+    for option in options:
+        settings = _SETTINGS.get(option) or {"required": True, "help": _ADDRESSES[option]}
+        parser.add_argument(f"--{option}", **settings)
+    return parser
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="axlewatch", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
+        command = _add_command(commands, name, run, *options)
+        command.set_defaults(run=run)
+        return command
+
+    triggers = ("starting", "archive-every", "score-every", "once")
+    add("live", run_live, "topic", "lake", "documents", "checkpoint", *triggers)
+    add("publish", publish, "source", "topic", "kind")
+    add("load-daily", load_daily, "lake", "daily")
+    add("load-alerts", load_alerts, "documents", "alerts", "load-no")
+    add("repair", repair, "topic", "documents")
+    add("compact", compact, "lake", "output")
+    add("append-features", append_features, "snapshot", "features")
+    add("train", train, "features", *_FOREST)
+    add("retrain", retrain, "features", "snapshot", *_FOREST)
+    add("nightly", run_nightly, "lake", "daily", "features", "snapshot", *_FOREST, "retry-delay")
+    add("promote", promote, "features", "registry", "name")
+    add("score", score, "requests", "answers", "registry", "name", "version")
+    queries = add("query", run_query).add_subparsers(required=True, dest="query", metavar="query")
+    for name, query in named_queries().items():
+        _add_command(queries, name, query, "data", "output")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    args.run(SparkSession.getActiveSession() or build_session("axlewatch"), args)
