@@ -26,7 +26,10 @@ def event_time(text: str = "timestamp") -> Column:
     """The instant that ISO text names, or null. Text without an offset is in UTC."""
     clock = F.col(text)
     since_epoch = clock.try_cast("timestamp_ntz") - F.expr(_EPOCH)
-    as_utc = F.timestamp_micros(F.call_function("div", since_epoch, F.expr(_MICROSECOND)))
+    # The zone test is settled at planning time; where it holds, the plain cast halves the cost.
+    as_utc = F.when(
+        F.current_timezone().isin("UTC", "Etc/UTC"), clock.try_cast("timestamp")
+    ).otherwise(F.timestamp_micros(F.call_function("div", since_epoch, F.expr(_MICROSECOND))))
     return F.when(clock.rlike(_WITHOUT_OFFSET), as_utc).when(
         clock.rlike(_WITH_OFFSET), clock.try_cast("timestamp")
     )

@@ -22,6 +22,7 @@ from axlewatch.sources.tables import FileTable
 
 # About the most rows of one vehicle that a task holds at a time.
 TASK_ROWS = 65_536
+_VEHICLES_PER_TASK = 250
 
 _GROWN = record(vehicle_id="string", sample_size="integer", trees=ArrayType(ArrayType(NODE)))
 VEHICLE_MODEL = record(
@@ -69,12 +70,16 @@ def fit_per_vehicle(
         "vehicle_id", *MEASURES
     )
     sizes = rows.groupBy("vehicle_id").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > task_rows))
-    large_count = large.count()
+    sizes, is_large = materialize(sizes.where(F.col("size") >= min_rows)), F.col("size") > task_rows
+    vehicle_count, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
+    # A forest costs the same on few rows as on many, so tasks are sized by vehicles, not by bytes.
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, vehicle_count // _VEHICLES_PER_TASK)
     if not large_count:
-        return _fit_in_one_task(rows, forest, min_rows)
-    large = broadcast_if_small(large, large_count)
-    small_models = _fit_in_one_task(rows.join(large, "vehicle_id", "left_anti"), forest, min_rows)
+        return _fit_in_one_task(rows.repartition(tasks, "vehicle_id"), forest, min_rows)
+    large = broadcast_if_small(sizes.where(is_large), large_count)
+    small_rows = rows.join(large, "vehicle_id", "left_anti").repartition(tasks, "vehicle_id")
+    small_models = _fit_in_one_task(small_rows, forest, min_rows)
     return small_models.unionByName(_fit_in_shards(rows, large, forest, task_rows))
 
 

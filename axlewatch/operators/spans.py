@@ -20,22 +20,21 @@ def merge_spans(
     vehicle's merged span before.
 
     Spans are merged within each day first. Only a day's first and last result can continue in
-    another day, so no task sees more than one day of a vehicle or two rows for each of its days.
+    another day; they drop their day and meet in a second pass. So a group is never more than one
+    day of a vehicle, or two rows for each of its days.
     """
     totals = [*[F.sum(n).alias(n) for n in sums], *[F.max(n).alias(n) for n in maxima]]
     by_day = spans.withColumns(
         {"_day": period_no("start", DAY), "previous_end": F.lit(None).cast("timestamp")}
     )
     next_start = F.lead("start").over(Window.partitionBy("vehicle_id", "_day").orderBy("start"))
-    days = _merge(by_day, ["vehicle_id", "_day"], gap_seconds, totals).withColumn(
-        "_at_edge", F.col("previous_end").isNull() | next_start.isNull()
-    )
-    edges = _merge(days.where("_at_edge"), ["vehicle_id"], gap_seconds, totals)
-    return edges.unionByName(days.where(~F.col("_at_edge")).select(*edges.columns))
+    enclosed = F.col("previous_end").isNotNull() & next_start.isNotNull()
+    days = _merge(by_day, gap_seconds, totals).withColumn("_day", F.when(enclosed, F.col("_day")))
+    return _merge(days, gap_seconds, totals).drop("_day")
 
 
-def _merge(spans: DataFrame, keys: list[str], gap_seconds: int, totals: list[Column]) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy("start")
+def _merge(spans: DataFrame, gap_seconds: int, totals: list[Column]) -> DataFrame:
+    in_order = Window.partitionBy("vehicle_id", "_day").orderBy("start")
     gap = F.unix_micros("start") - F.unix_micros("previous_end")
     breaks_so_far = F.count_if(gap > gap_seconds * MICROS_PER_SECOND).over(
         in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -43,7 +42,7 @@ def _merge(spans: DataFrame, keys: list[str], gap_seconds: int, totals: list[Col
     return (
         spans.withColumn("previous_end", F.coalesce("previous_end", F.lag("end").over(in_order)))
         .withColumn("_run", breaks_so_far)
-        .groupBy(*keys, "_run")
+        .groupBy("vehicle_id", "_day", "_run")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),

@@ -1,15 +1,15 @@
 """Strict checks of outside input: prediction requests, sensor messages and CSV lines."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.operators.codec import MALFORMED, decode, with_event_time
+from axlewatch.functions.measures import is_finite
+from axlewatch.operators.codec import MALFORMED, MISTYPED, decode, with_event_time
 from axlewatch.operators.relational import with_computed
 from axlewatch.schemas import MEASURES, READING, SNAPSHOT, record
 
 _JSON_NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+\z"
+_REQUEST_NUMBERS = record(**dict.fromkeys(MEASURES, "double"))
 _REQUEST_TEXT = record(**dict.fromkeys(MEASURES, "string"))
 
 _CSV_HEADER = ",".join(SNAPSHOT.names)
@@ -22,10 +22,14 @@ def _is_int(number: Column) -> Column:
     return number.between(-(2**31), 2**31 - 1) & (number == F.rint(number))
 
 
+def _quoted_number(text: Column) -> Column:
+    return F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
+
+
 def _field_fault(measure: str) -> Column:
-    number = F.col(f"_{measure}")
-    reason = F.when(F.col(measure).isNull(), "missing").when(
-        number.isNull() | (F.abs(number) == math.inf), "not_number"
+    number = F.col(measure)
+    reason = F.when(number.isNull() & F.col("_texts")[measure].isNull(), "missing").when(
+        ~is_finite(measure), "not_number"
     )
     return reason.when(~_is_int(number), "not_integer") if measure == "rpm" else reason
 
@@ -40,23 +44,21 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     A request needs three finite numbers, bare or quoted, and a whole `rpm`. The measures of a
     rejected request are all null, so no model gives it a score.
     """
-    # Read as text, a bare number and a quoted one look alike and all else fails the pattern.
-    texts = decode(requests, _REQUEST_TEXT, payload="body")
-    numbers = {
-        f"_{name}": F.when(F.col(name).rlike(_JSON_NUMBER), F.col(name).try_cast("double"))
-        for name in MEASURES
-    }
+    # Only the few bodies with a field that is no bare number are read again, as text.
+    texts = F.when(F.col("payload_fault") == MISTYPED, F.from_json("body", _REQUEST_TEXT))
+    numbers = {name: F.coalesce(name, _quoted_number(F.col("_texts")[name])) for name in MEASURES}
     reasons = {name: _field_fault(name) for name in MEASURES}
     field_faults = F.array(*[_fault(name, reason) for name, reason in reasons.items()])
     faults = F.when(
         F.col("payload_fault") == MALFORMED, F.array(_fault("body", F.lit(MALFORMED)))
     ).otherwise(F.filter(field_faults, lambda fault: fault["reason"].isNotNull()))
     measures = [
-        F.when(F.col("accepted"), F.col(f"_{name}").try_cast(READING[name].dataType)).alias(name)
+        F.when(F.col("accepted"), F.col(name).try_cast(READING[name].dataType)).alias(name)
         for name in MEASURES
     ]
     return (
-        with_computed(texts, **numbers)
+        with_computed(decode(requests, _REQUEST_NUMBERS, payload="body"), _texts=texts)
+        .withColumns(numbers)
         .withColumn("accepted", F.coalesce(*reasons.values()).isNull())
         .select(*requests.columns, "accepted", *measures, faults.alias("faults"))
     )
