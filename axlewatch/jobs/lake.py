@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from axlewatch.functions.measures import coordinates, location_size
 from axlewatch.operators.codec import with_event_time
 from axlewatch.operators.daily import with_reading_date
-from axlewatch.runtime import materialize
+from axlewatch.runtime import materialize, paths_overlap
 from axlewatch.schemas import MEASURES, READING, fields_of, record
-from axlewatch.sources.tables import FileTable, Table
+from axlewatch.sources.lake import RawLake
+from axlewatch.sources.tables import FileTable
 
 DATED_READING = record(**fields_of(READING), reading_date="date")
 
@@ -25,7 +26,7 @@ def compact_lake(lake: FileTable, path: str, rows_per_file: int = ROWS_PER_FILE)
     is spread out while a light one stays whole.
     """
     compacted = FileTable(lake.spark, path, DATED_READING, partition_by="reading_date")
-    if f"{lake.path}/".startswith(f"{compacted.path}/") or path.startswith(f"{lake.path}/"):
+    if paths_overlap(lake.spark, lake.path, path):
         raise ValueError("the lake and its rewrite must be in separate folders")
 
     # A row's place in its file spreads even identical readings, and is the same after a retry.
@@ -66,11 +67,11 @@ def describe_partitions(compacted: FileTable) -> DataFrame:
     )
 
 
-def vehicle_history(lake: Table, vehicle_id: str, start: datetime, end: datetime) -> DataFrame:
+def vehicle_history(lake: RawLake, vehicle_id: str, start: datetime, end: datetime) -> DataFrame:
     """One vehicle's readings with an event time in [start, end). Only its folder is scanned."""
     event_time = F.col("event_time")
     return (
-        with_event_time(lake.read().where(F.col("vehicle_id") == vehicle_id))
+        with_event_time(lake.read_vehicle(vehicle_id))
         .where((event_time >= start) & (event_time < end))
         .select("vehicle_id", "event_time", *MEASURES, *coordinates())
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions.measures import is_usable
+from axlewatch.functions.metrics import LABEL
 from axlewatch.models.evaluation import rank_models, run_metrics
 from axlewatch.models.forest import IsolationForest
 from axlewatch.models.registry import RUN_METRICS, ModelRegistry
@@ -26,11 +27,10 @@ def train_and_register(
     The labels serve only the logged metrics, which are taken on `held_out` if that is given and
     on the training rows otherwise.
     """
-    rows = features.read()
-    model = (forest or IsolationForest()).fit(rows)
-    metrics = run_metrics(held_out.read() if held_out else rows, model).first().asDict()
-    usable = rows.where(is_usable(model.getInputCols()))
-    metrics["training_rows"] = usable.count() if held_out else metrics["scored_rows"]
+    model, trained_on = (forest or IsolationForest()).fit_transform(features.read(), LABEL)
+    verdicts = model.transform(held_out.read()) if held_out else trained_on
+    metrics = run_metrics(verdicts).first().asDict()
+    metrics["training_rows"] = trained_on.count() if held_out else metrics["scored_rows"]
     metrics.update(contamination=model.getContamination(), threshold=model.getThreshold())
     version = registry.register(model)
     registry.record_run(version, {name: metrics[name] for name in RUN_METRICS.names})

@@ -24,10 +24,10 @@ def _testable(rows: DataFrame, models: Models) -> DataFrame:
     return rows.where(is_labelled() & is_usable(inputs))
 
 
-def run_metrics(rows: DataFrame, model: IsolationForestModel) -> DataFrame:
-    """One row on a model over `rows`: how many it scores and flags, and its class-1 quality."""
+def run_metrics(verdicts: DataFrame) -> DataFrame:
+    """One row on a model's verdicts: how many rows it scored and flagged, and how well."""
     anomaly = F.col("anomaly")
-    counts = model.transform(rows).agg(
+    counts = verdicts.agg(
         F.count(anomaly).alias("scored_rows"),
         F.count_if(anomaly).alias("flagged_rows"),
         *confusion_counts(anomaly),

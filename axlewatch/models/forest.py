@@ -27,7 +27,7 @@ from axlewatch.functions.measures import is_usable
 from axlewatch.models import sampling
 from axlewatch.models.sampling import as_matrix, draw_samples, seeded_rng
 from axlewatch.models.trees import Scorer, grow
-from axlewatch.operators.quantiles import exact_quantiles, upper_level
+from axlewatch.operators.quantiles import as_series, exact_quantiles, upper_level
 from axlewatch.operators.relational import lookup
 from axlewatch.runtime import materialize
 from axlewatch.schemas import MEASURES, TREE, fields_of, record
@@ -51,6 +51,12 @@ def check_shippable(nodes: int) -> None:
         raise ValueError(f"{nodes} tree nodes exceed the {MAX_SHIPPED_NODES} that tasks may be sent")
 
 
+def _only(models: Mapping[int, IsolationForestModel]) -> IsolationForestModel:
+    if not models:
+        raise TooFewRows("an Isolation Forest needs at least two usable rows")
+    return models[0]
+
+
 def _param(name: str, doc: str, converter) -> Param:
     return Param(Params._dummy(), name, doc, converter)
 
@@ -112,10 +118,18 @@ class IsolationForest(
             raise ValueError("a forest needs at least one tree and two rows per tree")
 
     def _fit(self, dataset: DataFrame) -> IsolationForestModel:
-        models = self.fit_each(dataset, F.lit(0))
-        if not models:
-            raise TooFewRows("an Isolation Forest needs at least two usable rows")
-        return models[0]
+        return _only(self.fit_each(dataset, F.lit(0)))
+
+    def fit_transform(self, rows: DataFrame, *kept: str) -> tuple[IsolationForestModel, DataFrame]:
+        """The fitted model, and the `kept` columns of its training rows with their verdicts.
+
+        Finding the threshold scores every row anyway, so this spares `transform` a second pass.
+        """
+        model = _only(self._grow_models(self._points(rows, F.lit(0))))
+        usable = rows.where(is_usable(self.getInputCols()))
+        scored = materialize(usable.select(*kept, model.score().alias("isolation_score")))
+        self._calibrate({0: model}, as_series(scored, ["isolation_score"]))
+        return model, model.judge(scored)
 
     def fit_each(self, rows: DataFrame, forest_no: Column) -> dict[int, IsolationForestModel]:
         """Fit a forest for each of a few numbered sets of rows, sharing every pass over the data.
@@ -123,26 +137,12 @@ class IsolationForest(
         A set with fewer than two usable rows gets no forest.
         """
         points = self._points(rows, forest_no)
-        sizes = self._sizes(points)
-        if not sizes:
-            return {}
-        sample_sizes = {number: min(size, self.getMaxSamples()) for number, size in sizes.items()}
-        check_shippable(2 * self.getNumTrees() * sum(sample_sizes.values()))
-        trees = self._grow(points, sizes).toArrow()
-        models = {
-            number: IsolationForestModel(
-                trees.filter(pc.field("forest_no") == number),
-                inputCols=self.getInputCols(),
-                contamination=self.getContamination(),
-                sampleSize=sample_size,
-            )
-            for number, sample_size in sample_sizes.items()
-        }
-        score = score_by_model(models, F.col("forest_no"))
-        scores = points.select(F.col("forest_no").alias("series"), score.alias("value"), "copies")
-        levels = dict.fromkeys(models, [upper_level(self.getContamination())])
-        cuts = exact_quantiles(materialize(scores), levels)
-        return {no: model.setThreshold(cuts[no].values[0]) for no, model in models.items()}
+        models = self._grow_models(points)
+        if models:
+            score = score_by_model(models, F.col("forest_no")).alias("value")
+            scores = points.select(F.col("forest_no").alias("series"), score, "copies")
+            self._calibrate(models, materialize(scores))
+        return models
 
     def trace(self, rows: DataFrame) -> DataFrame:
         """The nodes that `fit` grows, each with the `row_ids` (first of `idCols`) that reach it."""
@@ -163,6 +163,28 @@ class IsolationForest(
         sizes = points.groupBy("forest_no").agg(F.sum("copies").alias("size"))
         return dict(sizes.where(F.col("size") >= 2).collect())
 
+    def _grow_models(self, points: DataFrame) -> dict[int, IsolationForestModel]:
+        sizes = self._sizes(points)
+        if not sizes:
+            return {}
+        sample_sizes = {number: min(size, self.getMaxSamples()) for number, size in sizes.items()}
+        check_shippable(2 * self.getNumTrees() * sum(sample_sizes.values()))
+        trees = self._grow(points, sizes).toArrow()
+        return {
+            number: IsolationForestModel(
+                trees.filter(pc.field("forest_no") == number),
+                inputCols=self.getInputCols(),
+                contamination=self.getContamination(),
+                sampleSize=sample_size,
+            )
+            for number, sample_size in sample_sizes.items()
+        }
+
+    def _calibrate(self, models: Mapping[int, IsolationForestModel], scores: DataFrame) -> None:
+        levels = dict.fromkeys(models, [upper_level(self.getContamination())])
+        for number, cut in exact_quantiles(scores, levels).items():
+            models[number].setThreshold(cut.values[0])
+
     def _grow(self, points: DataFrame, sizes: Mapping[int, int], traced: str = "") -> DataFrame:
         inputs, seed, max_samples = self.getInputCols(), self.getSeed(), self.getMaxSamples()
         schema = record(forest_no="long", **fields_of(TREE))
@@ -238,11 +260,13 @@ class IsolationForestModel(Model, _ForestParams, MLReadable, MLWritable):
 
         return isolation_score(*(inputs or self.getInputCols()))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def judge(self, scored: DataFrame) -> DataFrame:
+        """Add `anomaly` and `prediction` to rows that have their `isolation_score`."""
         anomaly = F.col("isolation_score") > self.getThreshold()
-        return dataset.withColumn("isolation_score", self.score()).withColumns(
-            {"anomaly": anomaly, "prediction": 1 - 2 * anomaly.cast("int")}
-        )
+        return scored.withColumns({"anomaly": anomaly, "prediction": 1 - 2 * anomaly.cast("int")})
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.judge(dataset.withColumn("isolation_score", self.score()))
 
     def write(self) -> DefaultParamsWriter:
         return _ModelWriter(self)

@@ -1,10 +1,10 @@
 """One forest per vehicle. There are as many as the fleet is large, so they stay in a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
@@ -83,6 +83,57 @@ def fit_per_vehicle(
     return small_models.unionByName(_fit_in_shards(rows, large, forest, task_rows))
 
 
+def score_per_vehicle(
+    readings: DataFrame, models: DataFrame, id_columns: Sequence[str], task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Add `isolation_score` and `anomaly` from each reading's own vehicle's forest.
+
+    Both are null for a reading that is not usable or whose vehicle has no forest. The forests are
+    shuffled to their readings, and `id_columns`, which identify a reading, spread a busy vehicle's.
+    """
+    rows = materialize(readings)
+    scorable = F.col("vehicle_id").isNotNull() & is_usable()
+    sizes = materialize(rows.where(scorable).groupBy("vehicle_id").agg(F.count("*").alias("size")))
+    large = sizes.where(F.col("size") > task_rows)
+    shard = F.coalesce(F.pmod(F.xxhash64(*id_columns), _shards(task_rows)), F.lit(0))
+    sharded = (
+        rows.where(scorable)
+        .join(broadcast_if_small(large, large.count()), "vehicle_id", "left")
+        .select(*readings.columns, shard.alias("shard"))
+    )
+    scored = _score_in_shards(sharded, models.join(sizes, "vehicle_id"), task_rows, "threshold")
+    anomaly = F.col("isolation_score") > F.col("threshold")
+    verdicts = scored.select(*readings.columns, "isolation_score", anomaly.alias("anomaly"))
+    return verdicts.unionByName(rows.where(~scorable), allowMissingColumns=True)
+
+
+def _shards(task_rows: int) -> Column:
+    return F.ceil(F.col("size") / task_rows)
+
+
+def _score_in_shards(rows: DataFrame, models: DataFrame, task_rows: int, *copied: str) -> DataFrame:
+    """Score usable rows, each in its `shard`, and give them the `copied` columns of their model."""
+    schema = record(**fields_of(rows.schema), isolation_score="double")
+    for name in copied:
+        schema.add(name, models.schema[name].dataType)
+    added_fields = list(to_arrow_schema(schema))[len(rows.columns) :]
+
+    def score_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
+        added = [pa.nulls(len(shard), field.type) for field in added_fields]
+        if len(shard) and len(model):
+            scorer = Scorer(model["trees"][0].values, model["sample_size"][0].as_py())
+            scores = pa.array(scorer(as_matrix(shard.select(MEASURES).columns)))
+            added = [scores, *[pa.repeat(model[name][0], len(shard)) for name in copied]]
+        for field, column in zip(added_fields, added):
+            shard = shard.append_column(field, column)
+        return shard
+
+    each_shard = F.explode(F.sequence(F.lit(0).cast("long"), _shards(task_rows) - 1))
+    spread = models.select("vehicle_id", each_shard.alias("shard"), "sample_size", "trees", *copied)
+    keys = ("vehicle_id", "shard")
+    return rows.groupBy(*keys).cogroup(spread.groupBy(*keys)).applyInArrow(score_shard, schema)
+
+
 def _vehicle_rng(seed: int, vehicle_id: str) -> np.random.Generator:
     return seeded_rng(seed, *vehicle_id.encode())
 
@@ -142,30 +193,19 @@ def _fit_in_shards(
         trees, _ = grow(as_matrix(pool.select(MEASURES).columns), samples, rng)
         return as_row(trees, vehicle_id=vehicle_id, sample_size=sample_size)
 
-    def score_shard(points: pa.Table, model: pa.Table) -> pa.Table:
-        scorer = Scorer(model["trees"][0].values, model["sample_size"][0].as_py())
-        scores = scorer(as_matrix(points.select(MEASURES).columns))
-        return points.select(["vehicle_id", "copies"]).append_column("score", pa.array(scores))
-
     sized = rows.join(sizes, "vehicle_id")
     points = materialize(sampling.as_points(sized, ["vehicle_id", "size", *MEASURES], seed))
     pool_rows = max(task_rows, sampling.pool_size(max_samples))
     pools = sampling.draw_pools(points.withColumn("rate", pool_rows / F.col("size")), pools=1)
     models = materialize(pools.groupBy("vehicle_id").applyInArrow(grow_forest, _GROWN))
 
-    shards = F.ceil(F.col("size") / task_rows)
-    point_shards = points.select(
-        "vehicle_id", F.pmod("fingerprint", shards).alias("shard"), *MEASURES, "copies"
-    )
-    model_shards = models.join(sizes, "vehicle_id").withColumn(
-        "shard", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1))
-    )
-    scores = (
-        point_shards.groupBy("vehicle_id", "shard")
-        .cogroup(model_shards.groupBy("vehicle_id", "shard"))
-        .applyInArrow(score_shard, "vehicle_id string, copies long, score double")
+    shard = F.pmod("fingerprint", _shards(task_rows)).alias("shard")
+    sharded = points.select("vehicle_id", shard, *MEASURES, "copies")
+    tallies = (
+        _score_in_shards(sharded, models.join(sizes, "vehicle_id"), task_rows)
+        .groupBy("vehicle_id", F.col("isolation_score").alias("score"))
+        .agg(F.sum("copies").alias("copies"))
     )
-    tallies = scores.groupBy("vehicle_id", "score").agg(F.sum("copies").alias("copies"))
     above = F.col("copies_before") > rank_below(level)
     calibration = (
         rank_values(tallies, ["vehicle_id"], "score")

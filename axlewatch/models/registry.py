@@ -130,7 +130,9 @@ class ModelRegistry:
         self._add(self._promotions, {"model_version": version, "promoted_at": _now()})
 
     def promoted_version(self) -> int | None:
-        last = self._promotions.read_or_empty().orderBy(F.desc("promoted_at")).first()
+        if not self._promotions.exists():
+            return None
+        last = self._promotions.read().orderBy(F.desc("promoted_at")).first()
         return last and last.model_version
 
     def serving_model(self, version: int | None = None) -> IsolationForestModel:

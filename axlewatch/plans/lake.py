@@ -12,7 +12,7 @@ from axlewatch.operators import daily, fleet, rolling, spans, wear
 from axlewatch.operators.codec import timed
 from axlewatch.operators.windows import Rule, peak_load_rule, scored_windows, vibration_windows
 from axlewatch.plans.workspace import Workspace, utc
-from axlewatch.sources.tables import raw_lake
+from axlewatch.sources.lake import RawLake
 
 # The id that units leave the factory with, and the fortnight that is extracted by default.
 FACTORY_ID = "unit-000000"
@@ -115,6 +115,6 @@ def vehicle_history_extract(
 ) -> DataFrame:
     """Lay the lake out by vehicle, then pull one vehicle's readings for a period from it."""
     work = Workspace(spark, data_dir)
-    by_vehicle = raw_lake(spark, work.path("lake"))
+    by_vehicle = RawLake(spark, work.path("lake"))
     by_vehicle.append(work.lake.read())
     return vehicle_history(by_vehicle, vehicle_id, *period)

@@ -13,7 +13,7 @@ from axlewatch.plans.workspace import Workspace, utc
 from axlewatch.runtime import materialize
 from axlewatch.schemas import MEASURES
 from axlewatch.sources.documents import JsonDocuments
-from axlewatch.sources.tables import FileTable, raw_lake
+from axlewatch.sources.lake import RawLake
 from axlewatch.sources.topics import EARLIEST, FileTopic, Topic
 from axlewatch.streaming import ingest, monitor
 from axlewatch.streaming.control import Consumer, await_all
@@ -110,14 +110,14 @@ def late_window_repair(spark: SparkSession, data_dir: str, stop: datetime = MIDN
 
 
 def stream_live_triggers(spark: SparkSession, data_dir: str, start: datetime = MIDNIGHT) -> DataFrame:
-    """Run the live job on its real triggers while messages arrive; return one row per batch.
+    """Run the live job on its real triggers while messages arrive; return what each stream read.
 
     Messages from `start` on arrive while the job runs. It is stopped once it has read them, which
     takes until the archive's next 30-second trigger.
     """
     work = Workspace(spark, data_dir)
     topic = FileTopic(spark, work.path("topic"))
-    progress = work.new_table("progress", monitor.PROGRESS)
+    progress = monitor.ProgressLog(spark, work.path("progress"))
     backlog, arrivals = split_at(work.sensor_topic.read(), [start])
     topic.append(backlog)
     job = start_live_job(topic, _lake(work), _documents(work), work.path("checkpoint"), EARLIEST)
@@ -128,9 +128,9 @@ def stream_live_triggers(spark: SparkSession, data_dir: str, start: datetime = M
     finally:
         for query in job:
             query.stop()
-    monitor.record_progress(job._asdict(), progress)
+    progress.record(job._asdict())
     return (
-        monitor.logged_batches(progress)
+        progress.batches()
         .groupBy("stream")
         .agg(
             F.sum("messages").alias("messages_read"),
@@ -143,10 +143,10 @@ def consumer_lag_monitor(spark: SparkSession, data_dir: str, stop: datetime = MI
     """Measure both live streams' lag after an outage from `stop` on, and again once they caught up."""
     work = Workspace(spark, data_dir)
     topic = FileTopic(spark, work.path("topic"))
-    progress = work.new_table("progress", monitor.PROGRESS)
+    progress = monitor.ProgressLog(spark, work.path("progress"))
 
     def catch_up() -> None:
-        monitor.record_progress(_drain_live_job(work, topic)._asdict(), progress)
+        progress.record(_drain_live_job(work, topic)._asdict())
 
     def measure(moment: str) -> DataFrame:
         lag = monitor.consumer_lag(topic.read(), progress)
@@ -161,8 +161,8 @@ def consumer_lag_monitor(spark: SparkSession, data_dir: str, stop: datetime = MI
     return behind.unionByName(measure("caught_up"))
 
 
-def _lake(work: Workspace) -> FileTable:
-    return raw_lake(work.spark, work.path("lake"))
+def _lake(work: Workspace) -> RawLake:
+    return RawLake(work.spark, work.path("lake"))
 
 
 def _documents(work: Workspace) -> JsonDocuments:

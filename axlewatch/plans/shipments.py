@@ -23,7 +23,7 @@ def shipment_stream_archive(
 ) -> DataFrame:
     """Archive the shipment topic across a restart and return the archive: one row per message."""
     work = Workspace(spark, data_dir)
-    archive = work.new_table("archive", streams.ARCHIVED_SHIPMENT)
+    archive = work.new_table("archive", streams.ARCHIVED)
     work.replay_shipments(lambda consumer: streams.archive_shipments(consumer, archive), [stop])
     return archive.read().drop("timestamp")
 

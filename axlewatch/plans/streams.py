@@ -17,11 +17,10 @@ from axlewatch.streaming.control import await_all
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages set aside because decoding would silently turn them into nulls, and why."""
     work = Workspace(spark, data_dir)
-    accepted = work.new_table("accepted", ingest.TRACED_READING)
-    quarantine = work.new_table("quarantine", ingest.QUARANTINED)
-    work.replay_sensors(lambda consumer: ingest.quarantine_messages(consumer, accepted, quarantine))
+    output = ingest.SortedMessages.in_folder(spark, work.path("messages"))
+    work.replay_sensors(lambda consumer: ingest.quarantine_messages(consumer, output))
     size = F.octet_length("payload").alias("payload_bytes")
-    return quarantine.read().select(*MESSAGE_KEY, "reason", size)
+    return output.quarantine.read().select(*MESSAGE_KEY, "reason", size)
 
 
 def stream_drop_redeliveries(

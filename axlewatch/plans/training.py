@@ -8,12 +8,14 @@ from axlewatch.jobs.training import retrain, train_and_register, train_on_days
 from axlewatch.models.evaluation import cross_validate
 from axlewatch.models.forest import IsolationForest, IsolationForestModel
 from axlewatch.models.logistic import fit_logistic
-from axlewatch.models.per_vehicle import VehicleModels, fit_per_vehicle
+from axlewatch.models.per_vehicle import VehicleModels, fit_per_vehicle, score_per_vehicle
 from axlewatch.models.registry import RUN_METRICS
+from axlewatch.operators.codec import decode
 from axlewatch.operators.daily import daily_means
 from axlewatch.plans.workspace import Workspace, empty_without_model
-from axlewatch.schemas import DAILY, SNAPSHOT, fields_of, record
-from axlewatch.sources.tables import feature_snapshot, raw_lake
+from axlewatch.schemas import DAILY, MEASURES, MESSAGE_KEY, READING, SNAPSHOT, fields_of, record
+from axlewatch.sources.lake import RawLake
+from axlewatch.sources.tables import feature_snapshot
 from axlewatch.streaming.live import archive_readings
 
 _SCORED = {"isolation_score": "double", "threshold": "double"}
@@ -89,7 +91,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def messages_to_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic, load the daily table, train on it and judge every vehicle-day."""
     work = Workspace(spark, data_dir)
-    archive = raw_lake(spark, work.path("lake"))
+    archive = RawLake(spark, work.path("lake"))
     work.replay_sensors(lambda consumer: archive_readings(consumer, archive))
 
     # The new archive reads an empty id back as null, so the older readings must agree.
@@ -106,10 +108,15 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_vehicle_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a forest for each vehicle with enough readings, and describe each."""
+    return _vehicle_models(Workspace(spark, data_dir)).drop("sample_size", "trees")
+
+
+def per_vehicle_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the topic, judged by a forest of its own vehicle's archived readings."""
     work = Workspace(spark, data_dir)
-    models = VehicleModels(spark, work.path("vehicle_models"))
-    models.replace(fit_per_vehicle(work.lake.read()))
-    return models.read().drop("sample_size", "trees")
+    wanted = ("vehicle_id", *MEASURES)
+    readings = decode(work.sensor_topic.read(), READING, wanted).select(*MESSAGE_KEY, *wanted)
+    return score_per_vehicle(readings, _vehicle_models(work), MESSAGE_KEY).drop(*MEASURES)
 
 
 def label_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +126,9 @@ def label_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_verdicts(rows: DataFrame, model: IsolationForestModel) -> DataFrame:
     return model.transform(rows).withColumn("threshold", F.lit(model.getThreshold()))
+
+
+def _vehicle_models(work: Workspace) -> DataFrame:
+    models = VehicleModels(work.spark, work.path("vehicle_models"))
+    models.replace(fit_per_vehicle(work.lake.read()))
+    return models.read()

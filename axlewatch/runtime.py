@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -22,7 +23,7 @@ SESSION_DEFAULTS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. No result depends on them."""
+    """A session with the defaults above, on which no result depends, and then `settings`."""
     merged = {**SESSION_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
@@ -59,8 +60,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def paths_overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths, however they are spelt, are the same or one lies inside the other."""
+
+    def in_full(path: str) -> str:
+        file_system, location = _locate(spark, path)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    shorter, longer = sorted(map(in_full, (one, other)), key=len)
+    return longer.startswith(shorter)
+
+
+def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def local_frame(spark: SparkSession, schema: StructType, rows: Sequence[Mapping] = ()) -> DataFrame:

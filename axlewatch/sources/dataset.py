@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from axlewatch.schemas import CSV_LINE, FEATURES, READING, REQUEST, SHIPMENT
+from axlewatch.schemas import CSV_LINE, FEATURES, REQUEST, SHIPMENT
+from axlewatch.sources.lake import RawLake
 from axlewatch.sources.tables import FileTable
 from axlewatch.sources.topics import FileTopic
 
@@ -15,7 +16,7 @@ class FleetData:
         def table(name: str, schema: StructType) -> FileTable:
             return FileTable(spark, f"{folder}/{name}.parquet", schema)
 
-        self.lake = table("raw_readings", READING)
+        self.lake = RawLake(spark, f"{folder}/raw_readings.parquet")
         self.features = table("features", FEATURES)
         self.csv_lines = table("feature_csv_lines", CSV_LINE)
         self.requests = table("predict_requests", REQUEST)

@@ -69,6 +69,8 @@ class JsonDocuments:
 class MongoDocuments:
     """Documents in a MongoDB collection, through its Spark connector (version 10 or later)."""
 
+    connector = "mongodb"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -85,9 +87,9 @@ class MongoDocuments:
         self.upsert(windows)
 
     def upsert(self, windows: DataFrame) -> None:
-        writer = as_documents(windows).write.format("mongodb").options(**self._options)
+        writer = as_documents(windows).write.format(self.connector).options(**self._options)
         writer.save(mode="append", operationType="replace", upsertDocument="true")
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("mongodb").schema(DOCUMENT).options(**self._options)
+        reader = self.spark.read.format(self.connector).schema(DOCUMENT).options(**self._options)
         return as_windows(reader.load())

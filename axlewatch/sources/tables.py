@@ -105,15 +105,6 @@ class FileTable:
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
-def raw_lake(spark: SparkSession, path: str) -> FileTable:
-    """The archive of raw readings: Parquet with one folder per vehicle.
-
-    The fixed schema keeps ids such as `007` as text. A folder name cannot tell an empty id from a
-    missing one, so both read back as null.
-    """
-    return FileTable(spark, path, READING, partition_by="vehicle_id")
-
-
 def feature_snapshot(spark: SparkSession, path: str) -> FileTable:
     """Measures and label as CSV files with a header each, which read back without loss."""
     options = {"header": "true", "positiveInf": "Infinity", "negativeInf": "-Infinity"}

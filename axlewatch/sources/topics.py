@@ -32,6 +32,8 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic. `options` go to Spark's Kafka connector, which must be on the class path."""
 
+    connector = "kafka"
+
     def __init__(
         self, spark: SparkSession, brokers: str, name: str, options: Mapping[str, str] | None = None
     ):
@@ -47,11 +49,12 @@ class KafkaTopic:
 
     def publish(self, payloads: DataFrame) -> None:
         values = payloads.select(F.col("payload").alias("value"))
-        values.write.format("kafka").options(**self._options, topic=self.name).save(mode="append")
+        writer = values.write.format(self.connector).options(**self._options, topic=self.name)
+        writer.save(mode="append")
 
     def _subscribe(self, reader, starting: str) -> DataFrame:
         options = {**self._options, "subscribe": self.name, "startingOffsets": starting}
-        records = reader.format("kafka").options(**options).load()
+        records = reader.format(self.connector).options(**options).load()
         partition = F.col("partition").cast("long")
         return records.select(partition, "offset", "timestamp", "value").toDF(*MESSAGE.names)
 

@@ -1,5 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ STATE_DEFAULTS = {
 }
 
 _POLL_SECONDS = 0.2
+_HEARTBEAT_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -74,12 +76,18 @@ def per_batch(rows: DataFrame, handle: Callable[[DataFrame, Delivery], None]) ->
     return rows.writeStream.foreachBatch(deliver)
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. The first failure stops the others and is raised."""
+def await_all(*queries: StreamingQuery, heartbeat: Callable[[], None] | None = None) -> None:
+    """Wait until all queries have ended. The first failure stops the others and is raised.
+
+    `heartbeat` is called every minute meanwhile, and once more when all have ended well.
+    """
     try:
-        running = queries
+        running, last_beat = queries, time.monotonic()
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            if heartbeat and (not running or time.monotonic() - last_beat > _HEARTBEAT_SECONDS):
+                heartbeat()
+                last_beat = time.monotonic()
     finally:
         for query in queries:
             if query.isActive:

@@ -1,5 +1,7 @@
 """Streams that clean the sensor topic or keep tables current from it."""
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,18 @@ TIMED_READING = record(vehicle_id="string", event_time="timestamp", **fields_of(
 VEHICLE_STATE = record(**fields_of(TIMED_READING), lat="double", lon="double", readings="long")
 
 
+class SortedMessages(NamedTuple):
+    """Where validation sends good messages, as readings, and bad ones, with their bytes."""
+
+    accepted: FileTable
+    quarantine: FileTable
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, path: str) -> Self:
+        accepted = FileTable(spark, f"{path}/accepted", TRACED_READING)
+        return cls(accepted, FileTable(spark, f"{path}/quarantine", QUARANTINED))
+
+
 def _of_known_vehicles(readings: DataFrame) -> DataFrame:
     return timed(readings.where(F.col("vehicle_id").isNotNull()))
 
@@ -28,32 +42,40 @@ def log_readings(consumer: Consumer, log: FileTable) -> StreamingQuery:
     return consumer.start(log.stream_writer(decode(consumer.messages(), READING)))
 
 
-def quarantine_messages(
-    consumer: Consumer, accepted: FileTable, quarantine: FileTable
-) -> StreamingQuery:
-    """Send each message to `accepted` (`TRACED_READING`) or to `quarantine` (`QUARANTINED`)."""
+def quarantine_messages(consumer: Consumer, output: SortedMessages) -> StreamingQuery:
+    """Send each message to exactly one of the two outputs, decoding it once for both."""
 
     def route(batch: DataFrame, delivery: Delivery) -> None:
         good = F.col("reason").isNull()
         checked = batch.withColumn("payload", F.when(~good, F.col("payload"))).persist()
         try:
-            accepted.write_batch(checked.where(good), delivery)
-            quarantine.write_batch(checked.where(~good), delivery)
+            output.accepted.write_batch(checked.where(good), delivery)
+            output.quarantine.write_batch(checked.where(~good), delivery)
         finally:
             checked.unpersist()
 
     return consumer.start(per_batch(validate_messages(consumer.messages()), route))
 
 
-def drop_redeliveries(consumer: Consumer, output: FileTable) -> StreamingQuery:
+def drop_redeliveries(
+    consumer: Consumer, output: FileTable, memory: str | None = None
+) -> StreamingQuery:
     """Append each distinct reading (`TIMED_READING`) on its first arrival only.
 
-    A copy may come days later, so there is no watermark and the state holds every reading seen.
+    A copy may come at any time, so by default the state holds every reading ever seen. Where
+    senders give up after a known time, pass it as `memory`, such as "7 days", to bound the state.
+    It runs on the broker's clock, so a wrong clock in a vehicle cannot make its readings late.
     """
-    readings = _of_known_vehicles(decode_measures(consumer.messages())).select(TIMED_READING.names)
     # State keys are compared as bytes; adding zero makes -0.0 the same as 0.0.
-    canonical = readings.withColumns({measure: F.col(measure) + 0 for measure in MEASURES})
-    return consumer.start(output.stream_writer(canonical.dropDuplicates()))
+    readings = _of_known_vehicles(decode_measures(consumer.messages())).select(
+        "broker_time", "vehicle_id", "event_time", *[(F.col(n) + 0).alias(n) for n in MEASURES]
+    )
+    if memory:
+        recent = readings.withWatermark("broker_time", memory)
+        first_arrivals = recent.dropDuplicatesWithinWatermark(TIMED_READING.names)
+    else:
+        first_arrivals = readings.drop("broker_time").dropDuplicates()
+    return consumer.start(output.stream_writer(first_arrivals))
 
 
 def update_daily_table(consumer: Consumer, daily: DailyLedger) -> StreamingQuery:

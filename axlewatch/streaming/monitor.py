@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from axlewatch.functions.clock import MICROS_PER_SECOND
 from axlewatch.operators.relational import fields, summary_rows
@@ -26,42 +27,53 @@ PROGRESS = record(
 )
 
 
-def record_progress(queries: Mapping[str, StreamingQuery], log: FileTable) -> None:
-    """Append the named queries' recent batches to a `PROGRESS` log, which outlasts restarts."""
-    entries = []
-    for stream, query in queries.items():
-        for batch in query.recentProgress:
-            if "addBatch" not in batch.durationMs:
-                continue
-            position = batch.observedMetrics.get(POSITION_METRIC)
-            entries.append(
-                {
-                    "stream": stream,
-                    "query_id": str(batch.id),
-                    "batch_id": batch.batchId,
-                    "started_at": datetime.fromisoformat(batch.timestamp),
-                    "seconds": batch.batchDuration / 1000,
-                    "messages": batch.numInputRows,
-                    "dropped_as_late": sum(s.numRowsDroppedByWatermark for s in batch.stateOperators),
-                    "position_micros": position and position.micros,
-                }
-            )
-    log.append(local_frame(log.spark, PROGRESS, entries).coalesce(1))
-
-
-def logged_batches(log: FileTable) -> DataFrame:
-    """Each batch once, however often it was recorded."""
-    return log.read().dropDuplicates(["query_id", "batch_id"])
-
-
-def consumer_lag(messages: DataFrame, log: FileTable) -> DataFrame:
+class ProgressLog(FileTable):
+    """One row per micro-batch. Unlike the progress that Spark keeps, it outlasts a restart."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, PROGRESS)
+        self._last_recorded: dict[str, int] = {}
+
+    def record(self, queries: Mapping[str, StreamingQuery]) -> None:
+        """Append the batches that the named queries have finished since the last call."""
+        entries = [
+            _entry(stream, batch)
+            for stream, query in queries.items()
+            for batch in query.recentProgress
+            if "addBatch" in batch.durationMs
+            and batch.batchId > self._last_recorded.get(str(batch.id), -1)
+        ]
+        if entries:
+            self.append(local_frame(self.spark, PROGRESS, entries).coalesce(1))
+            self._last_recorded.update({entry["query_id"]: entry["batch_id"] for entry in entries})
+
+    def batches(self) -> DataFrame:
+        """Each batch once, however often it was recorded."""
+        return self.read_or_empty().dropDuplicates(["query_id", "batch_id"])
+
+
+def _entry(stream: str, batch: StreamingQueryProgress) -> dict:
+    position = batch.observedMetrics.get(POSITION_METRIC)
+    return {
+        "stream": stream,
+        "query_id": str(batch.id),
+        "batch_id": batch.batchId,
+        "started_at": datetime.fromisoformat(batch.timestamp),
+        "seconds": batch.batchDuration / 1000,
+        "messages": batch.numInputRows,
+        "dropped_as_late": sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
+        "position_micros": position and position.micros,
+    }
+
+
+def consumer_lag(messages: DataFrame, log: ProgressLog) -> DataFrame:
     """Per logged stream: what it has read, at what rate, and what still waits among `messages`.
 
     `dropped_as_late` is Spark's count of what reached the state behind the watermark. It is taken
     after pre-aggregation, so late readings of one vehicle, window and batch count once.
     """
     streams = (
-        logged_batches(log)
+        log.batches()
         .groupBy("stream")
         .agg(
             F.count("*").alias("batches"),

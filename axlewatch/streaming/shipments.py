@@ -11,7 +11,7 @@ from axlewatch.sources.keyed import KeyedTable
 from axlewatch.sources.tables import FileTable
 from axlewatch.streaming.control import Consumer, per_batch
 
-ARCHIVED_SHIPMENT = record(
+ARCHIVED = record(
     **fields_of(MESSAGE, *MESSAGE_KEY),
     shipment_id="string",
     event_time="timestamp",
@@ -29,7 +29,7 @@ HOURLY_RISK = record(
 
 
 def archive_shipments(consumer: Consumer, archive: FileTable) -> StreamingQuery:
-    """Append an `ARCHIVED_SHIPMENT` per message, late and malformed ones too."""
+    """Append an `ARCHIVED` event per message, late and malformed ones too."""
     events = with_event_time(decode(consumer.messages(), SHIPMENT))
     return consumer.start(archive.stream_writer(events))
 
