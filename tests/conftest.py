@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from axlewatch.runtime import build_session
+from tests import awkward_fleet
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +16,7 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Small inputs must still cross partition borders, as large ones do.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -37,3 +38,37 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward_fleet.write(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """A data folder with stored models and no other rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    awkward_fleet.write(folder, empty=True)
+    return str(folder)
+
+
+@pytest.fixture
+def folder(tmp_path) -> str:
+    return str(tmp_path)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings until the test ends."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from axlewatch.runtime import local_frame
-from axlewatch.schemas import MESSAGE, READING
+from axlewatch.schemas import MESSAGE, READING, REQUEST
 
 ORIGIN = datetime(2025, 1, 1, tzinfo=timezone.utc)
 NAN = float("nan")
@@ -24,7 +24,7 @@ def seconds_of(time: datetime) -> float:
     return (time - ORIGIN).total_seconds()
 
 
-def reading(seconds: float = 0, vibration: float | None = 1.0, vehicle_id="van-1", **fields) -> dict:
+def reading(seconds: float = 0, vibration=1.0, vehicle_id="van-1", **fields) -> dict:
     return {
         "vehicle_id": vehicle_id,
         "timestamp": at(seconds).replace(tzinfo=None).isoformat(),
@@ -54,6 +54,15 @@ def messages_frame(spark, payloads, first_offset: int = 0) -> DataFrame:
     return local_frame(spark, MESSAGE, messages)
 
 
+def requests_frame(spark, bodies, first_id: int = 0, received_at: datetime = ORIGIN) -> DataFrame:
+    texts = [json.dumps(body) if isinstance(body, dict) else body for body in bodies]
+    requests = [
+        {"request_id": n, "received_at": received_at, "body": text}
+        for n, text in enumerate(texts, first_id)
+    ]
+    return local_frame(spark, REQUEST, requests)
+
+
 def records(frame: DataFrame, *order: str) -> list[dict]:
     """The rows as dicts. Unlike `collect`, this gives times in UTC whatever the machine's zone."""
     return (frame.orderBy(*order) if order else frame).toArrow().to_pylist()
