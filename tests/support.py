@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from axlewatch.runtime import local_frame
 from axlewatch.schemas import MESSAGE, READING, REQUEST
+from axlewatch.sources.topics import EARLIEST, FileTopic
+from axlewatch.streaming.control import Consumer, await_all
 
 ORIGIN = datetime(2025, 1, 1, tzinfo=timezone.utc)
 NAN = float("nan")
@@ -54,6 +56,29 @@ def messages_frame(spark, payloads, first_offset: int = 0) -> DataFrame:
     return local_frame(spark, MESSAGE, messages)
 
 
+class Feed:
+    """A topic to send messages to, and one checkpoint from which a job resumes run after run."""
+
+    def __init__(self, spark, folder: str):
+        self.topic = FileTopic(spark, f"{folder}/topic")
+        self.checkpoint = f"{folder}/checkpoint"
+        self._sent = 0
+
+    def send(self, payloads) -> None:
+        self.topic.append(messages_frame(self.topic.spark, payloads, self._sent))
+        self._sent += len(payloads)
+
+    def consumer(self, starting: str = EARLIEST) -> Consumer:
+        return Consumer(self.topic, self.checkpoint, starting)
+
+    def run(self, job, payloads):
+        """Send the payloads, let `job` catch up with the topic, and return its ended query."""
+        self.send(payloads)
+        query = job(self.consumer())
+        await_all(query)
+        return query
+
+
 def requests_frame(spark, bodies, first_id: int = 0, received_at: datetime = ORIGIN) -> DataFrame:
     texts = [json.dumps(body) if isinstance(body, dict) else body for body in bodies]
     requests = [
