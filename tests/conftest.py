@@ -12,7 +12,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "axlewatch-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*, 2]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -97,6 +98,12 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def matrix(frame: DataFrame, *columns: str) -> np.ndarray:
+    """The columns as rows of doubles, with NaN for null."""
+    doubles = frame.select(*[frame[name].cast("double") for name in columns])
+    return doubles.toArrow().to_pandas().to_numpy()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with each table of a data folder as a view."""
     with duckdb.connect() as connection:

@@ -48,3 +48,9 @@ def scores(forest: list[list[dict]], points: np.ndarray) -> np.ndarray:
     for nodes in trees:
         walk(nodes, 1, np.arange(len(points)), 0)
     return 2 ** (-lengths / len(trees) / expected_depth(trees[0][1]["row_count"]))
+
+
+def fit_and_score(training: np.ndarray, points: np.ndarray | None = None) -> np.ndarray:
+    """Scores of `points`, by default the training rows. Many trees keep the noise low."""
+    forest = grow_forest(training, seed=0, trees=300)
+    return scores(forest, training if points is None else points)
