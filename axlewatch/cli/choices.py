@@ -12,7 +12,7 @@ WIRE_FORMATS = {"readings": READING, "shipments": SHIPMENT}
 # Streams without a model, each with what opens its output.
 WATCHERS = {
     "quarantine": (ingest.quarantine_messages, ingest.SortedMessages.in_folder),
-    "distinct-readings": (ingest.drop_redeliveries, partial(FileTable, schema=ingest.TIMED_READING)),
+    "distinct": (ingest.drop_redeliveries, partial(FileTable, schema=ingest.TIMED_READING)),
     "daily-table": (ingest.update_daily_table, DailyLedger),
     "latest-state": (ingest.update_vehicle_states, ingest.vehicle_state_table),
     "silences": (alerts.report_silences, partial(FileTable, schema=alerts.SILENCE)),

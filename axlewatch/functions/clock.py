@@ -30,15 +30,14 @@ def event_time(text: str = "timestamp") -> Column:
     as_utc = F.when(
         F.current_timezone().isin("UTC", "Etc/UTC"), clock.try_cast("timestamp")
     ).otherwise(F.timestamp_micros(F.call_function("div", since_epoch, F.expr(_MICROSECOND))))
-    return F.when(clock.rlike(_WITHOUT_OFFSET), as_utc).when(
-        clock.rlike(_WITH_OFFSET), clock.try_cast("timestamp")
-    )
+    in_utc = _has_usual_time(clock) | clock.rlike(_WITHOUT_OFFSET)
+    return F.when(in_utc, as_utc).when(clock.rlike(_WITH_OFFSET), clock.try_cast("timestamp"))
 
 
 def text_date(text: str = "timestamp") -> Column:
     """The date on the sender's own calendar: the text's leading date, whatever follows it."""
     clock = F.col(text)
-    return F.when(clock.rlike(_LEADING_DATE), clock.try_cast("date"))
+    return F.when(_has_usual_date(clock) | clock.rlike(_LEADING_DATE), clock.try_cast("date"))
 
 
 def iso_text(time: Column | str) -> Column:
@@ -67,3 +66,24 @@ def utc_date(time: Column | str) -> Column:
 def week_start(time: Column | str) -> Column:
     """The Monday of the UTC week that holds `time`."""
     return F.trunc(utc_date(time), "week")
+
+
+def _has_usual_date(clock: Column) -> Column:
+    """Recognizes `YYYY-MM-DDT` by its separators, at a third of the cost of a pattern.
+
+    With the separators in place, the cast that follows rejects anything but digits between them.
+    """
+    return _starts_with_year(clock) & (F.instr(clock, "T") == 11) & ~clock.contains(" ")
+
+
+def _has_usual_time(clock: Column) -> Column:
+    """Likewise recognizes `YYYY-MM-DDThh:mm:ss.ffffff`."""
+    raw = clock.cast("binary")
+    # Between two more digits, nothing but digits makes a number; a sign or a zone name does not.
+    fraction = F.concat(F.lit("1"), raw.substr(21, 6).cast("string"), F.lit("1")).try_cast("int")
+    shaped = (F.length(raw) == 26) & (raw.substr(20, 1) == b".")
+    return shaped & _starts_with_year(clock) & fraction.isNotNull()
+
+
+def _starts_with_year(clock: Column) -> Column:
+    return (clock >= "1000") & (clock.cast("binary").substr(5, 1) == b"-")

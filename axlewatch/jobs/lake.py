@@ -63,7 +63,8 @@ def describe_partitions(compacted: FileTable) -> DataFrame:
     return per_vehicle.groupBy("reading_date").agg(
         F.sum("readings").alias("readings"),
         F.count("vehicle_id").alias("vehicles"),
-        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("rpm_sum", "location_entries", "files")],
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("rpm_sum", "location_entries")],
+        F.sum("files").alias("files"),
     )
 
 

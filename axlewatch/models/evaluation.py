@@ -165,7 +165,7 @@ def sweep(rows: DataFrame, score: str, cuts: Mapping[int, float | None]) -> Data
 
     def total(count: str, needed: Column | int) -> Column:
         flagged = F.filter("bands", lambda band: band["passed"] >= needed)
-        return F.aggregate(flagged, F.lit(0).cast("long"), lambda so_far, band: so_far + band[count])
+        return F.aggregate(flagged, F.lit(0).cast("long"), lambda rows, band: rows + band[count])
 
     needed = F.col("needed")
     return (
@@ -229,9 +229,10 @@ def cross_validate(
         F.count_if(is_labelled()).alias("test_rows"),
         *confusion_counts(F.col("score") > F.col("threshold")),
     )
+    each_fold = F.collect_list(F.struct("*")).alias("folds")
     return (
-        by_fold.agg(F.sum("fold_rows").alias("all_rows"), F.collect_list(F.struct("*")).alias("all"))
-        .select("all_rows", F.inline("all"))
+        by_fold.agg(F.sum("fold_rows").alias("all_rows"), each_fold)
+        .select("all_rows", F.inline("folds"))
         .where(F.col("threshold").isNotNull())
         .withColumns(quality())
         .select(

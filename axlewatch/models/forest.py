@@ -48,7 +48,7 @@ class TooFewRows(ValueError):
 
 def check_shippable(nodes: int) -> None:
     if nodes > MAX_SHIPPED_NODES:
-        raise ValueError(f"{nodes} tree nodes exceed the {MAX_SHIPPED_NODES} that tasks may be sent")
+        raise ValueError(f"{nodes} tree nodes exceed the {MAX_SHIPPED_NODES} that a task is sent")
 
 
 def _only(models: Mapping[int, IsolationForestModel]) -> IsolationForestModel:
@@ -62,7 +62,7 @@ def _param(name: str, doc: str, converter) -> Param:
 
 
 class _ForestParams(HasInputCols):
-    contamination = _param("contamination", "share of training rows to flag", TypeConverters.toFloat)
+    contamination = _param("contamination", "share of rows to flag", TypeConverters.toFloat)
 
     def __init__(self):
         super().__init__()

@@ -4,6 +4,8 @@ Spark ML's KMeans picks random starting centres. Fixed ones along the diagonal m
 repeatable and number them from idle to full load, so each iteration is a plain aggregate here.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +70,6 @@ def _assignment(modes: int) -> tuple[dict[str, Column], Column]:
         first = mode_no * len(MEASURES)
         offsets = [f"({name} - centres[{first + axis}])" for axis, name in enumerate(MEASURES)]
         distances[f"distance_{mode_no}"] = F.expr(" + ".join(f"{d} * {d}" for d in offsets))
-    least = F.array_min(F.array(*distances))
+    least = F.least(*distances, F.lit(math.inf))
     tied = [F.when(F.col(name) - least <= _TIED_DISTANCE, no) for no, name in enumerate(distances)]
     return distances, F.coalesce(*tied).alias("mode_no")

@@ -141,7 +141,7 @@ def weekly_drift(training: DataFrame, requests: DataFrame) -> DataFrame:
 def explain_anomalies(
     requests: DataFrame, training: DataFrame, model: IsolationForestModel
 ) -> DataFrame:
-    """For each flagged request, the measure whose replacement by its median lowers the score most."""
+    """Per flagged request, the measure whose replacement by its median lowers the score most."""
     levels = dict.fromkeys(range(len(MEASURES)), [Fraction(1, 2)])
     medians = exact_quantiles(as_series(training.where(is_usable()), MEASURES), levels)
     if not medians:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from axlewatch.models.forest import IsolationForestModel
+from axlewatch.models.forest import IsolationForestModel, check_shippable
 from axlewatch.runtime import local_frame
 from axlewatch.schemas import MEASURES, TREE, fields_of, record
 from axlewatch.sources.tables import FileTable
@@ -144,7 +144,11 @@ class ModelRegistry:
         if not entries:
             return {}
         wanted = F.col("model_version").isin([entry.model_version for entry in entries])
-        trees = self._trees.read().where(wanted).toArrow()
+        stored = self._trees.read().where(wanted)
+        # One forest was checked when it was fitted, but a registry may hold any number of them.
+        if len(entries) > 1:
+            check_shippable(stored.agg(F.sum(F.size("nodes"))).first()[0])
+        trees = stored.toArrow()
         return {
             entry.model_version: IsolationForestModel(
                 trees.filter(pc.field("model_version") == entry.model_version),

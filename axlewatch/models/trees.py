@@ -38,7 +38,7 @@ def grow(
     tree_no, node_no = np.arange(tree_count), np.ones(tree_count, np.int32)
     levels = []
     while len(sizes):
-        values, starts = points[members], np.cumsum(sizes) - sizes
+        values, starts = points.take(members, axis=0), np.cumsum(sizes) - sizes
         lows, highs = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
         varies = lows < highs
         inner = varies.any(axis=1) & (len(levels) < depth_limit)
@@ -51,7 +51,7 @@ def grow(
         right = values[np.arange(len(members)), feature.repeat(sizes)] > split.repeat(sizes)
         moving = inner.repeat(sizes)
         right_sizes = np.add.reduceat(right, starts, dtype=np.int64)[inner]
-        members = np.concatenate([members[moving & ~right], members[moving & right]])
+        members = np.concatenate([members.compress(moving & side) for side in (~right, right)])
         sizes = np.concatenate([sizes[inner] - right_sizes, right_sizes])
         node_no = np.concatenate([2 * node_no[inner], 2 * node_no[inner] + 1])
         tree_no = np.tile(tree_no[inner], 2)

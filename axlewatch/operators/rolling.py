@@ -34,7 +34,8 @@ def rolling_features(readings: DataFrame, seconds: int = WINDOW_SECONDS) -> Data
         .withColumn("_at", F.timestamp_micros(F.unix_micros("event_time") + shift))
         .withColumn("_block", period_no("_at", seconds))
     )
-    block = Window.partitionBy("vehicle_id", "_block")
+    # The block leads because numbers sort faster than ids that share their first letters.
+    block = Window.partitionBy("_block", "vehicle_id")
     so_far = (Window.unboundedPreceding, Window.currentRow)
     head = block.orderBy("_at").rowsBetween(*so_far)
     # A moment that expires exactly at t is outside the span, so it sorts behind t.

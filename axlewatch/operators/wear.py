@@ -52,7 +52,7 @@ def baseline_deviation(days: DataFrame, baseline_days: int = 7) -> DataFrame:
 
 
 def wear_trend(days: DataFrame) -> DataFrame:
-    """Each vehicle's Theil-Sen slope of vibration per day, which bad days and clocks cannot sway."""
+    """Each vehicle's Theil-Sen slope of vibration per day, unswayed by bad days and clocks."""
 
     @F.pandas_udf("double")
     def slope(day_numbers: pd.Series, means: pd.Series) -> pd.Series:

@@ -53,7 +53,7 @@ def window_means(
     slide_seconds: int = SLIDE_SECONDS,
     measures: tuple[str, ...] = MEASURES,
 ) -> DataFrame:
-    """Means, `readings` and any further aggregates per `vehicle_id` and `window` of `event_time`."""
+    """Means, `readings` and further aggregates per `vehicle_id` and `window` of `event_time`."""
     window = F.window("event_time", f"{seconds} seconds", f"{slide_seconds} seconds")
     means = [F.avg(name).alias(mean) for name, mean in zip(MEASURES, MEANS) if name in measures]
     return readings.groupBy("vehicle_id", window).agg(

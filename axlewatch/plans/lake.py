@@ -35,7 +35,7 @@ def custom_window_scorer(
     seconds: int = MINUTE,
     slide_seconds: int = MINUTE,
 ) -> DataFrame:
-    """Windows of a chosen length, scored by the caller's rule; by default each minute's peak load."""
+    """Windows of any length, scored by the caller's rule; by default each minute's peak load."""
     windows = scored_windows(timed(_readings(spark, data_dir)), rule, seconds, slide_seconds)
     score = F.col("anomaly_score").alias("custom_score")
     return windows.select("vehicle_id", "window_start", "readings", score)

@@ -75,7 +75,7 @@ def stream_start_at_latest(
     first_start: datetime = QUARTER_HOURS[0],
     stop: datetime = MIDNIGHT,
 ) -> DataFrame:
-    """What a new job consumes per partition: not the backlog, but all that came while it was down."""
+    """What a new job reads per partition: no backlog, but all that came while it was down."""
     work = Workspace(spark, data_dir)
     topic = FileTopic(spark, work.path("topic"))
     consumed = work.new_table("consumed", ingest.TRACED_READING)
@@ -109,7 +109,9 @@ def late_window_repair(spark: SparkSession, data_dir: str, stop: datetime = MIDN
     )
 
 
-def stream_live_triggers(spark: SparkSession, data_dir: str, start: datetime = MIDNIGHT) -> DataFrame:
+def stream_live_triggers(
+    spark: SparkSession, data_dir: str, start: datetime = MIDNIGHT
+) -> DataFrame:
     """Run the live job on its real triggers while messages arrive; return what each stream read.
 
     Messages from `start` on arrive while the job runs. It is stopped once it has read them, which
@@ -139,8 +141,10 @@ def stream_live_triggers(spark: SparkSession, data_dir: str, start: datetime = M
     )
 
 
-def consumer_lag_monitor(spark: SparkSession, data_dir: str, stop: datetime = MIDNIGHT) -> DataFrame:
-    """Measure both live streams' lag after an outage from `stop` on, and again once they caught up."""
+def consumer_lag_monitor(
+    spark: SparkSession, data_dir: str, stop: datetime = MIDNIGHT
+) -> DataFrame:
+    """Both live streams' lag after an outage from `stop` on, and again once they caught up."""
     work = Workspace(spark, data_dir)
     topic = FileTopic(spark, work.path("topic"))
     progress = monitor.ProgressLog(spark, work.path("progress"))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from axlewatch.runtime import local_frame, path_exists
-from axlewatch.schemas import READING, SNAPSHOT
+from axlewatch.runtime import local_frame, materialize, path_exists
+from axlewatch.schemas import SNAPSHOT
 
 
 class Delivery(NamedTuple):
@@ -143,7 +143,15 @@ class JdbcTable:
         self._save(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
-        self._save(rows, "overwrite")
+        """The old table stays until the new rows are computed, and the result is counted.
+
+        A task that is lost just after its commit writes its rows again, which the count reveals.
+        """
+        ready = materialize(rows)
+        self._save(ready, "overwrite")
+        stored = self._load(query=f"SELECT COUNT(*) AS row_total FROM {self.name}").first()[0]
+        if stored != (expected := ready.count()):
+            raise RuntimeError(f"{self.name} holds {stored} rows, not {expected}; load it again")
 
     def _ranges(self) -> dict[str, str]:
         if not self.split_column:

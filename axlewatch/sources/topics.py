@@ -94,7 +94,7 @@ class FileTopic:
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their partition, offset and arrival time."""
-        # Unlike the default encoding, this one has statistics, so streams can skip a backlog unread.
+        # Unlike the default encoding, this has statistics, so streams can skip a backlog unread.
         encoding = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
         with default_settings(self.spark, encoding):
             self._log.append(messages)

@@ -53,7 +53,7 @@ class Consumer:
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start a query. Its first start fixes its state's partitions at the session's shuffle count."""
+    """Start a query. Its state keeps the number of shuffle partitions of its first start."""
     defaults = dict(STATE_DEFAULTS)
     if runs_on_one_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -9,6 +9,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter
 from pyspark.sql.datasource import WriterCommitMessage as Committed
 
@@ -20,7 +21,7 @@ from axlewatch.runtime import default_settings, local_frame
 from axlewatch.schemas import ALERT, DAILY, FEATURES, READING, SNAPSHOT
 from axlewatch.sources.lake import RawLake
 from axlewatch.sources.locations import open_documents, open_table, open_topic
-from axlewatch.sources.tables import Delivery
+from axlewatch.sources.tables import Delivery, JdbcTable
 from tests.support import assert_same_rows, at, reading, readings_frame, tuples
 
 KAFKA_RECORD = "key binary, value binary, partition int, offset long, timestamp timestamp"
@@ -34,7 +35,7 @@ def database(spark, folder) -> str:
 
 @pytest.fixture
 def stand_in(spark, tmp_path):
-    """Register the connector `stand_in`. Returns a function that lists its (options, rows) calls."""
+    """Register the connector `stand_in`; return a function listing its (options, rows) calls."""
     arrival = at(5)
 
     def note(options, rows):
@@ -85,6 +86,21 @@ def test_the_daily_load_replaces_the_database_table(spark, folder, database):
     assert_same_rows(daily.read(), daily_means(lake.read()))
 
 
+def test_a_failed_rebuild_keeps_the_old_table_and_a_doubled_one_is_reported(spark, database):
+    table = open_table(spark, f"{database}#numbers", FEATURES)
+    table.replace(spark.range(3))
+    with pytest.raises(ArithmeticException):
+        table.replace(spark.range(3).selectExpr("1 div id AS id"))
+    assert table.read().count() == 3
+
+    class Doubling(JdbcTable):
+        def _save(self, rows, mode):
+            super()._save(rows.union(rows), mode)
+
+    with pytest.raises(RuntimeError, match="holds 6 rows, not 3"):
+        Doubling(spark, database, "numbers").replace(spark.range(3))
+
+
 def test_alerts_reach_the_database_once(spark, database):
     alerts = open_table(spark, f"{database}#alerts", ALERT)
     first = [reading(0, 4.0, None), reading(0, 1.0)]

@@ -45,7 +45,8 @@ def test_scores_are_close_to_a_textbook_forests_and_the_threshold_is_exact(featu
 
 
 def test_verdicts_for_an_outlier_a_typical_row_and_unusable_rows(spark, model):
-    rows = [(110.0, 4.5, 5800), (90.0, 1.8, 2800), (NAN, 1.0, 1), (1.0, math.inf, 1), (1.0, 1.0, None)]
+    rows = [(110.0, 4.5, 5800), (90.0, 1.8, 2800)]
+    rows += [(NAN, 1.0, 1), (1.0, math.inf, 1), (1.0, 1.0, None)]
     verdicts = model.transform(feature_rows(spark, *rows))
     assert tuples(verdicts, "id", "anomaly", "prediction") == [
         (0, True, -1),
@@ -70,7 +71,8 @@ def test_only_the_seed_changes_the_forest_and_not_order_labels_or_failed_tasks(f
 def test_fit_transform_equals_fit_and_then_transform(features, model):
     fitted, verdicts = IsolationForest().fit_transform(features, "id")
     assert fitted.getThreshold() == model.getThreshold()
-    assert_same_rows(verdicts, model.transform(features.where(is_usable())).select(verdicts.columns))
+    transformed = model.transform(features.where(is_usable()))
+    assert_same_rows(verdicts, transformed.select(verdicts.columns))
 
 
 def test_copies_of_one_row_are_sampled_in_proportion(spark):
@@ -78,7 +80,8 @@ def test_copies_of_one_row_are_sampled_in_proportion(spark):
     rows = spark.range(90_000).select(value.alias("value"))
     trees = trees_of(IsolationForest(inputCols=["value"]).fit(rows))
     # The copies are the lowest value, so they end in each tree's leftmost leaf.
-    leftmost = [min(n["row_count"] for n in tree if n["node_no"].bit_count() == 1) for tree in trees]
+    left_edges = [[node for node in tree if node["node_no"].bit_count() == 1] for tree in trees]
+    leftmost = [edge[-1]["row_count"] for edge in left_edges]
     assert np.mean(leftmost) == pytest.approx(256 / 3, abs=4)
     assert np.std(leftmost) == pytest.approx(math.sqrt(256 * 2 / 9), rel=0.3)
 
@@ -119,7 +122,8 @@ def test_every_traced_node_follows_the_growing_rules(spark, request, data):
     source = request.getfixturevalue(data)
     usable = FleetData(spark, source).features.read().where(is_usable())
     points = {row[0]: row[1:] for row in tuples(usable, "id", *MEASURES)}
-    nodes = {(node["tree_no"], node["node_no"]): node for node in records(forest_fit(spark, source))}
+    traced = records(forest_fit(spark, source))
+    nodes = {(node["tree_no"], node["node_no"]): node for node in traced}
     ids = {key: [int(one) for one in node["row_ids"].split(",")] for key, node in nodes.items()}
 
     for (tree_no, node_no), node in nodes.items():

@@ -85,7 +85,7 @@ def test_compaction_refuses_to_overwrite_its_source(folder, lake, target):
 def test_a_compacted_data_folder_keeps_its_checksums(spark, request, data):
     source = request.getfixturevalue(data)
     dates = records(lake_compaction(spark, source))
-    totals = "count(*) AS readings, sum(rpm) AS rpm_sum, sum(cardinality(location)) location_entries"
+    totals = "count(*) readings, sum(rpm) rpm_sum, sum(cardinality(location)) location_entries"
     (expected,) = run_sql(source, f"SELECT {totals} FROM raw_readings").to_pylist()
     assert all(sum(row[name] for row in dates) == (total or 0) for name, total in expected.items())
     assert all(row["files"] == 1 for row in dates)

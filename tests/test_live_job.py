@@ -105,8 +105,8 @@ def test_lag_counts_waiting_and_dropped_messages(spark, folder, feed, documents)
         log.record({"scoring": query})
     feed.send([reading(102)] * 4)
     lag = consumer_lag(feed.topic.read(), log)
-    figures = ("messages_read", "dropped_as_late", "read_up_to", "messages_behind", "seconds_behind")
-    assert tuples(lag, *figures) == [(3, 2, at(2), 4, 4.0)]
+    assert tuples(lag, "messages_read", "dropped_as_late", "read_up_to") == [(3, 2, at(2))]
+    assert tuples(lag, "messages_behind", "seconds_behind") == [(4, 4.0)]
     assert log.read().count() == log.batches().count()
 
 

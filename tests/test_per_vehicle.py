@@ -35,7 +35,7 @@ def models(spark, tmp_path_factory, readings):
 
 
 @pytest.mark.parametrize("vehicle_id", ["busy", "quiet"])
-def test_a_stored_forest_reproduces_its_figures_whether_sharded_or_not(readings, models, vehicle_id):
+def test_a_stored_forest_reproduces_its_figures_sharded_or_not(readings, models, vehicle_id):
     own = F.col("vehicle_id") == vehicle_id
     verdicts = models.load(vehicle_id).transform(readings.where(own & is_usable()))
     scored = matrix(verdicts, *MEASURES, "isolation_score")

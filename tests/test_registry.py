@@ -1,6 +1,6 @@
 import pytest
 
-from axlewatch.jobs.serving import ACCEPTED_REQUEST, REJECTED_REQUEST, answer_requests, split_requests
+from axlewatch.jobs import serving
 from axlewatch.jobs.training import promote_best
 from axlewatch.models.registry import ModelRegistry
 from axlewatch.sources.dataset import FleetData
@@ -36,7 +36,7 @@ def test_versions_count_up_and_are_never_replaced(spark, folder, registry, model
     assert ModelRegistry.named(spark, folder, "other").latest_version() is None
 
 
-def test_a_save_that_failed_halfway_is_not_listed_and_can_be_repeated(registry, models, monkeypatch):
+def test_a_half_done_save_is_not_listed_and_can_be_repeated(registry, models, monkeypatch):
     def refuse(*_):
         raise OSError("the disk is full")
 
@@ -47,9 +47,9 @@ def test_a_save_that_failed_halfway_is_not_listed_and_can_be_repeated(registry,
     assert registry.load(registry.register(models[1])).node_count == models[1].node_count
 
 
-def test_requests_go_to_the_named_else_the_promoted_else_the_highest_version(spark, registry, models):
+def test_the_named_else_the_promoted_else_the_highest_version_answers(spark, registry, models):
     def answers(version=None):
-        return tuples(answer_requests(requests_frame(spark, BODIES), registry, version))
+        return tuples(serving.answer_requests(requests_frame(spark, BODIES), registry, version))
 
     registry.register_all({1: models[0].setThreshold(0.0), 2: models[1].setThreshold(1.0)})
     rejected = (1, False, None, None)
@@ -59,7 +59,7 @@ def test_requests_go_to_the_named_else_the_promoted_else_the_highest_version(spa
     assert answers(version=2) == [(0, True, False, 1.0), rejected]
 
 
-def test_the_best_version_is_promoted_and_a_tie_goes_to_the_newer(spark, awkward_dir, registry, models):
+def test_the_newest_of_the_best_versions_is_promoted(spark, awkward_dir, registry, models):
     registry.register_all({1: models[1], 2: models[1], 3: models[2].setThreshold(1.0)})
     ranking = promote_best(FleetData(spark, awkward_dir).features, registry)
     assert tuples(ranking, "model_rank", "model_version") == [(1, 2), (2, 1), (3, 3)]
@@ -67,9 +67,9 @@ def test_the_best_version_is_promoted_and_a_tie_goes_to_the_newer(spark, awkward
 
 
 def test_requests_are_split_into_typed_values_and_faults(spark, folder):
-    accepted = FileTable(spark, f"{folder}/accepted", ACCEPTED_REQUEST)
-    rejected = FileTable(spark, f"{folder}/rejected", REJECTED_REQUEST)
-    split_requests(requests_frame(spark, BODIES), accepted, rejected)
+    accepted = FileTable(spark, f"{folder}/accepted", serving.ACCEPTED_REQUEST)
+    rejected = FileTable(spark, f"{folder}/rejected", serving.REJECTED_REQUEST)
+    serving.split_requests(requests_frame(spark, BODIES), accepted, rejected)
     assert tuples(accepted.read().drop("received_at")) == [(0, 110.0, 4.2, 5800)]
     assert tuples(rejected.read(), "body", "faults.field") == [
         ('{"temperature": 110}', ["vibration", "rpm"])

@@ -29,7 +29,8 @@ def test_every_message_is_accepted_or_quarantined_with_its_bytes(spark, folder,
     payloads = [reading(vibration=None), b"\xff\x00", None, reading()]
     feed.run(lambda consumer: ingest.quarantine_messages(consumer, output), payloads)
     assert tuples(output.accepted.read(), "msg_offset", "rpm") == [(0, 2000), (3, 2000)]
-    assert tuples(output.quarantine.read(), "msg_offset", "payload") == [(1, b"\xff\x00"), (2, None)]
+    set_aside = tuples(output.quarantine.read(), "msg_offset", "payload")
+    assert set_aside == [(1, b"\xff\x00"), (2, None)]
 
 
 @pytest.mark.parametrize("memory", [None, "1 hour"])

@@ -76,7 +76,8 @@ def test_the_class_report_of_a_case_worked_by_hand(spark):
 
 
 def test_the_logged_run_matches_a_textbook_forest(spark, data_dir, examples):
-    (run,), (_, points, labels) = records(training.train_evaluate_register(spark, data_dir)), examples
+    (run,) = records(training.train_evaluate_register(spark, data_dir))
+    _, points, labels = examples
     scores = textbook_forest.fit_and_score(points)
     cut = np.quantile(scores, 0.95)
     assert (run["training_rows"], run["positives"]) == (len(points), np.sum(labels == 1))
