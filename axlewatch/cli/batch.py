@@ -7,7 +7,9 @@ from axlewatch.jobs import serving, training, warehouse
 from axlewatch.jobs.lake import compact_lake
 from axlewatch.jobs.nightly import RETRY_DELAY_SECONDS, refresh
 from axlewatch.models.forest import CONTAMINATION, SEED, IsolationForest
+from axlewatch.models.per_vehicle import VehicleModels, fit_per_vehicle
 from axlewatch.models.registry import ModelRegistry
+from axlewatch.models.shipments import ShipmentForecaster
 from axlewatch.operators.codec import decode_measures, encode, timed
 from axlewatch.schemas import SNAPSHOT
 from axlewatch.sources.documents import DocumentStore
@@ -72,6 +74,16 @@ def train_windows(lake: RawLake, registry: ModelRegistry) -> None:
     _announce(training.train_on_windows(lake, registry))
 
 
+def train_vehicles(lake: RawLake, output: str) -> None:
+    """Replace the table of forests fitted on each vehicle's own readings."""
+    VehicleModels(lake.spark, output).replace(fit_per_vehicle(lake.read()))
+
+
+def train_shipments(shipments: Table, models: str) -> None:
+    """Fit the delay and temperature models on the shipment history and store them."""
+    ShipmentForecaster.fit(shipments.read()).save(models)
+
+
 def retrain(
     features: Table,
     snapshot: Table,
@@ -126,6 +138,8 @@ COMMANDS = (
     append_features,
     train,
     train_windows,
+    train_vehicles,
+    train_shipments,
     retrain,
     nightly,
     promote,

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from axlewatch.cli.choices import JUDGES, WATCHERS, WIRE_FORMATS
 from axlewatch.jobs.serving import ANSWER
 from axlewatch.models.registry import ModelRegistry
-from axlewatch.schemas import ALERT, DAILY, FEATURES, REQUEST
+from axlewatch.schemas import ALERT, DAILY, FEATURES, REQUEST, SHIPMENT
 from axlewatch.sources.lake import RawLake
 from axlewatch.sources.locations import open_documents, open_table, open_topic
 from axlewatch.sources.tables import FileTable, feature_snapshot
@@ -29,6 +29,7 @@ _ADDRESSES = {
     "alerts": (partial(open_table, schema=ALERT), f"the alert table: {_TABLE}"),
     "requests": (partial(open_table, schema=REQUEST), f"the prediction requests: {_TABLE}"),
     "answers": (partial(open_table, schema=ANSWER), f"the table to append answers to: {_TABLE}"),
+    "shipments": (partial(open_table, schema=SHIPMENT), f"the shipment history: {_TABLE}"),
     "inbox": (partial(FileTable, schema=REQUEST), "folder in which files of requests arrive"),
     "snapshot": (feature_snapshot, "folder of a CSV feature snapshot"),
     "registry": (ModelRegistry, "the model's folder in the registry: <root>/<name>"),
@@ -38,6 +39,7 @@ _SETTINGS = {
     "source": {"help": f"the rows to publish: {_TABLE}"},
     "folder": {"help": "folder in which Parquet files of rows to publish arrive"},
     "data": {"help": "data folder with the fleet's tables"},
+    "models": {"help": "folder of the shipment models"},
     "output": {"help": "folder to write to"},
     "checkpoint": {"help": "shared folder from which the stream resumes"},
     "starting": {"choices": [LATEST, EARLIEST], "help": "where a new stream starts"},

@@ -5,11 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from axlewatch.cli.choices import JUDGES, WATCHERS, WIRE_FORMATS
 from axlewatch.models.registry import ModelRegistry
+from axlewatch.models.shipments import ShipmentForecaster
 from axlewatch.sources.documents import DocumentStore
 from axlewatch.sources.lake import RawLake
 from axlewatch.sources.tables import FileTable
 from axlewatch.sources.topics import LATEST, Topic
-from axlewatch.streaming import scoring
+from axlewatch.streaming import scoring, shipments
 from axlewatch.streaming.control import Consumer, await_all
 from axlewatch.streaming.live import ARCHIVE_EVERY, SCORE_EVERY, start_live_job
 from axlewatch.streaming.monitor import ProgressLog
@@ -70,6 +71,23 @@ def judge(
     _await({f"judge-{subject}": query}, progress)
 
 
+def forecast(
+    topic: Topic,
+    models: str,
+    output: str,
+    checkpoint: str,
+    starting: str = LATEST,
+    every: str = SCORE_EVERY,
+    once: bool = False,
+    progress: ProgressLog | None = None,
+) -> None:
+    """Predict the delay and temperature risk of each event on the shipment topic."""
+    consumer = Consumer(topic, checkpoint, starting, None if once else every)
+    forecasts = FileTable(topic.spark, output, shipments.FORECAST)
+    query = shipments.forecast_shipments(consumer, ShipmentForecaster.load(models), forecasts)
+    _await({"forecast": query}, progress)
+
+
 def serve(
     inbox: FileTable,
     registry: ModelRegistry,
@@ -102,4 +120,4 @@ def _await(queries: dict[str, StreamingQuery], progress: ProgressLog | None) ->
     await_all(*queries.values(), heartbeat=progress and (lambda: progress.record(queries)))
 
 
-COMMANDS = (live, watch, judge, serve, feed)
+COMMANDS = (live, watch, judge, forecast, serve, feed)

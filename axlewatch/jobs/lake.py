@@ -28,6 +28,7 @@ def compact_lake(lake: FileTable, path: str, rows_per_file: int = ROWS_PER_FILE)
     compacted = FileTable(lake.spark, path, DATED_READING, partition_by="reading_date")
     if paths_overlap(lake.spark, lake.path, path):
         raise ValueError("the lake and its rewrite must be in separate folders")
+    compacted.check_replaceable()
 
     # A row's place in its file spreads even identical readings, and is the same after a retry.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")

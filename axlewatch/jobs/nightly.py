@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from axlewatch.jobs.training import retrain
 from axlewatch.jobs.warehouse import load_daily_table
-from axlewatch.models.forest import IsolationForest, TooFewRows
+from axlewatch.models.errors import TooFewRows
+from axlewatch.models.forest import IsolationForest
 from axlewatch.models.registry import ModelRegistry
 from axlewatch.sources.tables import Table
 

@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType
 
 from axlewatch.functions.measures import is_usable
 from axlewatch.models import sampling
+from axlewatch.models.errors import TooFewRows
 from axlewatch.models.sampling import as_matrix, draw_samples, seeded_rng
 from axlewatch.models.trees import Scorer, grow
 from axlewatch.operators.quantiles import as_series, exact_quantiles, upper_level
@@ -42,10 +43,6 @@ MAX_SAMPLES = 256
 MAX_SHIPPED_NODES = 5_000_000
 
 
-class TooFewRows(ValueError):
-    """There are fewer than two usable rows, so no row can be isolated from another."""
-
-
 def check_shippable(nodes: int) -> None:
     if nodes > MAX_SHIPPED_NODES:
         raise ValueError(f"{nodes} tree nodes exceed the {MAX_SHIPPED_NODES} that a task is sent")

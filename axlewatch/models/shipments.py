@@ -1,6 +1,8 @@
 """Spark ML models of a shipment's delay and of its chance of a temperature anomaly."""
 
+from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple, Self
 
 from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.classification import LogisticRegression
@@ -10,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from axlewatch.models.errors import TooFewRows
 from axlewatch.operators.codec import timed
 from axlewatch.operators.shipments import DELAY
 from axlewatch.runtime import materialize
@@ -23,6 +26,30 @@ _DELAY_RIDGE = 5.0
 _ANOMALY_RIDGE = 8.0
 
 
+class ShipmentForecaster(NamedTuple):
+    """Both models, fitted, stored and applied together."""
+
+    delay: PipelineModel
+    temperature: PipelineModel
+
+    @classmethod
+    def fit(cls, history: DataFrame) -> Self:
+        return cls(fit_delay_model(history), fit_temperature_model(history))
+
+    @classmethod
+    def load(cls, path: str) -> Self:
+        return cls(*[PipelineModel.load(f"{path}/{name}") for name in cls._fields])
+
+    def save(self, path: str) -> None:
+        """Write the models to a folder that holds none yet."""
+        for name, model in self._asdict().items():
+            model.save(f"{path}/{name}")
+
+    def transform(self, events: DataFrame) -> DataFrame:
+        """Add `predicted_delay` and `probability` to a batch or stream of events."""
+        return with_temperature_risk(with_predicted_delay(events, self.delay), self.temperature)
+
+
 def split_by_time(events: DataFrame, label: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The timed events with a known `label` before `cutoff`, and those from it on."""
     known = timed(events.where(F.col(label).isNotNull()))
@@ -30,49 +57,45 @@ def split_by_time(events: DataFrame, label: str, cutoff: datetime) -> tuple[Data
     return known.where(earlier), known.where(~earlier)
 
 
-def predict_delays(history: DataFrame, events: DataFrame) -> DataFrame:
-    """Add `predicted_delay` from a ridge regression on `history`; no rows if that is empty."""
-    cases = materialize(
-        history.groupBy(*INPUTS).agg(F.avg(DELAY).alias("label"), F.count("*").alias("weight"))
-    )
-    count, low, high = cases.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
-    if low == high:
-        return _with_constant(events, "predicted_delay", low)
-    regression = LinearRegression(
-        weightCol="weight", regParam=_DELAY_RIDGE / count, standardization=False
+def fit_delay_model(history: DataFrame) -> PipelineModel:
+    """A ridge regression on the events with a known delay."""
+    cases = history.groupBy(*INPUTS).agg(
+        F.avg(DELAY).alias("label"), F.count(DELAY).alias("weight")
     )
-    predicted = _fit(cases, regression).transform(events)
-    return predicted.select(*events.columns, F.col("prediction").alias("predicted_delay"))
+    return _fit(cases, LinearRegression, _DELAY_RIDGE)
 
 
-def predict_temperature_risk(history: DataFrame, events: DataFrame) -> DataFrame:
-    """Add the `probability` of an anomaly from a logistic model; no rows if `history` is empty."""
+def fit_temperature_model(history: DataFrame) -> PipelineModel:
+    """A logistic model of the events with a known temperature outcome."""
     label = F.col(TEMPERATURE_ANOMALY).cast("double").alias("label")
-    cases = materialize(history.groupBy(*INPUTS, label).agg(F.count("*").alias("weight")))
-    count, low, high = cases.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
-    if low == high:
-        return _with_constant(events, "probability", low)
-    classifier = LogisticRegression(
-        weightCol="weight", regParam=_ANOMALY_RIDGE / count, standardization=False
-    )
-    predicted = _fit(cases, classifier).transform(events)
-    return predicted.select(*events.columns, vector_to_array("probability")[1].alias("probability"))
+    cases = history.groupBy(*INPUTS, label).agg(F.count("*").alias("weight"))
+    return _fit(cases, LogisticRegression, _ANOMALY_RIDGE)
+
+
+def with_predicted_delay(events: DataFrame, model: PipelineModel) -> DataFrame:
+    minutes = F.col("prediction").alias("predicted_delay")
+    return model.transform(events).select(*events.columns, minutes)
+
 
+def with_temperature_risk(events: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the `probability` of a temperature anomaly."""
+    probability = vector_to_array("probability")[1].alias("probability")
+    return model.transform(events).select(*events.columns, probability)
 
-def _fit(cases: DataFrame, predictor: Predictor) -> PipelineModel:
+
+def _fit(cases: DataFrame, predictor: Callable[..., Predictor], ridge: float) -> PipelineModel:
     """Fit on distinct cases with their weights, one indicator per input value.
 
     Case and surrounding spaces are ignored, null is a value, and an unseen value adds nothing.
     """
+    labelled = materialize(cases.where(F.col("label").isNotNull()))
+    events = labelled.agg(F.sum("weight")).first()[0]
+    if not events:
+        raise TooFewRows("no shipment event has a known outcome to learn from")
     tokens = [f"concat_ws('=', '{name}', lower(trim(CAST({name} AS STRING))))" for name in INPUTS]
     stages = [
         SQLTransformer(statement=f"SELECT *, array({', '.join(tokens)}) AS tokens FROM __THIS__"),
         CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
-        predictor,
+        predictor(weightCol="weight", regParam=ridge / events, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(cases)
-
-
-def _with_constant(events: DataFrame, name: str, outcome: float | None) -> DataFrame:
-    """Predict the only outcome that was ever seen, if any was."""
-    return events.withColumn(name, F.lit(outcome).cast("double")).where(F.col(name).isNotNull())
+    return Pipeline(stages=stages).fit(labelled)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import DAY, MICROS_PER_SECOND, period_no
-from axlewatch.functions.measures import VIBRATION_LIMIT, finite_value, is_alert
+from axlewatch.functions.measures import VIBRATION_LIMIT, finite_value, is_alert, is_finite
+from axlewatch.operators.windows import window_means, with_bounds
 
 SESSION_GAP_SECONDS = 60
 
@@ -83,17 +84,44 @@ def operating_sessions(readings: DataFrame, gap_seconds: int = SESSION_GAP_SECON
 
 def episodes(windows: DataFrame) -> DataFrame:
     """Merge each vehicle's alert windows that overlap or touch, so one fault is one row."""
-    alerts = windows.where(F.col("vehicle_id").isNotNull() & is_alert()).select(
+    alerts = windows.where(is_alert()).withColumnRenamed("avg_vib", "peak_avg_vib")
+    return _episodes_of(alerts, count="alert_windows", highest="peak_avg_vib")
+
+
+def stuck_episodes(readings: DataFrame, min_readings: int = 5, min_seconds: int = 4) -> DataFrame:
+    """Stretches in which a vehicle's vibration never changed, so that no fault could show.
+
+    A window is flat if its finite vibrations are all equal, number at least `min_readings` and
+    span at least `min_seconds`, which copies of one message do not.
+    """
+    times = F.unix_micros("event_time")
+    windows = window_means(
+        readings.where(is_finite("vibration")),
+        F.min("vibration").alias("lowest"),
+        F.max("vibration").alias("stuck_at"),
+        (F.max(times) - F.min(times)).alias("micros"),
+        measures=(),
+    )
+    flat = with_bounds(windows).where(
+        (F.col("lowest") == F.col("stuck_at"))
+        & (F.col("readings") >= min_readings)
+        & (F.col("micros") >= min_seconds * MICROS_PER_SECOND)
+    )
+    return _episodes_of(flat, count="flat_windows", highest="stuck_at")
+
+
+def _episodes_of(windows: DataFrame, count: str, highest: str) -> DataFrame:
+    spans = windows.where(F.col("vehicle_id").isNotNull()).select(
         "vehicle_id",
         F.col("window_start").alias("start"),
         F.col("window_end").alias("end"),
-        F.lit(1).alias("alert_windows"),
-        F.col("avg_vib").alias("peak_avg_vib"),
+        F.lit(1).alias(count),
+        highest,
     )
-    return merge_spans(alerts, 0, ["alert_windows"], ["peak_avg_vib"]).select(
+    return merge_spans(spans, 0, [count], [highest]).select(
         "vehicle_id",
         F.col("start").alias("episode_start"),
         F.col("end").alias("episode_end"),
-        "alert_windows",
-        "peak_avg_vib",
+        count,
+        highest,
     )

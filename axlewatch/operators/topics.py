@@ -56,6 +56,23 @@ def ingest_lag(messages: DataFrame) -> DataFrame:
     )
 
 
+def clock_offsets(messages: DataFrame) -> DataFrame:
+    """Per vehicle, how its readings' times lie against their arrival at the broker.
+
+    Transport only adds to a lag, so a negative `min_lag_us` shows a clock that runs `ahead`. Such
+    a clock pushes the shared watermark and makes other vehicles' readings late.
+    """
+    lag = F.unix_micros("broker_time") - F.unix_micros("event_time")
+    readings = timed(decode(messages, READING, ["vehicle_id", "timestamp"]))
+    return readings.groupBy("vehicle_id").agg(
+        F.count("*").alias("timed"),
+        F.count_if(lag < 0).alias("ahead"),
+        F.count_if(lag > LATENESS_SECONDS * MICROS_PER_SECOND).alias("over_10s"),
+        F.min(lag).alias("min_lag_us"),
+        F.max(lag).alias("max_lag_us"),
+    )
+
+
 def watermark_losses(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
     """For each delay in seconds, how many readings would lose none, one or both of their windows.
 

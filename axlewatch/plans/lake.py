@@ -51,6 +51,11 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans.episodes(vibration_windows(timed(_readings(spark, data_dir))))
 
 
+def stuck_sensor_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle's vibration sensor was stuck on one value and could raise no true alert."""
+    return spans.stuck_episodes(timed(_readings(spark, data_dir)))
+
+
 def top_alerting_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintenance list: each week's five vehicles with the most vibration alerts."""
     return fleet.weekly_top_alerters(vibration_windows(timed(_readings(spark, data_dir))))

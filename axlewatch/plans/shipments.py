@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from axlewatch.models import shipments as models
 from axlewatch.operators.codec import decode
 from axlewatch.operators.shipments import DELAY, lane_delays
-from axlewatch.plans.workspace import Workspace, utc
-from axlewatch.schemas import SHIPMENT
+from axlewatch.plans.workspace import Workspace, empty_without_model, utc
+from axlewatch.schemas import SHIPMENT, record
 from axlewatch.sources.tables import Delivery
 from axlewatch.sources.warehouse import ShipmentLedger
 from axlewatch.streaming import shipments as streams
@@ -17,6 +17,8 @@ from axlewatch.streaming import shipments as streams
 REPLAY_STOP = utc("2025-02-28 00:00")
 TEST_FROM = utc("2025-02-19 00:00")
 
+_EVENT = {"shipment_id": "string", "event_time": "timestamp"}
+
 
 def shipment_stream_archive(
     spark: SparkSession, data_dir: str, stop: datetime = REPLAY_STOP
@@ -50,19 +52,31 @@ def shipment_lane_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return lane_delays(Workspace(spark, data_dir).shipments.read())
 
 
+@empty_without_model(record(**_EVENT, actual_delay_minutes="integer", predicted_delay="double"))
 def shipment_delay_regression(
     spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
 ) -> DataFrame:
     """Later events with their actual delay and the one predicted from earlier events."""
     events = Workspace(spark, data_dir).shipments.read()
-    predicted = models.predict_delays(*models.split_by_time(events, DELAY, test_from))
-    return predicted.select("shipment_id", "event_time", DELAY, "predicted_delay")
+    earlier, later = models.split_by_time(events, DELAY, test_from)
+    return models.with_predicted_delay(later, models.fit_delay_model(earlier))
 
 
+@empty_without_model(record(**_EVENT, temperature_anomaly="boolean", probability="double"))
 def shipment_temperature_classifier(
     spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
 ) -> DataFrame:
     """Later events with their temperature outcome and its probability, learnt from earlier ones."""
-    events, label = Workspace(spark, data_dir).shipments.read(), models.TEMPERATURE_ANOMALY
-    predicted = models.predict_temperature_risk(*models.split_by_time(events, label, test_from))
-    return predicted.select("shipment_id", "event_time", label, "probability")
+    events = Workspace(spark, data_dir).shipments.read()
+    earlier, later = models.split_by_time(events, models.TEMPERATURE_ANOMALY, test_from)
+    return models.with_temperature_risk(later, models.fit_temperature_model(earlier))
+
+
+@empty_without_model(streams.FORECAST)
+def shipment_stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected delay and temperature risk of each streamed event, learnt from the history."""
+    work = Workspace(spark, data_dir)
+    forecaster = models.ShipmentForecaster.fit(work.shipments.read())
+    output = work.new_table("forecasts", streams.FORECAST)
+    work.replay_shipments(lambda consumer: streams.forecast_shipments(consumer, forecaster, output))
+    return output.read()

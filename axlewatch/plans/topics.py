@@ -36,6 +36,11 @@ def topic_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.ingest_lag(Workspace(spark, data_dir).sensor_topic.read())
 
 
+def vehicle_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vehicles' clocks run ahead of the broker's, and whose readings come too late."""
+    return topics.clock_offsets(Workspace(spark, data_dir).sensor_topic.read())
+
+
 def watermark_delay_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each candidate watermark delay would cost in readings dropped from their windows."""
     return topics.watermark_losses(Workspace(spark, data_dir).sensor_topic.read())

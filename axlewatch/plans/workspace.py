@@ -7,7 +7,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from axlewatch.models.forest import TooFewRows
+from axlewatch.models.errors import TooFewRows
 from axlewatch.models.registry import ModelRegistry
 from axlewatch.runtime import local_frame, scratch_folder
 from axlewatch.sources.dataset import FleetData

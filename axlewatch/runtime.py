@@ -64,6 +64,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def holds_only(spark: SparkSession, path: str, patterns: Sequence[str]) -> bool:
+    """Whether `path` is absent, or a folder in which every name matches one of the globs."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return True
+    _, glob = _locate(spark, f"{path}/{{{','.join(patterns)}}}")
+    return len(file_system.globStatus(glob) or ()) == len(file_system.listStatus(location))
+
+
+def is_local_path(spark: SparkSession, path: str) -> bool:
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def paths_overlap(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two paths, however they are spelt, are the same or one lies inside the other."""
 

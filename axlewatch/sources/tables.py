@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from axlewatch.runtime import local_frame, materialize, path_exists
+from axlewatch.runtime import holds_only, local_frame, materialize, path_exists
 from axlewatch.schemas import SNAPSHOT
 
 
@@ -72,7 +72,14 @@ class FileTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).save(self.path, mode="append")
 
+    def check_replaceable(self) -> None:
+        """Refuse a folder with anything but such a table in it, as a mistyped path would have."""
+        data = f"{self.partition_by}=*" if self.partition_by else f"part-*.{self.file_format}"
+        if not holds_only(self.spark, self.path, [data, "_SUCCESS", "_temporary", ".*.crc"]):
+            raise FileExistsError(f"{self.path} holds other files than this table's")
+
     def replace(self, rows: DataFrame) -> None:
+        self.check_replaceable()
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:

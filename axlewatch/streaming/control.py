@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from axlewatch.runtime import default_settings, runs_on_one_machine
+from axlewatch.runtime import default_settings, is_local_path, runs_on_one_machine
 from axlewatch.sources.tables import Delivery
 from axlewatch.sources.topics import LATEST, Topic
 
@@ -24,6 +24,14 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a plain file system, Spark's default way to rename a checkpoint file starts several processes.
+_LOCAL_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 _POLL_SECONDS = 0.2
 _HEARTBEAT_SECONDS = 60
 
@@ -57,6 +65,8 @@ def start_query(
     defaults = dict(STATE_DEFAULTS)
     if runs_on_one_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if is_local_path(spark, checkpoint):
+        defaults.update(_LOCAL_CHECKPOINT_DEFAULTS)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with default_settings(spark, defaults):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)

@@ -1,9 +1,11 @@
 """Streams over the shipment topic."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from axlewatch.functions.clock import utc_date
+from axlewatch.models.shipments import INPUTS, ShipmentForecaster
 from axlewatch.operators.codec import decode, with_event_time
 from axlewatch.operators.shipments import DELAY, hourly_risk
 from axlewatch.schemas import MESSAGE, MESSAGE_KEY, SHIPMENT, fields_of, record
@@ -17,6 +19,12 @@ ARCHIVED = record(
     event_time="timestamp",
     **fields_of(SHIPMENT, *SHIPMENT.names[1:]),
 )
+FORECAST = record(
+    **fields_of(MESSAGE, *MESSAGE_KEY),
+    shipment_id="string",
+    predicted_delay="double",
+    probability="double",
+)
 HOURLY_RISK = record(
     hour_start="timestamp",
     risk_factor="string",
@@ -34,6 +42,15 @@ def archive_shipments(consumer: Consumer, archive: FileTable) -> StreamingQuery:
     return consumer.start(archive.stream_writer(events))
 
 
+def forecast_shipments(
+    consumer: Consumer, forecaster: ShipmentForecaster, output: FileTable
+) -> StreamingQuery:
+    """Append a `FORECAST` per event that names its shipment. There is no state and no shuffle."""
+    events = decode(consumer.messages(), SHIPMENT, ["shipment_id", *INPUTS])
+    forecasts = forecaster.transform(events.where(F.col("shipment_id").isNotNull()))
+    return consumer.start(output.stream_writer(forecasts))
+
+
 def hourly_risk_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, HOURLY_RISK, ["hour_start", "risk_factor"], "event_date")
 

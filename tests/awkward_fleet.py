@@ -169,7 +169,10 @@ class _Maker(random.Random):
 
     def archive(self) -> list[dict]:
         days = [MIDNIGHT - timedelta(days=ago) for ago in (0, 1, 2, 3, 5, 8, 12, 19, 26, 28)]
-        return self.with_repeats([self.reading(self.near(self.choice(days))) for _ in range(1500)])
+        rows = [self.reading(self.near(self.choice(days))) for _ in range(1500)]
+        stuck = {"vehicle_id": "stuck", "vibration": 3.0}
+        rows += [{**self.reading(MIDNIGHT + timedelta(seconds=n)), **stuck} for n in range(-20, 20)]
+        return self.with_repeats(rows)
 
     def sensor_topic(self) -> list[dict]:
         arrivals = []

@@ -9,16 +9,16 @@ from axlewatch.models.logistic import TERMS, fit_logistic
 from axlewatch.models.shipments import (
     INPUTS,
     TEMPERATURE_ANOMALY,
-    predict_delays,
-    predict_temperature_risk,
+    ShipmentForecaster,
     split_by_time,
 )
+from axlewatch.operators.codec import decode
 from axlewatch.operators.shipments import DELAY
 from axlewatch.plans import shipments
 from axlewatch.plans.lake import operating_modes
 from axlewatch.plans.training import label_logistic_baseline
 from axlewatch.runtime import local_frame
-from axlewatch.schemas import MEASURES, SHIPMENT, SNAPSHOT
+from axlewatch.schemas import MEASURES, MESSAGE_KEY, SHIPMENT, SNAPSHOT
 from axlewatch.sources.dataset import FleetData
 from tests.support import matrix, tuples
 
@@ -101,14 +101,27 @@ def test_shipment_models_beat_the_risk_factor_alone_on_later_events(spark, data_
     assert chances.mean() == pytest.approx(outcomes.mean(), abs=0.05)
 
 
-@pytest.mark.parametrize(
-    ("predict", "label"), [(predict_delays, DELAY), (predict_temperature_risk, TEMPERATURE_ANOMALY)]
-)
-def test_shipment_models_answer_for_null_and_unseen_inputs(spark, awkward_dir, predict, label):
-    history = FleetData(spark, awkward_dir).shipments.read().dropna(subset=[label])
+def test_shipment_models_answer_for_null_and_unseen_inputs(spark, awkward_dir):
+    forecaster = ShipmentForecaster.fit(FleetData(spark, awkward_dir).shipments.read())
     unseen = {**dict.fromkeys(INPUTS, "unheard of"), "estimated_delivery_days": 99}
     events = local_frame(spark, SHIPMENT, [{}, unseen, {**unseen, DELAY: 300}])
-    for known in (history, history.limit(1)):
-        predicted = predict(known, events)
-        for_null, for_unseen, again = matrix(predicted, predicted.columns[-1]).ravel()
-        assert np.isfinite([for_null, for_unseen]).all() and for_unseen == again
+    forecasts = matrix(forecaster.transform(events), "predicted_delay", "probability")
+    assert np.isfinite(forecasts).all() and np.array_equal(forecasts[1], forecasts[2])
+
+
+@pytest.mark.parametrize(("delay", "anomaly"), [(0, False), (40, True)])
+def test_the_only_outcome_ever_seen_is_always_predicted(spark, delay, anomaly):
+    history = local_frame(spark, SHIPMENT, [{DELAY: delay, TEMPERATURE_ANOMALY: anomaly}])
+    events = local_frame(spark, SHIPMENT, [{"carrier": "Swift"}])
+    forecasts = ShipmentForecaster.fit(history).transform(events)
+    assert tuples(forecasts, "predicted_delay", "probability") == [(delay, float(anomaly))]
+
+
+def test_forecasts_of_the_stream_foretell_its_outcomes(spark, data_dir):
+    events = decode(FleetData(spark, data_dir).shipment_topic.read(), SHIPMENT)
+    forecasts = shipments.shipment_stream_forecast(spark, data_dir)
+    assert forecasts.count() == events.dropna(subset=["shipment_id"]).count()
+    known = forecasts.join(events.dropna(subset=[DELAY, TEMPERATURE_ANOMALY]), list(MESSAGE_KEY))
+    delays, estimates = matrix(known, DELAY, "predicted_delay").T
+    assert np.mean((delays - estimates) ** 2) < np.var(delays)
+    assert roc_area(*matrix(known, TEMPERATURE_ANOMALY, "probability").T) > 0.6

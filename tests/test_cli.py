@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from axlewatch.cli import main
 from axlewatch.cli.choices import JUDGES, WATCHERS
 from axlewatch.sources.dataset import FleetData
+from tests.awkward_fleet import BUSY_VEHICLE
+from tests.support import tuples
 
 
 @pytest.fixture
@@ -81,6 +83,20 @@ def test_every_subject_can_be_judged(spark, folder, run, subject):
     assert not spark.read.parquet(f"{folder}/table").isEmpty()
 
 
+def test_stored_shipment_models_forecast_the_topic(spark, folder, run):
+    run("train-shipments --shipments IN/shipment_events.parquet --models OUT/models")
+    run(
+        "forecast --topic IN/shipment_messages.parquet --models OUT/models",
+        "--output OUT/table --checkpoint OUT/checkpoint --starting earliest --once",
+    )
+    assert not spark.read.parquet(f"{folder}/table").dropna().isEmpty()
+
+
+def test_only_the_busy_vehicle_gets_a_forest(spark, folder, run):
+    run("train-vehicles --lake IN/raw_readings.parquet --output OUT/forests")
+    assert tuples(spark.read.parquet(f"{folder}/forests"), "vehicle_id") == [(BUSY_VEHICLE,)]
+
+
 def test_serving_an_inbox_equals_its_named_query(spark, folder, run):
     run("query stream_model_rollover --data IN --output OUT/queried")
     run(

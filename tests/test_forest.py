@@ -8,7 +8,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from axlewatch.functions.measures import is_usable
-from axlewatch.models.forest import IsolationForest, TooFewRows
+from axlewatch.models.errors import TooFewRows
+from axlewatch.models.forest import IsolationForest
 from axlewatch.plans.training import forest_fit
 from axlewatch.runtime import local_frame
 from axlewatch.schemas import FEATURES, MEASURES

@@ -30,6 +30,15 @@ def test_a_file_table_is_created_once_appended_to_and_replaced(spark, folder):
     assert tuples(table.read()) == [("new", 4)]
 
 
+@pytest.mark.parametrize("stranger", ["notes.txt", ".hidden", "key=1", "part-0.csv"])
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path, stranger):
+    (tmp_path / stranger).write_text("not part of the table")
+    for path in (tmp_path, tmp_path / stranger):
+        with pytest.raises(FileExistsError):
+            FileTable(spark, str(path), PAIR).replace(pairs(spark))
+    assert (tmp_path / stranger).is_file()
+
+
 def test_a_replayed_batch_replaces_only_its_first_attempt(spark, folder):
     table = FileTable(spark, f"{folder}/pairs", PAIR)
     for source, value in (("one", 1), ("one", 2), ("other", 3)):

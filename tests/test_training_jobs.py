@@ -178,6 +178,7 @@ def test_a_stage_is_retried_once_and_a_failed_rebuild_skips_retraining(spark, fo
         streams.window_forest,
         shipments.shipment_delay_regression,
         shipments.shipment_temperature_classifier,
+        shipments.shipment_stream_forecast,
     ],
 )
 def test_nothing_to_train_on_gives_no_rows(spark, empty_dir, query):

@@ -5,9 +5,9 @@ import pytest
 
 from axlewatch.operators.codec import timed
 from axlewatch.operators.rolling import rolling_features
-from axlewatch.operators.spans import episodes, operating_sessions
+from axlewatch.operators.spans import episodes, operating_sessions, stuck_episodes
 from axlewatch.operators.windows import pandas_rule, scored_windows, vibration_windows
-from tests.support import NAN, reading, readings_frame, records, seconds_of, tuples
+from tests.support import NAN, at, reading, readings_frame, records, seconds_of, tuples
 
 DAY = 86_400
 
@@ -99,3 +99,10 @@ def test_alerts_that_touch_form_one_episode_even_across_midnight(spark):
         for e in found
     ] == [(-15, 15, 4), (20, 35, 2)]
     assert [episode["peak_avg_vib"] for episode in found] == [5.0, 3.5]
+
+
+def test_a_sensor_is_stuck_if_it_repeats_a_value_and_not_if_a_message_repeats(spark):
+    readings = [reading(second, 3.0 if 10 <= second < 30 else second) for second in range(40)]
+    readings += [reading(100, 2.0)] * 9
+    (found,) = tuples(stuck_episodes(timed_frame(spark, readings)))
+    assert found == ("van-1", at(10), at(30), 3, 3.0)
