@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.measures import is_usable
 from axlewatch.functions.metrics import LABEL, confusion_counts, is_labelled, quality, ratio
-from axlewatch.models.forest import IsolationForest, IsolationForestModel, score_by_model
+from axlewatch.models.forest import (
+    IsolationForest,
+    IsolationForestModel,
+    score_by_model,
+    version_scores,
+)
 from axlewatch.operators.quantiles import as_series, exact_quantiles, upper_level
 from axlewatch.operators.relational import fields, lookup, summary_rows
 from axlewatch.operators.running import with_running
@@ -80,8 +85,8 @@ def rank_models(rows: DataFrame, models: Models) -> DataFrame:
 
 def recalibrate(rows: DataFrame, models: Models) -> DataFrame:
     """Per version, the exact cut that flags its contamination of `rows`, and both cuts' yields."""
-    scores = as_series(rows, [model.score() for model in models.values()])
-    scores = materialize(scores.where(F.col("value").isNotNull()))
+    scored = materialize(rows.select(*version_scores(models)))
+    scores = as_series(scored, scored.columns).where(F.col("value").isNotNull())
     levels = {i: [upper_level(model.getContamination())] for i, model in enumerate(models.values())}
     cuts = exact_quantiles(scores, levels)
 

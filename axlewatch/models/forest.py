@@ -310,3 +310,8 @@ def score_by_model(models: Mapping[int, IsolationForestModel], model_no: Column)
         return pa.array(scores, mask=np.isnan(scores))
 
     return isolation_score(model_no, *inputs)
+
+
+def version_scores(models: Mapping[int, IsolationForestModel]) -> list[Column]:
+    """Every model's score, as columns `v<version>`. Spark computes them in one Arrow step."""
+    return [model.score().alias(f"v{version}") for version, model in models.items()]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import HOUR, period_start, week_start
 from axlewatch.functions.measures import TOLERANCE, VIBRATION_LIMIT, is_usable
-from axlewatch.models.forest import IsolationForestModel
+from axlewatch.models.forest import IsolationForestModel, version_scores
 from axlewatch.operators.daily import DAY_KEY, with_reading_date
 from axlewatch.operators.quantiles import as_series, exact_quantiles, values_at_ranks
 from axlewatch.operators.relational import fields, summary_rows, with_computed
@@ -101,7 +101,7 @@ def version_agreement(rows: DataFrame, models: Mapping[int, IsolationForestModel
             mean_abs_change=F.avg(F.abs(new_score - old_score)),
         )
 
-    scores = rows.select(*[model.score().alias(f"v{no}") for no, model in models.items()])
+    scores = rows.select(*version_scores(models))
     comparisons = [summary(old, new) for old, new in combinations(sorted(models), 2)]
     return summary_rows(scores, comparisons).to(_AGREEMENT)
 

@@ -9,14 +9,22 @@ from axlewatch.plans.workspace import Workspace
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and support of the current model per class, with means and accuracy."""
+    """Precision, recall, F1 and support of the current model per class, with means and accuracy.
+
+    Only usable rows labelled 0 or 1 count. There are always four rows: `0`, `1`, `macro avg` and
+    `weighted avg`. A ratio without a denominator is 0.
+    """
     work = Workspace(spark, data_dir)
     labelled = work.features.read().where(is_labelled())
     return evaluation.class_report(work.models.load().transform(labelled))
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all versions by F1 and promote the best, in a copy of the registry."""
+    """Rank all versions by F1 and promote the best, in a copy of the registry.
+
+    Each version is judged at its own threshold on the labelled features. Of equally good ones, the
+    higher version ranks first.
+    """
     work = Workspace(spark, data_dir)
     registry = work.new_registry()
     registry.register_all(work.models.load_all())
@@ -24,23 +32,39 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each version's exact ROC area and average precision, whatever its threshold."""
+    """Each version's exact ROC area and average precision, whatever its threshold.
+
+    This tells a forest that orders rows badly from one that is only cut in the wrong place. Scores
+    that agree to nine decimals count as tied.
+    """
     work = Workspace(spark, data_dir)
     return evaluation.ranking_quality(work.features.read(), work.models.load_all())
 
 
 def forest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each version's threshold, recalibrated exactly on today's feature table."""
+    """Each version's threshold, recalibrated exactly on today's feature table.
+
+    `new_threshold` flags the version's contamination of the usable rows again. `flagged_before` and
+    `flagged_after` show how far the stored one had drifted.
+    """
     work = Workspace(spark, data_dir)
     return evaluation.recalibrate(work.features.read(), work.models.load_all())
 
 
 def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cut, alert volume and quality of the current forest at contaminations of 1% to 20%."""
+    """The cut, alert volume and quality of the current forest at contaminations of 1% to 20%.
+
+    Contamination moves only the threshold, so the rows are scored once and no forest is refitted.
+    Volume counts all usable rows, and quality the labelled ones.
+    """
     work = Workspace(spark, data_dir)
     return evaluation.sweep_contamination(work.features.read(), work.models.load())
 
 
 def vibration_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of the vibration rule at limits from 1.0 to 5.0."""
+    """The quality of the vibration rule at limits from 1.0 to 5.0.
+
+    This shows whether 3.0 is well chosen. There is a row per tenth, measured on the labelled
+    features; a null or NaN vibration raises no alert.
+    """
     return evaluation.sweep_vibration_limit(Workspace(spark, data_dir).features.read())

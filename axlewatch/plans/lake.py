@@ -24,7 +24,11 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_scored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live job's window means and vibration flags, backfilled over the archive."""
+    """The live job's window means and vibration flags, backfilled over the archive.
+
+    There is a row per vehicle and 10-second window, one starting every 5 seconds. Unlike in the
+    stream, no reading is late and no window stays open.
+    """
     return scored_windows(timed(_readings(spark, data_dir)))
 
 
@@ -35,79 +39,139 @@ def custom_window_scorer(
     seconds: int = MINUTE,
     slide_seconds: int = MINUTE,
 ) -> DataFrame:
-    """Windows of any length, scored by the caller's rule; by default each minute's peak load."""
+    """Windows of any length, scored by the caller's rule; by default each minute's peak load.
+
+    A rule is a column expression over the three means, or Python code wrapped in `pandas_rule`. Use
+    this to try a rule on history before giving it to the live job.
+    """
     windows = scored_windows(timed(_readings(spark, data_dir)), rule, seconds, slide_seconds)
     score = F.col("anomaly_score").alias("custom_score")
     return windows.select("vehicle_id", "window_start", "readings", score)
 
 
 def rolling_reading_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregates over the trailing ten seconds, at every moment a vehicle reports."""
+    """Aggregates over the trailing ten seconds, at every moment a vehicle reports.
+
+    Unlike the live job's windows, a span ends at the reading itself and holds nothing later, so it
+    can be a model's input. Only usable readings of known vehicles count.
+    """
     return rolling.rolling_features(timed(_readings(spark, data_dir)))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's overlapping alert windows merged into incidents."""
+    """Each vehicle's overlapping alert windows merged into incidents.
+
+    One fault raises an alert every five seconds. An episode reports it once, with its bounds, its
+    number of alert windows and their highest mean vibration.
+    """
     return spans.episodes(vibration_windows(timed(_readings(spark, data_dir))))
 
 
 def stuck_sensor_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each vehicle's vibration sensor was stuck on one value and could raise no true alert."""
+    """When each vehicle's vibration sensor was stuck on one value and could raise no true alert.
+
+    An episode is a run of overlapping or touching windows without any change. `stuck_at` is the
+    value, the highest if there were several.
+    """
     return spans.stuck_episodes(timed(_readings(spark, data_dir)))
 
 
 def top_alerting_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The maintenance list: each week's five vehicles with the most vibration alerts."""
+    """The maintenance list: each week's five vehicles with the most vibration alerts.
+
+    Weeks start on Monday. `alert_share` sets the alerts against all of a vehicle's windows, to tell
+    a faulty vehicle from a merely busy one.
+    """
     return fleet.weekly_top_alerters(vibration_windows(timed(_readings(spark, data_dir))))
 
 
 def vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's operating sessions, with their vibration load and the silence before."""
+    """Each vehicle's operating sessions, with their vibration load and the silence before.
+
+    More than a minute without a reading ends a session. `high_readings` counts vibrations above the
+    limit, and `gap_before_us` is null for a vehicle's first session.
+    """
     return spans.operating_sessions(timed(_readings(spark, data_dir)))
 
 
 def vehicle_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's daily vibration against its own previous week."""
+    """Each vehicle's daily vibration against its own previous week.
+
+    This shows a change long before the fixed limit is reached. `z_score` needs three baseline days
+    that are not all alike, and is null otherwise.
+    """
     return wear.baseline_deviation(wear.daily_vibration(_readings(spark, data_dir)))
 
 
 def vehicle_wear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each vehicle's vibration is rising, robust against bad days and wrong clocks."""
+    """How fast each vehicle's vibration is rising, robust against bad days and wrong clocks.
+
+    `vib_per_day` is the median slope between any two of its daily means, so a vehicle needs two
+    days to have a row.
+    """
     return wear.wear_trend(wear.daily_vibration(_readings(spark, data_dir)))
 
 
 def vehicle_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's operating envelope: estimated percentiles of every measure."""
+    """Each vehicle's operating envelope: estimated percentiles of every measure.
+
+    There is a row per vehicle and measure. The percentiles are actual finite values, taken from a
+    sketch so that no vehicle's readings are sorted in one place.
+    """
     return fleet.operating_envelopes(_readings(spark, data_dir))
 
 
 def active_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of vehicles that reported on each day and in its trailing week."""
+    """The estimated number of vehicles that reported on each day and in its trailing week.
+
+    There is a row per date with a reading of a known vehicle. `readings` is exact, and the
+    estimates are usually within 2%.
+    """
     return fleet.active_vehicles(_readings(spark, data_dir))
 
 
 def vibration_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vibration by map cell, to tell rough places from faulty vehicles."""
+    """Vibration by map cell, to tell rough places from faulty vehicles.
+
+    Cells are a hundredth of a degree wide. Each has its readings and distinct vehicles, both in all
+    and above the vibration limit.
+    """
     return fleet.hotspots(_readings(spark, data_dir))
 
 
 def operating_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four clusters of normal operation, and how often each passes the vibration limit."""
+    """Four clusters of normal operation, and how often each passes the vibration limit.
+
+    Only readings within the nominal ranges are clustered, so glitches cannot claim a mode. Centres
+    are given in the measures' own units.
+    """
     return cluster_modes(_readings(spark, data_dir))
 
 
 def fleet_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Means by vehicle and month, with fleet totals by day, by month and overall."""
+    """Means by vehicle and month, with fleet totals by day, by month and overall.
+
+    `grain` tells the four kinds of row apart. Means are over the finite values of dated readings,
+    each weighing the same.
+    """
     return daily.period_rollup(_readings(spark, data_dir))
 
 
 def lake_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vehicle, how many of its readings are repeated, untimed, unusable or unplaced."""
+    """Per vehicle, how many of its readings are repeated, untimed, unusable or unplaced.
+
+    It points to the units that need service. A reading can have several faults, and `out_of_range`
+    counts those with a finite measure outside its nominal range.
+    """
     return fleet.quality_report(_readings(spark, data_dir))
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the lake into few large files by date, and describe each new partition."""
+    """Rewrite the lake into few large files by date, and describe each new partition.
+
+    The stream leaves a small file per vehicle and batch, which makes scans of history slow. The
+    counts and sums in each row can be checked against the source.
+    """
     work = Workspace(spark, data_dir)
     return describe_partitions(compact_lake(work.lake, work.path("lake")))
 
@@ -118,7 +182,11 @@ def vehicle_history_extract(
     vehicle_id: str = FACTORY_ID,
     period: tuple[datetime, datetime] = INCIDENT_PERIOD,
 ) -> DataFrame:
-    """Lay the lake out by vehicle, then pull one vehicle's readings for a period from it."""
+    """Lay the lake out by vehicle, then pull one vehicle's readings for a period from it.
+
+    Meant for an incident review, so values are raw and repeats stay. The period includes its start
+    and not its end.
+    """
     work = Workspace(spark, data_dir)
     by_vehicle = RawLake(spark, work.path("lake"))
     by_vehicle.append(work.lake.read())

@@ -26,14 +26,22 @@ QUARTER_HOURS = (utc("2025-02-28 23:45"), MIDNIGHT, utc("2025-03-01 00:15"))
 
 
 def stream_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live job over the topic's backlog and return the scored windows that it stored."""
+    """Run the live job over the topic's backlog and return the scored windows that it stored.
+
+    The archive and the scoring run side by side. There is a row per vehicle and closed window, with
+    its three means and the rule's score. The last windows stay open for readings yet to come.
+    """
     work = Workspace(spark, data_dir)
     _drain_live_job(work, work.sensor_topic)
     return _documents(work).read().drop("readings")
 
 
 def stream_lake_archive(spark: SparkSession, data_dir: str, stop: datetime = MIDNIGHT) -> DataFrame:
-    """Archive the topic across a restart and return the lake: one row per message."""
+    """Archive the topic across a restart and return the lake: one row per message.
+
+    The lake is what everything else can be rebuilt from, so it keeps late, resent and malformed
+    messages, and clocks stay as the sender wrote them (`time_text`).
+    """
     work = Workspace(spark, data_dir)
     lake = _lake(work)
     work.replay_sensors(lambda consumer: archive_readings(consumer, lake), [stop])
@@ -44,7 +52,11 @@ def stream_lake_archive(spark: SparkSession, data_dir: str, stop: datetime = MID
 def stream_restart_late_data(
     spark: SparkSession, data_dir: str, stops: Sequence[datetime] = QUARTER_HOURS
 ) -> DataFrame:
-    """Score windows across restarts: open ones survive, and closed ones take no late reading."""
+    """Score windows across restarts: open ones survive, and closed ones take no late reading.
+
+    There is a row per vehicle and closed window. `readings` counts what arrived in time; a reading
+    can miss the earlier of its windows and still count in the later.
+    """
     work = Workspace(spark, data_dir)
     documents = _documents(work)
     work.replay_sensors(lambda consumer: score_windows(consumer, documents), stops)
@@ -52,7 +64,11 @@ def stream_restart_late_data(
 
 
 def stream_sink_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash the scoring stream after a write, restart it, and count each vehicle's documents."""
+    """Crash the scoring stream after a write, restart it, and count each vehicle's documents.
+
+    A recovery rehearsal: had the replayed batch been stored twice, a vehicle would have more
+    `documents` than windows.
+    """
     work = Workspace(spark, data_dir)
     drill = CrashDrill(_documents(work))
     consumer = Consumer(work.sensor_topic, work.path("checkpoint"), EARLIEST)
@@ -75,7 +91,11 @@ def stream_start_at_latest(
     first_start: datetime = QUARTER_HOURS[0],
     stop: datetime = MIDNIGHT,
 ) -> DataFrame:
-    """What a new job reads per partition: no backlog, but all that came while it was down."""
+    """What a new job reads per partition: no backlog, but all that came while it was down.
+
+    The job subscribes at `first_start` and is down from `stop` until all messages have arrived.
+    Each row gives a partition's consumed messages, their offset range and their distinct vehicles.
+    """
     work = Workspace(spark, data_dir)
     topic = FileTopic(spark, work.path("topic"))
     consumed = work.new_table("consumed", ingest.TRACED_READING)
@@ -95,7 +115,11 @@ def stream_start_at_latest(
 
 
 def late_window_repair(spark: SparkSession, data_dir: str, stop: datetime = MIDNIGHT) -> DataFrame:
-    """Score the topic across a restart, then repair and list the windows that lost a reading."""
+    """Score the topic across a restart, then repair and list the windows that lost a reading.
+
+    Each row sets the stream's count and verdict (`live_`) beside those of the full data (`full_`),
+    which shows the alerts that lateness hid or caused.
+    """
     work = Workspace(spark, data_dir)
     documents = _documents(work)
     work.replay_sensors(lambda consumer: score_windows(consumer, documents), [stop])
@@ -144,7 +168,11 @@ def stream_live_triggers(
 def consumer_lag_monitor(
     spark: SparkSession, data_dir: str, stop: datetime = MIDNIGHT
 ) -> DataFrame:
-    """Both live streams' lag after an outage from `stop` on, and again once they caught up."""
+    """Both live streams' lag after an outage from `stop` on, and again once they caught up.
+
+    A row per `moment` and stream gives its throughput, the messages and seconds by which it trails
+    the topic, and what it dropped behind the watermark.
+    """
     work = Workspace(spark, data_dir)
     topic = FileTopic(spark, work.path("topic"))
     progress = monitor.ProgressLog(spark, work.path("progress"))

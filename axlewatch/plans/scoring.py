@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from axlewatch.jobs import serving
 from axlewatch.models import monitoring
+from axlewatch.models.forest import version_scores
 from axlewatch.operators.relational import fields, summary_rows
 from axlewatch.operators.validation import valid_requests, validate_requests
 from axlewatch.plans.workspace import Workspace
 
 
 def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current forest's score, prediction (-1 or 1) and label (1 or 0) for each feature row."""
+    """The current forest's score, prediction (-1 or 1) and label (1 or 0) for each feature row.
+
+    A prediction of -1 and a label of 1 both mean an anomaly. They are null for a row that is not
+    usable. The inspector's `is_anomaly` is passed along for comparison.
+    """
     work = Workspace(spark, data_dir)
     verdicts = work.models.load().transform(work.features.read())
     label = F.col("anomaly").cast("int").alias("predicted_label")
@@ -19,13 +24,21 @@ def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction service's answer to every request."""
+    """The prediction service's answer to every request.
+
+    A request is `accepted` if its body has three finite measures. It then gets `anomaly` and the
+    same verdict as a `score` of -1.0 or 1.0; otherwise both are null.
+    """
     work = Workspace(spark, data_dir)
     return serving.answer_requests(work.requests.read(), work.models)
 
 
 def request_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the requests into accepted and rejected ones, and list every fault of the latter."""
+    """Split the requests into accepted and rejected ones, and list every fault of the latter.
+
+    A row names a request, a field and a reason: `missing`, `not_number` or `not_integer`. A body
+    that is no JSON object has the single fault `malformed`.
+    """
     work = Workspace(spark, data_dir)
     accepted = work.new_table("accepted", serving.ACCEPTED_REQUEST)
     rejected = work.new_table("rejected", serving.REJECTED_REQUEST)
@@ -34,21 +47,27 @@ def request_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction service by hour: volume, rejections, anomaly rate and mean score."""
+    """The prediction service by hour: volume, rejections, anomaly rate and mean score.
+
+    A jump in rejections points to a caller, and one in the anomaly rate to the fleet or the model.
+    Rate and mean are over the accepted requests.
+    """
     work = Workspace(spark, data_dir)
     verdicts = work.models.load().transform(validate_requests(work.requests.read()))
     return monitoring.hourly_health(verdicts)
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy all models to a new registry, and describe and exercise them as loaded from there."""
+    """Copy all models to a new registry, and describe and exercise them as loaded from there.
+
+    A row per version has its size, threshold and results on the valid requests. These must equal
+    the original's if storage lost nothing.
+    """
     work = Workspace(spark, data_dir)
     registry = work.new_registry()
     registry.register_all(work.models.load_all())
     models = registry.load_all()
-    scores = valid_requests(work.requests.read()).select(
-        *[model.score().alias(f"v{version}") for version, model in models.items()]
-    )
+    scores = valid_requests(work.requests.read()).select(*version_scores(models))
     summaries = [
         fields(
             model_version=F.lit(version).cast("long"),
@@ -65,32 +84,51 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_version_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many verdicts on real requests would change between any two model versions."""
+    """How many verdicts on real requests would change between any two model versions.
+
+    To be read before a promotion. A row per pair counts the valid requests that both, only one or
+    neither flags, and gives the mean change of score.
+    """
     work = Workspace(spark, data_dir)
     requests = valid_requests(work.requests.read())
     return monitoring.version_agreement(requests, work.models.load_all())
 
 
 def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which measure made each flagged request anomalous."""
+    """Which measure made each flagged request anomalous.
+
+    The request is scored three more times, each with one measure set to its median in the features.
+    `main_measure` is the one that lowers the score most.
+    """
     work = Workspace(spark, data_dir)
     requests = valid_requests(work.requests.read())
     return monitoring.explain_anomalies(requests, work.features.read(), work.models.load())
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each week's requests have drifted from the training table, measure by measure."""
+    """How far each week's requests have drifted from the training table, measure by measure.
+
+    `psi` is the population stability index over the training deciles. By the usual rule of thumb, a
+    value above 0.25 calls for retraining.
+    """
     work = Workspace(spark, data_dir)
     return monitoring.weekly_drift(work.features.read(), valid_requests(work.requests.read()))
 
 
 def lake_model_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole lake rescored with the current forest and set against the vibration rule."""
+    """The whole lake rescored with the current forest and set against the vibration rule.
+
+    A row per vehicle and date counts the usable readings that the model, the rule and both flag,
+    with their mean and highest score.
+    """
     work = Workspace(spark, data_dir)
     return monitoring.daily_model_and_rule_flags(work.lake.read(), work.models.load())
 
 
 def forest_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated score cuts that would flag 1%, 5% and 10% of the lake."""
+    """Estimated score cuts that would flag 1%, 5% and 10% of the lake.
+
+    A sketch needs one scan and stores no scores, where an exact quantile would store them all.
+    """
     work = Workspace(spark, data_dir)
     return monitoring.estimate_thresholds(work.lake.read(), work.models.load())

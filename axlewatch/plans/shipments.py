@@ -23,7 +23,11 @@ _EVENT = {"shipment_id": "string", "event_time": "timestamp"}
 def shipment_stream_archive(
     spark: SparkSession, data_dir: str, stop: datetime = REPLAY_STOP
 ) -> DataFrame:
-    """Archive the shipment topic across a restart and return the archive: one row per message."""
+    """Archive the shipment topic across a restart and return the archive: one row per message.
+
+    Rows keep their partition and offset, which show that none was lost or doubled. Late and
+    malformed events stay, the latter with null fields.
+    """
     work = Workspace(spark, data_dir)
     archive = work.new_table("archive", streams.ARCHIVED)
     work.replay_shipments(lambda consumer: streams.archive_shipments(consumer, archive), [stop])
@@ -31,7 +35,11 @@ def shipment_stream_archive(
 
 
 def shipment_stream_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shipment stream's delay and temperature anomalies per hour and risk factor."""
+    """The shipment stream's delay and temperature anomalies per hour and risk factor.
+
+    There is no watermark, because shipment events come days late; each corrects the hour in which
+    it happened.
+    """
     work = Workspace(spark, data_dir)
     hours = streams.hourly_risk_table(spark, work.path("hourly_risk"))
     work.replay_shipments(lambda consumer: streams.update_hourly_risk(consumer, hours))
@@ -39,7 +47,11 @@ def shipment_stream_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shipment_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shipment's current status, built from history with the topic's events merged in."""
+    """Each shipment's current status, built from history with the topic's events merged in.
+
+    A status is one whole event, the newest by event time, so a late event is counted but never
+    replaces a newer one. Events without an id or a time are left out.
+    """
     work = Workspace(spark, data_dir)
     ledger = ShipmentLedger(spark, work.path("statuses"))
     ledger.add_events(work.shipments.read(), Delivery("history"))
@@ -48,7 +60,11 @@ def shipment_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shipment_lane_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carriers compared on each lane by delay and temperature anomalies."""
+    """Carriers compared on each lane by delay and temperature anomalies.
+
+    There is a row per origin, destination and carrier, as spelt in the events, with the mean and
+    the exact 90th percentile of the known delays.
+    """
     return lane_delays(Workspace(spark, data_dir).shipments.read())
 
 
@@ -56,7 +72,11 @@ def shipment_lane_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipment_delay_regression(
     spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
 ) -> DataFrame:
-    """Later events with their actual delay and the one predicted from earlier events."""
+    """Later events with their actual delay and the one predicted from earlier events.
+
+    The model learns from lane, carrier, planned days and risk factor before `test_from`, so the
+    returned rows are a fair test of it.
+    """
     events = Workspace(spark, data_dir).shipments.read()
     earlier, later = models.split_by_time(events, DELAY, test_from)
     return models.with_predicted_delay(later, models.fit_delay_model(earlier))
@@ -66,7 +86,10 @@ def shipment_delay_regression(
 def shipment_temperature_classifier(
     spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
 ) -> DataFrame:
-    """Later events with their temperature outcome and its probability, learnt from earlier ones."""
+    """Later events with their temperature outcome and its probability, learnt from earlier ones.
+
+    The model has the same inputs and the same cut at `test_from` as that of the delay.
+    """
     events = Workspace(spark, data_dir).shipments.read()
     earlier, later = models.split_by_time(events, models.TEMPERATURE_ANOMALY, test_from)
     return models.with_temperature_risk(later, models.fit_temperature_model(earlier))
@@ -74,7 +97,11 @@ def shipment_temperature_classifier(
 
 @empty_without_model(streams.FORECAST)
 def shipment_stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected delay and temperature risk of each streamed event, learnt from the history."""
+    """The expected delay and temperature risk of each streamed event, learnt from the history.
+
+    There is a row per message that names its shipment. The forecast uses only what is known before
+    the outcome is.
+    """
     work = Workspace(spark, data_dir)
     forecaster = models.ShipmentForecaster.fit(work.shipments.read())
     output = work.new_table("forecasts", streams.FORECAST)

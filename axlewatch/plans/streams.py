@@ -15,7 +15,12 @@ from axlewatch.streaming.control import await_all
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages set aside because decoding would silently turn them into nulls, and why."""
+    """The messages set aside because decoding would silently turn them into nulls, and why.
+
+    A row names a message by partition and offset. Its `reason` is `malformed`, `mistyped`,
+    `no_vehicle` or `no_event_time`. The original bytes are stored, so that a sender can be
+    debugged.
+    """
     work = Workspace(spark, data_dir)
     output = ingest.SortedMessages.in_folder(spark, work.path("messages"))
     work.replay_sensors(lambda consumer: ingest.quarantine_messages(consumer, output))
@@ -26,7 +31,11 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, stop: datetime = MIDNIGHT
 ) -> DataFrame:
-    """Each distinct reading once, even if its copy arrives after a restart."""
+    """Each distinct reading once, even if its copy arrives after a restart.
+
+    Senders retry, which would weigh a reading twice. Copies are told by vehicle, event time and the
+    three measures; readings without a vehicle or a time are left out.
+    """
     work = Workspace(spark, data_dir)
     readings = work.new_table("readings", ingest.TIMED_READING)
     work.replay_sensors(lambda consumer: ingest.drop_redeliveries(consumer, readings), [stop])
@@ -34,7 +43,11 @@ def stream_drop_redeliveries(
 
 
 def stream_daily_upsert(spark: SparkSession, data_dir: str, stop: datetime = MIDNIGHT) -> DataFrame:
-    """The daily table as kept from the stream, with late readings correcting earlier days."""
+    """The daily table as kept from the stream, with late readings correcting earlier days.
+
+    Each micro-batch is merged into the stored table, which therefore always equals a batch
+    aggregation of the messages so far: a row per vehicle and date, unknown ones included.
+    """
     work = Workspace(spark, data_dir)
     daily = DailyLedger(spark, work.path("daily"))
     work.replay_sensors(lambda consumer: ingest.update_daily_table(consumer, daily), [stop])
@@ -42,7 +55,11 @@ def stream_daily_upsert(spark: SparkSession, data_dir: str, stop: datetime = MID
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str, stop: datetime = MIDNIGHT) -> DataFrame:
-    """Each vehicle's newest reading, as kept for dashboards across a restart."""
+    """Each vehicle's newest reading, as kept for dashboards across a restart.
+
+    Newest goes by event time, so a delayed message cannot turn a dashboard back. All values of a
+    row come from that one reading; `readings` counts all of the vehicle's timed ones.
+    """
     work = Workspace(spark, data_dir)
     states = ingest.vehicle_state_table(spark, work.path("states"))
     work.replay_sensors(lambda consumer: ingest.update_vehicle_states(consumer, states), [stop])
@@ -50,7 +67,11 @@ def stream_latest_state(spark: SparkSession, data_dir: str, stop: datetime = MID
 
 
 def stream_silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A notice for every time that a vehicle stopped reporting for over a minute."""
+    """A notice for every time that a vehicle stopped reporting for over a minute.
+
+    A dead unit raises no vibration alert, so its silence is the signal. A row has the time it was
+    `last_seen`, the time the minute ran out, and its readings since the previous notice.
+    """
     work = Workspace(spark, data_dir)
     notices = work.new_table("notices", alerts.SILENCE)
     work.replay_sensors(lambda consumer: alerts.report_silences(consumer, notices))
@@ -58,7 +79,11 @@ def stream_silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fleet_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fleet-wide row per completed minute: windows, alerts, alerting vehicles and the peak."""
+    """One fleet-wide row per completed minute: windows, alerts, alerting vehicles and the peak.
+
+    A vehicle window counts in the minute in which it ends. The peak is the highest finite mean
+    vibration, and only vehicles with an id count as alerting.
+    """
     work = Workspace(spark, data_dir)
     dashboard = work.new_table("dashboard", alerts.FLEET_MINUTE)
     work.replay_sensors(lambda consumer: alerts.summarize_fleet(consumer, dashboard))
@@ -66,7 +91,11 @@ def stream_fleet_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_confirmed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live vibration alert, with the current forest's view of the readings behind it."""
+    """Each live vibration alert, with the current forest's view of the readings behind it.
+
+    The rule sees vibration alone and the forest all three measures. An alert is `confirmed` when
+    the forest flags a majority of its usable readings.
+    """
     work = Workspace(spark, data_dir)
     model, checked = work.models.load(), work.new_table("alerts", alerts.CHECKED_ALERT)
     work.replay_sensors(lambda consumer: alerts.confirm_alerts(consumer, model, checked))
@@ -74,7 +103,11 @@ def stream_confirmed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current forest's score and verdict for every message of the sensor stream."""
+    """The current forest's score and verdict for every message of the sensor stream.
+
+    No message is lost: one without three finite measures has a null score, while one without a
+    vehicle or a time is scored as usual.
+    """
     work = Workspace(spark, data_dir)
     model, verdicts = work.models.load(), work.new_table("verdicts", scoring.READING_VERDICT)
     work.replay_sensors(lambda consumer: scoring.score_readings(consumer, model, verdicts))
@@ -82,7 +115,11 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid request of the stream, answered by the model version in force when it came."""
+    """Every valid request of the stream, answered by the model version in force when it came.
+
+    The version depends on `received_at` and not on when the request is processed, so a replay gives
+    the same answers. A request that precedes all versions has null answers.
+    """
     work = Workspace(spark, data_dir)
     verdicts = work.new_table("verdicts", scoring.REQUEST_VERDICT)
     requests = work.requests.read_stream()
@@ -92,7 +129,11 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_model(scoring.WINDOW_VERDICT)
 def window_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream's closed windows, judged by a forest of the lake's windows and not by the rule."""
+    """The stream's closed windows, judged by a forest of the lake's windows and not by the rule.
+
+    Means vary less than single readings and need a model of their own, which is stored before the
+    stream starts. Windows with a mean that is not finite are left out.
+    """
     work = Workspace(spark, data_dir)
     registry, verdicts = work.new_registry(), work.new_table("verdicts", scoring.WINDOW_VERDICT)
     model = registry.load(train_on_windows(work.lake, registry))

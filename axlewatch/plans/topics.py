@@ -14,12 +14,20 @@ from axlewatch.sources.topics import FileTopic
 
 
 def topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sensor partition's messages, check they mention a vehicle and show the first."""
+    """Count each sensor partition's messages, check they mention a vehicle and show the first.
+
+    A first check of a producer. It looks at raw bytes, so it also works when nothing can be
+    decoded.
+    """
     return topics.audit(Workspace(spark, data_dir).sensor_topic.read())
 
 
 def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every retained sensor message as a typed reading with its time, date and position."""
+    """Every retained sensor message as a typed reading with its time, date and position.
+
+    `event_time` is in UTC and `reading_date` on the sender's calendar, so their days can differ. A
+    malformed message keeps its partition and offset and has nulls elsewhere.
+    """
     return decode(Workspace(spark, data_dir).sensor_topic.read(), READING).select(
         *MESSAGE_KEY,
         "vehicle_id",
@@ -32,22 +40,38 @@ def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many readings reach the broker, and how late, per partition and minute."""
+    """How many readings reach the broker, and how late, per partition and minute.
+
+    Lags are arrival minus event time in microseconds. `over_10s` counts those that exceed what the
+    live job waits for.
+    """
     return topics.ingest_lag(Workspace(spark, data_dir).sensor_topic.read())
 
 
 def vehicle_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which vehicles' clocks run ahead of the broker's, and whose readings come too late."""
+    """Which vehicles' clocks run ahead of the broker's, and whose readings come too late.
+
+    There is a row per vehicle with a timed message. Lags are arrival minus event time in
+    microseconds.
+    """
     return topics.clock_offsets(Workspace(spark, data_dir).sensor_topic.read())
 
 
 def watermark_delay_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each candidate watermark delay would cost in readings dropped from their windows."""
+    """What each candidate watermark delay would cost in readings dropped from their windows.
+
+    A longer delay loses less but alerts later. Each row splits the timed messages into those that
+    would keep both windows, lose one and lose both.
+    """
     return topics.watermark_losses(Workspace(spark, data_dir).sensor_topic.read())
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the lake to a new sensor topic; return each message as a consumer decodes it."""
+    """Replay the lake to a new sensor topic; return each message as a consumer decodes it.
+
+    Messages carry all six fields, nulls included, with the clock rewritten in UTC. That lets the
+    live job be run again over history.
+    """
     work = Workspace(spark, data_dir)
     return _published(work, work.lake.read(), READING).select(
         "payload", "vehicle_id", "time_text", *MEASURES, *coordinates(), location_size()
@@ -55,7 +79,11 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the shipment events to a new topic; return each message as a consumer decodes it."""
+    """Publish the shipment events to a new topic; return each message as a consumer decodes it.
+
+    Messages carry all nine fields, nulls included. Only the clock changes: it is rewritten in UTC,
+    or null if it cannot be read.
+    """
     work = Workspace(spark, data_dir)
     return _published(work, work.shipments.read(), SHIPMENT)
 

@@ -31,7 +31,11 @@ _REFRESH = record(
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node of a forest grown on the features, with the ids of the rows that reach it."""
+    """Every node of a forest grown on the features, with the ids of the rows that reach it.
+
+    For inspecting how rows are isolated. A tree's root is node 1, and node i sends values up to its
+    `split_value` to 2i and the rest to 2i + 1. Leaves have no `feature`.
+    """
     nodes = IsolationForest(idCols=["id"]).trace(Workspace(spark, data_dir).features.read())
     return nodes.withColumns(
         {
@@ -43,7 +47,11 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_model(RUN_METRICS)
 def train_evaluate_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the features, evaluate against their labels, register, and return the logged run."""
+    """Train on the features, evaluate against their labels, register, and return the logged run.
+
+    The forest never sees the labels. The one row gives its threshold, how many training rows it
+    flags, and its precision, recall and F1 for anomalies.
+    """
     work = Workspace(spark, data_dir)
     registry = work.new_registry()
     train_and_register(work.features, registry, IsolationForest(idCols=["id"]))
@@ -52,7 +60,11 @@ def train_evaluate_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_model(record(**fields_of(SNAPSHOT), **_SCORED, flagged="boolean"))
 def retrain_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain on a CSV snapshot of the features, and score the snapshot with the stored model."""
+    """Retrain on a CSV snapshot of the features, and score the snapshot with the stored model.
+
+    Every feature row is returned with the model's threshold. One that is not usable has a null
+    score and flag.
+    """
     work = Workspace(spark, data_dir)
     registry, snapshot = work.new_registry(), feature_snapshot(spark, work.path("snapshot"))
     model = registry.load(retrain(work.features, snapshot, registry))
@@ -61,7 +73,11 @@ def retrain_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_model(_REFRESH)
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the daily table, retrain as the next version, and sum up what was stored."""
+    """Rebuild the daily table, retrain as the next version, and sum up what was stored.
+
+    Retraining starts only after a successful rebuild. The one row has the sizes of the daily table
+    and the snapshot, and the new model's version, threshold and flagged rows.
+    """
     work = Workspace(spark, data_dir)
     daily, registry = work.new_table("daily", DAILY), work.new_registry()
     snapshot = feature_snapshot(spark, work.path("snapshot"))
@@ -89,7 +105,11 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_model(record(**fields_of(DAILY), **_SCORED, anomaly="boolean"))
 def messages_to_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the topic, load the daily table, train on it and judge every vehicle-day."""
+    """Archive the topic, load the daily table, train on it and judge every vehicle-day.
+
+    The whole chain in one run, over the old lake and the new messages together. A day with a mean
+    that is not finite has no score.
+    """
     work = Workspace(spark, data_dir)
     archive = RawLake(spark, work.path("lake"))
     work.replay_sensors(lambda consumer: archive_readings(consumer, archive))
@@ -102,17 +122,28 @@ def messages_to_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's quality on rows it was not trained on, in five folds."""
+    """The forest's quality on rows it was not trained on, in five folds.
+
+    Rows are dealt to folds by id. Each fold's row has the threshold of a forest fitted on the other
+    four, and that forest's counts and quality on the fold's labels.
+    """
     return cross_validate(Workspace(spark, data_dir).features.read())
 
 
 def per_vehicle_forests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store a forest for each vehicle with enough readings, and describe each."""
+    """Fit and store a forest for each vehicle with enough readings, and describe each.
+
+    What is normal for one vehicle may be a fault in another. A vehicle needs 256 usable readings,
+    and its forest does not depend on any other's.
+    """
     return _vehicle_models(Workspace(spark, data_dir)).drop("sample_size", "trees")
 
 
 def per_vehicle_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the topic, judged by a forest of its own vehicle's archived readings."""
+    """Every message of the topic, judged by a forest of its own vehicle's archived readings.
+
+    Score and verdict are null where the reading is not usable or the vehicle has no forest.
+    """
     work = Workspace(spark, data_dir)
     wanted = ("vehicle_id", *MEASURES)
     readings = decode(work.sensor_topic.read(), READING, wanted).select(*MESSAGE_KEY, *wanted)
@@ -120,7 +151,11 @@ def per_vehicle_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each measure bears on the inspectors' label, as logistic regression coefficients."""
+    """How each measure bears on the inspectors' label, as logistic regression coefficients.
+
+    Measures are standardized, so the coefficients can be compared. There is a row for each and one
+    for the intercept.
+    """
     return fit_logistic(Workspace(spark, data_dir).features.read())
 
 

@@ -22,7 +22,11 @@ LOAD_OVERLAP = (utc("2025-02-28 23:50"), utc("2025-03-01 00:10"))
 
 
 def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly load: the whole lake's means per vehicle and day, replacing the daily table."""
+    """The nightly load: the whole lake's means per vehicle and day, replacing the daily table.
+
+    Means skip nulls and turn NaN with any NaN. `readings_count` counts every row, and unknown
+    vehicles and dates have rows too, so the counts add up to the lake's size.
+    """
     work = Workspace(spark, data_dir)
     daily = work.new_table("daily", DAILY)
     load_daily_table(work.lake, daily)
@@ -30,7 +34,11 @@ def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's daily table with the topic's readings merged in, and what that did to each row."""
+    """The lake's daily table with the topic's readings merged in, and what that did to each row.
+
+    The result equals a full rebuild, but only the dates with new readings are rewritten.
+    `change_kind` is `inserted`, `updated` or `unchanged`.
+    """
     work = Workspace(spark, data_dir)
     daily = DailyLedger(spark, work.path("daily"))
     daily.add_readings(work.lake.read(), Delivery("lake"))
@@ -41,7 +49,11 @@ def daily_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_to_warehouse(
     spark: SparkSession, data_dir: str, overlap: tuple[datetime, datetime] = LOAD_OVERLAP
 ) -> DataFrame:
-    """The topic's alerts after two overlapping loads: each once, with the load that brought it."""
+    """The topic's alerts after two overlapping loads: each once, with the load that brought it.
+
+    Loads overlap so that no alert falls between two. An alert is known by its vehicle and window
+    start, and stored rows are never touched.
+    """
     work = Workspace(spark, data_dir)
     table = work.new_table("alerts", ALERT)
     windows = scored_windows(timed(decode_measures(work.sensor_topic.read())))
@@ -52,7 +64,11 @@ def alerts_to_warehouse(
 
 
 def features_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table after the delivered CSV rows were appended under serial ids."""
+    """The feature table after the delivered CSV rows were appended under serial ids.
+
+    New ids follow the highest existing one without gaps, in file and line order. Lines that are not
+    valid data are skipped.
+    """
     work = Workspace(spark, data_dir)
     features = work.new_table("features", FEATURES)
     features.create_if_absent(work.features.read())
@@ -61,7 +77,11 @@ def features_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table after a trip through a CSV snapshot, which changes no value."""
+    """The feature table after a trip through a CSV snapshot, which changes no value.
+
+    A snapshot freezes what a model is trained on. It has the measures and label of every row,
+    usable or not, and no ids.
+    """
     work = Workspace(spark, data_dir)
     snapshot = feature_snapshot(spark, work.path("snapshot"))
     export_snapshot(work.features, snapshot)
@@ -69,5 +89,9 @@ def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered CSV line as a typed training row, or marked as not valid."""
+    """Every delivered CSV line as a typed training row, or marked as not valid.
+
+    Headers and blank lines are skipped. The others keep their file and line number, so that a bad
+    one can be traced to its delivery.
+    """
     return parse_snapshot_lines(Workspace(spark, data_dir).csv_lines.read())
