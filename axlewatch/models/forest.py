@@ -30,7 +30,7 @@ from axlewatch.models.sampling import as_matrix, draw_samples, seeded_rng
 from axlewatch.models.trees import Scorer, grow
 from axlewatch.operators.quantiles import as_series, exact_quantiles, upper_level
 from axlewatch.operators.relational import lookup
-from axlewatch.runtime import materialize
+from axlewatch.runtime import arrow_frame, materialize
 from axlewatch.schemas import MEASURES, TREE, fields_of, record
 
 CONTAMINATION = 0.05
@@ -277,7 +277,7 @@ class _ModelWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         trees = self.instance.trees.select(TREE.names)
-        self.sparkSession.createDataFrame(trees, TREE).write.parquet(f"{path}/trees")
+        arrow_frame(self.sparkSession, TREE, trees).write.parquet(f"{path}/trees")
 
 
 class _ModelReader(DefaultParamsReader):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from axlewatch.models.forest import IsolationForestModel, check_shippable
-from axlewatch.runtime import local_frame
+from axlewatch.runtime import arrow_frame, local_frame
 from axlewatch.schemas import MEASURES, TREE, fields_of, record
 from axlewatch.sources.tables import FileTable
 
@@ -98,7 +98,7 @@ class ModelRegistry:
                     "input_columns": model.getInputCols(),
                 }
             )
-        all_trees = self.spark.createDataFrame(pa.concat_tables(trees), VERSIONED_TREE)
+        all_trees = arrow_frame(self.spark, VERSIONED_TREE, pa.concat_tables(trees))
         self._trees.replace_partitions(all_trees)
         self._add(self._versions, *[{**entry, "registered_at": _now()} for entry in entries])
 

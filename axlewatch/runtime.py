@@ -96,8 +96,12 @@ def _locate(spark: SparkSession, path: str):
 
 def local_frame(spark: SparkSession, schema: StructType, rows: Sequence[Mapping] = ()) -> DataFrame:
     """A few bookkeeping rows as a DataFrame, built through Arrow so no Python worker starts."""
-    table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    return arrow_frame(spark, schema, pa.Table.from_pylist(list(rows), to_arrow_schema(schema)))
+
+
+def arrow_frame(spark: SparkSession, schema: StructType, table: pa.Table) -> DataFrame:
+    # Spark takes an empty chunk, as filtering leaves them, for the end of the table.
+    return spark.createDataFrame(table.combine_chunks(), schema)
 
 
 @contextmanager

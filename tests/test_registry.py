@@ -36,6 +36,16 @@ def test_versions_count_up_and_are_never_replaced(spark, folder, registry, model
     assert ModelRegistry.named(spark, folder, "other").latest_version() is None
 
 
+def test_models_that_were_read_in_many_batches_are_saved_whole(
+    spark, awkward_dir, registry, configure
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    models = ModelRegistry(spark, awkward_dir).load_all()
+    registry.register_all(models)
+    for version, model in models.items():
+        assert registry.load(version).node_count == model.node_count
+
+
 def test_a_half_done_save_is_not_listed_and_can_be_repeated(registry, models, monkeypatch):
     def refuse(*_):
         raise OSError("the disk is full")
