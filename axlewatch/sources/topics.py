@@ -53,6 +53,8 @@ class KafkaTopic:
         writer.save(mode="append")
 
     def _subscribe(self, reader, starting: str) -> DataFrame:
+        # Offsets are cut into ranges of even length, so a busy partition is read by many tasks.
+        reader = reader.option("minPartitions", self.spark.sparkContext.defaultParallelism)
         options = {**self._options, "subscribe": self.name, "startingOffsets": starting}
         records = reader.format(self.connector).options(**options).load()
         partition = F.col("partition").cast("long")

@@ -115,7 +115,7 @@ def test_alerts_reach_the_database_once(spark, database):
 
 
 def test_kafka_is_read_from_its_first_offsets_with_the_session_options(spark, stand_in):
-    with default_settings(spark, {"spark.axlewatch.kafka.minPartitions": "64"}):
+    with default_settings(spark, {"spark.axlewatch.kafka.failOnDataLoss": "false"}):
         topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/sensors")
     topic.connector = "stand_in"
     assert tuples(topic.read()) == [(3, 41, at(5), b"{}")]
@@ -124,7 +124,8 @@ def test_kafka_is_read_from_its_first_offsets_with_the_session_options(spark, st
         "kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092",
         "subscribe": "sensors",
         "startingoffsets": "earliest",
-        "minpartitions": "64",
+        "minpartitions": str(spark.sparkContext.defaultParallelism),
+        "failondataloss": "false",
     }
 
 
