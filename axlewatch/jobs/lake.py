@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from axlewatch.functions.measures import coordinates, location_size
 from axlewatch.operators.codec import with_event_time
 from axlewatch.operators.daily import with_reading_date
-from axlewatch.runtime import materialize, paths_overlap
+from axlewatch.paths import paths_overlap
+from axlewatch.runtime import materialize
 from axlewatch.schemas import MEASURES, READING, fields_of, record
 from axlewatch.sources.lake import RawLake
 from axlewatch.sources.tables import FileTable

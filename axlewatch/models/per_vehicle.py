@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,13 +25,11 @@ from axlewatch.sources.tables import FileTable
 TASK_ROWS = 65_536
 _VEHICLES_PER_TASK = 250
 
-_GROWN = record(vehicle_id="string", sample_size="integer", trees=ArrayType(ArrayType(NODE)))
+_FOREST = record(
+    vehicle_id="string", sample_size="integer", trees=ArrayType(ArrayType(NODE)), threshold="double"
+)
 VEHICLE_MODEL = record(
-    **fields_of(_GROWN),
-    training_rows="long",
-    threshold="double",
-    mean_score="double",
-    flagged_rows="long",
+    **fields_of(_FOREST), training_rows="long", mean_score="double", flagged_rows="long"
 )
 
 
@@ -101,35 +100,28 @@ def score_per_vehicle(
         .join(broadcast_if_small(large, large.count()), "vehicle_id", "left")
         .select(*readings.columns, shard.alias("shard"))
     )
-    scored = _score_in_shards(sharded, models.join(sizes, "vehicle_id"), task_rows, "threshold")
-    anomaly = F.col("isolation_score") > F.col("threshold")
-    verdicts = scored.select(*readings.columns, "isolation_score", anomaly.alias("anomaly"))
-    return verdicts.unionByName(rows.where(~scorable), allowMissingColumns=True)
+    verdicts = _score_in_shards(sharded, models.join(sizes, "vehicle_id"), task_rows)
+    return verdicts.drop("shard").unionByName(rows.where(~scorable), allowMissingColumns=True)
 
 
 def _shards(task_rows: int) -> Column:
     return F.ceil(F.col("size") / task_rows)
 
 
-def _score_in_shards(rows: DataFrame, models: DataFrame, task_rows: int, *copied: str) -> DataFrame:
-    """Score usable rows, each in its `shard`, and give them the `copied` columns of their model."""
-    schema = record(**fields_of(rows.schema), isolation_score="double")
-    for name in copied:
-        schema.add(name, models.schema[name].dataType)
-    added_fields = list(to_arrow_schema(schema))[len(rows.columns) :]
+def _score_in_shards(rows: DataFrame, models: DataFrame, task_rows: int) -> DataFrame:
+    """Judge usable rows, sending a forest to each `shard` that its vehicle's `size` needs."""
+    schema = record(**fields_of(rows.schema), isolation_score="double", anomaly="boolean")
 
     def score_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
-        added = [pa.nulls(len(shard), field.type) for field in added_fields]
+        scores, flags = pa.nulls(len(shard), pa.float64()), pa.nulls(len(shard), pa.bool_())
         if len(shard) and len(model):
             scorer = Scorer(model["trees"][0].values, model["sample_size"][0].as_py())
             scores = pa.array(scorer(as_matrix(shard.select(MEASURES).columns)))
-            added = [scores, *[pa.repeat(model[name][0], len(shard)) for name in copied]]
-        for field, column in zip(added_fields, added):
-            shard = shard.append_column(field, column)
-        return shard
+            flags = pc.greater(scores, model["threshold"][0])
+        return shard.append_column("isolation_score", scores).append_column("anomaly", flags)
 
     each_shard = F.explode(F.sequence(F.lit(0).cast("long"), _shards(task_rows) - 1))
-    spread = models.select("vehicle_id", each_shard.alias("shard"), "sample_size", "trees", *copied)
+    spread = models.select(*_FOREST.names, each_shard.alias("shard"))
     keys = ("vehicle_id", "shard")
     return rows.groupBy(*keys).cogroup(spread.groupBy(*keys)).applyInArrow(score_shard, schema)
 
@@ -183,7 +175,7 @@ def _fit_in_shards(
 ) -> DataFrame:
     seed, tree_count, max_samples = forest.getSeed(), forest.getNumTrees(), forest.getMaxSamples()
     level = upper_level(forest.getContamination())
-    as_row = _row_builder(_GROWN)
+    as_row = _row_builder(_FOREST)
 
     def grow_forest(key: tuple, pool: pa.Table) -> pa.Table:
         vehicle_id, sample_size = key[0].as_py(), min(pool["size"][0].as_py(), max_samples)
@@ -191,13 +183,13 @@ def _fit_in_shards(
         rng = _vehicle_rng(seed, vehicle_id)
         samples = draw_samples(pool, tree_count, sample_size, rng)
         trees, _ = grow(as_matrix(pool.select(MEASURES).columns), samples, rng)
-        return as_row(trees, vehicle_id=vehicle_id, sample_size=sample_size)
+        return as_row(trees, vehicle_id=vehicle_id, sample_size=sample_size, threshold=None)
 
     sized = rows.join(sizes, "vehicle_id")
     points = materialize(sampling.as_points(sized, ["vehicle_id", "size", *MEASURES], seed))
     pool_rows = max(task_rows, sampling.pool_size(max_samples))
     pools = sampling.draw_pools(points.withColumn("rate", pool_rows / F.col("size")), pools=1)
-    models = materialize(pools.groupBy("vehicle_id").applyInArrow(grow_forest, _GROWN))
+    models = materialize(pools.groupBy("vehicle_id").applyInArrow(grow_forest, _FOREST))
 
     shard = F.pmod("fingerprint", _shards(task_rows)).alias("shard")
     sharded = points.select("vehicle_id", shard, *MEASURES, "copies")
@@ -217,4 +209,4 @@ def _fit_in_shards(
             F.sum(F.when(above, F.col("copies")).otherwise(0)).alias("flagged_rows"),
         )
     )
-    return models.join(calibration.hint("merge"), "vehicle_id")
+    return models.drop("threshold").join(calibration.hint("merge"), "vehicle_id")

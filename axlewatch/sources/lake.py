@@ -1,15 +1,17 @@
 """The archive of raw readings: Parquet with one folder per vehicle."""
 
+import hashlib
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.runtime import default_settings, path_exists
+from axlewatch.paths import path_exists, takes_unicode_names
+from axlewatch.runtime import default_settings
 from axlewatch.schemas import READING, fields_of, record
 from axlewatch.sources.tables import FileTable
 
-_STORED = record(**fields_of(READING), unfiled_id="string")
+_STORED = record(**fields_of(READING), original_id="string")
 
 # The characters that Spark writes as %XX in a folder name, and its name for a missing value.
 _ESCAPED = r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
@@ -21,8 +23,8 @@ class RawLake(FileTable):
     """Reads and writes the six fields of `READING`. Ids such as `007` stay text.
 
     A folder name cannot tell an empty id from a missing one, so both read back as null. An id that
-    cannot name a folder at all would fail every write of its batch. Such readings are filed with
-    those that have no id, keep theirs in the column `unfiled_id`, and read back unchanged.
+    cannot name a folder at all would fail every write of its batch. Its folder is named by its
+    SHA-256 instead, its rows keep it as `original_id`, and it reads back unchanged.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,21 +35,19 @@ class RawLake(FileTable):
 
     def read_vehicle(self, vehicle_id: str) -> DataFrame:
         """One vehicle's readings. No other vehicle's folder is scanned."""
-        filed = F.col("vehicle_id")
-        wanted = F.when(_names_a_folder(F.lit(vehicle_id)), filed == vehicle_id).otherwise(
-            filed.isNull() & (F.col("unfiled_id") == vehicle_id)
-        )
-        return _as_readings(self._folder_of(vehicle_id).where(wanted))
-
-    def _folder_of(self, vehicle_id: str) -> DataFrame:
-        """The stored rows that can be this vehicle's, without listing the fleet where possible."""
-        name = re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", vehicle_id)
-        folder = f"{self.path}/vehicle_id={name}"
+        names = [vehicle_id, hashlib.sha256(vehicle_id.encode()).hexdigest()]
+        filed = self._folders(names).where(F.col("vehicle_id").isin(names))
+        return _as_readings(filed).where(F.col("vehicle_id") == vehicle_id)
+
+    def _folders(self, names: list[str]) -> DataFrame:
+        """At least the rows of the named folders, without listing the fleet where possible."""
+        escaped = [re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", name) for name in names]
+        folders = [f"{self.path}/vehicle_id={name}" for name in escaped]
+        present = [folder for folder in folders if path_exists(self.spark, folder)]
         # A stream's log replaces the listing, and it alone tells committed files from failed ones.
-        logged = path_exists(self.spark, f"{self.path}/_spark_metadata")
-        if logged or not path_exists(self.spark, folder):
+        if not present or path_exists(self.spark, f"{self.path}/_spark_metadata"):
             return self._all_folders()
-        return self._load(self.spark.read.option("basePath", self.path), folder)
+        return self._load(self.spark.read.option("basePath", self.path), present)
 
     def _all_folders(self) -> DataFrame:
         # Spark would otherwise start a task per vehicle just to list its folder.
@@ -58,19 +58,24 @@ class RawLake(FileTable):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         vehicle_id = F.col("vehicle_id")
-        fits = _names_a_folder(vehicle_id)
-        ids = {"vehicle_id": F.when(fits, vehicle_id), "unfiled_id": F.when(~fits, vehicle_id)}
+        unfit = ~self._names_a_folder(vehicle_id)
+        ids = {
+            "vehicle_id": F.when(unfit, F.sha2(vehicle_id, 256)).otherwise(vehicle_id),
+            "original_id": F.when(unfit, vehicle_id),
+        }
         return super()._arrange(rows.withColumns(ids))
 
-
-def _names_a_folder(vehicle_id: Column) -> Column:
-    size = F.octet_length(vehicle_id)
-    escaped_size = size + 2 * F.regexp_count(vehicle_id, F.lit(_ESCAPED))
-    # The first test spares ordinary ids the pattern search.
-    short = (size <= _MAX_ID_BYTES // 3) | (escaped_size <= _MAX_ID_BYTES)
-    return short & ~vehicle_id.contains("\0") & (vehicle_id != _NULL_FOLDER)
+    def _names_a_folder(self, vehicle_id: Column) -> Column:
+        size = F.octet_length(vehicle_id)
+        escaped_size = size + 2 * F.regexp_count(vehicle_id, F.lit(_ESCAPED))
+        # The first test spares ordinary ids the pattern search.
+        short = (size <= _MAX_ID_BYTES // 3) | (escaped_size <= _MAX_ID_BYTES)
+        fits = short & ~vehicle_id.contains("\0") & (vehicle_id != _NULL_FOLDER)
+        if takes_unicode_names(self.spark, self.path):
+            return fits
+        return fits & (size == F.length(vehicle_id))
 
 
 def _as_readings(stored: DataFrame) -> DataFrame:
-    restored = stored.withColumn("vehicle_id", F.coalesce("vehicle_id", "unfiled_id"))
+    restored = stored.withColumn("vehicle_id", F.coalesce("original_id", "vehicle_id"))
     return restored.select(READING.names)

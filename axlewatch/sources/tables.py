@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from axlewatch.runtime import holds_only, local_frame, materialize, path_exists
+from axlewatch.paths import holds_only, path_exists
+from axlewatch.runtime import local_frame, materialize
 from axlewatch.schemas import SNAPSHOT
 
 
@@ -95,7 +96,7 @@ class FileTable:
         """A writer that appends a stream to the table exactly once."""
         return self._configure(self._arrange(rows).writeStream).option("path", self.path)
 
-    def _load(self, reader, path: str) -> DataFrame:
+    def _load(self, reader, path: str | list[str]) -> DataFrame:
         rows = reader.format(self.file_format).schema(self.schema).load(path, **self.options)
         return rows.select(self.schema.names)
 

@@ -6,7 +6,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.runtime import default_settings, local_frame, path_exists
+from axlewatch.paths import path_exists
+from axlewatch.runtime import default_settings, local_frame
 from axlewatch.schemas import MESSAGE, record
 from axlewatch.sources.tables import FileTable
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from axlewatch.runtime import default_settings, is_local_path, runs_on_one_machine
+from axlewatch.paths import is_local_path
+from axlewatch.runtime import default_settings, runs_on_one_machine
 from axlewatch.sources.tables import Delivery
 from axlewatch.sources.topics import LATEST, Topic
 

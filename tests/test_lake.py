@@ -1,3 +1,7 @@
+import os
+import re
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -44,7 +48,19 @@ def test_any_id_is_archived_and_found_again(spark, folder, lake, streamed):
     for n, one in enumerate(IDS):
         assert tuples(lake.read_vehicle(one), "rpm", "vehicle_id") == [(n, one)]
     assert lake.read_vehicle("unknown").isEmpty()
-    assert "= 007)]" in physical_plan(lake.read_vehicle("007")).split("PartitionFilters")[1]
+    plan = physical_plan(lake.read_vehicle("007"))
+    assert re.search(r"PartitionFilters: \[vehicle_id#\d+ IN \(007,", plan)
+
+
+def test_a_process_without_a_utf8_locale_archives_any_id(spark, folder, lake):
+    feed = Feed(spark, folder)
+    feed.send([reading(vehicle_id="grüße")])
+    command = [sys.executable, "-m", "axlewatch", "--conf", "spark.master=local[2]", "live"]
+    command += [f"--{name}={folder}/{name}" for name in ("topic", "lake", "documents")]
+    command += ["--checkpoint", feed.checkpoint, "--starting", "earliest", "--once"]
+    environment = {**os.environ, "LC_ALL": "C"}
+    subprocess.run(command, cwd=Path(__file__).parents[1], env=environment, check=True, timeout=600)
+    assert tuples(lake.read_vehicle("grüße"), "vehicle_id") == [("grüße",)]
 
 
 def test_a_look_up_lists_one_folder_and_keeps_a_half_open_period(spark, lake):
