@@ -136,7 +136,8 @@ def per_vehicle_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     What is normal for one vehicle may be a fault in another. A vehicle needs 256 usable readings,
     and its forest does not depend on any other's.
     """
-    return _vehicle_models(Workspace(spark, data_dir)).drop("sample_size", "trees")
+    models = _vehicle_models(Workspace(spark, data_dir))
+    return models.select("vehicle_id", "training_rows", "threshold", "mean_score", "flagged_rows")
 
 
 def per_vehicle_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ def test_forests_of_a_data_folder_flag_about_their_contamination(spark, data_dir
     forests = per_vehicle_forests(spark, data_dir)
     sizes = fleet.lake.read().where(is_usable()).groupBy("vehicle_id").count().dropna()
     assert tuples(forests, "vehicle_id", "training_rows") == tuples(sizes.where("count >= 256"))
-    for size, flagged in tuples(forests, "training_rows", "flagged_rows"):
+    for _, size, threshold, mean_score, flagged in tuples(forests):
+        assert 0 < mean_score < threshold < 1
         assert 0 <= math.ceil((size - 1) / 20) - flagged <= 2
 
     verdicts = per_vehicle_verdicts(spark, data_dir)
