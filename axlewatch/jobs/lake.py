@@ -16,8 +16,8 @@ from axlewatch.sources.tables import FileTable
 
 DATED_READING = record(**fields_of(READING), reading_date="date")
 
-# A reading takes about 20 bytes in Parquet, so this makes files of about 200 MB.
-ROWS_PER_FILE = 10_000_000
+# A reading takes 20 to 30 bytes in Parquet, so this makes files of about 128 MB.
+ROWS_PER_FILE = 5_000_000
 
 
 def compact_lake(lake: FileTable, path: str, rows_per_file: int = ROWS_PER_FILE) -> FileTable:

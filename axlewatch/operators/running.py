@@ -46,7 +46,9 @@ def with_running(
 
     carries = F.broadcast(_carries(sliced, sums, maxima))
     return (
-        sliced.join(carries, ["_slice", "_group"], "left")
+        # One task per slice; the window's own shuffle would hash several slices to some tasks.
+        sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
+        .join(carries, ["_slice", "_group"], "left")
         .withColumns(running)
         .select(*rows.columns, *running)
     )

@@ -1,7 +1,9 @@
 """Streams that clean the sensor topic or keep tables current from it."""
 
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,9 +69,10 @@ def drop_redeliveries(
     It runs on the broker's clock, so a wrong clock in a vehicle cannot make its readings late.
     """
     # State keys are compared as bytes; adding zero makes -0.0 the same as 0.0.
-    readings = _of_known_vehicles(decode_measures(consumer.messages())).select(
-        "broker_time", "vehicle_id", "event_time", *[(F.col(n) + 0).alias(n) for n in MEASURES]
+    arrivals = _of_known_vehicles(decode_measures(consumer.messages())).select(
+        "vehicle_id", "event_time", *[(F.col(n) + 0).alias(n) for n in MEASURES], "broker_time"
     )
+    readings = _thin_out_copies(arrivals)
     if memory:
         recent = readings.withWatermark("broker_time", memory)
         first_arrivals = recent.dropDuplicatesWithinWatermark(TIMED_READING.names)
@@ -78,6 +81,23 @@ def drop_redeliveries(
     return consumer.start(output.stream_writer(first_arrivals))
 
 
+def _thin_out_copies(arrivals: DataFrame) -> DataFrame:
+    """Keep a reading once per Arrow batch.
+
+    Spark's streaming deduplication has no step before its shuffle, so a sender that is stuck in a
+    retry loop would otherwise send all its copies to one task.
+    """
+    keys, columns = TIMED_READING.names, arrivals.columns
+
+    def first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(keys, use_threads=False)
+            firsts = copies.aggregate([("broker_time", "min")])
+            yield from firsts.rename_columns(columns).to_batches()
+
+    return arrivals.mapInArrow(first_arrivals, arrivals.schema)
+
+
 def update_daily_table(consumer: Consumer, daily: DailyLedger) -> StreamingQuery:
     """Add each micro-batch to the daily table. The table is the only state, so nothing is late."""
     return consumer.start(per_batch(decode_measures(consumer.messages()), daily.add_readings))

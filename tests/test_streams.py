@@ -44,6 +44,15 @@ def test_a_reading_is_delivered_once_however_its_copies_are_spelt(feed, table, m
     assert vibrations[:-1] == [None, 0.0, 1.0, 2.0] and math.isnan(vibrations[-1])
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_is_shuffled(feed, table, capsys):
+    output = table(ingest.TIMED_READING)
+    query = feed.run(lambda consumer: ingest.drop_redeliveries(consumer, output), [reading()] * 500)
+    assert output.read().count() == 1
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange hashpartitioning") < plan.index("MapInArrow")
+
+
 def test_the_newest_reading_by_event_time_is_a_vehicles_state(spark, folder, feed):
     states = ingest.vehicle_state_table(spark, f"{folder}/states")
     first = [reading(10, 1.0), reading(10, None), reading(0, 5.0, "parked")]
