@@ -75,11 +75,11 @@ def fit_per_vehicle(
     cores = readings.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, vehicle_count // _VEHICLES_PER_TASK)
     if not large_count:
-        return _fit_in_one_task(rows.repartition(tasks, "vehicle_id"), forest, min_rows)
+        return _fit_quiet_vehicles(rows.repartition(tasks, "vehicle_id"), forest, min_rows)
     large = broadcast_if_small(sizes.where(is_large), large_count)
     small_rows = rows.join(large, "vehicle_id", "left_anti").repartition(tasks, "vehicle_id")
-    small_models = _fit_in_one_task(small_rows, forest, min_rows)
-    return small_models.unionByName(_fit_in_shards(rows, large, forest, task_rows))
+    small_models = _fit_quiet_vehicles(small_rows, forest, min_rows)
+    return small_models.unionByName(_fit_busy_vehicles(rows, large, forest, task_rows))
 
 
 def score_per_vehicle(
@@ -141,7 +141,7 @@ def _row_builder(schema) -> Callable[..., pa.Table]:
     return build
 
 
-def _fit_in_one_task(rows: DataFrame, forest: IsolationForest, min_rows: int) -> DataFrame:
+def _fit_quiet_vehicles(rows: DataFrame, forest: IsolationForest, min_rows: int) -> DataFrame:
     seed, tree_count, max_samples = forest.getSeed(), forest.getNumTrees(), forest.getMaxSamples()
     level = upper_level(forest.getContamination())
     as_row, no_model = _row_builder(VEHICLE_MODEL), to_arrow_schema(VEHICLE_MODEL).empty_table()
@@ -170,7 +170,7 @@ def _fit_in_one_task(rows: DataFrame, forest: IsolationForest, min_rows: int) ->
     return rows.groupBy("vehicle_id").applyInArrow(fit, VEHICLE_MODEL)
 
 
-def _fit_in_shards(
+def _fit_busy_vehicles(
     rows: DataFrame, sizes: DataFrame, forest: IsolationForest, task_rows: int
 ) -> DataFrame:
     seed, tree_count, max_samples = forest.getSeed(), forest.getNumTrees(), forest.getMaxSamples()
