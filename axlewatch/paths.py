@@ -30,6 +30,12 @@ def paths_overlap(spark: SparkSession, one: str, other: str) -> bool:
     return longer.startswith(shorter)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and escapes, so that it means the same to a reader outside Spark."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_local_path(spark: SparkSession, path: str) -> bool:
     file_system, _ = _locate(spark, path)
     return file_system.getUri().getScheme() == "file"
