@@ -19,7 +19,8 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     totals = np.concatenate(([0.0], np.cumsum(scores)))
     gains = np.flatnonzero(scores > 0)
     found: list[_Candidate] = []
-    for at, before, after in zip(gains.tolist(), totals[gains].tolist(), totals[gains + 1].tolist()):
+    steps = zip(gains.tolist(), totals[gains].tolist(), totals[gains + 1].tolist())
+    for at, before, after in steps:
         start, lower = at, len(found) - 1
         while lower >= 0:
             earlier = found[lower]

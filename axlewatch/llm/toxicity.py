@@ -1,9 +1,9 @@
 """Toxic passages as the maximum-scoring segments of a text's token log-odds.
 
 Tokens are runs of letters. A token scores the log-odds, toxic against clean, of its spelling or
-else of its first four bytes, under a Dirichlet prior drawn from both classes (Monroe, Colaresi and
-Quinn, 2008). Tokens with no significant odds share one slightly negative score, so a segment ends
-where toxic words thin out, and a short passage stands out however long the text around it is.
+else of its longest known stem, under a Dirichlet prior drawn from both classes (Monroe, Colaresi
+and Quinn, 2008). Tokens with no significant odds share one slightly negative score, so a segment
+ends where toxic words thin out, and a short passage stands out however long its text is.
 
 In clean text of n tokens, about K n exp(-decay s) segments reach a score s (Karlin and Altschul,
 1990). That extreme-value law says which segments are significant. Their surprises add up to the
@@ -14,7 +14,7 @@ scored with odds from the other folds, so that neither is flattered by its own t
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -33,14 +33,14 @@ from axlewatch.llm.batches import (
 from axlewatch.llm.frames import labelled_sample, stored
 from axlewatch.llm.segments import maximal_segments
 from axlewatch.llm.text import doc_id, shingle_hashes, utf8, words
-from axlewatch.operators.relational import with_computed
+from axlewatch.operators.relational import fields, with_computed
 from axlewatch.runtime import materialize
 
 SAMPLE_ROWS = 30_000
 LEXICON_ROWS = 200_000
 
 _FOLDS = 5
-_STEM_BYTES = 4
+_STEM_MASKS = (256**6 - 1, 256**4 - 1)
 _FAMILY_SHINGLE_WORDS = 5
 # The prior counts of a feature: a half, and this share of what both classes hold of it.
 _PRIOR_SHARE = 0.01
@@ -51,7 +51,9 @@ _LEAST_PENALTY = 1e-3
 # A segment is significant if clean text of the same length has fewer than this many as good.
 _MAX_EXPECTED = 0.5
 # Where the logistic curve lies when labels say nothing: even odds at an evidence of about 6.
-_PRIOR_CURVE = (-3.0, 1.5)
+_PRIOR_CURVE = (-4.0, 2.0)
+_CURVE_RIDGE = 0.25
+_PRIOR_FLOOR = 0.02
 
 _SEGMENT = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
@@ -70,17 +72,20 @@ class ToxicityModel:
     log_rate: float
     decay: float
     curve: tuple[float, float] = _PRIOR_CURVE
+    floor: float = _PRIOR_FLOOR
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: `doc_id`, the probability `score`, `evidence` and its toxic `passages`.
 
         A passage has UTF-8 offsets `start` and `end`, a `score` and the `p_value` of one as good
-        in clean text. A text without passages, an empty one too, gets the lowest score.
+        in clean text. A text without passages, an empty one too, gets the lowest score: the
+        share of toxic documents among the labelled ones without any.
         """
         texts = docs.select(doc_id(), F.lit(0).alias("fold"), utf8())
         weighed = self._with_evidence(_segments(texts, [self.lexicon], "doc_id"))
         log_odds = self.curve[0] + self.curve[1] * F.log1p("evidence")
-        score = 1 / (1 + F.exp(-log_odds))
+        by_curve = F.when(F.col("evidence") > 0, 1 / (1 + F.exp(-log_odds)))
+        score = F.greatest(by_curve, F.lit(self.floor))
         return weighed.select("doc_id", score.alias("score"), "evidence", "passages")
 
     def _with_evidence(self, scanned: DataFrame) -> DataFrame:
@@ -89,7 +94,8 @@ class ToxicityModel:
             return math.log(_MAX_EXPECTED) - log_expected
 
         def with_p_value(segment: Column) -> Column:
-            return segment.withField("p_value", -F.expm1(-_MAX_EXPECTED * F.exp(-surprise(segment))))
+            expected = _MAX_EXPECTED * F.exp(-surprise(segment))
+            return segment.withField("p_value", -F.expm1(-expected))
 
         significant = F.filter("segments", lambda segment: surprise(segment) > 0)
         return scanned.withColumns(
@@ -121,12 +127,16 @@ def fit_toxicity(
     excess = F.aggregate(high, F.lit(0.0), lambda total, score: total + score - _MIN_LOG_ODDS)
     sums = [F.sum(part) for part in ("n_tokens", F.size(high), excess.cast("decimal(20, 6)"))]
     # Each sum starts at 1, which leaves the decay at its value in theory, 1, if no segment is seen.
-    tokens, count, spread = (1 + float(s or 0) for s in scanned.where("label = 0").agg(*sums).first())
+    in_clean = scanned.where("label = 0").agg(*sums).first()
+    tokens, count, spread = (1 + float(total or 0) for total in in_clean)
     decay = count / spread
     model = ToxicityModel(lexicon, math.log(count / tokens) + decay * _MIN_LOG_ODDS, decay)
 
     examples = sorted(model._with_evidence(scanned).select("evidence", "label").collect())
-    return replace(model, curve=_fit_curve(*np.array(examples, float).reshape(-1, 2).T))
+    evidence, toxic = np.array(examples, float).reshape(-1, 2).T
+    some = evidence > 0
+    floor = float(toxic[~some].sum() + _PRIOR_FLOOR) / float((~some).sum() + 1)
+    return replace(model, curve=_fit_curve(evidence[some], toxic[some]), floor=floor)
 
 
 def _one_per_family(sample: DataFrame) -> DataFrame:
@@ -136,13 +146,14 @@ def _one_per_family(sample: DataFrame) -> DataFrame:
         with_computed(sample, words=words(F.lower("text")))
         .groupBy(family, "label")
         .agg(F.min_by("text", "doc_id").alias("text"))
-        .select(F.col("label").cast("long"), F.pmod(F.hash("family"), _FOLDS).alias("fold"), utf8()),
+        .withColumn("fold", F.pmod(F.hash("family"), _FOLDS))
+        .select(F.col("label").cast("long"), "fold", utf8()),
         "toxicity-sample",
     )
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of letters: their features (spelling, stem), their (start, end) and their bounds."""
+    """The runs of letters: their features (spelling, stems), (start, end) and bounds."""
     data, text_bounds = flat_bytes(texts)
     data = ASCII_LOWER.take(data)
     window = eight_bytes(data)
@@ -156,42 +167,58 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     head = window[starts] << unused_bits >> unused_bits
     tail = window[np.maximum(ends - 8, starts)] << unused_bits >> unused_bits
     spelling = scrambled(scrambled(head + sizes).byteswap() + tail)
-    stem = head & np.uint64(256**_STEM_BYTES - 1)
+    stems = [head & np.uint64(mask) | np.uint64(n << 56) for n, mask in enumerate(_STEM_MASKS)]
     bounds = np.searchsorted(starts, text_bounds)
     offsets = np.stack((starts, ends)) - np.repeat(text_bounds[:-1], np.diff(bounds))
-    return np.stack((spelling, stem)).view(np.int64), offsets, bounds
+    return np.stack((spelling, *stems)).view(np.int64), offsets, bounds
 
 
-def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each fold and class a feature occurs, so bursts count once."""
+def _count_spellings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of each fold and class a spelling occurs, so bursts count once."""
     for block in text_blocks(batches):
-        features, _, bounds = _tokens(block["text"])
-        rows = np.tile(np.repeat(np.arange(len(block)), np.diff(bounds)), len(features))
-        once = pa.table({"feature": features.ravel(), "row": rows})
-        once = once.group_by(once.column_names, use_threads=False).aggregate([])
-        classed = pa.table(block.select(["fold", "label"])).take(once["row"])
-        classed = classed.append_column("feature", once["feature"])
-        counted = classed.group_by(classed.column_names, use_threads=False)
+        (spellings, stems, *_), _, bounds = _tokens(block["text"])
+        rows = np.repeat(np.arange(len(block)), np.diff(bounds))
+        tokens = pa.table({"feature": spellings, "stem": stems, "row": rows})
+        once = tokens.group_by(tokens.column_names, use_threads=False).aggregate([])
+        for name in ("fold", "label"):
+            once = once.append_column(name, block[name].take(once["row"]))
+        counted = once.group_by(["feature", "stem", "fold", "label"], use_threads=False)
         yield from counted.aggregate([([], "count_all")]).to_batches()
 
 
-def _fit_lexicons(sample: DataFrame, limit: int) -> list[Lexicon]:
-    """A lexicon without each fold in turn, and then one from all of them."""
-    counts = sample.mapInArrow(_count_features, "fold int, label long, feature long, count_all long")
-
-    def outside(fold: int, label: int) -> Column:
-        counts_here = (F.col("fold") != fold) & (F.col("label") == label)
-        return F.sum(F.when(counts_here, F.col("count_all")).otherwise(0))
-
-    folds = range(_FOLDS + 1)
-    pairs = [F.struct(outside(f, 1).alias("toxic"), outside(f, 0).alias("clean")) for f in folds]
-    wide = stored(counts.groupBy("feature").agg(F.array(*pairs).alias("pairs")), "feature-counts")
-    table = wide.select("feature", F.posexplode("pairs").alias("fold", "pair"))
-    table = table.select("feature", "fold", "pair.*")
-    totals = materialize(
-        table.groupBy("fold").agg(F.sum("toxic").alias("all_toxic"), F.sum("clean").alias("all_clean"))
+def _feature_counts(sample: DataFrame) -> DataFrame:
+    """The `toxic` and `clean` counts of each feature outside each `fold`, and those of all tokens.
+
+    A stem counts without its most toxic spelling, since it is to speak for unseen ones.
+    """
+
+    def outside(fold: int) -> Column:
+        def count(label: int) -> Column:
+            counts_here = (F.col("fold") != fold) & (F.col("label") == label)
+            return F.sum(F.when(counts_here, F.col("count_all")).otherwise(0))
+
+        return fields(fold=fold, toxic=count(1), clean=count(0))
+
+    schema = "feature long, stem long, fold int, label long, count_all long"
+    spellings = stored(
+        sample.mapInArrow(_count_spellings, schema)
+        .groupBy("feature", "stem")
+        .agg(F.array(*map(outside, range(_FOLDS + 1))).alias("counts")),
+        "spelling-counts",
+    ).select("feature", "stem", F.inline("counts"))
+    each_stem = [F.col("stem").bitwiseAND(mask) + (n << 56) for n, mask in enumerate(_STEM_MASKS)]
+    stems = (
+        spellings.withColumn("feature", F.explode(F.array(*each_stem)))
+        .groupBy("feature", "fold")
+        .agg((F.sum("toxic") - F.max("toxic")).alias("toxic"), F.sum("clean").alias("clean"))
     )
+    sums = F.sum("toxic").alias("all_toxic"), F.sum("clean").alias("all_clean")
+    totals = materialize(spellings.groupBy("fold").agg(*sums))
+    return spellings.drop("stem").unionByName(stems).join(F.broadcast(totals), "fold")
+
 
+def _fit_lexicons(sample: DataFrame, limit: int) -> list[Lexicon]:
+    """A lexicon without each fold in turn, and then one from all of them."""
     toxic, clean, all_toxic, all_clean = map(F.col, ("toxic", "clean", "all_toxic", "all_clean"))
     both, everything = toxic + clean, all_toxic + all_clean
 
@@ -203,7 +230,7 @@ def _fit_lexicons(sample: DataFrame, limit: int) -> list[Lexicon]:
         return F.coalesce(count * F.log(F.try_divide(count, expected)), F.lit(0.0))
 
     chosen = (
-        table.join(F.broadcast(totals), "fold")
+        _feature_counts(sample)
         .withColumn("log_odds", log_share(toxic, all_toxic) - log_share(clean, all_clean))
         .withColumn("likelihood", likelihood(toxic, all_toxic) + likelihood(clean, all_clean))
         .where((F.col("likelihood") >= _MIN_LIKELIHOOD) & (F.col("log_odds") >= _MIN_LOG_ODDS))
@@ -218,12 +245,13 @@ def _fit_lexicons(sample: DataFrame, limit: int) -> list[Lexicon]:
         other = min(math.log(toxic_rest / clean_rest), -_LEAST_PENALTY)
         return Lexicon({row.feature: row.log_odds for row in rows}, other)
 
-    return [lexicon_of([row for row in chosen if row.fold == fold]) for fold in folds]
+    return [lexicon_of([row for row in chosen if row.fold == fold]) for fold in range(_FOLDS + 1)]
 
 
 def _segments(texts: DataFrame, lexicons: Sequence[Lexicon], carried: str) -> DataFrame:
     """Each text's `n_tokens` and maximal `segments`, under the lexicon of its `fold`."""
-    schema = f"{carried} long, n_tokens long, segments array<struct<start:long,end:long,score:double>>"
+    segment = "struct<start:long,end:long,score:double>"
+    schema = f"{carried} long, n_tokens long, segments array<{segment}>"
     return texts.mapInArrow(partial(_scan, lexicons, carried), schema)
 
 
@@ -237,8 +265,8 @@ def _scan(
         for fold in np.unique(folds):
             rows = block.filter(folds == fold)
             features, (starts, ends), bounds = _tokens(rows["text"])
-            by_spelling, by_stem = map(known[fold].get_indexer, features)
-            scores = odds[fold][np.where(by_spelling >= 0, by_spelling, by_stem)]
+            entries = map(known[fold].get_indexer, features)
+            scores = odds[fold][reduce(lambda one, other: np.where(one >= 0, one, other), entries)]
             segments = [[] for _ in range(len(rows))]
             for row in np.unique(np.searchsorted(bounds, np.flatnonzero(scores > 0), "right") - 1):
                 first = bounds[row]
@@ -247,16 +275,19 @@ def _scan(
                     for start, end, score in maximal_segments(scores[first : bounds[row + 1]])
                 ]
             found = pa.array(segments, pa.list_(_SEGMENT))
-            yield pa.record_batch({carried: rows[carried], "n_tokens": np.diff(bounds), "segments": found})
+            yield pa.record_batch(
+                {carried: rows[carried], "n_tokens": np.diff(bounds), "segments": found}
+            )
 
 
 def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on log(1 + evidence), with a unit Gaussian prior, by damped Newton steps."""
+    """Logistic regression on log(1 + evidence), with a Gaussian prior, by damped Newton steps."""
     inputs = np.column_stack((np.ones(len(evidence)), np.log1p(evidence)))
     curve = np.array(_PRIOR_CURVE)
     for _ in range(100):
         chance = 1 / (1 + np.exp(-inputs @ curve))
-        slope = inputs.T @ (chance - labels) + curve - _PRIOR_CURVE
-        step = np.linalg.solve(inputs.T * (chance * (1 - chance)) @ inputs + np.eye(2), slope)
+        slope = inputs.T @ (chance - labels) + _CURVE_RIDGE * (curve - _PRIOR_CURVE)
+        bend = inputs.T * (chance * (1 - chance)) @ inputs + _CURVE_RIDGE * np.eye(2)
+        step = np.linalg.solve(bend, slope)
         curve -= step / max(1, 2 * np.abs(step).max())
     return float(curve[0]), max(float(curve[1]), 0.0)

@@ -10,7 +10,7 @@ from tests.llm.corpus import LABEL, frame, numbered, prose, read_table
 from tests.support import records
 
 # Nonsense words, made up to stand for insults.
-RANT = "zorgle ta ne blixt so zorgle ri ka blixt"
+RANT = "zorgle ta ne blixt so zorgly ri ka blixen"
 
 
 def best_segments(scores: list[int], offset: int = 0) -> list[tuple[int, int, int]]:
@@ -55,14 +55,16 @@ def test_words_of_a_much_copied_toxic_text_do_not_become_toxic(spark, model):
 
 def test_held_out_documents_are_told_apart(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    judged = toxic_passages(spark, data_dir).where("held_out").join(labels(spark, data_dir), "doc_id")
-    table = judged.select("toxic", "predicted").toPandas()
-    caught = (table["toxic"] * table["predicted"]).sum()
-    assert caught / table["toxic"].sum() > 0.95 and caught / table["predicted"].sum() > 0.95
+    judged = toxic_passages(spark, data_dir).where("held_out")
+    table = judged.join(labels(spark, data_dir), "doc_id").drop("passages").toPandas()
+    # Some junk is labelled toxic although no toxic word is left in it, so recall is on sound texts.
+    assert table.query("toxic == 1 and quality == 1")["predicted"].mean() > 0.98
+    assert table.query("predicted == 1")["toxic"].mean() > 0.98
 
 
 def test_every_document_gets_a_probability(spark, any_corpus):
     scored = records(toxic_passages(spark, any_corpus))
     assert len(scored) == len(read_table(any_corpus))
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in scored)
+    assert all(0 <= row["score"] <= 1 for row in scored)
+    assert all(row["predicted"] == (row["score"] >= 0.3) for row in scored)
     assert sum(row["predicted"] for row in scored) <= 0.2 * len(scored)
