@@ -139,7 +139,8 @@ class _Layout:
             starts = np.arange(base, min(base + _SCAN_BYTES, len(data) - self.min_bytes + 1))
             rows = np.searchsorted(bounds, starts, "right") - 1
             inside = starts + self.min_bytes <= bounds[rows + 1]
-            starts, rows, chosen = starts[inside], rows[inside], chosen[: len(inside)][inside] + base
+            chosen = chosen[: len(inside)] + base
+            starts, rows, chosen = starts[inside], rows[inside], chosen[inside]
             opens = np.diff(chosen, prepend=-1) != 0
             closes = np.diff(chosen, append=-1) != 0
             found = np.column_stack((rows[opens], starts[opens], starts[closes], chosen[opens]))
@@ -191,39 +192,48 @@ def _plan_layout(texts: DataFrame, min_bytes: int, range_bytes: int, sample_byte
 
 
 def _sorted_runs(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    places, settled = {}, []
+    runs, held = defaultdict(_Run), 0
     for block in text_blocks(batches):
         data, bounds = flat_bytes(block["text"])
         docs = list(zip(block["owner"].to_pylist(), block["text_key"].to_pylist(), bounds.tolist()))
         for row, anchor in layout.anchors(data, bounds):
             text, first, last, _, at = anchor
             owner, key, offset = docs[row]
-            suffix, lead = text[at : last + layout.min_bytes], text[first:at]
-            place = (owner, key, at - offset)
-            twin = places.setdefault((layout.part_of(layout.key_of(anchor)), suffix, lead), place)
-            if twin is not place:
-                settled += [(*p[:2], p[2] - len(lead), p[2] + len(suffix)) for p in (twin, place)]
-            if len(places) + len(settled) >= _RUN_SUFFIXES:
-                yield _run_batch(places, settled)
-                places, settled = {}, []
-    if places:
-        yield _run_batch(places, settled)
-
-
-def _run_batch(places: dict, settled: list) -> pa.RecordBatch:
-    """A row per range with its part of the run. Spans that are already known ride along."""
-    by_part = defaultdict(list)
-    for (part, suffix, lead), place in places.items():
-        by_part[part].append((suffix, lead, place))
-    shares = np.array_split(_united(np.array(settled, np.int64).reshape(-1, 4)), len(by_part))
-    rows = []
-    for (part, entries), share in zip(by_part.items(), shares):
-        suffixes, leads, located = zip(*sorted(entries))
-        run = encode_run(suffixes, leads)
-        rows.append((part, run, np.array(located, np.int64).tobytes(), share.tobytes()))
-    parts, *blobs = zip(*rows)
-    columns = [pa.array(parts, pa.int32()), *(pa.array(blob, pa.binary()) for blob in blobs)]
-    return pa.record_batch(columns, ["part", "run", "places", "settled"])
+            run = runs[layout.part_of(layout.key_of(anchor))]
+            run.add(text[at : last + layout.min_bytes], text[first:at], (owner, key, at - offset))
+            held += 1
+            if held == _RUN_SUFFIXES:
+                yield _as_batch(runs)
+                runs, held = defaultdict(_Run), 0
+    if runs:
+        yield _as_batch(runs)
+
+
+class _Run:
+    """The suffixes that a task holds for one range, and the spans of those that it met twice.
+
+    Both go to that range, so a retried task tells each range the same however it cuts its runs.
+    """
+
+    def __init__(self):
+        self._places, self._settled = {}, []
+
+    def add(self, suffix: bytes, lead: bytes, place: tuple[int, int, int]) -> None:
+        twin = self._places.setdefault((suffix, lead), place)
+        if twin is not place:
+            for owner, key, at in (twin, place):
+                self._settled.append((owner, key, at - len(lead), at + len(suffix)))
+
+    def encoded(self) -> tuple[bytes, bytes, bytes]:
+        entries, places = zip(*sorted(self._places.items()))
+        settled = _united(np.array(self._settled, np.int64).reshape(-1, 4))
+        return encode_run(*zip(*entries)), np.array(places, np.int64).tobytes(), settled.tobytes()
+
+
+def _as_batch(runs: dict[int, _Run]) -> pa.RecordBatch:
+    blobs = [pa.array(column, pa.binary()) for column in zip(*map(_Run.encoded, runs.values()))]
+    parts = pa.array(list(runs), pa.int32())
+    return pa.record_batch([parts, *blobs], ["part", "run", "places", "settled"])
 
 
 def _merge_range(layout: _Layout, runs: pa.Table) -> pa.Table:
