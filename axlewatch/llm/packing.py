@@ -62,6 +62,25 @@ def pack_by_length(
     )
 
 
+def fill_batches(pieces: DataFrame, encoded: DataFrame, pad_id: int = 0) -> DataFrame:
+    """The planned batches themselves: per `batch_id`, its padded `rows` of ids and their `lengths`.
+
+    `encoded` has the `ids` of each `doc_id`, which must stand for one text here.
+    """
+    document = F.struct(doc_id()).alias("document")
+    texts = encoded.select(document, "ids").dropDuplicates(["document"])
+    ids = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    row = F.concat(ids, F.array_repeat(F.lit(pad_id), F.col("padding").cast("int"))).alias("row")
+    slots = F.sort_array(F.collect_list(F.struct("slot", "n_tokens", row))).alias("slots")
+    return (
+        pieces.select("*", document)
+        .join(texts.hint("merge"), "document")
+        .groupBy("batch_id")
+        .agg(slots)
+        .selectExpr("batch_id", "slots.row AS rows", "slots.n_tokens AS lengths")
+    )
+
+
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
     """At most `buckets` of the ascending `lengths`, such that padding up to the next costs least.
 
@@ -91,4 +110,5 @@ def _bucket_table(pieces: DataFrame, buckets: int, batch_tokens: int) -> DataFra
     first_batch = bounds_of(-(-np.bincount(bucket, counts).astype(np.int64) // slots))
     schema = StructType.fromDDL("n_tokens long, bucket_length long, first_batch long, slots long")
     rows = np.column_stack((lengths, boundaries[bucket], first_batch[bucket], slots[bucket]))
-    return local_frame(pieces.sparkSession, schema, [dict(zip(schema.names, r)) for r in rows.tolist()])
+    entries = [dict(zip(schema.names, row)) for row in rows.tolist()]
+    return local_frame(pieces.sparkSession, schema, entries)

@@ -7,13 +7,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from axlewatch.llm.packing import best_boundaries, pack_by_length
+from axlewatch.llm.packing import best_boundaries, fill_batches, pack_by_length
 from axlewatch.llm.queries import VOCABULARY, length_bucket_batches
 from axlewatch.llm.tokenizer import vocabulary_file
 from tests.llm.corpus import frame, read_table
-from tests.support import records
+from tests.support import records, tuples
 
 LENGTH = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
+HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=9)
 
 
 def assert_full_batches(pieces: list[dict], batch_tokens: int) -> None:
@@ -30,7 +31,7 @@ def assert_full_batches(pieces: list[dict], batch_tokens: int) -> None:
     assert all(count <= 1 for count in short.values())
 
 
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=9), st.integers(1, 5))
+@given(HISTOGRAMS, st.integers(1, 5))
 def test_no_other_boundaries_need_less_padding(histogram, buckets):
     def padded(boundaries) -> int:
         return sum(n * min(b for b in boundaries if b >= size) for size, n in histogram.items())
@@ -67,3 +68,14 @@ def test_long_repeated_and_missing_lengths_in_any_partitioning(spark):
     assert {piece["doc_id"] for piece in one} == {0, None, *range(10, 200)}
     cut = sorted((p["copy"], p["token_start"], p["n_tokens"]) for p in one if p["doc_id"] == 0)
     assert cut == [(copy, *piece) for copy in (0, 1) for piece in ((0, 10), (10, 10), (20, 5))]
+
+
+def test_filled_batches_hold_every_piece_padded_to_its_bucket(spark):
+    rows = [(1, [1, 2, 3, 4, 5, 6]), (None, [7, 8, 9]), (2, [10, 11]), (2, [10, 11]), (3, [12])]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<long>")
+    pieces = pack_by_length(encoded.selectExpr("doc_id", "size(ids) AS n_tokens"), 4, 2, 8)
+    batches = [sorted(zip(rows, sizes)) for _, rows, sizes in tuples(fill_batches(pieces, encoded))]
+    assert batches == [
+        [([5, 6], 2), ([10, 11], 2), ([10, 11], 2), ([12, 0], 1)],
+        [([1, 2, 3, 4], 4), ([7, 8, 9, 0], 3)],
+    ]
