@@ -124,7 +124,8 @@ def _leaves(grams: pa.Table, depth: int) -> tuple[_Level, np.ndarray, np.ndarray
     byte, context = np.divmod(grams["unit"].to_numpy(), 256**depth)
     bits_left = np.arange(8, 0, -1)[:, None]
     bits = (byte >> (bits_left - 1)) & 1
-    nodes, leaf_of = np.unique(((byte + 256) >> bits_left) * 256**depth + context, return_inverse=True)
+    branch = (byte + 256) >> bits_left
+    nodes, leaf_of = np.unique(branch * 256**depth + context, return_inverse=True)
     seen = grams["n_train"].to_numpy()
     counts = [np.bincount(leaf_of.ravel(), (seen * (bits == bit)).ravel()) for bit in (0, 1)]
     return _Level(nodes, *counts), leaf_of.reshape(bits.shape), bits

@@ -18,7 +18,8 @@ QUALITY_COUNTS = r"""
 WITH texts AS (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+           [line FOR line IN string_split(body, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), placed AS (
     SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
@@ -29,7 +30,8 @@ WITH texts AS (
     SELECT row_no, place FROM windows WHERE spelt IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY row_no, spelt) > 1
 ), covered AS (
-    SELECT row_no, count(DISTINCT place + step) AS n FROM recurring, range(3) AS steps(step) GROUP BY 1
+    SELECT row_no, count(DISTINCT place + step) AS n
+    FROM (SELECT *, unnest([0, 1, 2]) AS step FROM recurring) GROUP BY row_no
 )
 SELECT doc_id,
        len(words) AS n_words,

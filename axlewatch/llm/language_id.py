@@ -174,7 +174,8 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def release(language: int) -> pa.RecordBatch:
         counts = held.pop(language)
         seen = np.flatnonzero(counts)
-        return pa.record_batch({"language": np.full(len(seen), language), "bucket": seen, "n": counts[seen]})
+        columns = [np.full(len(seen), language), seen, counts[seen]]
+        return pa.record_batch(columns, ["language", "bucket", "n"])
 
     for block in text_blocks(batches):
         languages = block["language"].to_numpy()

@@ -185,10 +185,11 @@ def _in_blocks(sized: DataFrame, seed: int) -> DataFrame:
     )
     size, before, source_size = F.col("size"), F.col("size_before"), F.col("source_size")
     whole_epochs = F.floor(F.col("target") / source_size)
-    ordered = materialize(ordered.withColumn("room", F.col("target") - whole_epochs * source_size - before))
+    room = F.col("target") - whole_epochs * source_size - before
+    ordered = materialize(ordered.withColumn("room", room))
     fits = size <= F.col("room")
 
-    gaps = ordered.where(~fits & (F.col("room") > 0)).select("source_no", F.col("room").alias("gap"))
+    gaps = ordered.where(~fits & (F.col("room") > 0)).selectExpr("source_no", "room AS gap")
     closers = (
         ordered.where(~fits)
         .join(F.broadcast(gaps), "source_no")

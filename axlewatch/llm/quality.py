@@ -125,7 +125,8 @@ def _with_repeated_windows(rows: DataFrame) -> DataFrame:
 
         return F.filter(ordered, equals_a_neighbour)
 
-    rows = with_computed(rows, _hashed=F.sort_array(F.transform(indexes(F.size(tokens) - 2), packed)))
+    starts = indexes(F.size(tokens) - 2)
+    rows = with_computed(rows, _hashed=F.sort_array(F.transform(starts, packed)))
     suspects = recurring("_hashed", lambda entry: F.shiftright(entry, 32))
     rows = with_computed(rows, _suspects=F.sort_array(F.transform(suspects, spelt_out)))
     confirmed = recurring("_suspects", lambda entry: entry["words"])

@@ -97,7 +97,10 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TokenStore(spark, scratch_folder(spark, "token-ids"))
     store.write(documents(spark, data_dir), text_encoder(spark))
     return store.read(as_bytes=True).select(
-        "doc_id", "start", F.expr("length(ids) DIV 4 AS n_tokens"), F.crc32("ids").alias("ids_crc32")
+        "doc_id",
+        "start",
+        F.expr("length(ids) DIV 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

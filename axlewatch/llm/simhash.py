@@ -46,7 +46,10 @@ def simhash_groups(
     all those ids are. `shard_nodes` bounds a tree and does not change the result.
     """
     return _members(wrapped(docs), shingle_words, radius, shard_nodes).select(
-        "identity.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"), "component_size"
+        "identity.doc_id",
+        "fingerprint",
+        F.col("keeper.doc_id").alias("component_id"),
+        "component_size",
     )
 
 
@@ -114,7 +117,9 @@ def _members(rows: DataFrame, shingle_words: int, radius: int, shard_nodes: int)
     )
     seniority = F.struct(F.isnull("identity.doc_id").alias("nameless"), "identity")
     classes = materialize(
-        prints.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min(seniority).alias("first"))
+        prints.groupBy("fingerprint").agg(
+            F.count("*").alias("copies"), F.min(seniority).alias("first")
+        )
     )
     n_classes, n_docs = classes.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
 

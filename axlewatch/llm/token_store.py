@@ -1,4 +1,4 @@
-"""A corpus's token ids as files of directly addressable codes, in which any token can be read alone.
+"""Token ids as files of directly addressable codes, in which any token can be read alone.
 
 A store is a folder. `ids/` holds the files, and the Parquet table `manifest/` lists them in order,
 each with the position of its first token in the corpus. A file is `MAGIC`, its number of documents,
@@ -147,7 +147,9 @@ def _read_files(
                 else:
                     column = list_array(ids.astype(np.int64), within)
                 starts = file["start"] + bounds[first:end]
-                yield pa.record_batch({"doc_id": doc_ids[first:end], "start": starts, "ids": column})
+                yield pa.record_batch(
+                    {"doc_id": doc_ids[first:end], "start": starts, "ids": column}
+                )
 
 
 def _picker(uri: str):

@@ -88,7 +88,8 @@ def write_folder(folder: Path, rows: list[dict], labels: list[dict]) -> str:
         table = table.append_column(name, pa.array(["extra"] * len(rows), pa.string()))
     (folder / "documents.parquet").mkdir()
     for part in range(3):
-        pq.write_table(table[part::3] if rows else table, folder / f"documents.parquet/{part}.parquet")
+        file = folder / f"documents.parquet/{part}.parquet"
+        pq.write_table(table[part::3] if rows else table, file)
     pq.write_table(pa.Table.from_pylist(labels, LABEL), folder / "labels.parquet")
     return str(folder)
 

@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, records
 
 
 def test_the_baseline_equals_plain_token_counts(spark, any_corpus):
-    docs = [(row["doc_id"], [*words_of(lower(row["text"])), None]) for row in read_table(any_corpus)]
+    rows = read_table(any_corpus)
+    docs = [(row["doc_id"], [*words_of(lower(row["text"])), None]) for row in rows]
     counts = Counter(token for n, tokens in docs if fold_of(n, 5) != 1 for token in tokens)
     whole = counts.total() + 0.5 * (len(counts) + 1)
     expected = [

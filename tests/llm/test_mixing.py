@@ -18,7 +18,8 @@ def plain_targets(sizes: dict) -> dict:
     for _ in range(100):
         level = (low + high) / 2
         shares = {s: min(2 * sizes[s], level * (5, 2, 1)[n % 3]) for n, s in enumerate(names)}
-        low, high = (level, high) if sum(shares.values()) < 1.5 * sum(sizes.values()) else (low, level)
+        too_few = sum(shares.values()) < 1.5 * sum(sizes.values())
+        low, high = (level, high) if too_few else (low, level)
     return shares
 
 
@@ -30,9 +31,8 @@ def test_every_source_comes_near_its_target(spark, any_corpus):
     targets = plain_targets(sizes)
 
     mixed = records(source_mix(spark, any_corpus))
-    assert Counter((r["doc_id"], r["size"], r["source_size"], round(r["target"], 3)) for r in mixed) == (
-        Counter((n, size, sizes[source], round(targets[source], 3)) for n, size, source in docs)
-    )
+    got = Counter((r["doc_id"], r["size"], r["source_size"], round(r["target"], 3)) for r in mixed)
+    assert got == Counter((n, size, sizes[s], round(targets[s], 3)) for n, size, s in docs)
     by_source = defaultdict(list)
     for row in mixed:
         assert row["taken"] in (0, row["size"], 2 * row["size"])
@@ -54,11 +54,13 @@ def test_shards_are_even_mixes_of_whole_documents_and_reruns_agree(spark):
     for row, plan in zip(rows, report):
         words.update(Counter((shard, row["source"]) for shard in plan["shards"] * plan["size"]))
     assert {source for _, source in words} == set(weights)
-    assert all(count == pytest.approx(words.total() / len(words), rel=0.3) for count in words.values())
+    even_share = pytest.approx(words.total() / len(words), rel=0.3)
+    assert all(count == even_share for count in words.values())
 
     taken = records(mix.documents())
     assert all(row == rows[row["doc_id"]] for row in taken)
-    assert Counter(row["doc_id"] for row in taken) == Counter({p["doc_id"]: len(p["shards"]) for p in report})
+    planned = Counter({plan["doc_id"]: len(plan["shards"]) for plan in report})
+    assert Counter(row["doc_id"] for row in taken) == planned
     changes = sum(one["source"] != other["source"] for one, other in zip(taken, taken[1:]))
     assert changes > 0.6 * len(taken)
 

@@ -30,7 +30,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert ids["simhash_near_dedup"] == [*range(1, 30), 43, 44]
     assert all(row in seen["simhash_near_dedup"] for row in seen["source_mixing"])
     assert set(Counter(ids["source_mixing"]).values()) == {1, 2}
-    assert sorted(p["doc_id"] for p in seen["packing"] if p["token_start"] == 0) == ids["source_mixing"]
+    first_pieces = [piece["doc_id"] for piece in seen["packing"] if piece["token_start"] == 0]
+    assert sorted(first_pieces) == ids["source_mixing"]
 
 
 def test_stages_keep_the_columns_of_odd_documents(spark, odd_corpus):

@@ -39,7 +39,10 @@ def test_sequential_covering_recovers_conjunctions_despite_wrong_labels():
     examples = dict(zip("abcd", random_numbers.random((4, 4000))))
     truth = (examples["a"] > 0.8) | (examples["b"] <= 0.3) & (examples["c"] > 0.6)
     learnt = learn_decision_list(examples, truth ^ (random_numbers.random(4000) < 0.03))
-    covered = [np.all([t.holds(examples[t.statistic]) for t in rule], axis=0) for rule in learnt.rules]
+    covered = [
+        np.all([test.holds(examples[test.statistic]) for test in rule], axis=0)
+        for rule in learnt.rules
+    ]
     assert (np.any(covered, axis=0) == truth).mean() > 0.99
     assert learnt.rules[0] == (Threshold("a", True, pytest.approx(0.8, abs=0.01)),)
 

@@ -40,7 +40,8 @@ def plain_groups(rows: list[dict]) -> list[dict]:
 
 def test_groups_equal_a_comparison_of_all_pairs(spark, any_corpus):
     found = simhash_components(spark, any_corpus).toArrow()
-    assert_same_rows(found, pa.Table.from_pylist(plain_groups(read_table(any_corpus)), found.schema))
+    expected = plain_groups(read_table(any_corpus))
+    assert_same_rows(found, pa.Table.from_pylist(expected, found.schema))
 
 
 def test_one_unchanged_row_of_each_group_stays(spark, odd_corpus):
@@ -55,7 +56,8 @@ def test_one_unchanged_row_of_each_group_stays(spark, odd_corpus):
 def test_crowded_cells_and_chains_lose_no_link(spark, shard_nodes):
     draw = random.Random(5)
     crowd = {sum(1 << bit for bit in draw.sample(range(0, 60, 2), 5)) for _ in range(300)}
-    prints = sorted(crowd | {-1 << 3 * n for n in range(20)} | {draw.getrandbits(63) for _ in range(99)})
+    chain = {-1 << 3 * n for n in range(20)}
+    prints = sorted(crowd | chain | {draw.getrandbits(63) for _ in range(99)})
     frame = spark.createDataFrame(pa.table({"fingerprint": prints}))
     roots = component_roots(hamming_links(frame, len(prints), 3, shard_nodes))
     groups = plain.components(prints, near)
@@ -64,7 +66,8 @@ def test_crowded_cells_and_chains_lose_no_link(spark, shard_nodes):
 
 def test_a_long_path_and_a_star_are_each_one_component(spark):
     path = random.Random(1).sample(range(200), 200)
-    links = [*zip(path, path[1:]), *((2000, leaf) for leaf in range(1000, 1300)), (7, 7), (5000, 5000)]
+    spokes = [(2000, leaf) for leaf in range(1000, 1300)]
+    links = [*zip(path, path[1:]), *spokes, (7, 7), (5000, 5000)]
     roots = component_roots(spark.createDataFrame(links, "one long, other long"))
     star = [(node, 1000) for node in (*range(1001, 1300), 2000)]
     assert tuples(roots) == [(node, 0) for node in range(1, 200)] + star
