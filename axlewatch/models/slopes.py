@@ -1,50 +1,51 @@
 """The Theil-Sen slope of one vehicle's daily series, computed inside a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
-# Up to this many points there are at most 32,640 slopes, and listing them is the fastest way.
-_LISTED_POINTS = 256
-_HALVINGS = 128
+_SLOPES_AT_ONCE = 1 << 20
+_DIGIT_BITS = 16
+_SIGN = np.uint64(1 << 63)
 
 
 def median_slope(x: np.ndarray, y: np.ndarray) -> float:
     """The median of the slopes between any two points. `x` must be strictly ascending.
 
-    A long series is searched by bisection in linear memory, without forming its pairs.
+    It is selected among the actual slopes, so it is exact for any length and any values. They are
+    produced a block at a time: memory is bounded, and time grows with the square of the days.
     """
-    x = (x - x[0]).astype(np.float64)
-    if len(x) <= _LISTED_POINTS:
-        earlier, later = np.triu_indices(len(x), 1)
-        return float(np.median((y[later] - y[earlier]) / (x[later] - x[earlier])))
-    slopes = len(x) * (len(x) - 1) // 2
-    middle_ranks = {(slopes - 1) // 2, slopes // 2}
-    return float(np.mean([_slope_at_rank(x, y, rank) for rank in middle_ranks]))
-
-
-def _slope_at_rank(x: np.ndarray, y: np.ndarray, rank: int) -> float:
-    steps = np.diff(y) / np.diff(x)
-    low, high = steps.min(), steps.max()
-    for _ in range(_HALVINGS):
-        trial = (low + high) / 2
-        if not low < trial < high:
-            break
-        # A pair's slope is at most `trial` exactly if it does not rise once that trend is removed.
-        if _non_rising_pairs(y - trial * x) > rank:
-            high = trial
-        else:
-            low = trial
-    return high
-
-
-def _non_rising_pairs(values: np.ndarray) -> int:
-    """Count i < j with values[j] <= values[i], as a merge sort would."""
-    size = len(values)
-    ranks = np.unique(values, return_inverse=True)[1]
-    pairs, width = 0, 1
-    while width < size:
-        block, side = np.divmod(np.arange(size) // width, 2)
-        keys, right = block * size + ranks, side == 1
-        smaller = np.searchsorted(np.sort(keys[~right]), keys[right])
-        pairs += int(((block[right] + 1) * width - smaller).sum())
-        width *= 2
-    return pairs
+    count = len(x) * (len(x) - 1) // 2
+    middle_ranks = {(count - 1) // 2, count // 2}
+    return float(np.mean([_slope_at_rank(x, y, rank, count) for rank in middle_ranks]))
+
+
+def _slope_at_rank(x: np.ndarray, y: np.ndarray, rank: int, candidates: int) -> float:
+    """Radix selection: fix the leading bits of the answer until its candidates fit in a block."""
+    prefix, open_bits = 0, 64
+    while candidates > _SLOPES_AT_ONCE and open_bits:
+        counts = np.zeros(1 << _DIGIT_BITS, np.int64)
+        for slopes in _slopes_with(x, y, prefix, open_bits):
+            digits = (_in_order(slopes) >> open_bits - _DIGIT_BITS).astype(np.uint16)
+            counts += np.bincount(digits, minlength=len(counts))
+        digit = int(np.searchsorted(np.cumsum(counts), rank, "right"))
+        rank, candidates = rank - counts[:digit].sum(), counts[digit]
+        prefix, open_bits = prefix << _DIGIT_BITS | digit, open_bits - _DIGIT_BITS
+    blocks = _slopes_with(x, y, prefix, open_bits)
+    if not open_bits:
+        return next(slopes[0] for slopes in blocks if len(slopes))
+    return np.partition(np.concatenate(list(blocks)), rank)[rank]
+
+
+def _slopes_with(x: np.ndarray, y: np.ndarray, prefix: int, open_bits: int) -> Iterator[np.ndarray]:
+    step = max(1, _SLOPES_AT_ONCE // len(x))
+    for first in range(0, len(x), step):
+        days = x[first:] - x[first : first + step, None]
+        slopes = (y[first:] - y[first : first + step, None])[days > 0] / days[days > 0]
+        yield slopes[_in_order(slopes) >> open_bits == prefix]
+
+
+def _in_order(values: np.ndarray) -> np.ndarray:
+    """Unsigned numbers that sort as the doubles do."""
+    bits = values.view(np.uint64)
+    return np.where(bits >= _SIGN, ~bits, bits | _SIGN)

@@ -69,3 +69,14 @@ def test_median_slope_is_the_median_over_all_pairs(days, seed, decimals):
     y = np.round(rng.normal(size=days) + x / 100, decimals)
     slopes = [(y[j] - y[i]) / (x[j] - x[i]) for j in range(days) for i in range(j)]
     assert median_slope(x, y) == pytest.approx(np.median(slopes), abs=1e-12)
+
+
+@pytest.mark.parametrize("days", [256, 257, 2000])
+@pytest.mark.parametrize("glitch", [1.0, 3.4e38, 1e300])
+@pytest.mark.parametrize("noise", [0, 0.1])
+def test_a_glitch_does_not_move_the_median_slope_of_a_long_series(days, glitch, noise):
+    x = np.arange(days)
+    y = 1 + noise * (x / 100 + np.random.default_rng(days).normal(size=days))
+    y[days // 3] = glitch
+    earlier, later = np.triu_indices(days, 1)
+    assert median_slope(x, y) == np.median((y[later] - y[earlier]) / (later - earlier))
