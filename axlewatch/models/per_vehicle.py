@@ -13,10 +13,11 @@ from pyspark.sql.types import ArrayType
 from axlewatch.functions.measures import is_usable
 from axlewatch.models import sampling
 from axlewatch.models.forest import MAX_SAMPLES, IsolationForest, IsolationForestModel
-from axlewatch.models.sampling import as_matrix, choose, draw_samples, seeded_rng
+from axlewatch.models.sampling import as_matrix, choose, seeded_rng
 from axlewatch.models.trees import Scorer, grow
 from axlewatch.operators.quantiles import quantile_of, rank_below, rank_values, upper_level
 from axlewatch.operators.relational import broadcast_if_small
+from axlewatch.operators.running import with_running
 from axlewatch.runtime import materialize
 from axlewatch.schemas import MEASURES, NODE, fields_of, record
 from axlewatch.sources.tables import FileTable
@@ -24,6 +25,7 @@ from axlewatch.sources.tables import FileTable
 # About the most rows of one vehicle that a task holds at a time.
 TASK_ROWS = 65_536
 _VEHICLES_PER_TASK = 250
+_RANK_PAGES = 65_536
 
 _FOREST = record(
     vehicle_id="string", sample_size="integer", trees=ArrayType(ArrayType(NODE)), threshold="double"
@@ -58,8 +60,10 @@ def fit_per_vehicle(
 ) -> DataFrame:
     """Fit and calibrate a forest for each vehicle with at least `min_rows` usable readings.
 
-    A vehicle of up to `task_rows` readings is done by one task after a single shuffle. A larger
-    one is sampled in the scan, scored in shards of that size and calibrated by a distributed sort.
+    Each tree draws its own ranks among the vehicle's sorted rows, from the seed, the id and their
+    number alone. So `task_rows` decides only where the work runs, never the forest. A vehicle of up
+    to that many readings is done by one task after a single shuffle. A larger one is ranked and
+    calibrated by distributed sorts, and scored in shards of that size.
     """
     forest = forest or IsolationForest()
     forest.check_params()
@@ -126,8 +130,15 @@ def _score_in_shards(rows: DataFrame, models: DataFrame, task_rows: int) -> Data
     return rows.groupBy(*keys).cogroup(spread.groupBy(*keys)).applyInArrow(score_shard, schema)
 
 
-def _vehicle_rng(seed: int, vehicle_id: str) -> np.random.Generator:
-    return seeded_rng(seed, *vehicle_id.encode())
+def _rank_sampler(forest: IsolationForest) -> Callable[[str, int], tuple]:
+    """Gives a vehicle's sampled ranks, a row per tree, and the generator to grow the trees with."""
+    seed, tree_count, max_samples = forest.getSeed(), forest.getNumTrees(), forest.getMaxSamples()
+
+    def sample(vehicle_id: str, size: int) -> tuple[np.ndarray, np.random.Generator]:
+        rng = seeded_rng(seed, *vehicle_id.encode())
+        return choose(size, tree_count, min(size, max_samples), rng), rng
+
+    return sample
 
 
 def _row_builder(schema) -> Callable[..., pa.Table]:
@@ -142,18 +153,18 @@ def _row_builder(schema) -> Callable[..., pa.Table]:
 
 
 def _fit_quiet_vehicles(rows: DataFrame, forest: IsolationForest, min_rows: int) -> DataFrame:
-    seed, tree_count, max_samples = forest.getSeed(), forest.getNumTrees(), forest.getMaxSamples()
-    level = upper_level(forest.getContamination())
+    sample_ranks, level = _rank_sampler(forest), upper_level(forest.getContamination())
     as_row, no_model = _row_builder(VEHICLE_MODEL), to_arrow_schema(VEHICLE_MODEL).empty_table()
 
     def fit(key: tuple, readings: pa.Table) -> pa.Table:
         vehicle_id, size = key[0].as_py(), len(readings)
         if size < min_rows:
             return no_model
-        points = as_matrix(readings.select(MEASURES).columns)
+        # Adding zero makes -0.0 the same as 0.0, as it is to Spark.
+        points = as_matrix(readings.select(MEASURES).columns) + 0.0
         points = points[np.lexsort(points.T)]
-        rng, sample_size = _vehicle_rng(seed, vehicle_id), min(size, max_samples)
-        trees, _ = grow(points, choose(np.arange(size), tree_count, sample_size, rng), rng)
+        ranks, rng = sample_ranks(vehicle_id, size)
+        trees, sample_size = grow(points, ranks, rng)[0], ranks.shape[1]
         scores = np.sort(Scorer(trees, sample_size)(points))
         rank, part = divmod(level * (size - 1), 1)
         threshold = scores[rank] + float(part) * (scores[rank + 1] - scores[rank])
@@ -173,23 +184,28 @@ def _fit_quiet_vehicles(rows: DataFrame, forest: IsolationForest, min_rows: int)
 def _fit_busy_vehicles(
     rows: DataFrame, sizes: DataFrame, forest: IsolationForest, task_rows: int
 ) -> DataFrame:
-    seed, tree_count, max_samples = forest.getSeed(), forest.getNumTrees(), forest.getMaxSamples()
-    level = upper_level(forest.getContamination())
+    sample_ranks, level = _rank_sampler(forest), upper_level(forest.getContamination())
     as_row = _row_builder(_FOREST)
 
-    def grow_forest(key: tuple, pool: pa.Table) -> pa.Table:
-        vehicle_id, sample_size = key[0].as_py(), min(pool["size"][0].as_py(), max_samples)
-        pool = pool.sort_by([(measure, "ascending") for measure in MEASURES])
-        rng = _vehicle_rng(seed, vehicle_id)
-        samples = draw_samples(pool, tree_count, sample_size, rng)
-        trees, _ = grow(as_matrix(pool.select(MEASURES).columns), samples, rng)
-        return as_row(trees, vehicle_id=vehicle_id, sample_size=sample_size, threshold=None)
+    def wanted_ranks(vehicle: pa.Table) -> pa.Table:
+        ranks = np.unique(sample_ranks(**vehicle.to_pylist()[0])[0])
+        return vehicle.take(np.zeros(len(ranks), int)).append_column("rank", [ranks])
+
+    def grow_forest(key: tuple, sampled: pa.Table) -> pa.Table:
+        vehicle_id, sampled = key[0].as_py(), sampled.sort_by("rank")
+        ranks, rng = sample_ranks(vehicle_id, sampled["size"][0].as_py())
+        samples = np.searchsorted(sampled["rank"].to_numpy(), ranks)
+        trees, _ = grow(as_matrix(sampled.select(MEASURES).columns), samples, rng)
+        return as_row(trees, vehicle_id=vehicle_id, sample_size=ranks.shape[1], threshold=None)
 
     sized = rows.join(sizes, "vehicle_id")
-    points = materialize(sampling.as_points(sized, ["vehicle_id", "size", *MEASURES], seed))
-    pool_rows = max(task_rows, sampling.pool_size(max_samples))
-    pools = sampling.draw_pools(points.withColumn("rate", pool_rows / F.col("size")), pools=1)
-    models = materialize(pools.groupBy("vehicle_id").applyInArrow(grow_forest, _FOREST))
+    columns = ["vehicle_id", "size", *MEASURES]
+    points = materialize(sampling.as_points(sized, columns, forest.getSeed()))
+    wanted = sizes.groupBy("vehicle_id").applyInArrow(
+        wanted_ranks, "vehicle_id string, size long, rank long"
+    )
+    sampled = _at_ranks(points, wanted)
+    models = materialize(sampled.groupBy("vehicle_id").applyInArrow(grow_forest, _FOREST))
 
     shard = F.pmod("fingerprint", _shards(task_rows)).alias("shard")
     sharded = points.select("vehicle_id", shard, *MEASURES, "copies")
@@ -210,3 +226,21 @@ def _fit_busy_vehicles(
         )
     )
     return models.drop("threshold").join(calibration.hint("merge"), "vehicle_id")
+
+
+def _at_ranks(points: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The measures at each wanted `rank`. Points and ranks meet on a fixed number of pages."""
+
+    def page(rank: Column) -> Column:
+        return F.floor(rank / F.ceil(F.col("size") / _RANK_PAGES))
+
+    wanted = wanted.withColumn("page", page(F.col("rank")))
+    first = F.col("copies_before")
+    last = first + F.col("copies") - 1
+    return (
+        with_running(points, ["vehicle_id"], MEASURES[::-1], sums=["copies"])
+        .withColumn("page", F.explode(F.sequence(page(first), page(last))))
+        .join(wanted.hint("merge"), ["vehicle_id", "size", "page"])
+        .where(F.col("rank").between(first, last))
+        .select("vehicle_id", "size", "rank", *MEASURES)
+    )

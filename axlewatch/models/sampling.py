@@ -66,8 +66,8 @@ def draw_samples(pool: pa.Table, count: int, size: int, rng: np.random.Generator
     return choose(np.arange(len(pool)).repeat(picked), count, size, rng)
 
 
-def choose(positions: np.ndarray, count: int, size: int, rng: np.random.Generator) -> np.ndarray:
-    return np.stack([rng.choice(positions, size, replace=False) for _ in range(count)])
+def choose(among: np.ndarray | int, count: int, size: int, rng: np.random.Generator) -> np.ndarray:
+    return np.stack([rng.choice(among, size, replace=False) for _ in range(count)])
 
 
 def seeded_rng(*parts: int) -> np.random.Generator:

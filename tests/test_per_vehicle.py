@@ -59,6 +59,17 @@ def test_row_order_and_other_vehicles_do_not_change_a_forest(readings, models):
     assert_same_rows(refitted.drop("trees"), models.read().drop("trees"))
 
 
+def test_a_forest_is_the_same_whether_one_task_or_many_fit_it(spark, readings):
+    zeros = readings_frame(spark, [reading(0, zero, "quiet") for zero in (0.0, -0.0)] * 150)
+    sharded, whole = (
+        fit_per_vehicle(readings.union(zeros), task_rows=rows).orderBy("vehicle_id").toArrow()
+        for rows in (256, 2500)
+    )
+    assert sharded["trees"].to_pylist() == whole["trees"].to_pylist()
+    assert sharded["threshold"] == whole["threshold"]
+    assert_same_rows(sharded.drop_columns("trees"), whole.drop_columns("trees"))
+
+
 def test_each_reading_is_judged_by_its_own_vehicles_forest(readings, models):
     key = ("vehicle_id", "timestamp")
     verdicts = score_per_vehicle(readings, models.read(), key, TASK_ROWS)
