@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ from axlewatch.runtime import materialize
 INPUTS = ("origin", "destination", "carrier", "estimated_delivery_days", "risk_factor")
 TEMPERATURE_ANOMALY = "temperature_anomaly"
 
+# Input values, free text among them, are hashed to this many indicators however many there are.
+HASH_WIDTH = 1 << 16
+
 # Ridge strengths, stated against the total loss so that they fade as the history grows.
 _DELAY_RIDGE = 5.0
 _ANOMALY_RIDGE = 8.0
@@ -62,7 +66,7 @@ def fit_delay_model(history: DataFrame) -> PipelineModel:
     cases = history.groupBy(*INPUTS).agg(
         F.avg(DELAY).alias("label"), F.count(DELAY).alias("weight")
     )
-    return _fit(cases, LinearRegression, _DELAY_RIDGE)
+    return _fit(cases, partial(LinearRegression, solver="l-bfgs"), _DELAY_RIDGE)
 
 
 def fit_temperature_model(history: DataFrame) -> PipelineModel:
@@ -84,9 +88,10 @@ def with_temperature_risk(events: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _fit(cases: DataFrame, predictor: Callable[..., Predictor], ridge: float) -> PipelineModel:
-    """Fit on distinct cases with their weights, one indicator per input value.
+    """Fit by L-BFGS on distinct cases with their weights, with an indicator for every input value.
 
-    Case and surrounding spaces are ignored, null is a value, and an unseen value adds nothing.
+    Case and surrounding spaces are ignored, and null is a value. An unseen value adds nothing
+    unless it shares its hash with a seen one.
     """
     labelled = materialize(cases.where(F.col("label").isNotNull()))
     events = labelled.agg(F.sum("weight")).first()[0]
@@ -95,7 +100,7 @@ def _fit(cases: DataFrame, predictor: Callable[..., Predictor], ridge: float) ->
     tokens = [f"concat_ws('=', '{name}', lower(trim(CAST({name} AS STRING))))" for name in INPUTS]
     stages = [
         SQLTransformer(statement=f"SELECT *, array({', '.join(tokens)}) AS tokens FROM __THIS__"),
-        CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_WIDTH, binary=True),
         predictor(weightCol="weight", regParam=ridge / events, standardization=False),
     ]
     return Pipeline(stages=stages).fit(labelled)

@@ -10,7 +10,9 @@ from axlewatch.models.shipments import (
     INPUTS,
     TEMPERATURE_ANOMALY,
     ShipmentForecaster,
+    fit_delay_model,
     split_by_time,
+    with_predicted_delay,
 )
 from axlewatch.operators.codec import decode
 from axlewatch.operators.shipments import DELAY
@@ -125,3 +127,13 @@ def test_forecasts_of_the_stream_foretell_its_outcomes(spark, data_dir):
     delays, estimates = matrix(known, DELAY, "predicted_delay").T
     assert np.mean((delays - estimates) ** 2) < np.var(delays)
     assert roc_area(*matrix(known, TEMPERATURE_ANOMALY, "probability").T) > 0.6
+
+
+def test_rare_values_count_among_any_number_of_free_text_notes(spark):
+    note = "CASE WHEN id < 40 THEN 'flood' ELSE concat('note ', id) END AS risk_factor"
+    others = [f"CAST(NULL AS STRING) AS {name}" for name in INPUTS[:-1]]
+    delay = f"IF(id < 40, 300, 0) AS {DELAY}"
+    history = spark.range(300_000).selectExpr("id", *others, note, delay)
+    events = with_predicted_delay(history.where("id IN (0, 299999)"), fit_delay_model(history))
+    (_, flooded), (_, usual) = tuples(events, "id", "predicted_delay")
+    assert flooded > 200 and abs(usual) < 5
