@@ -13,10 +13,16 @@ SESSION_GAP_SECONDS = 60
 
 
 def merge_spans(
-    spans: DataFrame, gap_seconds: int, sums: Sequence[str] = (), maxima: Sequence[str] = ()
+    spans: DataFrame,
+    gap_seconds: int,
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+    alike: Sequence[str] = (),
 ) -> DataFrame:
     """Merge each vehicle's spans (`start`, `end`) that lie at most `gap_seconds` apart.
 
+    Spans that differ in one of the columns `alike` are never merged.
+
     A later start must come with a later end. The result also has the `previous_end` of the
     vehicle's merged span before.
 
@@ -28,14 +34,16 @@ def merge_spans(
     by_day = spans.withColumns(
         {"_day": period_no("start", DAY), "previous_end": F.lit(None).cast("timestamp")}
     )
-    next_start = F.lead("start").over(Window.partitionBy("vehicle_id", "_day").orderBy("start"))
+    keys = ["vehicle_id", *alike, "_day"]
+    next_start = F.lead("start").over(Window.partitionBy(*keys).orderBy("start"))
     enclosed = F.col("previous_end").isNotNull() & next_start.isNotNull()
-    days = _merge(by_day, gap_seconds, totals).withColumn("_day", F.when(enclosed, F.col("_day")))
-    return _merge(days, gap_seconds, totals).drop("_day")
+    days = _merge(by_day, keys, gap_seconds, totals)
+    days = days.withColumn("_day", F.when(enclosed, F.col("_day")))
+    return _merge(days, keys, gap_seconds, totals).drop("_day")
 
 
-def _merge(spans: DataFrame, gap_seconds: int, totals: list[Column]) -> DataFrame:
-    in_order = Window.partitionBy("vehicle_id", "_day").orderBy("start")
+def _merge(spans: DataFrame, keys: list[str], gap_seconds: int, totals: list[Column]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("start")
     gap = F.unix_micros("start") - F.unix_micros("previous_end")
     breaks_so_far = F.count_if(gap > gap_seconds * MICROS_PER_SECOND).over(
         in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -43,7 +51,7 @@ def _merge(spans: DataFrame, gap_seconds: int, totals: list[Column]) -> DataFram
     return (
         spans.withColumn("previous_end", F.coalesce("previous_end", F.lag("end").over(in_order)))
         .withColumn("_run", breaks_so_far)
-        .groupBy("vehicle_id", "_day", "_run")
+        .groupBy(*keys, "_run")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
@@ -85,14 +93,15 @@ def operating_sessions(readings: DataFrame, gap_seconds: int = SESSION_GAP_SECON
 def episodes(windows: DataFrame) -> DataFrame:
     """Merge each vehicle's alert windows that overlap or touch, so one fault is one row."""
     alerts = windows.where(is_alert()).withColumnRenamed("avg_vib", "peak_avg_vib")
-    return _episodes_of(alerts, count="alert_windows", highest="peak_avg_vib")
+    return _episodes_of(alerts, "alert_windows", maxima=["peak_avg_vib"])
 
 
 def stuck_episodes(readings: DataFrame, min_readings: int = 5, min_seconds: int = 4) -> DataFrame:
     """Stretches in which a vehicle's vibration never changed, so that no fault could show.
 
     A window is flat if its finite vibrations are all equal, number at least `min_readings` and
-    span at least `min_seconds`, which copies of one message do not.
+    span at least `min_seconds`, which copies of one message do not. Another value starts another
+    episode.
     """
     times = F.unix_micros("event_time")
     windows = window_means(
@@ -107,21 +116,25 @@ def stuck_episodes(readings: DataFrame, min_readings: int = 5, min_seconds: int
         & (F.col("readings") >= min_readings)
         & (F.col("micros") >= min_seconds * MICROS_PER_SECOND)
     )
-    return _episodes_of(flat, count="flat_windows", highest="stuck_at")
+    return _episodes_of(flat, "flat_windows", alike=["stuck_at"])
 
 
-def _episodes_of(windows: DataFrame, count: str, highest: str) -> DataFrame:
+def _episodes_of(
+    windows: DataFrame, count: str, maxima: Sequence[str] = (), alike: Sequence[str] = ()
+) -> DataFrame:
     spans = windows.where(F.col("vehicle_id").isNotNull()).select(
         "vehicle_id",
         F.col("window_start").alias("start"),
         F.col("window_end").alias("end"),
         F.lit(1).alias(count),
-        highest,
+        *maxima,
+        *alike,
     )
-    return merge_spans(spans, 0, [count], [highest]).select(
+    return merge_spans(spans, 0, [count], maxima, alike).select(
         "vehicle_id",
         F.col("start").alias("episode_start"),
         F.col("end").alias("episode_end"),
         count,
-        highest,
+        *maxima,
+        *alike,
     )

@@ -106,3 +106,11 @@ def test_a_sensor_is_stuck_if_it_repeats_a_value_and_not_if_a_message_repeats(sp
     readings += [reading(100, 2.0)] * 9
     (found,) = tuples(stuck_episodes(timed_frame(spark, readings)))
     assert found == ("van-1", at(10), at(30), 3, 3.0)
+
+
+def test_another_stuck_value_is_another_episode(spark):
+    readings = [reading(second, 1.0 if second < 10 else 4.0) for second in range(20)]
+    assert tuples(stuck_episodes(timed_frame(spark, readings))) == [
+        ("van-1", at(-5), at(10), 2, 1.0),
+        ("van-1", at(10), at(25), 2, 4.0),
+    ]
