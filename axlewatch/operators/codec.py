@@ -1,10 +1,13 @@
 """The topics' JSON wire format."""
 
-from collections.abc import Sequence
+import math
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, MapType, StringType, StructType
 
 from axlewatch.functions.clock import event_time, iso_text
 from axlewatch.operators.relational import unpack, with_computed
@@ -16,6 +19,13 @@ MISTYPED = "mistyped"
 _UNREAD = "_unread_text"
 _PARSER_OPTIONS = {"columnNameOfCorruptRecord": _UNREAD, "allowSingleQuotes": "false"}
 
+# Spellings of infinity that Spark's parser takes and the wire format does not.
+_FOREIGN_INFINITIES = ("+INF", "-INF", "+Infinity")
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_RESPELT_NUMBER = r'^(?:-?0\z|-?\d++\.|"-?Infinity)'
+_NESTING = 16
+
 
 def _parse(text: Column, **fields) -> Column:
     return F.from_json(text, record(**fields, **{_UNREAD: "string"}), _PARSER_OPTIONS)
@@ -31,22 +41,66 @@ def decode(
     parser skips fields that are not asked for, so name only those that are needed.
     """
     wanted = fields_of(schema, *fields)
-    text = F.try_validate_utf8(F.col(payload).cast("string"))
+    raw = F.col(payload).cast("string")
+    text = F.when(~_has_foreign_word(raw), F.try_validate_utf8(raw))
     # Null and blank text parse to no struct at all; stand in what any other non-object gives.
     parsed = F.coalesce(_parse(text, **wanted), _parse(F.lit("null"), **wanted))
     # The parser reports both faults alike. Parsing the few failures again, asking for no field,
     # fails only if the syntax is at fault.
     broken = _parse(F.col(_UNREAD))[_UNREAD].isNotNull()
+    misspelt = _misspelt_infinities(raw, wanted)
     fault = F.when(F.col(_UNREAD).isNotNull(), F.when(broken, MALFORMED).otherwise(MISTYPED))
+    fault = fault.when(reduce(operator.or_, misspelt.values(), F.lit(False)), MISTYPED)
     readable = ~F.col("payload_fault").eqNullSafe(MALFORMED)
+
+    def checked(name: str) -> Column:
+        if name in misspelt:
+            return F.when(misspelt[name], None).when(readable, F.col(name))
+        is_text = wanted[name] == StringType()
+        return F.when(readable, _as_written(raw, name) if is_text else F.col(name))
+
     return (
         messages.select("*", unpack(parsed))
         .withColumn("payload_fault", fault)
-        .withColumns({name: F.when(readable, F.col(name)) for name in wanted})
+        .withColumns({name: checked(name) for name in wanted})
         .drop(_UNREAD)
     )
 
 
+def _has_foreign_word(text: Column) -> Column:
+    """Whether one of the foreign infinities stands outside the strings, which breaks the JSON."""
+    suspect = text.contains("INF") | text.contains("+Inf")
+    return suspect & F.regexp_replace(text, _STRING, "").rlike(r"INF|\+Inf")
+
+
+def _misspelt_infinities(text: Column, wanted: Mapping[str, DataType]) -> dict[str, Column]:
+    """Per field of doubles, whether it quotes a foreign word. Only infinite ones are read again."""
+    checks = {}
+    for name, kind in wanted.items():
+        if kind == DoubleType():
+            spelling = F.from_json(text, f"{name} string")[name]
+            checks[name] = F.abs(name).eqNullSafe(math.inf) & spelling.isin(*_FOREIGN_INFINITIES)
+        elif isinstance(kind, MapType):
+            spellings = F.map_values(F.from_json(text, f"{name} map<string, string>")[name])
+            infinite = F.arrays_overlap(F.map_values(name), F.lit([math.inf, -math.inf]))
+            checks[name] = infinite.eqNullSafe(True) & F.arrays_overlap(
+                spellings, F.lit(list(_FOREIGN_INFINITIES))
+            )
+    return checks
+
+
+def _as_written(text: Column, name: str) -> Column:
+    """A text field. The parser respells a number given for one, so that is taken from the text."""
+    inside = ""
+    for _ in range(_NESTING):
+        inside = rf'(?:{_STRING}|[^"\[\]{{}}]++|[\[{{]{inside}[\]}}])*+'
+    value = rf"(?:{_STRING}|[\[{{]{inside}[\]}}]|[^,]++)"
+    earlier_fields = rf'(?:\s*+(?!"{name}"){_STRING}\s*+:\s*+{value}\s*+,)*+'
+    number = rf'^\s*+\{{{earlier_fields}\s*+"{name}"\s*+:\s*+(-?\d[\d.eE+-]*+)'
+    written = F.nullif(F.regexp_extract(text, number, 1), F.lit(""))
+    return F.coalesce(F.when(F.col(name).rlike(_RESPELT_NUMBER), written), name)
+
+
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Add `event_time`, read from the sender's `timestamp` text."""
     return with_computed(rows, event_time=event_time())

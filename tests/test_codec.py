@@ -3,13 +3,18 @@ import math
 
 import pytest
 
-from axlewatch.functions.clock import event_time, iso_text
-from axlewatch.functions.measures import coordinates, location_size
 from axlewatch.operators.codec import decode, encode
+from axlewatch.plans.expected import expected_sql
 from axlewatch.plans.topics import publish_readings, publish_shipments
-from axlewatch.schemas import MEASURES, READING, SHIPMENT
-from axlewatch.sources.dataset import FleetData
-from tests.support import assert_same_rows, messages_frame, reading, readings_frame, records
+from axlewatch.schemas import READING, SHIPMENT
+from tests.support import (
+    assert_same_rows,
+    messages_frame,
+    reading,
+    readings_frame,
+    records,
+    run_sql,
+)
 
 
 def decoded(spark, payloads, fields=()):
@@ -55,6 +60,25 @@ def test_doubles_take_non_finite_words_and_strings_take_any_value(spark):
     assert math.isnan(row["temperature"])
 
 
+def test_other_spellings_of_infinity_are_refused(spark):
+    words = ["+INF", "-INF", "+Infinity"]
+    for row in decoded(spark, [f'{{"rpm": 1, "unknown": {word}}}' for word in words]):
+        assert (row["rpm"], row["payload_fault"]) == (None, "malformed")
+    for row in decoded(spark, [reading(vibration=word, temperature=math.inf) for word in words]):
+        assert (row["vibration"], row["temperature"]) == (None, math.inf)
+        assert row["payload_fault"] == "mistyped"
+    in_map, as_id = decoded(spark, [reading(location={"lat": "+INF"}), reading(0, 1, '"+INF')])
+    assert (in_map["location"], in_map["payload_fault"]) == (None, "mistyped")
+    assert (as_id["vehicle_id"], as_id["payload_fault"]) == ('"+INF', None)
+
+
+def test_a_number_given_for_a_string_keeps_its_spelling(spark):
+    numbers = ["1.50", "1e3", "-0", "1e999", "0.10000000000000000001", "7"]
+    before = '"a": [{"vehicle_id": 2.0}, "]"], "b": "\\"vehicle_id\\": 3.0", "c": 4'
+    rows = decoded(spark, [f'{{{before}, "vehicle_id" : {one} }}' for one in [*numbers, '"1.0"']])
+    assert [row["vehicle_id"] for row in rows] == [*numbers, "1.0"]
+
+
 def test_fields_that_are_not_asked_for_are_not_decoded(spark):
     (row,) = decoded(spark, [reading(location="nowhere")], ["rpm"])
     assert (row["rpm"], row["payload_fault"]) == (2000, None)
@@ -71,14 +95,18 @@ def test_encoding_keeps_order_and_nulls_and_writes_the_clock_in_utc(spark):
 @pytest.mark.parametrize("data", ["data_dir", "awkward_dir"])
 def test_published_rows_decode_to_their_source(spark, request, data):
     folder = request.getfixturevalue(data)
-    fleet, time_text = FleetData(spark, folder), iso_text(event_time()).alias("time_text")
-    assert_same_rows(
-        publish_readings(spark, folder).drop("payload"),
-        fleet.lake.read().select(
-            "vehicle_id", time_text, *MEASURES, *coordinates(), location_size()
-        ),
-    )
-    assert_same_rows(
-        publish_shipments(spark, folder).drop("payload"),
-        fleet.shipments.read().select("shipment_id", time_text, *SHIPMENT.names[2:]),
-    )
+    clock = f"strftime({expected_sql('shared/event_time')}, '%Y-%m-%dT%H:%M:%S.%f')"
+    time_text = f"replace({clock}, '.000000', '') AS time_text"
+    readings = f"""
+        SELECT vehicle_id, {time_text}, temperature, vibration, rpm, location['lat'] AS lat,
+            location['lon'] AS lon, cardinality(location) AS location_size
+        FROM raw_readings
+    """
+    assert_same_rows(publish_readings(spark, folder).drop("payload"), run_sql(folder, readings))
+
+    published = publish_shipments(spark, folder).toArrow()
+    unchanged = ", ".join(SHIPMENT.names[2:])
+    events = f"SELECT shipment_id, {time_text}, {unchanged} FROM shipment_events"
+    assert_same_rows(published.drop_columns("payload"), run_sql(folder, events))
+    field_orders = {tuple(json.loads(payload)) for payload in published["payload"].to_pylist()}
+    assert field_orders == {tuple(run_sql(folder, "FROM shipment_events").column_names)}
