@@ -3,6 +3,9 @@
 Nothing here depends on the session's time zone or raises on bad text.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +66,19 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_no(time, DAY).cast("int"))
 
 
+def midnight(day: date, days_later: int = 0) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_seconds(F.lit(((day - date(1970, 1, 1)).days + days_later) * DAY))
+
+
+def on_dates(time: str, dates: Collection[date]) -> Column:
+    """Whether `time` is on one of the UTC dates. Their range can be pushed to any source."""
+    if not dates:
+        return F.lit(False)
+    in_range = (F.col(time) >= midnight(min(dates))) & (F.col(time) < midnight(max(dates), 1))
+    return in_range & utc_date(time).isin(*dates)
+
+
 def week_start(time: Column | str) -> Column:
     """The Monday of the UTC week that holds `time`."""
     return F.trunc(utc_date(time), "week")
