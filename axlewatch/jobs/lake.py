@@ -1,53 +1,71 @@
 """Maintenance of the raw lake and look-ups in it."""
 
-from datetime import datetime
+from datetime import date, datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions.measures import coordinates, location_size
+from axlewatch.jobs.warehouse import load_daily_table
 from axlewatch.operators.codec import with_event_time
 from axlewatch.operators.daily import with_reading_date
 from axlewatch.paths import paths_overlap
-from axlewatch.runtime import materialize
+from axlewatch.runtime import local_frame
 from axlewatch.schemas import MEASURES, READING, fields_of, record
 from axlewatch.sources.lake import RawLake
-from axlewatch.sources.tables import FileTable
+from axlewatch.sources.tables import FileTable, Table
 
 DATED_READING = record(**fields_of(READING), reading_date="date")
 
 # A reading takes 20 to 30 bytes in Parquet, so this makes files of about 128 MB.
 ROWS_PER_FILE = 5_000_000
 
+_SLICES = record(date="date", files="long", first_slice="long")
 
-def compact_lake(lake: FileTable, path: str, rows_per_file: int = ROWS_PER_FILE) -> FileTable:
+
+def compact_lake(
+    lake: RawLake, path: str, rows_per_file: int = ROWS_PER_FILE, since: date | None = None
+) -> FileTable:
     """Rewrite the lake at `path`, partitioned by date, replacing an earlier rewrite.
 
-    Each date gets the fewest files that its size allows and one task for each, so a heavy day
-    is spread out while a light one stays whole.
+    With `since`, only the dates from then on are rewritten. Each date gets the fewest files that
+    its size allows and one task for each, so a heavy day is spread out and a light one stays whole.
     """
     compacted = FileTable(lake.spark, path, DATED_READING, partition_by="reading_date")
     if paths_overlap(lake.spark, lake.path, path):
         raise ValueError("the lake and its rewrite must be in separate folders")
     compacted.check_replaceable()
+    readings = with_reading_date(lake.read())
+    if since:
+        readings = readings.where(F.col("reading_date") >= since)
+    writer = one_task_per_file(readings, rows_per_file).write.partitionBy("reading_date")
+    replaced = "dynamic" if since else "static"
+    writer.save(path, "parquet", "overwrite", partitionOverwriteMode=replaced)
+    return compacted
 
-    # A row's place in its file spreads even identical readings, and is the same after a retry.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    readings = with_reading_date(lake.read().withColumn("place", place))
-    files = F.ceil(F.count("*") / rows_per_file).alias("files")
-    dates = materialize(readings.groupBy("reading_date").agg(files))
-    file_count = dates.agg(F.sum("files")).first()[0] or 1
 
+def one_task_per_file(readings: DataFrame, rows_per_file: int) -> DataFrame:
+    """Cut each date of scanned readings into even slices, and give every slice a partition."""
+    sizes = readings.groupBy("reading_date").agg(F.ceil(F.count("*") / rows_per_file)).collect()
+    firsts = [0, *accumulate(files for _, files in sizes)]
+    rows = [dict(zip(_SLICES.names, (*size, first))) for size, first in zip(sizes, firsts)]
     # There is at most one row per calendar date to broadcast.
-    split = F.broadcast(dates.where(F.col("files") > 1).withColumnRenamed("reading_date", "date"))
-    (
-        readings.join(split, F.col("reading_date").eqNullSafe(F.col("date")), "left")
-        .repartition(file_count, "reading_date", F.pmod("place", "files"))
+    slices = F.broadcast(local_frame(readings.sparkSession, _SLICES, rows))
+    # A row's place in the scan spreads even identical readings, and is the same after a retry.
+    slice_no = (F.col("first_slice") + F.pmod(F.xxhash64("place"), "files")).cast("int")
+    return (
+        readings.withColumn("place", F.monotonically_increasing_id())
+        .join(slices, F.col("reading_date").eqNullSafe(F.col("date")))
+        .repartitionById(max(1, firsts[-1]), slice_no)
         .select(DATED_READING.names)
-        .write.partitionBy("reading_date")
-        .save(path, "parquet", "overwrite", partitionOverwriteMode="static")
     )
-    return compacted
+
+
+def retain(lake: RawLake, daily: Table, before: date) -> None:
+    """Expire the readings dated before `before`, and load the daily table with all history."""
+    lake.expire(before)
+    load_daily_table(lake, daily)
 
 
 def describe_partitions(compacted: FileTable) -> DataFrame:

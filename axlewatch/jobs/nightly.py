@@ -9,6 +9,7 @@ from axlewatch.jobs.warehouse import load_daily_table
 from axlewatch.models.errors import TooFewRows
 from axlewatch.models.forest import IsolationForest
 from axlewatch.models.registry import ModelRegistry
+from axlewatch.sources.lake import RawLake
 from axlewatch.sources.tables import Table
 
 RETRY_DELAY_SECONDS = 300
@@ -17,7 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def refresh(
-    lake: Table,
+    lake: RawLake,
     daily: Table,
     features: Table,
     snapshot: Table,

@@ -1,10 +1,12 @@
 """Loads into the warehouse, and repairs of the document store."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.functions.clock import MICROS_PER_SECOND
-from axlewatch.operators.daily import daily_means
+from axlewatch.functions.clock import MICROS_PER_SECOND, midnight, utc_date
+from axlewatch.operators.daily import DAY_KEY, TOTALS, daily_totals, means_of_totals
 from axlewatch.operators.relational import without_keys_of
 from axlewatch.operators.running import with_serial_id
 from axlewatch.operators.validation import parse_snapshot_lines
@@ -16,16 +18,22 @@ from axlewatch.operators.windows import (
     with_bounds,
 )
 from axlewatch.runtime import local_frame, materialize
-from axlewatch.schemas import ALERT, FEATURES, MEANS, SCORED_WINDOW
+from axlewatch.schemas import ALERT, DAILY, FEATURES, MEANS, SCORED_WINDOW
 from axlewatch.sources.documents import DocumentStore
+from axlewatch.sources.lake import RawLake
 from axlewatch.sources.tables import Table
 
 WINDOW_KEY = ("vehicle_id", "window_start")
 
 
-def load_daily_table(lake: Table, daily: Table) -> None:
-    """Replace the daily table with the means of the whole lake, late readings included."""
-    daily.replace(daily_means(lake.read()))
+def load_daily_table(lake: RawLake, daily: Table) -> None:
+    """Replace the daily table with the means of all readings ever archived, expired ones too."""
+    readings, expired = lake.read_with_expired()
+    totals = daily_totals(readings)
+    if expired is not None:
+        sums = [F.sum(name).alias(name) for name in TOTALS]
+        totals = totals.unionByName(expired).groupBy(*DAY_KEY).agg(*sums)
+    daily.replace(totals.withColumns(means_of_totals()).select(DAILY.names))
 
 
 def append_features(features: Table, rows: DataFrame, order: list[str]) -> None:
@@ -36,34 +44,42 @@ def append_features(features: Table, rows: DataFrame, order: list[str]) -> None:
     features.append(numbered.select(FEATURES.names))
 
 
-def append_delivered_features(features: Table, lines: DataFrame) -> None:
+def append_delivered_features(features: Table, lines: DataFrame, any_number: bool = False) -> None:
     """Append the valid data lines of delivered CSV snapshots, in file and line order."""
-    append_features(features, parse_snapshot_lines(lines).where("valid"), ["file_id", "line_no"])
+    rows = parse_snapshot_lines(lines, any_number).where("valid")
+    append_features(features, rows, ["file_id", "line_no"])
 
 
 def load_alerts(windows: DataFrame, alerts: Table, load_no: int) -> None:
-    """Append the alerts among scored `windows` that the table lacks. Loads may overlap."""
+    """Append the alerts among scored `windows` that the table lacks. Loads may overlap.
+
+    Of the table, only the dates of the offered alerts are read.
+    """
     alerts.create_if_absent(local_frame(windows.sparkSession, ALERT))
-    offered = windows.where(F.col("anomaly_score") == 1).dropDuplicates(list(WINDOW_KEY))
-    new = without_keys_of(offered, alerts.read(), WINDOW_KEY)
+    offered = materialize(windows.where("anomaly_score = 1").dropDuplicates(list(WINDOW_KEY)))
+    new = without_keys_of(offered, alerts.read_dates("window_start", _dates(offered)), WINDOW_KEY)
     alerts.append(new.withColumn("load_no", F.lit(load_no)).select(ALERT.names))
 
 
 def repair_windows(
-    readings: DataFrame, documents: DocumentStore, rule: Rule = vibration_rule
+    readings: DataFrame,
+    documents: DocumentStore,
+    rule: Rule = vibration_rule,
+    since: date | None = None,
 ) -> DataFrame:
     """Recompute the closed windows of timed `readings` and store those that the stream cut short.
 
     Returns the repaired windows, with the `live_readings` and `live_score` they had before. Windows
-    that are still open are left to the stream.
+    that are still open are left to the stream, and those before the UTC date `since` as they are.
+    Of the store, only the dates of the recomputed windows are read.
     """
     means = with_bounds(window_means(readings, F.max(F.unix_micros("event_time")).alias("newest")))
-    full = materialize(means)
+    full = materialize(means.where(F.col("window_start") >= midnight(since)) if since else means)
     newest = F.lit(full.agg(F.max("newest")).first()[0]).cast("long")
     closed = F.unix_micros("window_end") <= newest - LATENESS_SECONDS * MICROS_PER_SECOND
 
     key = F.struct(*WINDOW_KEY).alias("key")
-    live = documents.read().select(
+    live = documents.read_dates(_dates(full)).select(
         key, F.col("readings").alias("live_readings"), F.col("anomaly_score").alias("live_score")
     )
     repairs = materialize(
@@ -77,3 +93,7 @@ def repair_windows(
     )
     documents.upsert(repairs)
     return repairs
+
+
+def _dates(windows: DataFrame) -> list[date]:
+    return [row[0] for row in windows.select(utc_date("window_start")).distinct().collect()]

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import text_date
 from axlewatch.functions.measures import finite_value
-from axlewatch.schemas import DAILY_MEANS, MEANS, MEASURES
+from axlewatch.schemas import DAILY, DAILY_MEANS, MEANS, MEASURES, fields_of, record
 
 DAY_KEY = ("vehicle_id", "reading_date")
 SUMS = tuple(f"{measure}_sum" for measure in MEASURES)
 COUNTS = tuple(f"{measure}_count" for measure in MEASURES)
 TOTALS = (*SUMS, *COUNTS, "readings_count")
+DAILY_TOTALS = record(
+    **fields_of(DAILY, *DAY_KEY, "readings_count"),
+    **dict.fromkeys(SUMS, "double"),
+    **dict.fromkeys(COUNTS, "long"),
+)
 
 
 def with_reading_date(readings: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ _REQUEST_TEXT = record(**dict.fromkeys(MEASURES, "string"))
 
 _CSV_HEADER = ",".join(SNAPSHOT.names)
 _CSV_DECIMAL = r"(?:-?\d++(?:\.\d++)?+)?+"
+_CSV_DOUBLE = r"(?:-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+|NaN|-?Infinity)?+"
 _CSV_WHOLE = r"(?:-?\d++(?:\.0++)?+)?+"
-_CSV_DATA_LINE = rf"^{_CSV_DECIMAL},{_CSV_DECIMAL},{_CSV_WHOLE},{_CSV_WHOLE}\z"
 
 
 def _is_int(number: Column) -> Column:
@@ -79,13 +79,16 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     return with_event_time(decode(messages, READING)).withColumn("reason", reason)
 
 
-def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
+def parse_snapshot_lines(lines: DataFrame, any_number: bool = False) -> DataFrame:
     """Replace each CSV `line` by `valid` and its four typed fields, skipping headers and blanks.
 
     A line with any bad field is not valid and has four nulls, so half a row is never trained on.
+    With `any_number`, a measure may also be NaN, infinite or have an exponent, as in the snapshots
+    that this library writes.
     """
-    line = F.col("line")
-    fields = F.when(line.rlike(_CSV_DATA_LINE), F.split(line, ",").try_cast("array<double>"))
+    line, measure = F.col("line"), _CSV_DOUBLE if any_number else _CSV_DECIMAL
+    data_line = rf"^{measure},{measure},{_CSV_WHOLE},{_CSV_WHOLE}\z"
+    fields = F.when(line.rlike(data_line), F.split(line, ",").try_cast("array<double>"))
     value = {name: F.col("_fields")[place] for place, name in enumerate(SNAPSHOT.names)}
     whole = _is_int(value["rpm"]) & _is_int(value["is_anomaly"])
     typed = [

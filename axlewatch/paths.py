@@ -1,6 +1,8 @@
-"""Questions about paths, on any file system that Spark can reach. Nothing here changes one."""
+"""Paths on any file system that Spark can reach. Nothing here changes or removes a file."""
 
+import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +17,36 @@ def holds_only(spark: SparkSession, path: str, patterns: Sequence[str]) -> bool:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return True
-    _, glob = _locate(spark, f"{path}/{{{','.join(patterns)}}}")
-    return len(file_system.globStatus(glob) or ()) == len(file_system.listStatus(location))
+    known = _glob(spark, path, f"{{{','.join(patterns)}}}")
+    return len(known) == len(file_system.listStatus(location))
+
+
+def matching(spark: SparkSession, folder: str, patterns: Sequence[str]) -> set[str]:
+    """The names in `folder` that match one of the globs."""
+    return {found.getPath().getName() for one in patterns for found in _glob(spark, folder, one)}
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    return len(_glob(spark, folder, pattern)) > 0
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that appears whole or not at all. False if it exists already."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.exists(location) and file_system.rename(draft, location):
+        return True
+    if not file_system.exists(location):
+        raise OSError(f"{path} could not be created")
+    return False
 
 
 def paths_overlap(spark: SparkSession, one: str, other: str) -> bool:
@@ -47,6 +77,11 @@ def takes_unicode_names(spark: SparkSession, path: str) -> bool:
     return encoding == "UTF-8" or not is_local_path(spark, path)
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    file_system, glob = _locate(spark, f"{folder}/{pattern}")
+    return file_system.globStatus(glob) or ()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

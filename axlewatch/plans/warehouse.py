@@ -14,7 +14,8 @@ from axlewatch.plans.workspace import Workspace, utc
 from axlewatch.runtime import materialize
 from axlewatch.schemas import ALERT, DAILY, FEATURES
 from axlewatch.sources.keyed import change_kind
-from axlewatch.sources.tables import Delivery, feature_snapshot
+from axlewatch.sources.locations import open_table
+from axlewatch.sources.tables import Delivery, FeatureSnapshot
 from axlewatch.sources.warehouse import DailyLedger
 
 # By default, the alerts that start in this period are offered by both loads.
@@ -36,7 +37,7 @@ def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's daily table with the topic's readings merged in, and what that did to each row.
 
-    The result equals a full rebuild, but only the dates with new readings are rewritten.
+    The result equals a full rebuild, but only the totals of the new readings are written.
     `change_kind` is `inserted`, `updated` or `unchanged`.
     """
     work = Workspace(spark, data_dir)
@@ -55,7 +56,7 @@ def alerts_to_warehouse(
     start, and stored rows are never touched.
     """
     work = Workspace(spark, data_dir)
-    table = work.new_table("alerts", ALERT)
+    table = open_table(spark, work.path("alerts"), ALERT)
     windows = scored_windows(timed(decode_measures(work.sensor_topic.read())))
     alerts = materialize(windows.where(F.col("anomaly_score") == 1))
     load_alerts(alerts.where(F.col("window_start") < overlap[1]), table, load_no=1)
@@ -83,7 +84,7 @@ def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     usable or not, and no ids.
     """
     work = Workspace(spark, data_dir)
-    snapshot = feature_snapshot(spark, work.path("snapshot"))
+    snapshot = FeatureSnapshot(spark, work.path("snapshot"))
     export_snapshot(work.features, snapshot)
     return snapshot.read()
 

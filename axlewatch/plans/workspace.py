@@ -11,6 +11,7 @@ from axlewatch.models.errors import TooFewRows
 from axlewatch.models.registry import ModelRegistry
 from axlewatch.runtime import local_frame, scratch_folder
 from axlewatch.sources.dataset import FleetData
+from axlewatch.sources.lake import RawLake
 from axlewatch.sources.tables import FileTable
 from axlewatch.streaming.replay import StreamJob, replay
 
@@ -35,6 +36,12 @@ class Workspace(FleetData):
     def new_table(self, name: str, schema: StructType) -> FileTable:
         return FileTable(self.spark, self.path(name), schema)
 
+    def imported_lake(self) -> RawLake:
+        """A new lake that starts with the data folder's readings."""
+        lake = RawLake(self.spark, self.path("lake"))
+        lake.append(self.lake.read())
+        return lake
+
     def new_registry(self) -> ModelRegistry:
         return ModelRegistry.named(self.spark, self.path("models"))
 

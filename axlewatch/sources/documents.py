@@ -1,17 +1,18 @@
-"""Stores for scored windows. Writing a micro-batch twice leaves each document there once."""
+"""Stores for scored windows. A window has one document, however often it is written."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.functions.clock import HOUR, period_no
+from axlewatch.functions.clock import midnight, on_dates, utc_date
 from axlewatch.operators.relational import fields
 from axlewatch.operators.windows import with_bounds
 from axlewatch.schemas import MEANS, SCORED_WINDOW, fields_of, record
 from axlewatch.sources.keyed import KeyedTable
-from axlewatch.sources.tables import Delivery, FileTable
+from axlewatch.sources.tables import Delivery
 
 DOCUMENT = record(
     _id="string",
@@ -28,8 +29,11 @@ class DocumentStore(Protocol):
     def upsert(self, windows: DataFrame) -> None:
         """Replace or insert the documents of these windows."""
 
-    def read(self) -> DataFrame:
-        """One scored window per stored document."""
+    def read(self, since: date | None = None) -> DataFrame:
+        """One scored window per stored document, from the UTC date `since` on if given."""
+
+    def read_dates(self, dates: Collection[date]) -> DataFrame:
+        """The same for the windows that start on one of the UTC dates."""
 
 
 def as_documents(windows: DataFrame) -> DataFrame:
@@ -44,26 +48,36 @@ def as_windows(documents: DataFrame) -> DataFrame:
 
 
 class JsonDocuments:
-    """Documents as JSON lines in a shared folder."""
+    """Documents as JSON lines in a shared folder, by the date of their start.
 
-    def __init__(self, spark: SparkSession, path: str):
-        settings = {"file_format": "json", "options": {"timeZone": "UTC"}}
-        placed = record(**fields_of(DOCUMENT), batch="string")
-        self._batches = FileTable(spark, path, DOCUMENT, **settings)
-        self._by_id = KeyedTable(spark, path, placed, ["_id"], "batch", **settings)
+    Where a repair and the stream both wrote a window, the document with more readings counts.
+    """
 
-    def write_batch(self, windows: DataFrame, delivery: Delivery) -> None:
-        self._batches.write_batch(as_documents(windows), delivery)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(
+            spark,
+            path,
+            record(**fields_of(DOCUMENT), date="date"),
+            keys=["date", "_id"],
+            partition_by="date",
+            precedence=["readings"],
+            file_format="json",
+            options={"timeZone": "UTC"},
+        )
+
+    def write_batch(self, windows: DataFrame, delivery: Delivery | None) -> None:
+        dated = as_documents(windows).withColumn("date", utc_date("window.start"))
+        self.table.upsert(dated, delivery)
 
     def upsert(self, windows: DataFrame) -> None:
-        """Rewrite the batches that hold any of these windows; file new ones by their hour."""
-        places = self._by_id.read_or_empty().select("_id", "batch")
-        hour = F.concat(F.lit("hour-"), period_no("window.start", HOUR))
-        placed = as_documents(windows).join(places, "_id", "left")
-        self._by_id.upsert(placed.withColumn("batch", F.coalesce("batch", hour)))
+        self.write_batch(windows, None)
+
+    def read(self, since: date | None = None) -> DataFrame:
+        stored = self.table.read_or_empty()
+        return as_windows(stored.where(F.col("date") >= since) if since else stored)
 
-    def read(self) -> DataFrame:
-        return as_windows(self._by_id.read_or_empty())
+    def read_dates(self, dates: Collection[date]) -> DataFrame:
+        return as_windows(self.table.read_or_empty().where(F.col("date").isin(*dates)))
 
 
 class MongoDocuments:
@@ -90,6 +104,10 @@ class MongoDocuments:
         writer = as_documents(windows).write.format(self.connector).options(**self._options)
         writer.save(mode="append", operationType="replace", upsertDocument="true")
 
-    def read(self) -> DataFrame:
+    def read(self, since: date | None = None) -> DataFrame:
         reader = self.spark.read.format(self.connector).schema(DOCUMENT).options(**self._options)
-        return as_windows(reader.load())
+        windows = as_windows(reader.load())
+        return windows.where(F.col("window_start") >= midnight(since)) if since else windows
+
+    def read_dates(self, dates: Collection[date]) -> DataFrame:
+        return self.read().where(on_dates("window_start", dates))

@@ -1,23 +1,29 @@
-"""File tables with one row per key, updated by rewriting only the partitions that change."""
+"""File tables with one row per key, in which a change costs what the change holds.
+
+A delivery is stored as a segment of its own. The versions of a key are merged when they are read,
+and for good when their segments are. A filter on key columns is applied before that merge.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from axlewatch.operators.relational import without_keys_of
-from axlewatch.runtime import materialize
 from axlewatch.schemas import fields_of, record
-from axlewatch.sources.tables import Delivery, FileTable
+from axlewatch.sources.segments import Segment, SegmentedTable
+from axlewatch.sources.tables import Delivery
+
+Aggregate = Callable[[str], Column]
 
-KEY_BUCKETS = 16
 
-Combiner = Callable[[Column, Column], Column]
+class KeyedTable(SegmentedTable):
+    """Of a key's rows, the one with the highest `precedence` counts, and of those the latest.
 
+    A partition column must be one of the keys.
+    """
 
-class KeyedTable(FileTable):
-    """Partitioned by one of its columns or, if none is named, by a hash `bucket` of its keys."""
+    last_tier = None
 
     def __init__(
         self,
@@ -26,96 +32,69 @@ class KeyedTable(FileTable):
         schema: StructType,
         keys: Sequence[str],
         partition_by: str | None = None,
+        precedence: Sequence[str] = (),
         **file_settings,
     ):
+        stored = record(**fields_of(schema), revision="long")
+        super().__init__(spark, path, stored, partition_by, **file_settings)
         self.keys = list(keys)
-        self._bucketed = partition_by is None
-        if self._bucketed:
-            schema, partition_by = record(**fields_of(schema), bucket="long"), "bucket"
-        super().__init__(spark, path, schema, partition_by, **file_settings)
-
-    def read(self) -> DataFrame:
-        return super().read().drop("bucket") if self._bucketed else super().read()
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace the stored rows that share a key with `rows`, and insert the others."""
-        self._merge(rows, lambda old, new: without_keys_of(old, new, self.keys).unionByName(new))
-
-    def _merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        if not self.exists():
-            self.append(rows)
-            return
-        changes = materialize(self._with_partition(rows))
-        touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-        if not touched:
-            return
-        partition = F.col(self.partition_by)
-        affected = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
-        self.replace_partitions(combine(super().read().where(affected), changes))
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        if not self._bucketed:
-            return rows
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(KEY_BUCKETS)))
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return super()._arrange(self._with_partition(rows))
-
-
-class Ledger(KeyedTable):
-    """A keyed table of running aggregates that takes each delivery into account only once.
-
-    Every row lists the last delivery of each source that it includes. So repeating a delivery is
-    harmless, even after a failure that left only some partitions rewritten.
-    """
+        self._order = [*precedence, "revision"]
+
+    def upsert(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
+        """Replace the stored rows that share a key with `rows`, whose own keys must be distinct."""
+        self.write_batch(rows.withColumn("revision", F.lit(self.snapshot().version)), delivery)
+
+    def rows_of(self, segments: Sequence[Segment]) -> DataFrame:
+        return self._merged(segments).drop("revision")
+
+    def _merged(self, segments: Sequence[Segment]) -> DataFrame:
+        rows = super().rows_of(segments)
+        if len(segments) > 1:
+            values = F.struct(*[name for name in self.schema.names if name not in self.keys])
+            newest = F.max_by(values, F.struct(*self._order)).alias("newest")
+            rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+        return rows.select(self.schema.names)
+
+
+class Ledger(SegmentedTable):
+    """Running aggregates that take each delivery into account once. Rows list their `sources`."""
+
+    last_tier = None
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType,
-        combiners: Mapping[str, Combiner],
+        aggregates: Mapping[str, Aggregate],
         partition_by: str | None = None,
     ):
-        """`combiners` merge a stored and a new value; the columns without one form the key."""
-        keys = [name for name in schema.names if name not in combiners]
-        schema = record(**fields_of(schema), deliveries=MapType(StringType(), LongType()))
-        super().__init__(spark, path, schema, keys, partition_by)
-        self._combiners = combiners
+        """`aggregates` merge the values of a column; the columns without one form the key."""
+        stored = record(**fields_of(schema), sources=ArrayType(StringType()))
+        super().__init__(spark, path, stored, partition_by)
+        self.keys = [name for name in schema.names if name not in aggregates]
+        self._aggregates = {**aggregates, "sources": _all_sources}
 
     def absorb(self, totals: DataFrame, delivery: Delivery) -> None:
         """Merge in one row of `totals` per key."""
-        stamp = F.create_map(F.lit(delivery.source), F.lit(delivery.sequence).cast("long"))
-        stamped = totals.withColumn("deliveries", stamp)
-        self._merge(stamped, lambda stored, new: self._combine(stored, new, delivery))
-
-    def _combine(self, stored: DataFrame, totals: DataFrame, delivery: Delivery) -> DataFrame:
-        def restamp(seen: Column, stamp: Column) -> Column:
-            others = F.map_filter(seen, lambda source, _: source != delivery.source)
-            return F.map_concat(others, stamp)
-
-        combiners = {**self._combiners, "deliveries": restamp}
+        self.write_batch(totals.withColumn("sources", F.lit([delivery.source])), delivery)
 
-        def side(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(F.struct(*self.keys).alias("key"), F.struct(*combiners).alias(name))
-
-        old, new = F.col("old"), F.col("new")
-        keep_old = new.isNull() | (old["deliveries"][delivery.source] >= delivery.sequence)
-        values = [
-            F.when(keep_old, old[name])
-            .when(old.isNull(), new[name])
-            .otherwise(combine(old[name], new[name]))
-            .alias(name)
-            for name, combine in combiners.items()
-        ]
-        return side(stored, "old").join(side(totals, "new"), "key", "full").select("key.*", *values)
+    def rows_of(self, segments: Sequence[Segment]) -> DataFrame:
+        rows = super().rows_of(segments)
+        if len(segments) > 1:
+            merged = [aggregate(name).alias(name) for name, aggregate in self._aggregates.items()]
+            rows = rows.groupBy(*self.keys).agg(*merged)
+        return rows.select(self.schema.names)
 
 
 def change_kind(source: str) -> Column:
     """What a ledger's newest source did to a row: `inserted`, `updated` or left it `unchanged`."""
-    deliveries = F.col("deliveries")
     return (
-        F.when(deliveries[source].isNull(), "unchanged")
-        .when(F.size(deliveries) == 1, "inserted")
+        F.when(~F.array_contains("sources", source), "unchanged")
+        .when(F.size("sources") == 1, "inserted")
         .otherwise("updated")
     )
+
+
+def _all_sources(name: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(name)))

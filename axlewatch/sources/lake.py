@@ -1,15 +1,21 @@
-"""The archive of raw readings: Parquet with one folder per vehicle."""
+"""The archive of raw readings: segments of Parquet, each with one folder per vehicle."""
 
 import hashlib
 import re
+import uuid
+from collections.abc import Iterator, Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.paths import path_exists, takes_unicode_names
-from axlewatch.runtime import default_settings
+from axlewatch.functions.clock import text_date
+from axlewatch.operators.daily import DAILY_TOTALS, daily_totals
+from axlewatch.paths import has_match, path_exists, takes_unicode_names
+from axlewatch.runtime import default_settings, local_frame
 from axlewatch.schemas import READING, fields_of, record
-from axlewatch.sources.tables import FileTable
+from axlewatch.sources.segments import Segment, SegmentedTable
 
 _STORED = record(**fields_of(READING), original_id="string")
 
@@ -17,11 +23,20 @@ _STORED = record(**fields_of(READING), original_id="string")
 _ESCAPED = r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MAX_ID_BYTES = 255 - len("vehicle_id=")
+_DIGEST_CHARS = 64
 
+# Layouts in which readings may already lie in a lake's folder, or be that whole folder or file.
+_BY_VEHICLE = "vehicle_id=*"
+_IN_PLACE = (_BY_VEHICLE, "reading_date=*", "*.parquet")
+_WHOLE = ""
+_EXPIRED = "_expired-"
 
-class RawLake(FileTable):
+
+class RawLake(SegmentedTable):
     """Reads and writes the six fields of `READING`. Ids such as `007` stay text.
 
+    Readings that were there before, imported ones, streamed ones and merged ones are one table.
+
     A folder name cannot tell an empty id from a missing one, so both read back as null. An id that
     cannot name a folder at all would fail every write of its batch. Its folder is named by its
     SHA-256 instead, its rows keep it as `original_id`, and it reads back unchanged.
@@ -30,40 +45,100 @@ class RawLake(FileTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _STORED, partition_by="vehicle_id")
 
-    def read(self) -> DataFrame:
-        return _as_readings(self._all_folders())
+    def append(self, readings: DataFrame) -> None:
+        self.write_batch(readings)
+
+    def rows_of(self, segments: Sequence[Segment]) -> DataFrame:
+        return self._union(self._scans(segments))
 
     def read_vehicle(self, vehicle_id: str) -> DataFrame:
-        """One vehicle's readings. No other vehicle's folder is scanned."""
+        """One vehicle's readings. No other vehicle's folder is listed or scanned."""
         names = [vehicle_id, hashlib.sha256(vehicle_id.encode()).hexdigest()]
-        filed = self._folders(names).where(F.col("vehicle_id").isin(names))
-        return _as_readings(filed).where(F.col("vehicle_id") == vehicle_id)
-
-    def _folders(self, names: list[str]) -> DataFrame:
-        """At least the rows of the named folders, without listing the fleet where possible."""
-        escaped = [re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", name) for name in names]
-        folders = [f"{self.path}/vehicle_id={name}" for name in escaped]
-        present = [folder for folder in folders if path_exists(self.spark, folder)]
-        # A stream's log replaces the listing, and it alone tells committed files from failed ones.
-        if not present or path_exists(self.spark, f"{self.path}/_spark_metadata"):
-            return self._all_folders()
-        return self._load(self.spark.read.option("basePath", self.path), present)
-
-    def _all_folders(self) -> DataFrame:
-        # Spark would otherwise start a task per vehicle just to list its folder.
-        tasks = str(2 * self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        with default_settings(self.spark, listing):
-            return super().read()
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+        readings = self._union(self._scans(self._existing().segments, names))
+        return readings.where(F.col("vehicle_id") == vehicle_id)
+
+    def expire(self, before: date) -> None:
+        """Take out the readings with a text date before `before`, keeping their daily totals.
+
+        Only segments that hold such a reading are rewritten. Readings and totals change in one
+        commit, so this can be repeated after a failure, and a stream can go on writing meanwhile.
+        """
+        is_old = (text_date() < before).eqNullSafe(True)
+        segments = self._existing().segments
+        stale_folders = {
+            row.folder
+            for scan in self._scans(segments)
+            for row in scan.where(is_old).select("folder").distinct().collect()
+        }
+        stale = [one for one in segments if one.folder in stale_folders]
+        if stale:
+            readings = self.rows_of(stale)
+            totals = Segment(f"{_EXPIRED}{uuid.uuid4().hex}", self.last_tier)
+            expired = readings.where(is_old).replace("", None, "vehicle_id")
+            daily_totals(expired).write.parquet(f"{self.path}/{totals.folder}/totals")
+            kept = self.write_segment(readings.where(~is_old), self.last_tier)
+            self.commit([kept, totals], stale)
+
+    def read_with_expired(self) -> tuple[DataFrame, DataFrame | None]:
+        """As of one commit: the readings, and the `DAILY_TOTALS` of the expiries, if any."""
+        segments = self._existing().segments
+        paths = [f"{self.path}/{f}/totals" for f, _ in segments if f.startswith(_EXPIRED)]
+        expired = self.spark.read.schema(DAILY_TOTALS).parquet(*paths) if paths else None
+        return self.rows_of(segments), expired
+
+    def write_segment(self, rows: DataFrame, tier: int = 0) -> Segment:
         vehicle_id = F.col("vehicle_id")
         unfit = ~self._names_a_folder(vehicle_id)
         ids = {
             "vehicle_id": F.when(unfit, F.sha2(vehicle_id, 256)).otherwise(vehicle_id),
             "original_id": F.when(unfit, vehicle_id),
         }
-        return super()._arrange(rows.withColumns(ids))
+        return super().write_segment(rows.withColumns(ids), tier)
+
+    def _scans(self, segments: Sequence[Segment], names: Sequence[str] = ()) -> Iterator[DataFrame]:
+        """The readings with their segment's `folder`, at least those filed under `names`."""
+        folders = [one.folder for one in segments if not one.folder.startswith(_EXPIRED)]
+        written = [folder for folder in folders if folder.startswith("segment=")]
+        yield from self._by_vehicle([f"{folder}/" for folder in written], names)
+        for folder in set(folders) - set(written):
+            if folder == _BY_VEHICLE:
+                yield from self._by_vehicle([""], names)
+            else:
+                rows = self.spark.read.schema(READING).parquet(f"{self.path}/{folder}".rstrip("/"))
+                yield rows.withColumn("folder", F.lit(folder))
+
+    def _by_vehicle(self, parents: Sequence[str], names: Sequence[str]) -> Iterator[DataFrame]:
+        """Plain ids and digests are read apart, so that a filter on the id prunes folders."""
+        wanted = [parent or _BY_VEHICLE for parent in parents]
+        if names:
+            escaped = [re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", n) for n in names]
+            wanted = [f"{parent}vehicle_id={name}" for parent in parents for name in escaped]
+            wanted = [one for one in wanted if path_exists(self.spark, f"{self.path}/{one}")]
+        if not wanted:
+            return
+        # Spark would otherwise start a task per vehicle just to list its folder.
+        tasks = str(2 * self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        with default_settings(self.spark, listing):
+            stored = self._scan(wanted)
+        in_segments = "segment" in stored.columns
+        folder = F.concat(F.lit("segment="), "segment") if in_segments else F.lit(_BY_VEHICLE)
+        stored = stored.withColumn("folder", folder)
+        if names:
+            stored = stored.where(F.col("vehicle_id").isin(*names))
+        yield stored.where(F.isnull("original_id"))
+        digests = stored.where(f"length(vehicle_id) = {_DIGEST_CHARS} AND original_id IS NOT NULL")
+        yield digests.withColumn("vehicle_id", F.col("original_id"))
+
+    def _union(self, scans: Iterator[DataFrame]) -> DataFrame:
+        parts = [scan.select(READING.names) for scan in scans]
+        return reduce(DataFrame.union, parts) if parts else local_frame(self.spark, READING)
+
+    def _found_in_place(self) -> list[Segment]:
+        found = [pattern for pattern in _IN_PLACE if has_match(self.spark, self.path, pattern)]
+        if not found and self.exists() and not has_match(self.spark, self.path, "segment=*"):
+            found = [_WHOLE]
+        return [Segment(pattern, self.last_tier) for pattern in found]
 
     def _names_a_folder(self, vehicle_id: Column) -> Column:
         size = F.octet_length(vehicle_id)
@@ -74,8 +149,3 @@ class RawLake(FileTable):
         if takes_unicode_names(self.spark, self.path):
             return fits
         return fits & (size == F.length(vehicle_id))
-
-
-def _as_readings(stored: DataFrame) -> DataFrame:
-    restored = stored.withColumn("vehicle_id", F.coalesce("original_id", "vehicle_id"))
-    return restored.select(READING.names)

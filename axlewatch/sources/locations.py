@@ -10,10 +10,10 @@ from urllib.parse import urlsplit
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from axlewatch.schemas import READING
+from axlewatch.schemas import ALERT, READING
 from axlewatch.sources.documents import DocumentStore, JsonDocuments, MongoDocuments
 from axlewatch.sources.lake import RawLake
-from axlewatch.sources.tables import FileTable, JdbcTable, Table
+from axlewatch.sources.tables import DatedTable, FileTable, JdbcTable, Table
 from axlewatch.sources.topics import FileTopic, KafkaTopic, Topic
 
 
@@ -30,6 +30,8 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 def open_table(spark: SparkSession, address: str, schema: StructType) -> Table:
     """`jdbc:<database>#<table>`, or a Parquet folder. A table with an `id` is read in parallel."""
     if not address.startswith("jdbc:"):
+        if schema == ALERT:
+            return DatedTable(spark, address, schema, "window_start")
         return RawLake(spark, address) if schema == READING else FileTable(spark, address, schema)
     url, _, name = address.rpartition("#")
     if not url or not name:

@@ -1,15 +1,20 @@
-"""Tables in files or in a JDBC database, behind the same four operations."""
+"""Tables in files or in a JDBC database, behind the same operations."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from axlewatch.functions.clock import on_dates, utc_date
 from axlewatch.paths import holds_only, path_exists
 from axlewatch.runtime import local_frame, materialize
-from axlewatch.schemas import SNAPSHOT
+from axlewatch.schemas import CSV_LINE, SNAPSHOT, fields_of, record
+
+_STREAM_LOG = "_spark_metadata"
 
 
 class Delivery(NamedTuple):
@@ -23,6 +28,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """All rows. Raises if the table does not exist."""
 
+    def read_dates(self, time: str, dates: Collection[date]) -> DataFrame:
+        """The rows whose column `time` is on one of the UTC dates, by the smallest scan."""
+
     def create_if_absent(self, rows: DataFrame) -> None:
         """Create the table from `rows`, or do nothing if it exists."""
 
@@ -58,6 +66,9 @@ class FileTable:
     def read(self) -> DataFrame:
         return self._load(self.spark.read, self.path)
 
+    def read_dates(self, time: str, dates: Collection[date]) -> DataFrame:
+        return self.read().where(on_dates(time, dates))
+
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.exists() else local_frame(self.spark, self.schema)
 
@@ -71,6 +82,8 @@ class FileTable:
         self._writer(rows).save(self.path, mode="ignore")
 
     def append(self, rows: DataFrame) -> None:
+        if path_exists(self.spark, f"{self.path}/{_STREAM_LOG}"):
+            raise FileExistsError(f"{self.path} has a stream's log, which would hide the rows")
         self._writer(rows).save(self.path, mode="append")
 
     def check_replaceable(self) -> None:
@@ -93,7 +106,13 @@ class FileTable:
         self._writer(rows).save(folder, mode="overwrite")
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream to the table exactly once."""
+        """A writer that appends a stream to the table exactly once.
+
+        Readers then see only what the stream's log lists, so a table with other rows is refused.
+        """
+        resumed = path_exists(self.spark, f"{self.path}/{_STREAM_LOG}")
+        if not resumed and not holds_only(self.spark, self.path, ["_*", ".*"]):
+            raise FileExistsError(f"{self.path} holds rows that a stream's log would hide")
         return self._configure(self._arrange(rows).writeStream).option("path", self.path)
 
     def _load(self, reader, path: str | list[str]) -> DataFrame:
@@ -113,10 +132,51 @@ class FileTable:
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
-def feature_snapshot(spark: SparkSession, path: str) -> FileTable:
+class DatedTable(FileTable):
+    """A table with a folder for each UTC date of its column `time`."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
+        super().__init__(spark, path, record(**fields_of(schema), date="date"), "date")
+        self._time = time
+
+    def read(self) -> DataFrame:
+        return super().read().drop("date")
+
+    def read_dates(self, time: str, dates: Collection[date]) -> DataFrame:
+        if time != self._time:
+            return super().read_dates(time, dates)
+        return super().read().where(F.col("date").isin(*dates)).drop("date")
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return super()._arrange(rows.withColumn("date", utc_date(self._time)))
+
+
+class FeatureSnapshot(FileTable):
     """Measures and label as CSV files with a header each, which read back without loss."""
-    options = {"header": "true", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
-    return FileTable(spark, path, SNAPSHOT, file_format="csv", options=options)
+
+    def __init__(self, spark: SparkSession, path: str):
+        options = {"header": "true", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
+        super().__init__(spark, path, SNAPSHOT, file_format="csv", options=options)
+
+    def read(self) -> DataFrame:
+        """The rows of well-formed files. A whole number may be written as `2140.0`."""
+        doubles = record(**dict.fromkeys(SNAPSHOT.names, "double"))
+        rows = self.spark.read.schema(doubles).options(**self.options).csv(self.path)
+        whole = {name: F.col(name) for name in ("rpm", "is_anomaly")}
+        return rows.withColumns(
+            {name: F.when(n == F.rint(n), n.try_cast("int")) for name, n in whole.items()}
+        )
+
+    def read_lines(self) -> DataFrame:
+        """Every `line` of any files. Ordered by `file_id` and `line_no`, they are as written."""
+        lines = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
+        line_no = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        return lines.select("_metadata.file_path", line_no, "value").toDF(*CSV_LINE.names)
+
+    def write_lines(self, lines: DataFrame) -> None:
+        """Turn recorded lines back into a new folder with one file per `file_id`."""
+        in_order = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+        in_order.select("file_id", "line").write.partitionBy("file_id").text(self.path)
 
 
 class JdbcTable:
@@ -144,6 +204,9 @@ class JdbcTable:
     def read(self) -> DataFrame:
         return self._load(dbtable=self.name, **self._ranges())
 
+    def read_dates(self, time: str, dates: Collection[date]) -> DataFrame:
+        return self.read().where(on_dates(time, dates))
+
     def create_if_absent(self, rows: DataFrame) -> None:
         self._save(rows, "ignore")
 

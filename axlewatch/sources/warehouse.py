@@ -1,21 +1,14 @@
 """The warehouse tables that are kept up to date without a rebuild."""
 
-import operator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.operators.daily import COUNTS, DAY_KEY, SUMS, TOTALS, daily_totals, means_of_totals
+from axlewatch.operators.daily import DAILY_TOTALS, TOTALS, daily_totals, means_of_totals
 from axlewatch.operators.shipments import STATUS_FIELDS, latest_status
 from axlewatch.schemas import DAILY, SHIPMENT, fields_of, record
 from axlewatch.sources.keyed import Ledger
 from axlewatch.sources.tables import Delivery
 
-_DAILY_TOTALS = record(
-    **fields_of(DAILY, *DAY_KEY, "readings_count"),
-    **dict.fromkeys(SUMS, "double"),
-    **dict.fromkeys(COUNTS, "long"),
-)
 _STATUS = record(
     shipment_id="string",
     status=record(event_time="timestamp", **fields_of(SHIPMENT, *STATUS_FIELDS[1:])),
@@ -24,25 +17,24 @@ _STATUS = record(
 
 
 class DailyLedger(Ledger):
-    """The daily table as sums and counts by date, so late readings rewrite only their own days."""
+    """The daily table as sums and counts by date, to which late readings can be added."""
 
     def __init__(self, spark: SparkSession, path: str):
-        combiners = dict.fromkeys(TOTALS, operator.add)
-        super().__init__(spark, path, _DAILY_TOTALS, combiners, partition_by="reading_date")
+        super().__init__(spark, path, DAILY_TOTALS, dict.fromkeys(TOTALS, F.sum), "reading_date")
 
     def add_readings(self, readings: DataFrame, delivery: Delivery) -> None:
         self.absorb(daily_totals(readings), delivery)
 
     def means(self) -> DataFrame:
-        """The daily table as a full rebuild would give it, with each row's `deliveries`."""
-        return self.read().withColumns(means_of_totals()).select(*DAILY.names, "deliveries")
+        """The daily table as a full rebuild would give it, with each row's `sources`."""
+        return self.read().withColumns(means_of_totals()).select(*DAILY.names, "sources")
 
 
 class ShipmentLedger(Ledger):
     """Each shipment's newest event and its number of events."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _STATUS, {"status": F.greatest, "event_count": operator.add})
+        super().__init__(spark, path, _STATUS, {"status": F.max, "event_count": F.sum})
 
     def add_events(self, events: DataFrame, delivery: Delivery) -> None:
         self.absorb(latest_status(events), delivery)

@@ -117,5 +117,5 @@ def update_vehicle_states(consumer: Consumer, states: KeyedTable) -> StreamingQu
         .select("vehicle_id", "newest.*", "readings")
         .select(VEHICLE_STATE.names)
     )
-    writer = per_batch(newest, lambda changed, _: states.upsert(changed))
+    writer = per_batch(newest, states.upsert)
     return consumer.start(writer.outputMode("update"))

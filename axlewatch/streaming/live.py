@@ -9,7 +9,7 @@ from axlewatch.operators.codec import decode, decode_measures, timed
 from axlewatch.operators.windows import LATENESS_SECONDS, Rule, scored_windows, vibration_rule
 from axlewatch.schemas import READING
 from axlewatch.sources.documents import DocumentStore
-from axlewatch.sources.tables import FileTable
+from axlewatch.sources.lake import RawLake
 from axlewatch.sources.topics import LATEST, Topic
 from axlewatch.streaming.control import Consumer, per_batch
 
@@ -32,9 +32,10 @@ def watermarked(readings: DataFrame) -> DataFrame:
     return timed(readings).withWatermark("event_time", f"{LATENESS_SECONDS} seconds")
 
 
-def archive_readings(consumer: Consumer, lake: FileTable) -> StreamingQuery:
+def archive_readings(consumer: Consumer, lake: RawLake) -> StreamingQuery:
     """Append each message's six fields to the lake, late and malformed ones too."""
-    return consumer.start(lake.stream_writer(decode(consumer.messages(), READING)))
+    readings = decode(consumer.messages(), READING).select(READING.names)
+    return consumer.start(per_batch(readings, lake.write_batch))
 
 
 def score_windows(
@@ -47,7 +48,7 @@ def score_windows(
 
 def start_live_job(
     topic: Topic,
-    lake: FileTable,
+    lake: RawLake,
     documents: DocumentStore,
     checkpoint: str,
     starting: str = LATEST,

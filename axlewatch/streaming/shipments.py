@@ -52,7 +52,8 @@ def forecast_shipments(
 
 
 def hourly_risk_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, HOURLY_RISK, ["hour_start", "risk_factor"], "event_date")
+    keys = ["event_date", "hour_start", "risk_factor"]
+    return KeyedTable(spark, path, HOURLY_RISK, keys, partition_by="event_date")
 
 
 def update_hourly_risk(consumer: Consumer, table: KeyedTable) -> StreamingQuery:
@@ -60,5 +61,5 @@ def update_hourly_risk(consumer: Consumer, table: KeyedTable) -> StreamingQuery:
     needed = ["timestamp", "risk_factor", DELAY, "temperature_anomaly"]
     hours = hourly_risk(decode(consumer.messages(), SHIPMENT, needed))
     dated = hours.withColumn("event_date", utc_date("hour_start"))
-    writer = per_batch(dated, lambda changed, _: table.upsert(changed))
+    writer = per_batch(dated, table.upsert)
     return consumer.start(writer.outputMode("update"))

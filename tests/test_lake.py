@@ -2,14 +2,25 @@ import os
 import re
 import subprocess
 import sys
+from datetime import date
 from pathlib import Path
 
 import pytest
-
-from axlewatch.jobs.lake import compact_lake, describe_partitions, vehicle_history
+from pyspark.sql import functions as F
+
+from axlewatch.jobs.lake import (
+    compact_lake,
+    describe_partitions,
+    one_task_per_file,
+    retain,
+    vehicle_history,
+)
+from axlewatch.operators.daily import daily_means, with_reading_date
 from axlewatch.plans.lake import lake_compaction
-from axlewatch.schemas import READING
+from axlewatch.schemas import DAILY, READING
+from axlewatch.sources import segments
 from axlewatch.sources.lake import RawLake
+from axlewatch.sources.tables import FileTable
 from axlewatch.streaming.live import archive_readings
 from tests.support import (
     Feed,
@@ -49,7 +60,81 @@ def test_any_id_is_archived_and_found_again(spark, folder, lake, streamed):
         assert tuples(lake.read_vehicle(one), "rpm", "vehicle_id") == [(n, one)]
     assert lake.read_vehicle("unknown").isEmpty()
     plan = physical_plan(lake.read_vehicle("007"))
-    assert re.search(r"PartitionFilters: \[vehicle_id#\d+ IN \(007,", plan)
+    assert re.search(r"PartitionFilters: \[[^]]*vehicle_id#\d+ IN \(007,", plan)
+    plan = physical_plan(lake.read().where("vehicle_id = '007'"))
+    plain_ids, digests = re.findall(r"PartitionFilters: \[([^]]*)", plan)
+    assert plain_ids.endswith("= 007)") and digests.endswith("= 64)")
+
+
+@pytest.mark.parametrize("layout", ["imported", "by vehicle", "flat"])
+def test_stored_streamed_and_appended_readings_are_one_lake(spark, folder, lake, layout):
+    history = readings_frame(spark, [reading(rpm=n) for n in range(100)])
+    if layout == "imported":
+        lake.append(history)
+    else:
+        history.write.parquet(lake.path, partitionBy="vehicle_id" if layout != "flat" else None)
+    feed = Feed(spark, folder)
+    feed.run(lambda consumer: archive_readings(consumer, lake), [reading(rpm=100)])
+    lake.append(readings_frame(spark, [reading(rpm=n) for n in range(101, 111)]))
+    assert lake.read().count() == 111
+    lake.compact()
+    feed.run(lambda consumer: archive_readings(consumer, lake), [reading(rpm=111)])
+    reopened = RawLake(spark, lake.path)
+    for rows in (reopened.read(), reopened.read_vehicle("van-1")):
+        assert tuples(rows, "rpm") == [(n,) for n in range(112)]
+
+
+def test_a_write_that_would_hide_other_rows_is_refused(spark, lake):
+    readings = readings_frame(spark, [reading()])
+    readings.write.parquet(f"{lake.path}/month=1")
+    with pytest.raises(FileExistsError):
+        lake.append(readings)
+    assert lake.read().count() == 1
+
+
+def test_small_segments_are_merged_so_a_read_stays_short(spark, lake, monkeypatch):
+    monkeypatch.setattr(segments, "MERGE_WIDTH", 3)
+    for n in range(10):
+        lake.append(readings_frame(spark, [reading(rpm=n)] if n else []))
+    assert [segment.tier for segment in lake.snapshot().segments] == [2, 0]
+    assert tuples(lake.read(), "rpm") == [(n,) for n in range(1, 10)]
+    retired, files = segments.retired_folders(spark, lake.path), lake.read().inputFiles()
+    assert (len(retired), len(files)) == (12, 2)
+    assert not any(folder in file for folder in retired for file in files)
+
+
+def test_expiry_keeps_the_daily_table_whole_however_often_it_runs(spark, folder, lake, monkeypatch):
+    def refuse(*_):
+        raise OSError("the disk is full")
+
+    old = [reading(0, 1.0), reading(0, 2.0, ""), reading(DAY, 4.0), reading(timestamp="?")]
+    recent, late = [reading(2 * DAY)], [reading(0, 6.0)]
+    readings_frame(spark, old).write.parquet(lake.path)
+    lake.append(readings_frame(spark, recent))
+    untouched, daily = lake.snapshot().segments[-1], FileTable(spark, f"{folder}/daily", DAILY)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(segments, "create_once", refuse)
+        lake.expire(date(2025, 1, 2))
+    assert lake.read().count() == 5
+
+    for arrivals in ([], late, []):
+        lake.append(readings_frame(spark, arrivals))
+        retain(lake, daily, date(2025, 1, 2))
+    assert_same_rows(lake.read(), readings_frame(spark, old[2:] + recent))
+    everything = readings_frame(spark, old + recent + late).replace("", None, "vehicle_id")
+    assert_same_rows(daily.read(), daily_means(everything))
+    assert untouched in lake.snapshot().segments
+
+
+def test_of_two_rewrites_of_one_segment_only_the_first_commits(spark, lake):
+    lake.append(readings_frame(spark, [reading()]))
+    stale = lake.snapshot().segments
+    first, second = (lake.write_segment(lake.read()) for _ in range(2))
+    lake.append(readings_frame(spark, [reading()]))
+    lake.commit([first], stale)
+    with pytest.raises(segments.RewriteConflict):
+        lake.commit([second], stale)
+    assert lake.read().count() == 2
 
 
 def test_a_process_without_a_utf8_locale_archives_any_id(spark, folder, lake):
@@ -91,6 +176,24 @@ def test_compaction_changes_no_reading_and_splits_only_heavy_days(spark, folder,
     assert len(list(Path(compacted.path).glob("*/*.parquet"))) == heavy["files"] + 2
 
 
+def test_every_file_of_a_compaction_has_its_own_task(spark):
+    clock = F.date_add(F.lit(date(2025, 1, 1)), (F.col("id") % 10).cast("int")).cast("string")
+    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in READING]
+    readings = spark.range(10_000).select("id", *blanks).withColumn("timestamp", clock)
+    sliced = one_task_per_file(with_reading_date(readings), rows_per_file=250)
+    tasks = tuples(sliced.groupBy(F.spark_partition_id(), "reading_date").count())
+    assert [task for task, _, _ in tasks] == list(range(40))
+    assert all(180 < rows < 320 for _, _, rows in tasks)
+
+
+def test_compaction_from_a_date_on_leaves_earlier_files_alone(spark, folder, lake):
+    lake.append(readings_frame(spark, [reading(0), reading(DAY)]))
+    earlier = set(compact_lake(lake, f"{folder}/by_date").read().inputFiles())
+    lake.append(readings_frame(spark, [reading(DAY)]))
+    compacted = compact_lake(lake, f"{folder}/by_date", since=date(2025, 1, 2)).read()
+    assert compacted.count() == 3 and len(earlier & set(compacted.inputFiles())) == 1
+
+
 @pytest.mark.parametrize("target", ["{0}", "{0}/lake/", "{0}/lake/new", "file:{0}/x/../lake"])
 def test_compaction_refuses_to_overwrite_its_source(folder, lake, target):
     with pytest.raises(ValueError, match="separate folders"):

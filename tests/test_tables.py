@@ -6,9 +6,11 @@ import pytest
 from axlewatch.operators.daily import daily_means
 from axlewatch.runtime import local_frame
 from axlewatch.schemas import DAILY, SHIPMENT, SNAPSHOT, record
+from axlewatch.sources import segments
 from axlewatch.sources.keyed import KeyedTable, change_kind
-from axlewatch.sources.tables import Delivery, FileTable, feature_snapshot
+from axlewatch.sources.tables import Delivery, FeatureSnapshot, FileTable
 from axlewatch.sources.warehouse import DailyLedger, ShipmentLedger
+from axlewatch.streaming.control import await_all, start_query
 from tests.support import NAN, assert_same_rows, reading, readings_frame, tuples
 
 DAY = 86_400
@@ -50,7 +52,7 @@ def test_a_csv_snapshot_reads_back_bit_for_bit(spark, folder):
     values = [0.1 + 0.2, 1e-320, 1.7976931348623157e308, -0.0, NAN, math.inf, -math.inf]
     rows = [{"temperature": value, "rpm": n, "is_anomaly": -1} for n, value in enumerate(values)]
     features = local_frame(spark, SNAPSHOT, [*rows, {}, {}])
-    snapshot = feature_snapshot(spark, f"{folder}/snapshot")
+    snapshot = FeatureSnapshot(spark, f"{folder}/snapshot")
     snapshot.replace(features.repartition(3))
     assert repr(tuples(snapshot.read())) == repr(tuples(features))
     headers = {file.read_text().splitlines()[0] for file in Path(snapshot.path).rglob("*.csv")}
@@ -71,7 +73,7 @@ def test_the_daily_ledger_equals_a_rebuild_and_takes_a_delivery_once(spark, fold
     new = [reading(0, 6.0), reading(0, 4.0, None, timestamp=None), reading(0, NAN, "")]
     ledger = DailyLedger(spark, f"{folder}/daily")
     ledger.add_readings(readings_frame(spark, old), Delivery("lake"))
-    untouched = set(Path(ledger.path).glob("reading_date=2025-01-02/*.parquet"))
+    untouched = set(Path(ledger.path).glob("*/reading_date=2025-01-02/*.parquet"))
     for _ in range(2):
         ledger.add_readings(readings_frame(spark, new), Delivery("topic", 3))
 
@@ -86,14 +88,76 @@ def test_the_daily_ledger_equals_a_rebuild_and_takes_a_delivery_once(spark, fold
     assert untouched and all(file.exists() for file in untouched)
 
 
-def test_a_delivery_that_reached_only_some_days_is_completed_by_its_retry(spark, folder):
+def test_a_delivery_that_reached_only_some_days_is_completed_by_its_retry(
+    spark, folder, monkeypatch
+):
+    def refuse(*_):
+        raise OSError("the disk is full")
+
     delivery = [reading(0), reading(DAY)]
     ledger = DailyLedger(spark, f"{folder}/daily")
-    ledger.add_readings(readings_frame(spark, delivery[:1]), Delivery("topic"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(segments, "create_once", refuse)
+        ledger.add_readings(readings_frame(spark, delivery[:1]), Delivery("topic"))
+    assert ledger.means().isEmpty()
     ledger.add_readings(readings_frame(spark, delivery), Delivery("topic"))
     assert tuples(ledger.means(), "readings_count") == [(1,), (1,)]
 
 
+def test_a_few_changed_keys_leave_a_large_tables_files_untouched(spark, folder):
+    def numbers(count: int, value: int):
+        return spark.range(count).selectExpr("string(id) AS key", f"{value}L AS value")
+
+    def files() -> dict:
+        return {file: file.stat().st_mtime_ns for file in Path(table.path).rglob("*.parquet")}
+
+    table = KeyedTable(spark, f"{folder}/pairs", PAIR, ["key"])
+    table.upsert(numbers(100_000, 0))
+    base = files()
+    table.upsert(numbers(100, 1), Delivery("stream", 0))
+    table.upsert(numbers(10, 2), Delivery("stream", 1))
+    changed = files()
+    table.upsert(numbers(100, 1), Delivery("stream", 0))
+    assert base.items() <= changed.items() and files() == changed
+    assert spark.read.parquet(*map(str, changed.keys() - base.keys())).count() == 110
+    assert tuples(table.read().groupBy("value").count()) == [(0, 99_900), (1, 90), (2, 10)]
+
+
+def test_a_folder_of_other_files_is_not_taken_for_an_empty_keyed_table(spark, folder):
+    FileTable(spark, f"{folder}/pairs", PAIR).append(pairs(spark, ("a", 1)))
+    with pytest.raises(FileExistsError):
+        KeyedTable(spark, f"{folder}/pairs", PAIR, ["key"]).read()
+
+
+def test_merging_segments_changes_no_row(spark, folder, monkeypatch):
+    monkeypatch.setattr(segments, "MERGE_WIDTH", 2)
+    table = KeyedTable(spark, f"{folder}/pairs", PAIR, ["key"])
+    ledger = DailyLedger(spark, f"{folder}/daily")
+    for n in range(5):
+        table.upsert(pairs(spark, ("falling", -n), (str(n % 2), n)))
+        ledger.add_readings(readings_frame(spark, [reading(0, n)]), Delivery(str(n % 2), n))
+    assert [len(one.snapshot().segments) for one in (table, ledger)] == [2, 2]
+    assert tuples(table.read()) == [("0", 4), ("1", 3), ("falling", -4)]
+    totals = ledger.means().selectExpr("readings_count", "avg_vib_daily", "sort_array(sources)")
+    assert tuples(totals) == [(5, 2.0, ["0", "1"])]
+
+
+def test_batch_rows_and_a_streams_file_log_never_share_a_table(spark, folder):
+    inbox, streamed = (FileTable(spark, f"{folder}/{name}", PAIR) for name in ("inbox", "streamed"))
+    inbox.append(pairs(spark, ("a", 1)))
+    writer = streamed.stream_writer(inbox.read_stream())
+    await_all(start_query(spark, writer, f"{folder}/checkpoint"))
+    with pytest.raises(FileExistsError):
+        streamed.append(pairs(spark, ("hidden", 2)))
+    with pytest.raises(FileExistsError):
+        inbox.stream_writer(streamed.read_stream())
+
+
+def test_a_snapshot_takes_whole_numbers_written_with_a_fraction(spark, tmp_path):
+    (tmp_path / "part.csv").write_text(f"{','.join(SNAPSHOT.names)}\n85.5,1.0,2140.0,1.0\n")
+    assert tuples(FeatureSnapshot(spark, str(tmp_path)).read()) == [(85.5, 1.0, 2140, 1)]
+
+
 def test_a_late_shipment_event_is_counted_but_does_not_become_the_status(spark, folder):
     def event(day: int, carrier: str | None):
         row = {"shipment_id": "S-1", "timestamp": f"2025-01-0{day}", "carrier": carrier}
