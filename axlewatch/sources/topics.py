@@ -1,10 +1,14 @@
 """Message topics, on a Kafka cluster or captured in a folder. Both give the same four columns."""
 
-from collections.abc import Mapping
-from typing import Protocol
+import json
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple, Protocol, Self
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.types import LongType, MapType
 
 from axlewatch.paths import path_exists
 from axlewatch.runtime import default_settings, local_frame
@@ -14,7 +18,40 @@ from axlewatch.sources.tables import FileTable
 EARLIEST = "earliest"
 LATEST = "latest"
 
-_START_POSITION = record(after_micros="long")
+_FILES_METRIC = "files"
+_POSITION = record(offsets=MapType(LongType(), LongType()), after_micros="long")
+
+
+class Position(NamedTuple):
+    """How far a topic was read: the last offset in each partition, and the newest arrival time."""
+
+    offsets: dict[int, int]
+    after_micros: int | None
+
+    @classmethod
+    def after(cls, messages: DataFrame) -> Self:
+        newest = F.unix_micros(F.max("broker_time"))
+        ends = messages.groupBy("partition_no").agg(F.max("msg_offset"), newest).collect()
+        return cls(dict(end[:2] for end in ends), max((end[2] for end in ends), default=None))
+
+    def lies_ahead(self) -> Column:
+        """Whether a message is still to be read: its offset is higher, or it arrived later."""
+        passed = [f"partition_no = {p}L AND msg_offset <= {n}L" for p, n in self.offsets.items()]
+        later = F.col("broker_time") > F.timestamp_micros(F.lit(self.after_micros).cast("long"))
+        return ~F.expr(" OR ".join(passed) or "false") | later
+
+
+def offsets_read(spark: SparkSession, batches: Iterable[StreamingQueryProgress]) -> dict[int, int]:
+    """The last offset that these micro-batches of a topic's stream read in each partition."""
+    offsets, files = {}, []
+    for batch in sorted(batches, key=lambda batch: batch.batchId):
+        if _FILES_METRIC in batch.observedMetrics:
+            files += map(unquote, batch.observedMetrics[_FILES_METRIC].paths)
+        elif batch.numInputRows:
+            # Kafka reports, under the topic's name, the offset at which each partition goes on.
+            (ends,) = json.loads(batch.json)["sources"][0]["endOffset"].values()
+            offsets = {int(partition): end - 1 for partition, end in ends.items()}
+    return Position.after(spark.read.schema(MESSAGE).parquet(*files)).offsets if files else offsets
 
 
 class Topic(Protocol):
@@ -76,11 +113,12 @@ class FileTopic:
     def stream(self, starting: str, checkpoint: str) -> DataFrame:
         if starting not in (EARLIEST, LATEST):
             raise ValueError(f"a stream starts at {EARLIEST!r} or {LATEST!r}, not at {starting!r}")
-        skipped = self._last_skipped(starting, checkpoint)
+        start = self._start(starting, checkpoint)
         messages = self._log.read_stream()
-        if skipped is None:
-            return messages
-        return messages.where(F.col("broker_time") > F.timestamp_micros(F.lit(skipped)))
+        if start:
+            messages = messages.where(start.lies_ahead())
+        traced = messages.withColumn("path", F.col("_metadata.file_path"))
+        return traced.observe(_FILES_METRIC, F.collect_set("path").alias("paths")).drop("path")
 
     def publish(self, payloads: DataFrame) -> None:
         """Offsets ascend with gaps, so that each task numbers its own messages."""
@@ -102,14 +140,14 @@ class FileTopic:
         with default_settings(self.spark, encoding):
             self._log.append(messages)
 
-    def _last_skipped(self, starting: str, checkpoint: str) -> int | None:
-        """The arrival time of the newest message that the query's first start left out, if any."""
-        position = FileTable(self.spark, f"{checkpoint}/start_position", _START_POSITION)
-        saved = position.read().first() if position.exists() else None
+    def _start(self, starting: str, checkpoint: str) -> Position | None:
+        """Where the topic ended at the query's first start, if that left its backlog out."""
+        table = FileTable(self.spark, f"{checkpoint}/start_position", _POSITION)
+        saved = table.read().first() if table.exists() else None
         if saved:
-            return saved.after_micros
+            return Position(saved.offsets or {}, saved.after_micros)
         if starting == EARLIEST or path_exists(self.spark, f"{checkpoint}/offsets"):
             return None
-        newest = self.read().agg(F.unix_micros(F.max("broker_time"))).first()[0]
-        position.append(local_frame(self.spark, _START_POSITION, [{"after_micros": newest}]))
-        return newest
+        end = Position.after(self.read())
+        table.append(local_frame(self.spark, _POSITION, [end._asdict()]))
+        return end

@@ -103,3 +103,10 @@ def await_all(*queries: StreamingQuery, heartbeat: Callable[[], None] | None = N
         for query in queries:
             if query.isActive:
                 query.stop()
+
+
+def await_idle(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all that had arrived before this call."""
+    # The first wait may be ended by a trigger that looked for input before the last of it came.
+    query.processAllAvailable()
+    query.processAllAvailable()

@@ -1,18 +1,23 @@
 """Recording the progress of streaming queries and measuring how far they trail their topic."""
 
-from collections.abc import Mapping
+import time
+from collections import Counter, deque
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.types import LongType, MapType
 
-from axlewatch.functions.clock import MICROS_PER_SECOND
-from axlewatch.operators.relational import fields, summary_rows
-from axlewatch.runtime import local_frame
+from axlewatch.functions.clock import HOUR, MICROS_PER_SECOND
+from axlewatch.operators.relational import fields
+from axlewatch.runtime import local_frame, materialize
 from axlewatch.schemas import record
 from axlewatch.sources.tables import FileTable
+from axlewatch.sources.topics import Position, offsets_read
 from axlewatch.streaming.control import POSITION_METRIC
 
 PROGRESS = record(
@@ -24,32 +29,95 @@ PROGRESS = record(
     messages="long",
     dropped_as_late="long",
     position_micros="long",
+    offsets=MapType(LongType(), LongType()),
 )
 
+Queries = Mapping[str, StreamingQuery]
+
+_POLL_SECONDS = 0.2
+
 
 class ProgressLog(FileTable):
-    """One row per micro-batch. Unlike the progress that Spark keeps, it outlasts a restart."""
+    """One row per micro-batch. Unlike the progress that Spark keeps, it outlasts a restart.
+
+    Of the batches that are recorded together, the last has the `offsets` read in each partition.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, PROGRESS)
+        self._heard: deque[StreamingQueryProgress] = deque()
         self._last_recorded: dict[str, int] = {}
-
-    def record(self, queries: Mapping[str, StreamingQuery]) -> None:
+        self._messages_read = Counter()
+
+    @contextmanager
+    def following(self, queries: Queries) -> Iterator[None]:
+        """Miss no batch during the block, although Spark itself remembers only the last hundred."""
+        listener = _Listener(self._heard)
+        self.spark.streams.addListener(listener)
+        try:
+            self.record(queries)
+            yield
+            self.record(queries)
+        finally:
+            self.spark.streams.removeListener(listener)
+
+    def record(self, queries: Queries) -> None:
         """Append the batches that the named queries have finished since the last call."""
-        entries = [
-            _entry(stream, batch)
-            for stream, query in queries.items()
-            for batch in query.recentProgress
-            if "addBatch" in batch.durationMs
-            and batch.batchId > self._last_recorded.get(str(batch.id), -1)
-        ]
-        if entries:
-            self.append(local_frame(self.spark, PROGRESS, entries).coalesce(1))
-            self._last_recorded.update({entry["query_id"]: entry["batch_id"] for entry in entries})
+        recent = [batch for query in queries.values() for batch in query.recentProgress]
+        recent += [self._heard.popleft() for _ in range(len(self._heard))]
+        for stream, query in queries.items():
+            query_id = str(query.id)
+            new = {
+                batch.batchId: batch
+                for batch in recent
+                if str(batch.id) == query_id
+                and "addBatch" in batch.durationMs
+                and batch.batchId > self._last_recorded.get(query_id, -1)
+            }
+            if new:
+                entries = [_entry(stream, new[batch_id]) for batch_id in sorted(new)]
+                entries[-1]["offsets"] = offsets_read(self.spark, new.values())
+                self.append(local_frame(self.spark, PROGRESS, entries).coalesce(1))
+                self._last_recorded[query_id] = max(new)
+                self._messages_read[query_id] += sum(entry["messages"] for entry in entries)
+
+    def await_caught_up(self, queries: Queries, messages: int, patience: float = HOUR) -> None:
+        """Record the followed queries until each has read that many messages. A failure is raised.
+
+        So is a timeout, once `patience` seconds have passed in which no more messages were read.
+        """
+        read_so_far, deadline = None, 0.0
+        while True:
+            stopped = [query for query in queries.values() if not query.isActive]
+            self.record(queries)
+            read = [self._messages_read[str(query.id)] for query in queries.values()]
+            if min(read) >= messages:
+                return
+            if stopped:
+                raise stopped[0].exception() or RuntimeError("a query stopped before it caught up")
+            if read != read_so_far:
+                read_so_far, deadline = read, time.monotonic() + patience
+            elif time.monotonic() > deadline:
+                raise TimeoutError(f"the queries stand still at {read} of {messages} messages")
+            time.sleep(_POLL_SECONDS)
 
     def batches(self) -> DataFrame:
         """Each batch once, however often it was recorded."""
-        return self.read_or_empty().dropDuplicates(["query_id", "batch_id"])
+        return self.read_or_empty().drop("offsets").dropDuplicates(["query_id", "batch_id"])
+
+
+class _Listener(StreamingQueryListener):
+    def __init__(self, heard: deque):
+        self._heard = heard
+
+    def onQueryProgress(self, event) -> None:
+        self._heard.append(event.progress)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
 
 
 def _entry(stream: str, batch: StreamingQueryProgress) -> dict:
@@ -69,10 +137,13 @@ def _entry(stream: str, batch: StreamingQueryProgress) -> dict:
 def consumer_lag(messages: DataFrame, log: ProgressLog) -> DataFrame:
     """Per logged stream: what it has read, at what rate, and what still waits among `messages`.
 
+    Messages wait beyond the offset that was read in their own partition. `seconds_behind` is for
+    the partition that trails most, from its last read arrival to its newest.
+
     `dropped_as_late` is Spark's count of what reached the state behind the watermark. It is taken
     after pre-aggregation, so late readings of one vehicle, window and batch count once.
     """
-    streams = (
+    streams = materialize(
         log.batches()
         .groupBy("stream")
         .agg(
@@ -80,23 +151,28 @@ def consumer_lag(messages: DataFrame, log: ProgressLog) -> DataFrame:
             F.sum("messages").alias("messages_read"),
             F.try_divide(F.sum("messages"), F.sum("seconds")).alias("messages_per_second"),
             F.sum("dropped_as_late").alias("dropped_as_late"),
-            F.max("position_micros").alias("position_micros"),
+            F.timestamp_micros(F.max("position_micros")).alias("read_up_to"),
         )
     )
-    arrival = F.unix_micros("broker_time")
-
-    def summary(stream):
-        position = F.lit(stream.position_micros).cast("long")
-        backlog = F.max(arrival) - F.coalesce(position, F.min(arrival))
-        known = {f.name: F.lit(stream[f.name]).cast(f.dataType) for f in streams.schema[:-1]}
-        return fields(
-            **known,
-            read_up_to=F.timestamp_micros(position),
-            messages_behind=F.count_if(position.isNull() | (arrival > position)),
-            seconds_behind=F.greatest(backlog / MICROS_PER_SECOND, F.lit(0.0)),
-        )
-
-    summaries = [summary(stream) for stream in streams.collect()]
-    if not summaries:
+    newest = streams.select("stream", F.unix_micros("read_up_to")).collect()
+    positions = {stream: Position({}, micros) for stream, micros in newest}
+    if not positions:
         raise LookupError(f"no progress has been recorded in {log.path}")
-    return summary_rows(messages, summaries)
+    offsets = log.read().select("stream", F.explode("offsets"))
+    for stream, partition, offset in offsets.groupBy("stream", "key").max("value").collect():
+        positions[stream].offsets[partition] = offset
+
+    arrival, waits = F.unix_micros("broker_time"), F.col("waits")
+    views = [fields(stream=stream, waits=at.lies_ahead()) for stream, at in positions.items()]
+    last_read = F.coalesce(F.max(F.when(~waits, arrival)), F.min(arrival))
+    backlog = (
+        messages.select("partition_no", "broker_time", F.inline(F.array(*views)))
+        .groupBy("stream", "partition_no")
+        .agg(F.count_if(waits).alias("waiting"), (F.max(arrival) - last_read).alias("micros"))
+        .groupBy("stream")
+        .agg(
+            F.sum("waiting").alias("messages_behind"),
+            (F.max("micros") / MICROS_PER_SECOND).alias("seconds_behind"),
+        )
+    )
+    return streams.join(backlog, "stream", "left").fillna(0, ["messages_behind", "seconds_behind"])

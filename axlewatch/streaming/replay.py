@@ -1,6 +1,5 @@
 """Replaying a captured topic through a streaming job, to backfill or to rehearse its recovery."""
 
-import time
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
@@ -41,15 +40,6 @@ def replay(capture: Topic, folder: str, job: StreamJob, stops: Sequence[datetime
         await_all(job(Consumer(topic, checkpoint, EARLIEST)))
 
 
-def await_caught_up(queries: Sequence[StreamingQuery], messages: int) -> None:
-    """Wait until each query, just started, has read that many messages. A failure is raised."""
-    while any(sum(batch.numInputRows for batch in q.recentProgress) < messages for q in queries):
-        for query in queries:
-            if not query.isActive:
-                raise query.exception() or RuntimeError("a query stopped before it had caught up")
-        time.sleep(0.2)
-
-
 class CrashDrill:
     """A document store that fails once, right after it has stored its first documents.
 

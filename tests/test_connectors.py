@@ -6,11 +6,18 @@ names are made up for the tests, and nothing connects to them.
 
 import pickle
 import uuid
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import ArithmeticException
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceWriter,
+    InputPartition,
+)
 from pyspark.sql.datasource import WriterCommitMessage as Committed
 
 from axlewatch.jobs.warehouse import append_features, load_alerts, load_daily_table
@@ -22,6 +29,9 @@ from axlewatch.schemas import ALERT, DAILY, FEATURES, READING, SNAPSHOT
 from axlewatch.sources.lake import RawLake
 from axlewatch.sources.locations import open_documents, open_table, open_topic
 from axlewatch.sources.tables import Delivery, JdbcTable
+from axlewatch.streaming.control import Consumer, await_all
+from axlewatch.streaming.live import archive_readings
+from axlewatch.streaming.monitor import ProgressLog
 from tests.support import assert_same_rows, at, reading, readings_frame, tuples
 
 KAFKA_RECORD = "key binary, value binary, partition int, offset long, timestamp timestamp"
@@ -36,11 +46,28 @@ def database(spark, folder) -> str:
 @pytest.fixture
 def stand_in(spark, tmp_path):
     """Register the connector `stand_in`; return a function listing its (options, rows) calls."""
-    arrival = at(5)
+    arrival, window_end = at(5), at(15)
 
     def note(options, rows):
         (tmp_path / f"{uuid.uuid4()}.call").write_bytes(pickle.dumps((dict(options), rows)))
 
+    class StandInStream(DataSourceStreamReader):
+        def __init__(self, options):
+            self.options = options
+
+        def initialOffset(self):
+            return {"sensors": {"3": 41}}
+
+        def latestOffset(self):
+            return {"sensors": {"3": 43}}
+
+        def partitions(self, start, end):
+            return [InputPartition(n) for n in range(start["sensors"]["3"], end["sensors"]["3"])]
+
+        def read(self, partition):
+            note(self.options, [])
+            yield None, b'{"rpm": %d}' % partition.value, 3, partition.value, arrival
+
     class StandIn(DataSource, DataSourceReader, DataSourceWriter):
         @classmethod
         def name(cls):
@@ -52,12 +79,18 @@ def stand_in(spark, tmp_path):
         def reader(self, schema):
             return self
 
+        def streamReader(self, schema):
+            return StandInStream(self.options)
+
         def writer(self, schema, overwrite):
             return self
 
         def read(self, partition):
             note(self.options, [])
-            yield None, b"{}", 3, 41, arrival
+            if "collection" in self.options:
+                yield "an id", "van-1", (arrival, window_end), 90.0, 4.0, 2000.0, 3, 1.0
+            else:
+                yield None, b"{}", 3, 41, arrival
 
         def write(self, rows):
             note(self.options, [row.asDict(recursive=True) for row in rows])
@@ -129,6 +162,26 @@ def test_kafka_is_read_from_its_first_offsets_with_the_session_options(spark, st
     }
 
 
+def test_kafka_is_streamed_from_its_latest_offsets_and_those_are_recorded(spark, folder, stand_in):
+    topic = open_topic(spark, "kafka://broker.invalid/sensors")
+    topic.connector = "stand_in"
+    lake, log = RawLake(spark, f"{folder}/lake"), ProgressLog(spark, f"{folder}/progress")
+    query = archive_readings(Consumer(topic, f"{folder}/checkpoint"), lake)
+    await_all(query)
+    log.record({"archive": query})
+    assert tuples(lake.read(), "rpm") == [(41,), (42,)]
+    assert tuples(log.read(), "offsets") == [([(3, 42)],)]
+    assert {options["startingoffsets"] for options, _ in stand_in()} == {"latest"}
+
+
+def test_mongodb_documents_are_read_as_windows(spark, stand_in):
+    store = open_documents(spark, "mongodb://store.invalid/fleet.windows")
+    store.connector = "stand_in"
+    window = ("van-1", at(5), at(15), 90.0, 4.0, 2000.0, 3, 1.0)
+    assert tuples(store.read()) == tuples(store.read_dates([date(2025, 1, 1)])) == [window]
+    assert store.read(since=date(2025, 1, 2)).isEmpty()
+
+
 def test_kafka_is_sent_values_without_a_key(spark, stand_in):
     topic = open_topic(spark, "kafka://broker.invalid/sensors")
     topic.connector = "stand_in"

@@ -1,20 +1,38 @@
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from axlewatch.jobs.warehouse import repair_windows
+from axlewatch.cli import build_parser
+from axlewatch.jobs.warehouse import load_alerts, repair_windows
 from axlewatch.operators.codec import decode_measures, timed
 from axlewatch.operators.windows import pandas_rule, scored_windows
 from axlewatch.plans.live import consumer_lag_monitor, stream_live_triggers
+from axlewatch.runtime import local_frame
+from axlewatch.schemas import ALERT, MESSAGE
 from axlewatch.sources.dataset import FleetData
 from axlewatch.sources.documents import JsonDocuments
 from axlewatch.sources.lake import RawLake
+from axlewatch.sources.locations import open_table
 from axlewatch.sources.topics import EARLIEST, LATEST
-from axlewatch.streaming.control import await_all
+from axlewatch.streaming.control import Consumer, await_all, await_idle
 from axlewatch.streaming.live import archive_readings, score_windows, start_live_job
 from axlewatch.streaming.monitor import ProgressLog, consumer_lag
 from axlewatch.streaming.replay import CrashDrill
-from tests.support import NAN, Feed, assert_same_rows, at, reading, records, seconds_of, tuples
+from tests.support import (
+    NAN,
+    Feed,
+    assert_same_rows,
+    at,
+    reading,
+    readings_frame,
+    records,
+    seconds_of,
+    tuples,
+)
+
+DAY = 86_400
 
 
 @pytest.fixture
@@ -37,6 +55,12 @@ def stored(documents):
     return [(seconds_of(start), mean, readings) for start, mean, readings in windows]
 
 
+def arrive(feed, *messages: tuple[int, int, float]) -> None:
+    """Add messages given as partition, offset and second of arrival."""
+    rows = [dict(zip(MESSAGE.names, (p, offset, at(time), b"{}"))) for p, offset, time in messages]
+    feed.topic.append(local_frame(feed.topic.spark, MESSAGE, rows).coalesce(1))
+
+
 def test_windows_close_once_across_restarts_and_late_readings_are_repaired(feed, documents):
     def run(*readings):
         arrivals = [reading(*one) for one in readings]
@@ -58,6 +82,42 @@ def test_windows_close_once_across_restarts_and_late_readings_are_repaired(feed,
     assert_same_rows(documents.read(), closed)
 
 
+def test_a_repair_ahead_of_the_stream_leaves_one_whole_document_per_window(feed, documents):
+    def run(*seconds):
+        feed.run(lambda consumer: score_windows(consumer, documents), list(map(reading, seconds)))
+
+    run(1, 31)
+    feed.send([reading(61), reading(91)])
+    readings = timed(decode_measures(feed.topic.read()))
+    repair_windows(readings, documents)
+    run()
+    assert stored(documents) == [(start, 1.0, 1) for start in (-5, 0, 25, 30, 55, 60)]
+
+    repair_windows(readings.union(readings), documents)
+    documents.upsert(scored_windows(readings).where(F.col("window_end") <= at(70)))
+    assert [readings for _, _, readings in stored(documents)] == [2] * 6
+
+
+def test_loads_and_repairs_read_only_the_dates_that_they_touch(spark, tmp_path, documents):
+    def readings_at(*seconds):
+        return timed(readings_frame(spark, [reading(second, 4.0) for second in seconds]))
+
+    alerts = open_table(spark, f"{tmp_path}/alerts", ALERT)
+    documents.upsert(scored_windows(readings_at(100, DAY + 100, 2 * DAY + 100)))
+    load_alerts(documents.read(), alerts, 1)
+    # The middle day's files are corrupted for the test, so that reading one would fail.
+    middle_day = list(tmp_path.rglob("date=2025-01-02/part-*"))
+    for file in middle_day:
+        file.write_bytes(bytes(file.stat().st_size))
+
+    repairs = repair_windows(readings_at(100, 101, 2 * DAY + 200, 2 * DAY + 900), documents)
+    load_alerts(repairs, alerts, 2)
+    load_alerts(documents.read(since=date(2025, 1, 3)), alerts, 3)
+    others = alerts.read_dates("window_start", [date(2025, 1, 1), date(2025, 1, 3)])
+    assert (len(middle_day), repairs.count()) == (2, 4)
+    assert tuples(others.groupBy("load_no").count()) == [(1, 4), (2, 2)]
+
+
 def test_a_crash_between_write_and_checkpoint_leaves_no_double(feed, documents):
     feed.send([reading(0, NAN), reading(0, 4.0, None), reading(0, None, ""), reading(20)])
     drill = CrashDrill(documents)
@@ -83,6 +143,25 @@ def test_only_the_first_start_follows_the_starting_position(feed, lake, first, r
     assert [rpm for (rpm,) in tuples(lake.read(), "rpm")] == expected
 
 
+def test_starting_at_the_latest_offsets_takes_new_messages_of_any_arrival_time(feed, lake):
+    for arrivals in ([(0, 5, 10), (1, 70, 8)], [(0, 6, 10), (1, 71, 9), (2, 0, 3)]):
+        arrive(feed, *arrivals)
+        await_all(archive_readings(feed.consumer(LATEST), lake))
+    assert lake.read().count() == 3
+
+
+def test_by_default_the_job_archives_every_30_seconds_and_scores_every_10(
+    feed, lake, documents, monkeypatch
+):
+    monkeypatch.setattr(Consumer, "start", lambda consumer, _: consumer.every)
+    feed.send([reading()])
+    triggers = start_live_job(feed.topic, lake, documents, feed.checkpoint)
+    assert triggers == ("30 seconds", "10 seconds")
+    addresses = [f"--{name}=x" for name in ("topic", "lake", "documents", "checkpoint")]
+    options = build_parser().parse_args(["live", *addresses])
+    assert (options.archive_every, options.score_every) == ("30 seconds", "10 seconds")
+
+
 def test_a_failure_of_one_output_stops_the_other_and_is_raised(spark, feed, lake):
     class BrokenStore:
         def write_batch(self, windows, delivery):
@@ -110,6 +189,38 @@ def test_lag_counts_waiting_and_dropped_messages(spark, folder, feed, documents)
     assert log.read().count() == log.batches().count()
 
 
+def test_lag_sees_a_partition_that_trails_the_others(spark, tmp_path, lake):
+    feed, log = Feed(spark, f"{tmp_path}/a topic"), ProgressLog(spark, f"{tmp_path}/progress")
+    arrive(feed, (0, 900, 60), (1, 0, 10))
+    query = archive_readings(feed.consumer(), lake)
+    await_all(query)
+    log.record({"archive": query})
+    arrive(feed, *[(1, n, 10 + n) for n in range(1, 51)])
+    lag = consumer_lag(feed.topic.read(), log)
+    assert tuples(lag, "messages_behind", "seconds_behind") == [(50, 50.0)]
+
+
+def test_no_batch_is_lost_when_spark_forgets_its_progress(spark, folder, feed, configure):
+    configure("spark.sql.streaming.numRecentProgressUpdates", "2")
+    arrive(feed, (0, 0, 0))
+    consumer = Consumer(feed.topic, feed.checkpoint, EARLIEST, "10 milliseconds")
+    query = consumer.start(consumer.messages().writeStream.format("noop"))
+    log, queries = ProgressLog(spark, f"{folder}/progress"), {"reader": query}
+    try:
+        with log.following(queries):
+            for n in range(1, 6):
+                arrive(feed, (n, 0, n))
+                await_idle(query)
+            assert len(query.recentProgress) < 3
+            log.await_caught_up(queries, 6, patience=30)
+            with pytest.raises(TimeoutError):
+                log.await_caught_up(queries, 7, patience=0.5)
+    finally:
+        query.stop()
+    lag = consumer_lag(feed.topic.read(), log)
+    assert tuples(lag, "messages_read", "messages_behind") == [(6, 0)]
+
+
 def test_both_streams_catch_up_after_an_outage(spark, awkward_dir):
     messages = FleetData(spark, awkward_dir).sensor_topic.read().count()
     report = records(consumer_lag_monitor(spark, awkward_dir), "moment", "stream")
