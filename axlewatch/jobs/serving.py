@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from axlewatch.models.registry import ModelRegistry
+from axlewatch.operators.relational import without_keys_of
 from axlewatch.operators.validation import validate_requests
-from axlewatch.runtime import materialize
+from axlewatch.runtime import local_frame, materialize
 from axlewatch.schemas import MEASURES, READING, REQUEST, fields_of, record
 from axlewatch.sources.tables import Table
 
@@ -31,6 +32,17 @@ def answer_requests(
     return verdicts.withColumn("score", F.col("prediction").cast("double")).select(ANSWER.names)
 
 
+def answer_new_requests(
+    requests: DataFrame, answers: Table, registry: ModelRegistry, version: int | None = None
+) -> None:
+    """Append an answer for each request that has none yet, so a run can be repeated."""
+    answers.create_if_absent(local_frame(requests.sparkSession, ANSWER))
+    lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
+    answered = answers.read().where(F.col("request_id").between(lowest, highest))
+    waiting = without_keys_of(requests, answered, ["request_id"])
+    answers.append(answer_requests(waiting, registry, version))
+
+
 def split_requests(requests: DataFrame, accepted: Table, rejected: Table) -> None:
     """Replace `accepted` with the typed valid requests and `rejected` with the others' faults."""
     checked = validate_requests(requests)

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.measures import is_usable
 from axlewatch.functions.metrics import LABEL
-from axlewatch.models.evaluation import rank_models, run_metrics
-from axlewatch.models.forest import IsolationForest
+from axlewatch.models.evaluation import model_quality, rank_models, run_metrics
+from axlewatch.models.forest import IsolationForest, IsolationForestModel
 from axlewatch.models.registry import RUN_METRICS, ModelRegistry
 from axlewatch.operators.codec import timed
 from axlewatch.operators.daily import DAY_KEY
+from axlewatch.operators.relational import lookup
+from axlewatch.operators.validation import parse_snapshot_lines
 from axlewatch.operators.windows import window_means
 from axlewatch.runtime import materialize
 from axlewatch.schemas import DAILY_MEANS, MEANS, SNAPSHOT
-from axlewatch.sources.tables import Table
+from axlewatch.sources.tables import FeatureSnapshot, Table
 
 
 def train_and_register(
@@ -27,14 +29,7 @@ def train_and_register(
     The labels serve only the logged metrics, which are taken on `held_out` if that is given and
     on the training rows otherwise.
     """
-    model, trained_on = (forest or IsolationForest()).fit_transform(features.read(), LABEL)
-    verdicts = model.transform(held_out.read()) if held_out else trained_on
-    metrics = run_metrics(verdicts).first().asDict()
-    metrics["training_rows"] = trained_on.count() if held_out else metrics["scored_rows"]
-    metrics.update(contamination=model.getContamination(), threshold=model.getThreshold())
-    version = registry.register(model)
-    registry.record_run(version, {name: metrics[name] for name in RUN_METRICS.names})
-    return version
+    return _train(features.read(), held_out and held_out.read(), registry, forest)[0]
 
 
 def export_snapshot(features: Table, snapshot: Table) -> None:
@@ -49,12 +44,53 @@ def retrain(
     forest: IsolationForest | None = None,
     version: int | None = None,
 ) -> int:
-    """Snapshot the features, fit on the snapshot and register the model. Returns its version.
+    """Snapshot the features, fit on the snapshot, register the model and log its run.
 
-    The warehouse is read only once, and the snapshot shows what the model was trained on.
+    The warehouse is read only once, and the snapshot shows what the model was trained on. Returns
+    the model's version.
     """
     export_snapshot(features, snapshot)
-    return registry.register((forest or IsolationForest()).fit(snapshot.read()), version)
+    return _train(materialize(snapshot.read()), None, registry, forest, version)[0]
+
+
+def retrain_with_gate(
+    delivered: FeatureSnapshot,
+    features: Table,
+    registry: ModelRegistry,
+    forest: IsolationForest | None = None,
+) -> DataFrame:
+    """Train on the data lines of delivered files; promote the model if it beats the serving one.
+
+    Both are judged by F1 on the labelled features, and a tie keeps the incumbent. That is promoted
+    first if it never was, so the candidate cannot serve merely by being the highest version.
+    Returns a row for each.
+    """
+    incumbent = registry.serving_version()
+    models = {incumbent: registry.load(incumbent)}
+    if registry.promoted_version() is None:
+        registry.promote(incumbent)
+    lines = parse_snapshot_lines(delivered.read_lines().select("line"))
+    rows, labelled = materialize(lines.where(is_usable())), materialize(features.read())
+    candidate, model = _train(rows, labelled, registry, forest)
+    models[candidate] = model
+
+    outcomes = materialize(model_quality(labelled, models))
+    f1 = dict(outcomes.select("model_version", "f1").collect())
+    if f1[candidate] > f1[incumbent]:
+        registry.promote(candidate)
+    is_new = F.col("model_version") == candidate
+    thresholds = {version: one.getThreshold() for version, one in models.items()}
+    return outcomes.select(
+        F.when(is_new, "candidate").otherwise("incumbent").alias("role"),
+        "model_version",
+        F.when(is_new, rows.count()).cast("long").alias("training_rows"),
+        lookup(thresholds, "model_version").alias("threshold"),
+        (F.col("true_positives") + F.col("false_negatives")).alias("positives"),
+        "true_positives",
+        "false_positives",
+        "f1",
+        (F.col("model_version") == registry.serving_version()).alias("serving"),
+    )
 
 
 def train_on_days(daily: Table, registry: ModelRegistry) -> int:
@@ -72,10 +108,26 @@ def train_on_windows(lake: Table, registry: ModelRegistry) -> int:
 
 def promote_best(features: Table, registry: ModelRegistry) -> DataFrame:
     """Promote the version with the best F1 on the labelled rows. Returns the whole ranking."""
-    models = registry.load_all()
-    if not models:
+    if registry.latest_version() is None:
         raise LookupError("there is no model to promote")
-    ranking = rank_models(features.read(), models)
+    ranking = rank_models(features.read(), registry.load_groups())
     ranking = materialize(ranking.withColumn("promoted", F.col("model_rank") == 1))
     registry.promote(ranking.where("promoted").first().model_version)
     return ranking
+
+
+def _train(
+    rows: DataFrame,
+    held_out: DataFrame | None,
+    registry: ModelRegistry,
+    forest: IsolationForest | None,
+    version: int | None = None,
+) -> tuple[int, IsolationForestModel]:
+    model, trained_on = (forest or IsolationForest()).fit_transform(rows, LABEL)
+    verdicts = trained_on if held_out is None else model.transform(held_out)
+    metrics = run_metrics(verdicts).first().asDict()
+    metrics["training_rows"] = metrics["scored_rows"] if held_out is None else trained_on.count()
+    metrics.update(contamination=model.getContamination(), threshold=model.getThreshold())
+    version = registry.register(model, version)
+    registry.record_run(version, {name: metrics[name] for name in RUN_METRICS.names})
+    return version, model

@@ -1,6 +1,6 @@
 """How well models and rules agree with the inspectors' labels."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from axlewatch.models.forest import (
     version_scores,
 )
 from axlewatch.operators.quantiles import as_series, exact_quantiles, upper_level
-from axlewatch.operators.relational import fields, lookup, summary_rows
+from axlewatch.operators.relational import fields, lookup, one_by_one, summary_rows
 from axlewatch.operators.running import with_running
 from axlewatch.runtime import materialize
 
@@ -63,8 +63,8 @@ def class_report(verdicts: DataFrame) -> DataFrame:
     return counts.select(F.inline(report), accuracy.alias("accuracy"))
 
 
-def rank_models(rows: DataFrame, models: Models) -> DataFrame:
-    """Each version's class-1 quality and `model_rank` by F1, ties going to the newer version."""
+def model_quality(rows: DataFrame, models: Models) -> DataFrame:
+    """Each version's outcome counts and class-1 quality on the usable, labelled rows."""
     verdicts = _testable(rows, models).withColumns(
         {f"v{no}": model.score() > model.getThreshold() for no, model in models.items()}
     )
@@ -72,10 +72,14 @@ def rank_models(rows: DataFrame, models: Models) -> DataFrame:
         fields(*confusion_counts(F.col(f"v{no}")), model_version=F.lit(no).cast("long"))
         for no in models
     ]
+    return summary_rows(verdicts, counts).withColumns(quality())
+
+
+def rank_models(rows: DataFrame, groups: Iterable[Models]) -> DataFrame:
+    """Each version's class-1 quality and `model_rank` by F1, ties going to the newer version."""
     entry = F.struct("f1", "model_version", "precision", "recall")
     return (
-        summary_rows(verdicts, counts)
-        .withColumns(quality())
+        one_by_one(model_quality(rows, models) for models in groups)
         .agg(F.sort_array(F.collect_list(entry), asc=False).alias("ranking"))
         .select(F.posexplode("ranking"))
         .select("col.*", (F.col("pos") + 1).alias("model_rank"))

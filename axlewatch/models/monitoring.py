@@ -1,8 +1,8 @@
 """What stored models do on unlabelled traffic: health, agreement, drift and explanations."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from axlewatch.functions.clock import HOUR, period_start, week_start
 from axlewatch.functions.measures import TOLERANCE, VIBRATION_LIMIT, is_usable
 from axlewatch.models.forest import IsolationForestModel, version_scores
+from axlewatch.models.registry import ModelRegistry
 from axlewatch.operators.daily import DAY_KEY, with_reading_date
 from axlewatch.operators.quantiles import as_series, exact_quantiles, values_at_ranks
-from axlewatch.operators.relational import fields, summary_rows, with_computed
+from axlewatch.operators.relational import fields, one_by_one, with_computed
 from axlewatch.runtime import local_frame
 from axlewatch.schemas import MEASURES, record
 
@@ -82,28 +83,42 @@ def estimate_thresholds(
     )
 
 
-def version_agreement(rows: DataFrame, models: Mapping[int, IsolationForestModel]) -> DataFrame:
-    """How the verdicts of any two versions differ. Each row is scored once per version."""
-    if len(models) < 2:
-        return local_frame(rows.sparkSession, _AGREEMENT)
-
-    def summary(old: int, new: int) -> Column:
-        old_score, new_score = F.col(f"v{old}"), F.col(f"v{new}")
-        by_old = old_score > models[old].getThreshold()
-        by_new = new_score > models[new].getThreshold()
-        return fields(
-            old_version=old,
-            new_version=new,
-            both_flag=F.count_if(by_old & by_new),
-            only_old=F.count_if(by_old & ~by_new),
-            only_new=F.count_if(~by_old & by_new),
-            neither=F.count_if(~by_old & ~by_new),
-            mean_abs_change=F.avg(F.abs(new_score - old_score)),
+def version_agreement(rows: DataFrame, registry: ModelRegistry) -> DataFrame:
+    """How the verdicts of any two versions differ. Two groups of versions are loaded at a time."""
+    # A row without measures has no score, but gives every pair its line even if `rows` is empty.
+    measures = rows.select(*MEASURES)
+    measures = measures.union(local_frame(rows.sparkSession, measures.schema.toNullable(), [{}]))
+    by_old, by_new = F.col("old.flags"), F.col("new.flags")
+
+    def compare(older: list[int], newer: list[int]) -> DataFrame:
+        models = registry.load_all(older)
+        if newer != older:
+            models |= registry.load_all(newer)
+
+        def verdict(version: int) -> Column:
+            score = F.col(f"v{version}")
+            flags = score > models[version].getThreshold()
+            return fields(version=version, score=score, flags=flags)
+
+        return (
+            measures.select(*version_scores(models))
+            .withColumn("old", F.explode(F.array(*map(verdict, older))))
+            .withColumn("new", F.explode(F.array(*map(verdict, newer))))
+            .where("old.version < new.version")
+            .groupBy(F.expr("old.version AS old_version"), F.expr("new.version AS new_version"))
+            .agg(
+                F.count_if(by_old & by_new).alias("both_flag"),
+                F.count_if(by_old & ~by_new).alias("only_old"),
+                F.count_if(~by_old & by_new).alias("only_new"),
+                F.count_if(~by_old & ~by_new).alias("neither"),
+                F.avg(F.abs(F.col("new.score") - F.col("old.score"))).alias("mean_abs_change"),
+            )
         )
 
-    scores = rows.select(*version_scores(models))
-    comparisons = [summary(old, new) for old, new in combinations(sorted(models), 2)]
-    return summary_rows(scores, comparisons).to(_AGREEMENT)
+    pairs = list(combinations_with_replacement(registry.groups(), 2))
+    if not pairs:
+        return local_frame(rows.sparkSession, _AGREEMENT)
+    return one_by_one(compare(*pair) for pair in pairs).to(_AGREEMENT)
 
 
 def weekly_drift(training: DataFrame, requests: DataFrame) -> DataFrame:

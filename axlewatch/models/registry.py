@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from axlewatch.models import forest
 from axlewatch.models.forest import IsolationForestModel, check_shippable
 from axlewatch.runtime import arrow_frame, local_frame
 from axlewatch.schemas import MEASURES, TREE, fields_of, record
 from axlewatch.sources.tables import FileTable
 
 MODEL_NAME = "anomaly_detector"
+GROUP_VERSIONS = 32
 
 VERSION = record(
     model_version="long",
@@ -42,6 +44,8 @@ RUN_METRICS = record(
 RUN = record(model_version="long", recorded_at="timestamp", **fields_of(RUN_METRICS))
 PROMOTION = record(model_version="long", promoted_at="timestamp")
 
+Models = dict[int, IsolationForestModel]
+
 
 class ModelRegistry:
     """All versions of one model. Entries are only ever added; it expects one writer at a time."""
@@ -112,12 +116,41 @@ class ModelRegistry:
             raise LookupError(f"no model (version {version or 'any'}) in {self._versions.path}")
         return models.popitem()[1]
 
-    def load_all(self, versions: Iterable[int] | None = None) -> dict[int, IsolationForestModel]:
-        """The stored models among `versions`, by default all, in ascending order."""
+    def load_all(self, versions: Iterable[int] | None = None) -> Models:
+        """The stored models among `versions`, by default all, in ascending order.
+
+        Together they must be small enough to ship. `load_groups` takes any number.
+        """
         if versions is None:
             return self._load(self.versions())
         return self._load(self.versions().where(F.col("model_version").isin(*versions)))
 
+    def groups(self, versions: Iterable[int] | None = None) -> list[list[int]]:
+        """The versions in ascending groups, each one forest or half of what may be shipped."""
+        listed = self.versions().select("model_version")
+        if versions is not None:
+            listed = listed.where(F.col("model_version").isin(*versions))
+        wanted = F.col("model_version").isin([row.model_version for row in listed.collect()])
+        trees = self._trees.read_or_empty().where(wanted)
+        groups, room = [], 0
+        for version, nodes in sorted(trees.groupBy("model_version").agg(_nodes()).collect()):
+            if nodes > room or len(groups[-1]) == GROUP_VERSIONS:
+                groups.append([])
+                room = forest.MAX_SHIPPED_NODES // 2
+            groups[-1].append(version)
+            room -= nodes
+        return groups
+
+    def load_groups(self, versions: Iterable[int] | None = None) -> Iterator[Models]:
+        """The stored models among `versions`, by default all, loaded one group at a time."""
+        return map(self.load_all, self.groups(versions))
+
+    def copy_to(self, other: ModelRegistry) -> ModelRegistry:
+        """Register all versions in `other`, and return it."""
+        for models in self.load_groups():
+            other.register_all(models)
+        return other
+
     def record_run(self, version: int, metrics: Mapping[str, float]) -> None:
         self._add(self._runs, {"model_version": version, "recorded_at": _now(), **metrics})
 
@@ -135,11 +168,24 @@ class ModelRegistry:
         last = self._promotions.read().orderBy(F.desc("promoted_at")).first()
         return last and last.model_version
 
+    def roll_back(self) -> int:
+        """Undo the last promotion by repeating the one before it, whose version is returned."""
+        newest = self._promotions.read_or_empty().orderBy(F.desc("promoted_at")).take(2)
+        if len(newest) < 2:
+            raise LookupError("there is no earlier promotion to return to")
+        self.promote(newest[1].model_version)
+        return newest[1].model_version
+
+    def serving_version(self) -> int | None:
+        """The version last promoted, else the highest."""
+        promoted = self.promoted_version()
+        return self.latest_version() if promoted is None else promoted
+
     def serving_model(self, version: int | None = None) -> IsolationForestModel:
         """The version asked for, else the one last promoted, else the highest."""
         return self.load(self.promoted_version() if version is None else version)
 
-    def _load(self, listed: DataFrame) -> dict[int, IsolationForestModel]:
+    def _load(self, listed: DataFrame) -> Models:
         entries = sorted(listed.collect(), key=lambda entry: entry.model_version)
         if not entries:
             return {}
@@ -147,7 +193,7 @@ class ModelRegistry:
         stored = self._trees.read().where(wanted)
         # One forest was checked when it was fitted, but a registry may hold any number of them.
         if len(entries) > 1:
-            check_shippable(stored.agg(F.sum(F.size("nodes"))).first()[0])
+            check_shippable(stored.agg(_nodes()).first()[0])
         trees = stored.toArrow()
         return {
             entry.model_version: IsolationForestModel(
@@ -164,5 +210,9 @@ class ModelRegistry:
         table.append(local_frame(self.spark, table.schema, entries))
 
 
+def _nodes() -> Column:
+    return F.sum(F.size("nodes.node_no"))
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)

@@ -1,12 +1,14 @@
 """Small helpers for projections, summaries and joins."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axlewatch.runtime import materialize
+
 BROADCAST_ROWS = 1_000_000
 
 
@@ -41,6 +43,14 @@ def summary_rows(rows: DataFrame, summaries: Sequence[Column]) -> DataFrame:
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
+def one_by_one(parts: Iterable[DataFrame]) -> DataFrame:
+    """The union of parts, each computed before the next is built, so their inputs never add up."""
+    stored = list(map(materialize, parts))
+    if not stored:
+        raise LookupError("there is nothing to compute")
+    return reduce(DataFrame.unionByName, stored)
+
+
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`. Null matches null."""
     theirs = other.select(*[F.col(key).alias(f"_other_{key}") for key in keys])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from axlewatch.functions.metrics import is_labelled
 from axlewatch.jobs.training import promote_best
 from axlewatch.models import evaluation
+from axlewatch.operators.relational import one_by_one
 from axlewatch.plans.workspace import Workspace
 
 
@@ -26,9 +27,7 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     higher version ranks first.
     """
     work = Workspace(spark, data_dir)
-    registry = work.new_registry()
-    registry.register_all(work.models.load_all())
-    return promote_best(work.features, registry)
+    return promote_best(work.features, work.models.copy_to(work.new_registry()))
 
 
 def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,8 @@ def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     that agree to nine decimals count as tied.
     """
     work = Workspace(spark, data_dir)
-    return evaluation.ranking_quality(work.features.read(), work.models.load_all())
+    rows, groups = work.features.read(), work.models.load_groups()
+    return one_by_one(evaluation.ranking_quality(rows, models) for models in groups)
 
 
 def forest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def forest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     `flagged_after` show how far the stored one had drifted.
     """
     work = Workspace(spark, data_dir)
-    return evaluation.recalibrate(work.features.read(), work.models.load_all())
+    rows, groups = work.features.read(), work.models.load_groups()
+    return one_by_one(evaluation.recalibrate(rows, models) for models in groups)
 
 
 def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from axlewatch.jobs import serving
 from axlewatch.models import monitoring
 from axlewatch.models.forest import version_scores
-from axlewatch.operators.relational import fields, summary_rows
+from axlewatch.models.registry import Models
+from axlewatch.operators.relational import fields, one_by_one, summary_rows
 from axlewatch.operators.validation import valid_requests, validate_requests
 from axlewatch.plans.workspace import Workspace
 
@@ -64,23 +65,9 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     the original's if storage lost nothing.
     """
     work = Workspace(spark, data_dir)
-    registry = work.new_registry()
-    registry.register_all(work.models.load_all())
-    models = registry.load_all()
-    scores = valid_requests(work.requests.read()).select(*version_scores(models))
-    summaries = [
-        fields(
-            model_version=F.lit(version).cast("long"),
-            trees=F.lit(len(model.trees)).cast("long"),
-            nodes=F.lit(model.node_count).cast("long"),
-            sample_size=model.getSampleSize(),
-            threshold=model.getThreshold(),
-            mean_score=F.avg(f"v{version}"),
-            flagged_requests=F.count_if(F.col(f"v{version}") > model.getThreshold()),
-        )
-        for version, model in models.items()
-    ]
-    return summary_rows(scores, summaries)
+    groups = work.models.copy_to(work.new_registry()).load_groups()
+    requests = valid_requests(work.requests.read())
+    return one_by_one(_describe_models(requests, models) for models in groups)
 
 
 def model_version_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +78,7 @@ def model_version_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir)
     requests = valid_requests(work.requests.read())
-    return monitoring.version_agreement(requests, work.models.load_all())
+    return monitoring.version_agreement(requests, work.models)
 
 
 def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +119,20 @@ def forest_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir)
     return monitoring.estimate_thresholds(work.lake.read(), work.models.load())
+
+
+def _describe_models(requests: DataFrame, models: Models) -> DataFrame:
+    scores = requests.select(*version_scores(models))
+    summaries = [
+        fields(
+            model_version=F.lit(version).cast("long"),
+            trees=F.lit(len(model.trees)).cast("long"),
+            nodes=F.lit(model.node_count).cast("long"),
+            sample_size=model.getSampleSize(),
+            threshold=model.getThreshold(),
+            mean_score=F.avg(f"v{version}"),
+            flagged_requests=F.count_if(F.col(f"v{version}") > model.getThreshold()),
+        )
+        for version, model in models.items()
+    ]
+    return summary_rows(scores, summaries)

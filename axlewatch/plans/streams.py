@@ -5,13 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.jobs.training import train_on_windows
-from axlewatch.plans.live import MIDNIGHT
+from axlewatch.jobs.training import promote_best, train_on_windows
+from axlewatch.plans.live import MIDNIGHT, QUARTER_HOURS
 from axlewatch.plans.workspace import Workspace, empty_without_model
 from axlewatch.schemas import DAILY, MESSAGE_KEY
+from axlewatch.sources.segments import SegmentedTable
+from axlewatch.sources.topics import EARLIEST, FileTopic
 from axlewatch.sources.warehouse import DailyLedger
 from axlewatch.streaming import alerts, ingest, scoring
-from axlewatch.streaming.control import await_all
+from axlewatch.streaming.control import Consumer, await_all, await_idle
+from axlewatch.streaming.replay import split_at
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +130,42 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.read()
 
 
+def stream_follow_promotions(
+    spark: SparkSession,
+    data_dir: str,
+    promotion: datetime = QUARTER_HOURS[0],
+    rollback: datetime = QUARTER_HOURS[2],
+) -> DataFrame:
+    """Every message's verdict from one running stream, across a promotion and its rollback.
+
+    The oldest model serves at first. When arrivals reach `promotion`, the one with the best F1 on
+    the features is promoted, and at `rollback` that is undone. The stream is told of neither; each
+    row names the version that it found in the registry.
+    """
+    work = Workspace(spark, data_dir)
+    registry = work.models.copy_to(work.new_registry())
+    registry.promote(registry.versions().agg(F.min("model_version")).first()[0])
+    topic = FileTopic(spark, work.path("topic"))
+    verdicts = SegmentedTable(spark, work.path("verdicts"), scoring.VERSIONED_VERDICT)
+    first, second, third = split_at(work.sensor_topic.read(), [promotion, rollback])
+
+    topic.append(first)
+    consumer = Consumer(topic, work.path("checkpoint"), EARLIEST, "100 milliseconds")
+    query = scoring.score_with_promoted(consumer, registry, verdicts)
+    try:
+        await_idle(query)
+        promote_best(work.features, registry)
+        topic.append(second)
+        await_idle(query)
+        registry.roll_back()
+        topic.append(third)
+        await_idle(query)
+    finally:
+        query.stop()
+    columns = ("vehicle_id", "model_version", "isolation_score", "anomaly")
+    return verdicts.read().select(*MESSAGE_KEY, *columns)
+
+
 @empty_without_model(scoring.WINDOW_VERDICT)
 def window_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's closed windows, judged by a forest of the lake's windows and not by the rule.

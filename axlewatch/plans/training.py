@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.jobs.nightly import refresh
-from axlewatch.jobs.training import retrain, train_and_register, train_on_days
+from axlewatch.jobs.training import retrain, retrain_with_gate, train_and_register, train_on_days
+from axlewatch.jobs.warehouse import load_daily_table
 from axlewatch.models.evaluation import cross_validate
 from axlewatch.models.forest import IsolationForest, IsolationForestModel
 from axlewatch.models.logistic import fit_logistic
 from axlewatch.models.per_vehicle import VehicleModels, fit_per_vehicle, score_per_vehicle
 from axlewatch.models.registry import RUN_METRICS
 from axlewatch.operators.codec import decode
-from axlewatch.operators.daily import daily_means
 from axlewatch.plans.workspace import Workspace, empty_without_model
 from axlewatch.schemas import DAILY, MEASURES, MESSAGE_KEY, READING, SNAPSHOT, fields_of, record
-from axlewatch.sources.lake import RawLake
-from axlewatch.sources.tables import feature_snapshot
+from axlewatch.sources.tables import FeatureSnapshot
 from axlewatch.streaming.live import archive_readings
 
 _SCORED = {"isolation_score": "double", "threshold": "double"}
@@ -28,6 +27,13 @@ _REFRESH = record(
     threshold="double",
     flagged_rows="long",
 )
+_GATE = record(
+    role="string",
+    model_version="long",
+    **fields_of(RUN_METRICS, "training_rows", "threshold", "positives"),
+    **fields_of(RUN_METRICS, "true_positives", "false_positives", "f1"),
+    serving="boolean",
+)
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +72,7 @@ def retrain_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     score and flag.
     """
     work = Workspace(spark, data_dir)
-    registry, snapshot = work.new_registry(), feature_snapshot(spark, work.path("snapshot"))
+    registry, snapshot = work.new_registry(), FeatureSnapshot(spark, work.path("snapshot"))
     model = registry.load(retrain(work.features, snapshot, registry))
     return _with_verdicts(snapshot.read(), model).withColumnRenamed("anomaly", "flagged")
 
@@ -80,7 +86,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir)
     daily, registry = work.new_table("daily", DAILY), work.new_registry()
-    snapshot = feature_snapshot(spark, work.path("snapshot"))
+    snapshot = FeatureSnapshot(spark, work.path("snapshot"))
     version = refresh(
         work.lake,
         daily,
@@ -91,16 +97,22 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         retry_delay_seconds=0,
     )
     daily_rows, readings = daily.read().agg(F.count("*"), F.sum("readings_count")).first()
-    model = registry.load(version)
-    return model.transform(snapshot.read()).agg(
-        F.lit(version).alias("model_version"),
-        F.lit(daily_rows).alias("daily_rows"),
-        F.lit(readings or 0).alias("readings"),
-        F.count("*").alias("snapshot_rows"),
-        F.count("anomaly").alias("training_rows"),
-        F.lit(model.getThreshold()).alias("threshold"),
-        F.count_if("anomaly").alias("flagged_rows"),
-    )
+    sizes = {"daily_rows": daily_rows, "readings": readings or 0}
+    sizes["snapshot_rows"] = snapshot.read().count()
+    return registry.runs().withColumns({name: F.lit(size) for name, size in sizes.items()})
+
+
+@empty_without_model(_GATE)
+def retrain_promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the delivered CSV files, and let the new model serve only if it is better.
+
+    The `incumbent` and the `candidate` each have a row with their counts and F1 on the labelled
+    features, which the candidate never saw. `serving` marks the one that scoring jobs load next.
+    """
+    work = Workspace(spark, data_dir)
+    delivered = FeatureSnapshot(spark, work.path("delivered"))
+    delivered.write_lines(work.csv_lines.read())
+    return retrain_with_gate(delivered, work.features, work.models.copy_to(work.new_registry()))
 
 
 @empty_without_model(record(**fields_of(DAILY), **_SCORED, anomaly="boolean"))
@@ -111,13 +123,10 @@ def messages_to_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     that is not finite has no score.
     """
     work = Workspace(spark, data_dir)
-    archive = RawLake(spark, work.path("lake"))
-    work.replay_sensors(lambda consumer: archive_readings(consumer, archive))
-
-    # The new archive reads an empty id back as null, so the older readings must agree.
-    history = work.lake.read().withColumn("vehicle_id", F.nullif("vehicle_id", F.lit("")))
+    lake = work.imported_lake()
+    work.replay_sensors(lambda consumer: archive_readings(consumer, lake))
     daily, registry = work.new_table("daily", DAILY), work.new_registry()
-    daily.replace(daily_means(history.unionByName(archive.read())))
+    load_daily_table(lake, daily)
     return _with_verdicts(daily.read(), registry.load(train_on_days(daily, registry)))
 
 

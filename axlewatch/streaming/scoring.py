@@ -1,17 +1,21 @@
 """Streams that apply stored forests to readings, windows and prediction requests."""
 
+from collections.abc import Callable
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from axlewatch.functions.measures import is_usable
 from axlewatch.models.forest import IsolationForestModel, score_by_model
-from axlewatch.models.registry import ModelRegistry
+from axlewatch.models.registry import ModelRegistry, Models
 from axlewatch.operators.codec import decode_measures, with_event_time
-from axlewatch.operators.relational import lookup
+from axlewatch.operators.relational import lookup, one_by_one
 from axlewatch.operators.validation import valid_requests
 from axlewatch.operators.windows import window_means, with_bounds
 from axlewatch.schemas import MEANS, MESSAGE, MESSAGE_KEY, SCORED_WINDOW, fields_of, record
+from axlewatch.sources.segments import SegmentedTable
 from axlewatch.sources.tables import Delivery, FileTable
 from axlewatch.streaming.control import Consumer, per_batch, start_query
 from axlewatch.streaming.live import watermarked
@@ -23,6 +27,7 @@ READING_VERDICT = record(
     isolation_score="double",
     anomaly="boolean",
 )
+VERSIONED_VERDICT = record(**fields_of(READING_VERDICT), model_version="long")
 WINDOW_VERDICT = record(
     **fields_of(SCORED_WINDOW, "vehicle_id", "window_start", "window_end", *MEANS),
     isolation_score="double",
@@ -42,6 +47,26 @@ def score_readings(
     return consumer.start(output.stream_writer(model.transform(readings)))
 
 
+def score_with_promoted(
+    consumer: Consumer, registry: ModelRegistry, output: SegmentedTable
+) -> StreamingQuery:
+    """Append a `VERSIONED_VERDICT` per message, from the model that serves when it is read."""
+    readings = with_event_time(decode_measures(consumer.messages())).drop("payload")
+    return consumer.start(per_batch(readings, _follow_promotions(registry, output)))
+
+
+def serve_with_promoted(
+    requests: DataFrame,
+    registry: ModelRegistry,
+    output: SegmentedTable,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append a `REQUEST_VERDICT` per valid request, from the model that serves when it is read."""
+    writer = per_batch(valid_requests(requests), _follow_promotions(registry, output))
+    return start_query(requests.sparkSession, writer, checkpoint, every)
+
+
 def score_window_means(
     consumer: Consumer, model: IsolationForestModel, output: FileTable
 ) -> StreamingQuery:
@@ -62,30 +87,54 @@ def serve_requests(
     """Append a `REQUEST_VERDICT` per valid request, from the version in force when it came.
 
     The registry is consulted for every micro-batch, so new versions take over without a restart.
-    Only the versions that a batch needs are loaded and sent to its tasks.
+    Only the versions that a batch can need are loaded, a group at a time if they are many.
     """
-    models: dict[int, IsolationForestModel] = {}
+    groups_of, load_group = lru_cache(1)(registry.groups), lru_cache(1)(registry.load_all)
+    version = F.col("model_version")
+
+    def judged(assigned: DataFrame, models: Models) -> DataFrame:
+        cut = lookup({no: model.getThreshold() for no, model in models.items()}, "model_version")
+        scored = assigned.withColumn("isolation_score", score_by_model(models, version))
+        return scored.withColumn("anomaly", F.col("isolation_score") > cut)
 
     def answer(batch: DataFrame, delivery: Delivery) -> None:
-        nonlocal models
-        assigned = batch.withColumn("model_version", _version_in_force(registry))
-        needed = {row[0] for row in assigned.select("model_version").dropna().distinct().collect()}
-        if needed != models.keys():
-            models = registry.load_all(needed)
-        thresholds = {version: model.getThreshold() for version, model in models.items()}
-        verdicts = (
-            valid_requests(assigned)
-            .withColumn("isolation_score", score_by_model(models, F.col("model_version")))
-            .withColumn("anomaly", F.col("isolation_score") > lookup(thresholds, "model_version"))
-        )
+        timeline = _timeline(registry, batch)
+        newest_first = [F.when(_received() >= timeline[no], no) for no in reversed(timeline)]
+        in_force = F.coalesce(*newest_first, F.lit(None)).cast("long")
+        assigned = valid_requests(batch).withColumn("model_version", in_force)
+        *older, newest = groups_of(tuple(timeline)) or [[]]
+        is_recent = version.isNull() | version.isin(newest)
+        verdicts = judged(assigned.where(is_recent), load_group(tuple(newest)))
+        if older:
+            parts = (judged(assigned.where(version.isin(g)), registry.load_all(g)) for g in older)
+            verdicts = verdicts.union(one_by_one(parts))
         output.write_batch(verdicts, delivery)
 
     return start_query(requests.sparkSession, per_batch(requests, answer), checkpoint, every)
 
 
-def _version_in_force(registry: ModelRegistry) -> Column:
-    """The highest version registered at or before `received_at`."""
-    timeline = registry.versions().select("model_version", F.unix_micros("registered_at")).collect()
-    received = F.unix_micros("received_at")
-    newest_first = [F.when(received >= since, no) for no, since in sorted(timeline, reverse=True)]
-    return F.coalesce(*newest_first, F.lit(None)).cast("long")
+def _received() -> Column:
+    return F.unix_micros("received_at")
+
+
+def _timeline(registry: ModelRegistry, requests: DataFrame) -> dict[int, int]:
+    """The ascending versions that can be in force for these requests, each with its start."""
+    first, last = requests.agg(F.min(_received()), F.max(_received())).first()
+    since = F.greatest(F.unix_micros("registered_at"), F.lit(first)).alias("since")
+    starts = registry.versions().groupBy(since).agg(F.max("model_version").alias("version"))
+    begun = starts.where(F.col("since") <= F.lit(last))
+    return dict(sorted(begun.select("version", "since").collect()))
+
+
+def _follow_promotions(
+    registry: ModelRegistry, output: SegmentedTable
+) -> Callable[[DataFrame, Delivery], None]:
+    """Asks the registry before every micro-batch. A replayed one keeps its first verdicts."""
+    load = lru_cache(1)(registry.load)
+
+    def judge(batch: DataFrame, delivery: Delivery) -> None:
+        version = registry.serving_version()
+        verdicts = load(version).transform(batch).withColumn("model_version", F.lit(version))
+        output.write_batch(verdicts, delivery)
+
+    return judge

@@ -1,11 +1,14 @@
 import pytest
 
 from axlewatch.jobs import serving
-from axlewatch.jobs.training import promote_best
+from axlewatch.jobs.training import promote_best, retrain_with_gate
+from axlewatch.models import forest
 from axlewatch.models.registry import ModelRegistry
+from axlewatch.plans.catalog import named_queries
+from axlewatch.plans.expected import expected_sql
 from axlewatch.sources.dataset import FleetData
-from axlewatch.sources.tables import FileTable
-from tests.support import requests_frame, tuples
+from axlewatch.sources.tables import FeatureSnapshot, FileTable
+from tests.support import assert_same_rows, records, requests_frame, run_sql, tuples
 
 BODIES = [{"temperature": 110, "vibration": 4.2, "rpm": 5800}, {"temperature": 110}]
 
@@ -76,6 +79,59 @@ def test_the_newest_of_the_best_versions_is_promoted(spark, awkward_dir, registr
     assert registry.promoted_version() == 2
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "select_best_model",
+        "model_save_load",
+        "forest_threshold",
+        "model_ranking_quality",
+        "model_version_agreement",
+        "stream_model_rollover",
+    ],
+)
+def test_a_registry_too_large_to_ship_is_worked_through(
+    spark, awkward_dir, models, monkeypatch, name
+):
+    monkeypatch.setattr(forest, "MAX_SHIPPED_NODES", max(model.node_count for model in models))
+    with pytest.raises(ValueError, match="tree nodes exceed"):
+        ModelRegistry(spark, awkward_dir).load_all()
+    expected = run_sql(awkward_dir, expected_sql(name))
+    assert_same_rows(named_queries()[name](spark, awkward_dir), expected)
+
+
+def test_a_rollback_returns_to_the_promotion_before(registry, models):
+    registry.register_all(dict(enumerate(models, 1)))
+    registry.promote(2)
+    with pytest.raises(LookupError):
+        registry.roll_back()
+    registry.promote(2)
+    assert registry.roll_back() == 2
+    registry.promote(1)
+    assert (registry.roll_back(), registry.serving_version()) == (2, 2)
+
+
+def test_a_candidate_serves_only_once_it_has_won_and_never_on_a_tie(
+    spark, folder, data_dir, registry, models, monkeypatch
+):
+    fleet, delivered = FleetData(spark, data_dir), FeatureSnapshot(spark, f"{folder}/delivered")
+    delivered.write_lines(fleet.csv_lines.read())
+    registry.register(models[0].setThreshold(1.0))
+    record_run, served_meanwhile = registry.record_run, []
+
+    def note_serving_version(*run):
+        served_meanwhile.append(registry.serving_version())
+        record_run(*run)
+
+    monkeypatch.setattr(registry, "record_run", note_serving_version)
+    won = records(retrain_with_gate(delivered, fleet.features, registry), "role")
+    tied = records(retrain_with_gate(delivered, fleet.features, registry), "role")
+    assert [(row["model_version"], row["serving"]) for row in won] == [(2, True), (1, False)]
+    assert [(row["model_version"], row["serving"]) for row in tied] == [(3, False), (2, True)]
+    assert (served_meanwhile, registry.serving_version()) == ([1, 2], 2)
+    assert tuples(registry.runs(), "model_version", "f1") == [(2, won[0]["f1"]), (3, won[0]["f1"])]
+
+
 def test_requests_are_split_into_typed_values_and_faults(spark, folder):
     accepted = FileTable(spark, f"{folder}/accepted", serving.ACCEPTED_REQUEST)
     rejected = FileTable(spark, f"{folder}/rejected", serving.REJECTED_REQUEST)

@@ -12,12 +12,12 @@ from axlewatch.models.registry import ModelRegistry
 from axlewatch.operators.codec import decode, timed
 from axlewatch.operators.daily import daily_means
 from axlewatch.operators.windows import scored_windows
-from axlewatch.plans import shipments, streams, training
+from axlewatch.plans import scoring, shipments, streams, training
 from axlewatch.plans.expected import expected_sql
 from axlewatch.runtime import local_frame
 from axlewatch.schemas import DAILY, DAILY_MEANS, MEANS, MEASURES, READING, SNAPSHOT, record
 from axlewatch.sources.dataset import FleetData
-from axlewatch.sources.tables import FileTable, feature_snapshot
+from axlewatch.sources.tables import FeatureSnapshot, FileTable
 from tests import textbook_forest
 from tests.support import assert_same_rows, matrix, records, run_sql, tuples
 
@@ -28,11 +28,11 @@ class Flaky:
     def __init__(self, table, failures: int):
         self.table, self.failures = table, failures
 
-    def read(self):
+    def __getattr__(self, way_to_read: str):
         self.failures -= 1
         if self.failures >= 0:
             raise OSError("the table is unavailable")
-        return self.table.read()
+        return getattr(self.table, way_to_read)
 
 
 @pytest.fixture(scope="module")
@@ -114,6 +114,39 @@ def test_retraining_scores_the_unchanged_snapshot(spark, data_dir, fleet):
     assert_judged_like_a_textbook_forest(verdicts, MEASURES, "flagged")
 
 
+def test_the_gate_sets_a_forest_of_the_data_lines_against_the_current(spark, data_dir, examples):
+    candidate, incumbent = records(training.retrain_promotion_gate(spark, data_dir), "role")
+    usable = f"FROM ({expected_sql('snapshot_load')}) WHERE {expected_sql('shared/usable')}"
+    lines = run_sql(data_dir, usable).select(MEASURES).to_pandas().to_numpy(float)
+    current = run_sql(data_dir, f"{expected_sql('select_best_model')} ORDER BY 1").to_pylist()[-1]
+    assert [incumbent[name] for name in ("model_version", "f1", "training_rows")] == [
+        current["model_version"],
+        pytest.approx(current["f1"]),
+        None,
+    ]
+    _, points, labels = examples
+    cut = np.quantile(textbook_forest.fit_and_score(lines), 0.95)
+    flagged = textbook_forest.fit_and_score(lines, points) > cut
+    assert candidate["model_version"] == incumbent["model_version"] + 1
+    assert (candidate["training_rows"], candidate["positives"]) == (len(lines), np.sum(labels == 1))
+    assert candidate["threshold"] == pytest.approx(cut, abs=0.03)
+    assert candidate["f1"] == pytest.approx(f1_of(flagged, labels), abs=0.1)
+    assert candidate["serving"] == (candidate["f1"] > incumbent["f1"]) != incumbent["serving"]
+
+
+@pytest.mark.parametrize("data", ["data_dir", "awkward_dir", "empty_dir"])
+def test_estimated_cuts_flag_about_their_share_of_the_lake(spark, request, data):
+    folder = request.getfixturevalue(data)
+    verdicts = ModelRegistry(spark, folder).load().transform(FleetData(spark, folder).lake.read())
+    scores = matrix(verdicts.where(is_usable()), "isolation_score")[:, 0]
+    cuts = tuples(scoring.forest_threshold_approx(spark, folder))
+    assert [cut[:2] for cut in cuts] == [(percent, len(scores)) for percent in (1, 5, 10)]
+    for percent, rows, cut in cuts:
+        rank, slack = rows * (1 - percent / 100), rows / 10_000 + 1
+        assert (cut is None) == (rows == 0)
+        assert not rows or (scores < cut).sum() - slack <= rank <= (scores <= cut).sum() + slack
+
+
 def test_messages_end_as_verdicts_on_the_days_of_lake_and_topic(spark, data_dir, fleet):
     verdicts = training.messages_to_verdicts(spark, data_dir)
     arrivals = decode(fleet.sensor_topic.read(), READING).select(READING.names)
@@ -150,7 +183,7 @@ def test_the_nightly_refresh_stores_the_next_version(spark, data_dir, fleet, exa
 def test_a_stage_is_retried_once_and_a_failed_rebuild_skips_retraining(spark, folder, awkward_dir):
     small, registry = FleetData(spark, awkward_dir), ModelRegistry.named(spark, folder)
     daily = FileTable(spark, f"{folder}/daily", DAILY)
-    snapshot = feature_snapshot(spark, f"{folder}/snapshot")
+    snapshot = FeatureSnapshot(spark, f"{folder}/snapshot")
 
     def run(failures: int) -> int:
         lake, features = Flaky(small.lake, failures), Flaky(small.features, failures)
@@ -170,6 +203,7 @@ def test_a_stage_is_retried_once_and_a_failed_rebuild_skips_retraining(spark, fo
         training.train_evaluate_register,
         training.retrain_from_snapshot,
         training.nightly_refresh,
+        training.retrain_promotion_gate,
         training.messages_to_verdicts,
         training.forest_cross_validation,
         training.per_vehicle_forests,
