@@ -1,21 +1,23 @@
 """Commands that run a batch job to its end."""
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from axlewatch.cli.choices import WIRE_FORMATS
 from axlewatch.jobs import serving, training, warehouse
-from axlewatch.jobs.lake import compact_lake
+from axlewatch.jobs.lake import compact_lake, retain
 from axlewatch.jobs.nightly import RETRY_DELAY_SECONDS, refresh
 from axlewatch.models.forest import CONTAMINATION, SEED, IsolationForest
 from axlewatch.models.per_vehicle import VehicleModels, fit_per_vehicle
 from axlewatch.models.registry import ModelRegistry
 from axlewatch.models.shipments import ShipmentForecaster
 from axlewatch.operators.codec import decode_measures, encode, timed
-from axlewatch.schemas import SNAPSHOT
 from axlewatch.sources.documents import DocumentStore
 from axlewatch.sources.lake import RawLake
 from axlewatch.sources.locations import open_table
-from axlewatch.sources.tables import Table
+from axlewatch.sources.segments import retired_folders
+from axlewatch.sources.tables import FeatureSnapshot, Table
 from axlewatch.sources.topics import Topic
 from axlewatch.streaming.monitor import ProgressLog, consumer_lag
 
@@ -36,25 +38,41 @@ def load_daily(lake: RawLake, daily: Table) -> None:
     warehouse.load_daily_table(lake, daily)
 
 
-def load_alerts(documents: DocumentStore, alerts: Table, load_no: int) -> None:
+def load_alerts(
+    documents: DocumentStore, alerts: Table, load_no: int, since: date | None = None
+) -> None:
     """Copy the alerts that the warehouse lacks from the document store."""
-    warehouse.load_alerts(documents.read(), alerts, load_no)
+    warehouse.load_alerts(documents.read(since), alerts, load_no)
 
 
-def repair(topic: Topic, documents: DocumentStore) -> None:
+def repair(topic: Topic, documents: DocumentStore, since: date | None = None) -> None:
     """Correct the stored windows that lost late readings."""
-    repairs = warehouse.repair_windows(timed(decode_measures(topic.read())), documents)
+    repairs = warehouse.repair_windows(timed(decode_measures(topic.read())), documents, since=since)
     print(f"repaired {repairs.count()} windows")
 
 
-def compact(lake: RawLake, output: str) -> None:
-    """Rewrite the lake into few large files by date, replacing an earlier rewrite."""
-    compact_lake(lake, output)
+def compact(lake: RawLake, output: str | None = None, since: date | None = None) -> None:
+    """Merge the lake's small segments or, with --output, copy it into large files by date."""
+    if output:
+        compact_lake(lake, output, since=since)
+    else:
+        lake.compact()
+
+
+def expire(lake: RawLake, daily: Table, before: date) -> None:
+    """Take old readings out of the lake, and load the daily table, which keeps their days."""
+    retain(lake, daily, before)
 
 
-def append_features(snapshot: Table, features: Table) -> None:
-    """Append the rows of a CSV snapshot to the feature table, creating it if absent."""
-    warehouse.append_features(features, snapshot.read(), SNAPSHOT.names)
+def retired(spark: SparkSession, table: str) -> None:
+    """List the folders that are no longer part of a lake, document store or keyed table."""
+    for folder in retired_folders(spark, table):
+        print(folder)
+
+
+def append_features(snapshot: FeatureSnapshot, features: Table, any_number: bool = False) -> None:
+    """Append the data lines of CSV files to the feature table, creating it if absent."""
+    warehouse.append_delivered_features(features, snapshot.read_lines(), any_number)
 
 
 def train(
@@ -96,6 +114,18 @@ def retrain(
     _announce(training.retrain(features, snapshot, registry, forest))
 
 
+def challenge(
+    snapshot: FeatureSnapshot,
+    features: Table,
+    registry: ModelRegistry,
+    contamination: float = CONTAMINATION,
+    seed: int = SEED,
+) -> None:
+    """Fit a forest on delivered CSV files, and promote it if it beats the serving one."""
+    forest = IsolationForest(contamination=contamination, seed=seed)
+    training.retrain_with_gate(snapshot, features, registry, forest).show()
+
+
 def nightly(
     lake: RawLake,
     daily: Table,
@@ -117,11 +147,16 @@ def promote(features: Table, registry: ModelRegistry) -> None:
     training.promote_best(features, registry).orderBy("model_rank").show()
 
 
+def roll_back(registry: ModelRegistry) -> None:
+    """Undo the last promotion by repeating the one before it."""
+    print(f"version {registry.roll_back()} serves again")
+
+
 def score(
     requests: Table, answers: Table, registry: ModelRegistry, version: int | None = None
 ) -> None:
-    """Answer a table of prediction requests."""
-    answers.append(serving.answer_requests(requests.read(), registry, version))
+    """Answer the prediction requests of a table that have no answer yet."""
+    serving.answer_new_requests(requests.read(), answers, registry, version)
 
 
 def _announce(version: int) -> None:
@@ -135,13 +170,17 @@ COMMANDS = (
     load_alerts,
     repair,
     compact,
+    expire,
+    retired,
     append_features,
     train,
     train_windows,
     train_vehicles,
     train_shipments,
     retrain,
+    challenge,
     nightly,
     promote,
+    roll_back,
     score,
 )

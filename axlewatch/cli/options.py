@@ -1,6 +1,7 @@
 """The options that commands share. A name means the same in every command."""
 
 import argparse
+from datetime import date
 from functools import partial
 from inspect import Parameter
 
@@ -12,7 +13,7 @@ from axlewatch.models.registry import ModelRegistry
 from axlewatch.schemas import ALERT, DAILY, FEATURES, REQUEST, SHIPMENT
 from axlewatch.sources.lake import RawLake
 from axlewatch.sources.locations import open_documents, open_table, open_topic
-from axlewatch.sources.tables import FileTable, feature_snapshot
+from axlewatch.sources.tables import FeatureSnapshot, FileTable
 from axlewatch.sources.topics import EARLIEST, LATEST
 from axlewatch.streaming.monitor import ProgressLog
 
@@ -31,7 +32,7 @@ _ADDRESSES = {
     "answers": (partial(open_table, schema=ANSWER), f"the table to append answers to: {_TABLE}"),
     "shipments": (partial(open_table, schema=SHIPMENT), f"the shipment history: {_TABLE}"),
     "inbox": (partial(FileTable, schema=REQUEST), "folder in which files of requests arrive"),
-    "snapshot": (feature_snapshot, "folder of a CSV feature snapshot"),
+    "snapshot": (FeatureSnapshot, "folder of a CSV feature snapshot"),
     "registry": (ModelRegistry, "the model's folder in the registry: <root>/<name>"),
     "progress": (ProgressLog, "folder of the streams' progress log"),
 }
@@ -47,6 +48,11 @@ _SETTINGS = {
     "archive_every": {"help": "trigger interval of the archive"},
     "score_every": {"help": "trigger interval of the scoring"},
     "once": {"action": "store_true", "help": "take what has arrived, then stop"},
+    "follow": {"action": "store_true", "help": "switch to each newly promoted model while running"},
+    "any_number": {"action": "store_true", "help": "also take NaN, infinities and exponents"},
+    "since": {"type": date.fromisoformat, "help": "first date to work on, as YYYY-MM-DD"},
+    "before": {"type": date.fromisoformat, "help": "first date to keep, as YYYY-MM-DD"},
+    "table": {"help": "folder of the table"},
     "watcher": {"choices": list(WATCHERS), "help": "the table to keep"},
     "subject": {"choices": list(JUDGES), "help": "what the forest judges"},
     "kind": {"choices": list(WIRE_FORMATS), "help": "wire format"},

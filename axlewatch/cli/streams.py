@@ -1,5 +1,7 @@
 """Commands that run a stream until it is stopped or, with --once, until it has caught up."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,6 +10,7 @@ from axlewatch.models.registry import ModelRegistry
 from axlewatch.models.shipments import ShipmentForecaster
 from axlewatch.sources.documents import DocumentStore
 from axlewatch.sources.lake import RawLake
+from axlewatch.sources.segments import SegmentedTable
 from axlewatch.sources.tables import FileTable
 from axlewatch.sources.topics import LATEST, Topic
 from axlewatch.streaming import scoring, shipments
@@ -59,6 +62,7 @@ def judge(
     output: str,
     checkpoint: str,
     version: int | None = None,
+    follow: bool = False,
     starting: str = LATEST,
     every: str = SCORE_EVERY,
     once: bool = False,
@@ -67,7 +71,13 @@ def judge(
     """Apply a stored forest to the sensor topic's readings, windows or vibration alerts."""
     start, schema = JUDGES[subject]
     consumer = Consumer(topic, checkpoint, starting, None if once else every)
-    query = start(consumer, registry.serving_model(version), FileTable(spark, output, schema))
+    if not follow:
+        query = start(consumer, registry.serving_model(version), FileTable(spark, output, schema))
+    elif subject == "readings" and version is None:
+        verdicts = SegmentedTable(spark, output, scoring.VERSIONED_VERDICT)
+        query = scoring.score_with_promoted(consumer, registry, verdicts)
+    else:
+        raise ValueError("--follow goes with --subject readings and without --version")
     _await({f"judge-{subject}": query}, progress)
 
 
@@ -95,11 +105,17 @@ def serve(
     checkpoint: str,
     every: str = SCORE_EVERY,
     once: bool = False,
+    follow: bool = False,
 ) -> None:
-    """Answer prediction requests as they arrive, each with the version in force when it came."""
-    verdicts = FileTable(inbox.spark, output, scoring.REQUEST_VERDICT)
-    trigger = None if once else every
-    await_all(scoring.serve_requests(inbox.read_stream(), registry, verdicts, checkpoint, trigger))
+    """Answer prediction requests as they arrive.
+
+    Each gets the highest version that was registered when it came or, with --follow, the promoted
+    one, as in `score`.
+    """
+    start = scoring.serve_with_promoted if follow else scoring.serve_requests
+    table = SegmentedTable if follow else FileTable
+    verdicts = table(inbox.spark, output, scoring.REQUEST_VERDICT)
+    await_all(start(inbox.read_stream(), registry, verdicts, checkpoint, None if once else every))
 
 
 def feed(
@@ -117,7 +133,8 @@ def feed(
 
 
 def _await(queries: dict[str, StreamingQuery], progress: ProgressLog | None) -> None:
-    await_all(*queries.values(), heartbeat=progress and (lambda: progress.record(queries)))
+    with progress.following(queries) if progress else nullcontext():
+        await_all(*queries.values(), heartbeat=progress and (lambda: progress.record(queries)))
 
 
 COMMANDS = (live, watch, judge, forecast, serve, feed)

@@ -1,22 +1,24 @@
 """Backfills, reports and maintenance over the whole raw lake."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import MINUTE
 from axlewatch.jobs.lake import compact_lake, describe_partitions, vehicle_history
+from axlewatch.models.alert_forecast import forecast_alerts
 from axlewatch.models.modes import cluster_modes
-from axlewatch.operators import daily, fleet, rolling, spans, wear
+from axlewatch.operators import daily, fleet, mileage, rolling, spans, wear
 from axlewatch.operators.codec import timed
 from axlewatch.operators.windows import Rule, peak_load_rule, scored_windows, vibration_windows
 from axlewatch.plans.workspace import Workspace, utc
-from axlewatch.sources.lake import RawLake
 
 # The id that units leave the factory with, and the fortnight that is extracted by default.
 FACTORY_ID = "unit-000000"
 INCIDENT_PERIOD = (utc("2025-02-03 00:00"), utc("2025-02-17 00:00"))
+# The first and last day on which forecasts are tested by default.
+FORECAST_DAYS = (date(2025, 2, 19), date(2025, 2, 28))
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +72,8 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sensor_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each vehicle's vibration sensor was stuck on one value and could raise no true alert.
 
-    An episode is a run of overlapping or touching windows without any change. `stuck_at` is the
-    value, the highest if there were several.
+    An episode is a run of overlapping or touching windows that all hold nothing but the value
+    `stuck_at`.
     """
     return spans.stuck_episodes(timed(_readings(spark, data_dir)))
 
@@ -112,6 +114,26 @@ def vehicle_wear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return wear.wear_trend(wear.daily_vibration(_readings(spark, data_dir)))
 
 
+def vehicle_alert_forecast(
+    spark: SparkSession, data_dir: str, days: tuple[date, date] = FORECAST_DAYS
+) -> DataFrame:
+    """Each vehicle's forecast chance of a vibration alert per day, beside whether one came.
+
+    The model is fitted before the first of the `days`, and each forecast uses only earlier
+    readings, so the rows are a fair test of how well workshop visits could be planned a day ahead.
+    """
+    return forecast_alerts(timed(_readings(spark, data_dir)), *days)
+
+
+def vehicle_daily_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's distance and running time per UTC day, for servicing by use.
+
+    Positions at most a minute apart make a leg. One faster than 200 km/h is counted among the
+    `jumps` and otherwise left out.
+    """
+    return mileage.daily_mileage(timed(_readings(spark, data_dir)))
+
+
 def vehicle_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's operating envelope: estimated percentiles of every measure.
 
@@ -187,7 +209,4 @@ def vehicle_history_extract(
     Meant for an incident review, so values are raw and repeats stay. The period includes its start
     and not its end.
     """
-    work = Workspace(spark, data_dir)
-    by_vehicle = RawLake(spark, work.path("lake"))
-    by_vehicle.append(work.lake.read())
-    return vehicle_history(by_vehicle, vehicle_id, *period)
+    return vehicle_history(Workspace(spark, data_dir).imported_lake(), vehicle_id, *period)

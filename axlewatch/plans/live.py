@@ -1,28 +1,32 @@
 """The captured sensor topic, replayed through the live job and its recovery paths."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions.measures import coordinates, location_size
-from axlewatch.jobs.warehouse import repair_windows
+from axlewatch.jobs.lake import retain
+from axlewatch.jobs.warehouse import load_daily_table, repair_windows
 from axlewatch.operators.codec import decode_measures, timed
+from axlewatch.operators.daily import DAY_KEY, with_reading_date
 from axlewatch.plans.workspace import Workspace, utc
 from axlewatch.runtime import materialize
-from axlewatch.schemas import MEASURES
+from axlewatch.schemas import DAILY, MEASURES
 from axlewatch.sources.documents import JsonDocuments
 from axlewatch.sources.lake import RawLake
 from axlewatch.sources.topics import EARLIEST, FileTopic, Topic
 from axlewatch.streaming import ingest, monitor
 from axlewatch.streaming.control import Consumer, await_all
 from axlewatch.streaming.live import LiveJob, archive_readings, score_windows, start_live_job
-from axlewatch.streaming.replay import CrashDrill, await_caught_up, split_at
+from axlewatch.streaming.replay import CrashDrill, split_at
 
 # Arrival times at which replays stop and resume by default. Any others will do as well.
 MIDNIGHT = utc("2025-03-01 00:00")
 QUARTER_HOURS = (utc("2025-02-28 23:45"), MIDNIGHT, utc("2025-03-01 00:15"))
+# Readings dated before this are expired by default.
+KEPT_FROM = date(2025, 2, 15)
 
 
 def stream_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +53,34 @@ def stream_lake_archive(spark: SparkSession, data_dir: str, stop: datetime = MID
     return lake.read().select("vehicle_id", time_text, *MEASURES, *coordinates(), location_size())
 
 
+def lake_retention(
+    spark: SparkSession, data_dir: str, stop: datetime = MIDNIGHT, kept_from: date = KEPT_FROM
+) -> DataFrame:
+    """The daily table after old readings were expired from a lake that a stream writes to.
+
+    The lake starts with the imported history, and the expiry runs while the stream is stopped. The
+    table still covers all readings ever archived; `lake_readings` counts those that remain.
+    """
+    work = Workspace(spark, data_dir)
+    lake, daily = work.imported_lake(), work.new_table("daily", DAILY)
+    topic = FileTopic(spark, work.path("topic"))
+
+    def archive(arrivals: DataFrame) -> None:
+        topic.append(arrivals)
+        await_all(archive_readings(Consumer(topic, work.path("checkpoint"), EARLIEST), lake))
+
+    before, after = split_at(work.sensor_topic.read(), [stop])
+    archive(before)
+    retain(lake, daily, kept_from)
+    archive(after)
+    load_daily_table(lake, daily)
+
+    day = F.struct(*DAY_KEY).alias("day")
+    remaining = with_reading_date(lake.read()).groupBy(day).agg(F.count("*").alias("lake_readings"))
+    days = daily.read().select("*", day).join(remaining, "day", "left")
+    return days.drop("day").fillna({"lake_readings": 0})
+
+
 def stream_restart_late_data(
     spark: SparkSession, data_dir: str, stops: Sequence[datetime] = QUARTER_HOURS
 ) -> DataFrame:
@@ -147,14 +179,15 @@ def stream_live_triggers(
     backlog, arrivals = split_at(work.sensor_topic.read(), [start])
     topic.append(backlog)
     job = start_live_job(topic, _lake(work), _documents(work), work.path("checkpoint"), EARLIEST)
+    queries = job._asdict()
     try:
-        await_caught_up(job, topic.read().count())
-        topic.append(arrivals)
-        await_caught_up(job, topic.read().count())
+        with progress.following(queries):
+            progress.await_caught_up(queries, topic.read().count())
+            topic.append(arrivals)
+            progress.await_caught_up(queries, topic.read().count())
     finally:
         for query in job:
             query.stop()
-    progress.record(job._asdict())
     return (
         progress.batches()
         .groupBy("stream")

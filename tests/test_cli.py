@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.cli import main
 from axlewatch.cli.choices import JUDGES, WATCHERS
+from axlewatch.models.registry import ModelRegistry
 from axlewatch.sources.dataset import FleetData
 from tests.awkward_fleet import BUSY_VEHICLE
 from tests.support import tuples
@@ -34,6 +35,9 @@ def test_from_published_readings_to_the_warehouse(spark, folder, awkward_dir, ru
     run("load-daily --lake OUT/lake --daily OUT/daily")
     run("load-alerts --documents OUT/documents --alerts OUT/alerts --load-no 1")
     run("compact --lake OUT/lake --output OUT/by_date")
+    run("expire --lake OUT/lake --daily OUT/daily --before 2025-02-15")
+    run("compact --lake OUT/lake")
+    run("retired --table OUT/lake")
 
     sent = 2 * FleetData(spark, awkward_dir).lake.read().count()
     assert spark.read.parquet(f"{folder}/daily").agg(F.sum("readings_count")).first()[0] == sent
@@ -41,6 +45,7 @@ def test_from_published_readings_to_the_warehouse(spark, folder, awkward_dir, ru
     assert spark.read.parquet(f"{folder}/alerts").count() > 0
     printed = capsys.readouterr().out
     assert printed.count(f"|{sent} ") == 2 and "repaired 0 windows" in printed
+    assert printed.count(f"{folder}/lake/segment=") == 1
 
 
 def test_from_features_to_answers(spark, folder, awkward_dir, run, capsys):
@@ -53,11 +58,45 @@ def test_from_features_to_answers(spark, folder, awkward_dir, run, capsys):
     run("append-features --snapshot OUT/snapshot --features OUT/features")
     run("retrain --features OUT/features --snapshot OUT/snapshot --seed 1", registry)
     run("promote", features, registry)
-    run("score --requests IN/predict_requests.parquet --answers OUT/answers", registry)
+    run("challenge --snapshot OUT/snapshot", features, registry)
+    for _ in range(2):
+        run("score --requests IN/predict_requests.parquet --answers OUT/answers", registry)
 
     assert "registered version 3" in capsys.readouterr().out
     requests = FleetData(spark, awkward_dir).requests.read()
     assert spark.read.parquet(f"{folder}/answers").count() == requests.count()
+    assert spark.read.parquet(f"{folder}/models/detector/training_runs.parquet").count() == 4
+
+
+def test_exactly_the_data_lines_of_dirty_files_are_appended_in_order(spark, tmp_path, run):
+    # These files are made up for the test and dirty on purpose.
+    header = "temperature,vibration,rpm,is_anomaly"
+    lines = [header, "95.5,1.0,2140.0,1.0\r", "90,hot,2000,0", "a remark", header, "", "80,,7,0"]
+    (tmp_path / "delivered").mkdir()
+    (tmp_path / "delivered/a.csv").write_text("\n".join([*lines, "1.0E-5,Infinity,8,0"]))
+    (tmp_path / "delivered/b.csv").write_text("70,2,1,\n")
+    run("append-features --snapshot OUT/delivered --features OUT/strict")
+    run("append-features --snapshot OUT/delivered --features OUT/lenient --any-number")
+    assert tuples(spark.read.parquet(f"{tmp_path}/strict")) == [
+        (1, 95.5, 1.0, 2140, 1),
+        (2, 80.0, None, 7, 0),
+        (3, 70.0, 2.0, 1, None),
+    ]
+    assert tuples(spark.read.parquet(f"{tmp_path}/lenient"))[2] == (3, 1e-5, float("inf"), 8, 0)
+
+
+def test_following_streams_answer_with_the_promoted_version(spark, folder, awkward_dir, run):
+    registry = ModelRegistry(spark, awkward_dir).copy_to(ModelRegistry(spark, f"{folder}/models"))
+    registry.promote(5)
+    registry.promote(2)
+    run("roll-back --registry OUT/models")
+    for name, command in {
+        "served": "serve --inbox IN/predict_requests.parquet",
+        "judged": "judge --subject readings --topic IN/sensor_messages.parquet --starting earliest",
+    }.items():
+        places = f"--registry OUT/models --output OUT/{name} --checkpoint OUT/{name}-checkpoint"
+        run(command, places, "--follow --once")
+        assert set(tuples(spark.read.parquet(f"{folder}/{name}"), "model_version")) == {(5,)}
 
 
 @pytest.mark.parametrize("watcher", WATCHERS)
