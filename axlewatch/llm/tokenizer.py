@@ -2,9 +2,11 @@
 
 import json
 import os
+import string
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from axlewatch.llm.text import doc_id, utf8
 
 _BLOCK_BYTES = 12 << 20
 _PIECES_PER_CALL = 500
+_AT_SPACE, _AT_PUNCTUATION = 1, 2
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -41,7 +44,8 @@ class TextEncoder:
     def __init__(self, spark: SparkSession, file: str | Path, end_id: int):
         definition = Path(file).read_text(encoding="utf-8")
         self.end_id = end_id
-        self._shipped = spark.sparkContext.broadcast((definition, _token_bytes(definition)))
+        self._shipped = spark.sparkContext.broadcast(definition)
+        self._by_piece = PieceEncoder.for_vocabulary(definition)
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]
@@ -49,14 +53,11 @@ class TextEncoder:
         """Within a task: blocks of the rows, each with the ids of its `text` and their bounds."""
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        definition, token_bytes = self._shipped.value
+        encode = self._by_piece.encode if self._by_piece else _encode_whole
         tokenizer = None
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            tokenizer = tokenizer or Tokenizer.from_str(definition)
-            if token_bytes is None:
-                ids, bounds = _encode_whole(tokenizer, block["text"])
-            else:
-                ids, bounds = _encode_by_piece(tokenizer, token_bytes, block["text"])
+        for block in _gathered(batches):
+            tokenizer = tokenizer or Tokenizer.from_str(self._shipped.value)
+            ids, bounds = encode(tokenizer, block["text"])
             yield block, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def count_tokens(self, docs: DataFrame) -> DataFrame:
@@ -69,28 +70,90 @@ class TextEncoder:
         return docs.select(doc_id(), utf8()).mapInArrow(count, "doc_id long, n_tokens long")
 
 
-def _token_bytes(definition: str) -> np.ndarray | None:
-    """The bytes of text behind each id, if texts can be encoded word by word; else None.
+class PieceEncoder(NamedTuple):
+    """Encodes each distinct piece of many texts once, which gives their ids several times faster.
 
-    That holds for a plain byte-level BPE, which loses no byte and never merges across a space.
+    The split pattern of a byte-level BPE always ends a match where white space follows a visible
+    character, and where punctuation follows a letter. Texts can be cut there, and pieces joined
+    there, without changing an id. `token_bytes` has the length of each id's text. `after` and
+    `before` mark bytes; a cut lies between two that share a mark.
     """
-    spec = json.loads(definition)
-    model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
-    plain = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(spec.get(step) for step in ("normalizer", "truncation", "padding"))
-        and model.get("type") == "BPE"
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and model["vocab"].keys() >= set(ByteLevel.alphabet())
-        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added)
-    )
-    if not plain:
-        return None
-    sizes = {number: len(token) for token, number in model["vocab"].items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+
+    token_bytes: np.ndarray
+    after: bytes
+    before: bytes
+
+    @classmethod
+    def for_vocabulary(cls, definition: str) -> Self | None:
+        """None unless the vocabulary is a plain byte-level BPE, which loses and adds no byte."""
+        spec = json.loads(definition)
+        model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
+        marks = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+        if not (
+            splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not splitter["add_prefix_space"]
+            and not any(map(spec.get, ("normalizer", "truncation", "padding")))
+            and model.get("type") == "BPE"
+            and not any(map(model.get, marks))
+            and model["vocab"].keys() >= set(ByteLevel.alphabet())
+            and not any(one["lstrip"] or one["rstrip"] or one["single_word"] for one in added)
+        ):
+            return None
+        sizes = {number: len(token) for token, number in model["vocab"].items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+        token_bytes = np.array([sizes.get(n, 0) for n in range(max(sizes) + 1)], np.uint16)
+
+        after, before = np.zeros((2, 256), np.uint8)
+        after[0x21:0x7F] = before[list(string.whitespace.encode())] = _AT_SPACE
+        after[list(string.ascii_letters.encode())] |= _AT_PUNCTUATION
+        before[list(string.punctuation.encode())] = _AT_PUNCTUATION
+        # An added token is matched before the split pattern is, and must stay whole.
+        before[list("".join(token["content"] for token in added).encode())] = 0
+        return cls(token_bytes, after.tobytes(), before.tobytes())
+
+    def encode(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = flat_bytes(texts)
+        is_cut = self._cuts(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = pc.dictionary_encode(binary_array(data, cuts))
+        spelt = self._ids_of(tokenizer, pieces.dictionary).take(pieces.indices)
+        ids, piece_bounds = flat_values(spelt)
+        return ids, piece_bounds[np.searchsorted(cuts, bounds)]
+
+    def _ids_of(self, tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+        """The library is quicker on a run of joined pieces than on each of them alone."""
+        data, bounds = flat_bytes(pieces)
+        breaks = ~self._cuts(data)[bounds]
+        breaks[::_PIECES_PER_CALL] = True
+        runs = binary_array(data, bounds[breaks]).cast(pa.string()).to_pylist()
+        encoded = (tokenizer.encode_batch_fast([run], add_special_tokens=False) for run in runs)
+        ids = np.fromiter(chain.from_iterable(one.ids for (one,) in encoded), np.uint32)
+        return list_array(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds))
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        raw = data.tobytes()
+        after = np.frombuffer(raw.translate(self.after), np.uint8)
+        before = np.frombuffer(raw.translate(self.before), np.uint8)
+        shared = np.zeros(len(data) + 1, np.uint8)
+        shared[1:-1] = after[:-1] & before[1:]
+        # No character of two bytes is white space unless its first byte is C2.
+        shared[2:-1] |= ((data[:-2] > 0xC2) & (data[:-2] < 0xE0)) & before[2:]
+        return shared > 0
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of at least `_BLOCK_BYTES`, since a larger block repeats more of its pieces."""
+    held, size = [], 0
+    for block in text_blocks(batches, _BLOCK_BYTES // 8):
+        held.append(block)
+        size += block.nbytes
+        if size >= _BLOCK_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,30 +164,3 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
         for text in texts.cast(pa.string())
     ]
     return np.concatenate(encoded), bounds_of(list(map(len, encoded)))
-
-
-def _encode_by_piece(
-    tokenizer: Tokenizer, token_bytes: np.ndarray, texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """Encode each distinct piece once, which gives the same ids several times faster.
-
-    Texts are cut before every space that follows a visible ASCII character. The byte-level split
-    pattern always ends a match there, whatever comes after.
-    """
-    data, bounds = flat_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = pc.dictionary_encode(binary_array(data, cuts))
-
-    def ids_from(first: int) -> list[int]:
-        words = pieces.dictionary[first : first + _PIECES_PER_CALL].cast(pa.string()).to_pylist()
-        options = {"is_pretokenized": True, "add_special_tokens": False}
-        return tokenizer.encode_batch_fast([words], **options)[0].ids
-
-    calls = range(0, len(pieces.dictionary), _PIECES_PER_CALL)
-    ids = np.fromiter(chain.from_iterable(map(ids_from, calls)), np.uint32)
-    edges = np.searchsorted(bounds_of(token_bytes[ids]), flat_bytes(pieces.dictionary)[1])
-    spelt, piece_bounds = flat_values(list_array(ids, edges).take(pieces.indices))
-    return spelt, piece_bounds[np.searchsorted(cuts, bounds)]

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from axlewatch.llm import dac, tokenizer
 from axlewatch.llm.queries import VOCABULARY, stored_token_ids
 from axlewatch.llm.token_store import TokenStore
-from axlewatch.llm.tokenizer import TextEncoder, vocabulary_file
+from axlewatch.llm.tokenizer import PieceEncoder, TextEncoder, vocabulary_file
 from tests.llm.corpus import frame, numbered, prose, read_table
 from tests.support import records, tuples
 
@@ -50,14 +50,14 @@ def test_the_files_give_back_every_document_in_order(spark, any_corpus, library)
 
 
 def test_encoding_by_distinct_pieces_gives_the_ids_of_whole_texts(library):
-    token_bytes = tokenizer._token_bytes(library.to_str())
-    parts = [" ", " ", "\n", "\t", "a", "the", "'s", "'", "7", ".", "é", " ", "<|endoftext|>"]
+    by_piece = PieceEncoder.for_vocabulary(library.to_str())
+    parts = [*" \n\ta's7.,|é\xa0\u2003", " ", "the", "'s", "<|endoftext|>"]
     texts = st.lists(st.sampled_from(parts) | st.text(max_size=2)).map("".join)
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(texts, min_size=1, max_size=4))
     def check(batch):
-        ids, bounds = tokenizer._encode_by_piece(library, token_bytes, pa.array(batch, pa.binary()))
+        ids, bounds = by_piece.encode(library, pa.array(batch, pa.binary()))
         found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
         assert found == [ids_of(library, text)[:-1] for text in batch]
 
