@@ -3,8 +3,9 @@
 Equal fingerprints are merged first, so any number of copies is one node. The 64 bits are cut into
 blocks, of which two fingerprints within the radius differ in at most `radius`. For each choice of
 the remaining blocks, those that agree on them form a *cell*, and every link lies within some cell.
-Each cell is a BK-tree. A crowded cell is dealt into shards with a tree each, and those trees are
-broadcast to the cell's other shards. No link is lost and no candidate list is capped.
+Each cell is a BK-tree. A crowded cell is cut again in the same way, by the bits that it leaves
+open. What stays crowded is dealt into shards with a tree each, and those trees are broadcast to the
+cell's other shards. No link is lost and no candidate list is capped.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,7 @@ from axlewatch.llm.bk_tree import grow_trees, search_trees
 from axlewatch.llm.components import component_roots
 from axlewatch.llm.frames import attach, shuffle_partitions, with_membership
 from axlewatch.llm.text import ascii_lower, or_empty, shingle_hashes, words, wrapped
-from axlewatch.operators.relational import broadcast_if_small, with_computed
+from axlewatch.operators.relational import broadcast_if_small, lookup, with_computed
 from axlewatch.runtime import materialize
 
 SHINGLE_WORDS = 3
@@ -29,6 +30,7 @@ RADIUS = 3
 SHARD_NODES = 4096
 
 _USUAL_CELL_NODES = 64
+_REFINEMENTS = 2
 _HASHES_AT_ONCE = 1 << 16
 
 
@@ -80,18 +82,26 @@ def drop_near_duplicates(
 def hamming_links(prints: DataFrame, count: int, radius: int, shard_nodes: int) -> DataFrame:
     """Pairs that connect exactly what the links among `count` distinct `fingerprint`s connect."""
     masks = _cell_masks(count, radius)
-    cells = F.array(*[F.xxhash64(F.lit(m), F.col("fingerprint").bitwiseAND(m)) for m in masks])
-    nodes = prints.select("fingerprint", F.explode(cells).alias("cell"))
-    crowded = materialize(nodes.groupBy("cell").count().where(F.col("count") > shard_nodes))
-    n_crowded, crowded_nodes = crowded.agg(F.count("*"), F.sum("count")).first()
+    bundles = max(4 * shuffle_partitions(prints), count * len(masks) // shard_nodes)
+    cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    nodes, next_masks = prints, F.lit(masks)
+    for _ in range(_REFINEMENTS + 1):
+        each_mask = F.explode(next_masks.cast("array<long>")).alias("mask")
+        nodes = nodes.select("fingerprint", each_mask).withColumn("cell", cell)
+        crowded = materialize(nodes.groupBy("cell").count().where(F.col("count") > shard_nodes))
+        n_crowded, crowded_nodes = crowded.agg(F.count("*"), F.sum("count")).first()
+        nodes = nodes.join(broadcast_if_small(crowded, n_crowded), "cell", "left")
+        if not n_crowded:
+            break
+        finer = {mask: _wider_masks(mask, radius + 1, radius) for mask in masks}
+        masks = [mask for some in finer.values() for mask in some]
+        next_masks = F.when(F.isnull("count"), F.array("mask")).otherwise(lookup(finer, "mask"))
 
     # Small cells share a bundle, which is one shard; a crowded cell is a bundle of several.
-    bundles = max(4 * shuffle_partitions(prints), count * len(masks) // shard_nodes)
     bundle = F.when(F.isnull("count"), F.pmod("cell", bundles)).otherwise(F.col("cell"))
     shard = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / shard_nodes))
     trees = materialize(
-        nodes.join(broadcast_if_small(crowded, n_crowded), "cell", "left")
-        .select("cell", "fingerprint", bundle.alias("bundle"), shard.alias("shard"))
+        nodes.select("cell", "fingerprint", bundle.alias("bundle"), shard.alias("shard"))
         .groupBy("bundle", "shard")
         .applyInArrow(
             _grow,
@@ -162,9 +172,15 @@ def _cell_masks(count: int, radius: int) -> list[int]:
     blocks = radius + 1
     while count > _USUAL_CELL_NODES * 2 ** (64 * (blocks - radius) / blocks):
         blocks += 1
-    pieces = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-    masks = [sum(chosen) for chosen in combinations(pieces, blocks - radius)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    return _wider_masks(0, blocks, radius)
+
+
+def _wider_masks(mask: int, blocks: int, radius: int) -> list[int]:
+    """Deal the bits outside `mask` into blocks, and add all but `radius` of them in every way."""
+    open_bits = [1 << bit for bit in range(64) if not mask >> bit & 1]
+    pieces = [sum(open_bits[block::blocks]) for block in range(blocks)]
+    added = [sum(chosen) for chosen in combinations(pieces, blocks - radius)]
+    return (np.array(added, np.uint64).view(np.int64) | mask).tolist()
 
 
 def _grow(nodes: pa.Table) -> pa.Table:

@@ -52,7 +52,7 @@ def test_one_unchanged_row_of_each_group_stays(spark, odd_corpus):
     assert all(groups[rows.index(row)]["component_id"] == row["doc_id"] for row in left)
 
 
-@pytest.mark.parametrize("shard_nodes", [20, 4096])
+@pytest.mark.parametrize("shard_nodes", [5, 4096])
 def test_crowded_cells_and_chains_lose_no_link(spark, shard_nodes):
     draw = random.Random(5)
     crowd = {sum(1 << bit for bit in draw.sample(range(0, 60, 2), 5)) for _ in range(300)}
