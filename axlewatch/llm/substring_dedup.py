@@ -1,23 +1,17 @@
 """Removing every long string that a corpus holds more than once, by a distributed suffix sort.
 
-A *window* is `min_bytes` bytes of one document. Its *anchor* is the position in it with the least
-hash, so equal windows have the same anchor and the same *key*, the bytes that start there. It is
-therefore enough to sort the suffixes at anchors, about one position in 85, each with as much text
-on either side as its windows reach. No repeat is missed, and all matches are of bytes, not hashes.
-
-1. A bounded sample of keys gives the ranges of the sort and shows which keys are hot.
+1. `suffix_layout` chooses the suffixes through which every repeat shows, and their ranges.
 2. Tasks sort their suffixes in runs of bounded size and send each range its part, front-coded.
    Suffixes that are equal within a run are settled there and sent once.
 3. Each range merges its runs with a loser tree and reads the repeats off the shared prefixes.
+4. The spans are joined to their documents and cut out. Other documents are not shuffled.
 
-A hot key is split by content. Its windows are halved by where they start, and either half has
-more bytes in common, which make its key. That goes on until the key is no longer hot.
+No repeat is missed, and all matches are of bytes, not of hashes.
 """
 
-from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 from zlib import crc32
 
@@ -26,59 +20,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.llm.batches import eight_bytes, flat_bytes, scrambled, text_blocks
+from axlewatch.llm.batches import flat_bytes, text_blocks
 from axlewatch.llm.frames import shuffle_partitions, with_membership
+from axlewatch.llm.suffix_layout import Anchor, Layout, plan_layout
 from axlewatch.llm.suffix_runs import decode_run, encode_run, merge_runs, repeats
-from axlewatch.llm.text import doc_id, indexes, text_key, utf8
-from axlewatch.runtime import materialize
+from axlewatch.llm.text import doc_id, text_key, utf8
+from axlewatch.runtime import local_frame, materialize
 
 MIN_BYTES = 200
 RANGE_BYTES = 8 << 20
-SAMPLE_BYTES = 16 << 20
 
-_KEY_BYTES = 32
 _RUN_SUFFIXES = 100_000
-_SCAN_BYTES = 1 << 16
-_SAMPLE_BYTES_PER_RANGE = 1 << 15
-_SAMPLED_KEYS_PER_RANGE = 128
-_HOT_KEY_SAMPLES = 16
-
 _RUNS = "part int, run binary, places binary, settled binary"
 _SPAN_COLUMNS = ("owner", "text_key", "start", "end")
 _SPANS = "array<struct<start:long,end:long>>"
 
-# The text, then the first and last window start that a suffix serves, and the lowest and highest
-# that any suffix with its key could serve. The key is what all of the latter windows cover.
-Anchor = tuple[bytes, int, int, int, int]
-
 
 def remove_repeats(
-    docs: DataFrame,
-    min_bytes: int = MIN_BYTES,
-    range_bytes: int = RANGE_BYTES,
-    sample_bytes: int = SAMPLE_BYTES,
+    docs: DataFrame, min_bytes: int = MIN_BYTES, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
     """Per document: `doc_id`, `n_bytes`, the removed `spans` and the `kept` bytes.
 
     A byte is removed if it lies in a string of `min_bytes` UTF-8 bytes that also starts anywhere
     else, in the same document or another. All occurrences go, so a repeated row loses its text
     unless that is shorter. Spans are maximal, in order, from `start` up to but not including
-    `end`, and may cut a character. One range of the sort stands for `range_bytes` of text; at most
-    about `sample_bytes` reach the Spark driver to place them. Neither changes the result.
+    `end`, and may cut a character. One merge takes the suffixes of about `range_bytes` of text,
+    which does not change the result.
     """
     if not 8 <= min_bytes < 1 << 15:
         raise ValueError("min_bytes must be from 8 to 32767")
     owner = F.coalesce(doc_id(), F.lit(0)).alias("owner")
     texts = docs.select(doc_id(), owner, text_key(), utf8())
-    layout = _plan_layout(texts, min_bytes, range_bytes, sample_bytes)
+    layout = plan_layout(texts, min_bytes, range_bytes)
+    owned = texts.drop("doc_id")
+    # One more occurrence of what is repeated anyway changes nothing, and no document owns it.
+    stand_ins = [{"owner": 0, "text_key": 0, "text": text} for text in sorted(layout.common)]
+    common = local_frame(docs.sparkSession, owned.schema, stand_ins)
     spans = materialize(
-        texts.drop("doc_id")
-        .mapInArrow(partial(_sorted_runs, layout), _RUNS)
+        _sorted_runs(owned, layout)
+        .union(_sorted_runs(common, replace(layout, common=frozenset())))
         .repartitionById(shuffle_partitions(docs), "part")
         .groupBy("part")
         .applyInArrow(
             lambda runs: _merge_range(layout, runs), ", ".join(f"{c} long" for c in _SPAN_COLUMNS)
         )
+        .where("text_key != 0 OR owner != 0")
         .groupBy("owner", "text_key")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
@@ -99,144 +85,70 @@ def remove_repeats(
     return whole.union(cut)
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """Where suffixes go. A range too wide for one task is dealt over `stripes` by hash of key."""
-
-    min_bytes: int
-    hot_keys: frozenset[bytes] = frozenset()
-    splitters: tuple[bytes, ...] = ()
-    stripes: int = 1
-
-    @property
-    def key_bytes(self) -> int:
-        return max(8, min(_KEY_BYTES, self.min_bytes // 2))
-
-    def key_of(self, anchor: Anchor) -> bytes:
-        text, _, _, lowest, highest = anchor
-        return text[highest : lowest + self.min_bytes]
-
-    def part_of(self, key: bytes) -> int:
-        return bisect_right(self.splitters, key) * self.stripes + crc32(key) % self.stripes
-
-    def split(self, anchor: Anchor) -> Iterator[Anchor]:
-        """The anchor itself, or its halves for as long as their keys are hot."""
-        text, first, last, lowest, highest = anchor
-        if lowest == highest or self.key_of(anchor) not in self.hot_keys:
-            yield anchor
-            return
-        middle = (lowest + highest) // 2
-        if first <= middle:
-            yield from self.split((text, first, min(last, middle), lowest, middle))
-        if last > middle:
-            yield from self.split((text, max(first, middle + 1), last, middle + 1, highest))
-
-    def anchors(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, Anchor]]:
-        """The anchors of documents that lie end to end, each with its document's number."""
-        text, reach = data.tobytes(), self.min_bytes - self.key_bytes
-        for base in range(0, len(data) - self.min_bytes + 1, _SCAN_BYTES):
-            chosen = _least_hashes(data[base : base + _SCAN_BYTES + self.min_bytes - 1], reach + 1)
-            starts = np.arange(base, min(base + _SCAN_BYTES, len(data) - self.min_bytes + 1))
-            rows = np.searchsorted(bounds, starts, "right") - 1
-            inside = starts + self.min_bytes <= bounds[rows + 1]
-            chosen = chosen[: len(inside)] + base
-            starts, rows, chosen = starts[inside], rows[inside], chosen[inside]
-            opens = np.diff(chosen, prepend=-1) != 0
-            closes = np.diff(chosen, append=-1) != 0
-            found = np.column_stack((rows[opens], starts[opens], starts[closes], chosen[opens]))
-            for row, first, last, at in found.tolist():
-                for anchor in self.split((text, first, last, at - reach, at)):
-                    yield row, anchor
-
-
-def _least_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """For every `width` positions in a row, the first one whose eight bytes hash lowest."""
-    low_half = np.uint64(0xFFFFFFFF)
-    least = scrambled(eight_bytes(data)) & ~low_half | np.arange(len(data), dtype=np.uint64)
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-    return (least & low_half).astype(np.int64)
+def _sorted_runs(texts: DataFrame, layout: Layout) -> DataFrame:
+    # In a fixed order, a retried task cuts the same runs as its first attempt did.
+    return texts.sortWithinPartitions("text_key").mapInArrow(partial(_cut_runs, layout), _RUNS)
 
 
-def _plan_layout(texts: DataFrame, min_bytes: int, range_bytes: int, sample_bytes: int) -> _Layout:
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    parts = max(shuffle_partitions(texts), total // range_bytes)
-    wanted = min(sample_bytes, parts * _SAMPLE_BYTES_PER_RANGE)
-    piece_bytes = 10 * min_bytes
-    draw = F.pmod(F.xxhash64("text_key", "piece"), 1 << 53) / 2.0**53
-    pieces = (
-        texts.withColumn("piece", F.explode(indexes(F.ceil(F.length("text") / piece_bytes))))
-        .where(draw < wanted / total)
-        .select("text_key", F.substring("text", F.col("piece") * piece_bytes + 1, piece_bytes))
-        .distinct()
-    )
-    sample = pa.array([piece for _, piece in pieces.collect()], pa.binary())
-
-    layout = _Layout(min_bytes)
-    anchors = [anchor for _, anchor in layout.anchors(*flat_bytes(sample))]
-    while True:
-        keys = Counter(map(layout.key_of, anchors))
-        hot = {key for key, count in keys.items() if count >= _HOT_KEY_SAMPLES} - layout.hot_keys
-        if not hot:
-            break
-        layout = replace(layout, hot_keys=layout.hot_keys | hot)
-        anchors = [half for anchor in anchors for half in layout.split(anchor)]
-
-    ordered = sorted(keys)
-    ranges = max(1, min(parts, len(ordered) // _SAMPLED_KEYS_PER_RANGE))
-    splitters = tuple(ordered[len(ordered) * n // ranges] for n in range(1, ranges))
-    return replace(layout, splitters=splitters, stripes=-(-parts // ranges))
-
-
-def _sorted_runs(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    runs, held = defaultdict(_Run), 0
+def _cut_runs(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    runs = _Runs(layout)
     for block in text_blocks(batches):
         data, bounds = flat_bytes(block["text"])
         docs = list(zip(block["owner"].to_pylist(), block["text_key"].to_pylist(), bounds.tolist()))
         for row, anchor in layout.anchors(data, bounds):
-            text, first, last, _, at = anchor
-            owner, key, offset = docs[row]
-            run = runs[layout.part_of(layout.key_of(anchor))]
-            run.add(text[at : last + layout.min_bytes], text[first:at], (owner, key, at - offset))
-            held += 1
-            if held == _RUN_SUFFIXES:
-                yield _as_batch(runs)
-                runs, held = defaultdict(_Run), 0
-    if runs:
-        yield _as_batch(runs)
+            runs.add(anchor, *docs[row])
+            if runs.size >= _RUN_SUFFIXES:
+                yield runs.as_batch()
+                runs = _Runs(layout)
+    if runs.size:
+        yield runs.as_batch()
 
 
-class _Run:
-    """The suffixes that a task holds for one range, and the spans of those that it met twice.
+class _Runs:
+    """The suffixes that a task holds for each range, and the spans that it has met twice."""
 
-    Both go to that range, so a retried task tells each range the same however it cuts its runs.
-    """
+    def __init__(self, layout: Layout):
+        self.size = 0
+        self._layout = layout
+        self._by_part, self._first_spans, self._settled = defaultdict(list), {}, []
 
-    def __init__(self):
-        self._places, self._settled = {}, []
+    def add(self, anchor: Anchor, owner: int, key: int, offset: int) -> None:
+        layout = self._layout
 
-    def add(self, suffix: bytes, lead: bytes, place: tuple[int, int, int]) -> None:
-        twin = self._places.setdefault((suffix, lead), place)
-        if twin is not place:
-            for owner, key, at in (twin, place):
-                self._settled.append((owner, key, at - len(lead), at + len(suffix)))
+        def span_of(part: Anchor) -> tuple[int, int, int, int]:
+            return owner, key, part[1] - offset, part[2] + layout.min_bytes - offset
 
-    def encoded(self) -> tuple[bytes, bytes, bytes]:
-        entries, places = zip(*sorted(self._places.items()))
+        span = span_of(anchor)
+        twin = self._first_spans.setdefault(layout.stretch_of(anchor), span)
+        if twin is not span:
+            self._settled += twin, span
+            self.size += 1
+            return
+        for half in layout.split(anchor):
+            _, first, _, _, at = half
+            stretch = layout.stretch_of(half)
+            if stretch in layout.common:
+                self._settled.append(span_of(half))
+            else:
+                entry = stretch[at - first :], stretch[: at - first], (owner, key, at - offset)
+                self._by_part[layout.part_of(layout.key_of(half))].append(entry)
+            self.size += 1
+
+    def as_batch(self) -> pa.RecordBatch:
+        """A row per range with its sorted run. The settled spans ride along in even shares."""
         settled = _united(np.array(self._settled, np.int64).reshape(-1, 4))
-        return encode_run(*zip(*entries)), np.array(places, np.int64).tobytes(), settled.tobytes()
-
-
-def _as_batch(runs: dict[int, _Run]) -> pa.RecordBatch:
-    blobs = [pa.array(column, pa.binary()) for column in zip(*map(_Run.encoded, runs.values()))]
-    parts = pa.array(list(runs), pa.int32())
-    return pa.record_batch([parts, *blobs], ["part", "run", "places", "settled"])
-
-
-def _merge_range(layout: _Layout, runs: pa.Table) -> pa.Table:
+        by_part = self._by_part or {crc32(settled) % self._layout.parts: []}
+        rows = []
+        for entries, share in zip(by_part.values(), np.array_split(settled, len(by_part))):
+            suffixes, leads, places = zip(*sorted(entries)) if entries else ((), (), ())
+            located = np.array(places, np.int64).tobytes()
+            rows.append((encode_run(suffixes, leads), located, share.tobytes()))
+        blobs = [pa.array(column, pa.binary()) for column in zip(*rows)]
+        parts = pa.array(list(by_part), pa.int32())
+        return pa.record_batch([parts, *blobs], ["part", "run", "places", "settled"])
+
+
+def _merge_range(layout: Layout, runs: pa.Table) -> pa.Table:
     def numbers(name: str, width: int) -> list[np.ndarray]:
         return [np.frombuffer(blob.as_buffer(), np.int64).reshape(-1, width) for blob in runs[name]]
 

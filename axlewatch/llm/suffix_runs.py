@@ -27,7 +27,7 @@ def common_prefix(one: bytes, other: bytes, known: int = 0) -> int:
 
 def encode_run(suffixes: Sequence[bytes], leads: Sequence[bytes]) -> bytes:
     """Sorted suffixes, each without what it shares with the one before, and their leads."""
-    shared = [0, *(common_prefix(*pair) for pair in pairwise(suffixes))]
+    shared = [common_prefix(*pair) for pair in pairwise([b"", *suffixes])]
     rests = [suffix[known:] for suffix, known in zip(suffixes, shared)]
     lengths = np.array([shared, list(map(len, rests)), list(map(len, leads))], "<u2")
     body = b"".join([lengths.tobytes(), *rests, *leads])

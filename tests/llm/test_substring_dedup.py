@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from axlewatch.llm import substring_dedup
+from axlewatch.llm import substring_dedup, suffix_layout
 from axlewatch.llm.batches import flat_bytes
 from axlewatch.llm.queries import repeated_passages
 from axlewatch.llm.substring_dedup import remove_repeats
@@ -51,7 +51,8 @@ def test_a_repeat_needs_the_full_length_inside_one_document(spark):
 @pytest.mark.parametrize("min_bytes", [8, 13, 20])
 def test_texts_of_two_letters_in_many_small_runs_and_ranges(spark, monkeypatch, min_bytes):
     monkeypatch.setattr(substring_dedup, "_RUN_SUFFIXES", 150)
-    monkeypatch.setattr(substring_dedup, "_SCAN_BYTES", 101)
+    monkeypatch.setattr(suffix_layout, "_SCAN_BYTES", 101)
+    monkeypatch.setattr(suffix_layout, "_HOT_SAMPLES", 4)
     draw = random.Random(min_bytes)
     letters = "ab" if min_bytes > 8 else "ab\x00é"
     texts = ["".join(draw.choices(letters, k=draw.randrange(150))) for _ in range(120)]
@@ -64,12 +65,25 @@ def test_a_line_in_every_document_is_spread_over_the_ranges(spark):
     assert_equals_brute_force(spark, texts, 200, range_bytes=20_000)
 
     rows = frame(spark, numbered(texts)).select(text_key(), utf8())
-    layout = substring_dedup._plan_layout(rows, 200, 20_000, 100_000)
+    layout = suffix_layout.plan_layout(rows, 200, 20_000)
     anchors = layout.anchors(*flat_bytes(pa.array(texts, pa.binary())))
-    loads = Counter(layout.part_of(layout.key_of(anchor)) for _, anchor in anchors)
+    keys = [layout.key_of(half) for _, anchor in anchors for half in layout.split(anchor)]
+    loads = Counter(map(layout.part_of, keys))
     assert max(loads.values()) < 2.5 * loads.total() / len(loads)
 
 
+def test_very_common_text_is_not_sorted_yet_its_parts_are_found_elsewhere(spark):
+    copied = prose("copied", 150)
+    quotes = [f"{prose(n, 9)}{copied[40 * n :][: 195 + n]}{prose(-n, 9)}" for n in range(1, 15)]
+    texts = [copied] * 300 + quotes + ["z" * 900] * 9 + ["a" + "z" * 200]
+    assert_equals_brute_force(spark, texts, 200)
+
+    rows = frame(spark, numbered([copied] * 300)).select("doc_id", text_key(), utf8())
+    rows = rows.withColumnRenamed("doc_id", "owner")
+    runs = substring_dedup._sorted_runs(rows, suffix_layout.plan_layout(rows, 200, 20_000))
+    assert {run["places"] for run in records(runs)} == {b""}
+
+
 @given(st.lists(st.lists(st.text("ab\x00", max_size=6).map(str.encode), min_size=1), max_size=9))
 def test_the_loser_tree_sorts_and_knows_the_shared_prefixes(runs):
     encoded = [encode_run(sorted(run), sorted(run)) for run in runs]
