@@ -25,6 +25,8 @@ def text_blocks(
             cuts = np.flatnonzero(np.diff(bounds[:-1] // block_bytes)) + 1
             for first, end in pairwise([0, *cuts, len(batch)]):
                 yield batch.slice(first, end - first)
+        # Workers outlive their tasks, and Arrow would hold on to all that it ever needed at once.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,17 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.llm.text import doc_id, indexes, or_empty
-from axlewatch.runtime import materialize, scratch_folder
+from axlewatch.runtime import default_settings, materialize, scratch_folder
 
 HOT_KEYS = 10_000
 FILTER_WORDS = 1 << 21
 _COPIES_AT_ONCE = 1 << 16
+# A batch of texts on its way to Python is held several times over, all of it outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Like `materialize`, but as Parquet: smaller for wide rows, and readers can prune it."""
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.option("compression", "zstd").parquet(path)
+    with default_settings(rows.sparkSession, _SMALL_BATCHES):
+        rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

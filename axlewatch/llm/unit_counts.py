@@ -52,9 +52,12 @@ def count_units(docs: DataFrame, units: Units, learn_from: Column) -> DataFrame:
     """Every `unit` of any document, with `n_all` and `n_train`, its count where `learn_from`."""
 
     def combined(counts: list[pa.Table]) -> pa.Table:
-        grouped = pa.concat_tables(counts).group_by("unit", use_threads=False)
-        summed = grouped.aggregate([("n_all", "sum"), ("n_train", "sum")])
-        return summed.rename_columns({"n_all_sum": "n_all", "n_train_sum": "n_train"})
+        table = pa.concat_tables(counts)
+        coded = pc.dictionary_encode(table["unit"].combine_chunks())
+        sums = {name: np.zeros(len(coded.dictionary), np.int64) for name in ("n_all", "n_train")}
+        for name, total in sums.items():
+            np.add.at(total, coded.indices.to_numpy(), table[name].to_numpy())
+        return pa.table({"unit": coded.dictionary, **sums})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -115,7 +118,8 @@ def sum_over_units(
 
     schema = f"doc_id long, text_key long, n_units long, rare array<{units.kind}>"
     schema += "".join(f", {name} double" for name in values)
-    begun = stored(docs.select(doc_id(), text_key(), utf8()).mapInArrow(sum_frequent, schema), "sums")
+    texts = docs.select(doc_id(), text_key(), utf8())
+    begun = stored(texts.mapInArrow(sum_frequent, schema), "unit-sums")
     shipped.destroy()
 
     rest = (
