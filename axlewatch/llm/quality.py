@@ -36,8 +36,8 @@ def fit_quality_rules(
 ) -> DecisionList:
     """Learn rules that reject documents like those labelled 0 in `labels[column]`.
 
-    The statistics of at most `sample_rows` labelled documents reach the Spark driver. Without
-    examples of both kinds the list is empty, and only the fixed rules reject.
+    The statistics of at most `sample_rows` labelled documents are collected. Without examples of
+    both kinds the list is empty, and only the fixed rules reject.
     """
     names = (*RATIOS, "n_words")
     sample = with_statistics(labelled_sample(docs, labels, column, sample_rows), or_empty())

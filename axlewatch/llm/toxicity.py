@@ -116,7 +116,7 @@ def fit_toxicity(
     """Learn from at most `sample_rows` documents that `labels[column]` marks 1 (toxic) or 0.
 
     Of copies and near copies only one is used, or all words of a much-copied toxic text would look
-    toxic. The `lexicon_rows` most significant features, over all folds, reach the Spark driver.
+    toxic. The `lexicon_rows` most significant features, over all folds, are collected.
     Without examples of both kinds the model finds no passages.
     """
     sample = _one_per_family(labelled_sample(docs, labels, column, sample_rows))
