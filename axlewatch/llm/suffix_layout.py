@@ -22,7 +22,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.llm.batches import eight_bytes, flat_bytes, scrambled, text_blocks
@@ -123,16 +123,10 @@ def _least_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def plan_layout(texts: DataFrame, min_bytes: int, range_bytes: int) -> Layout:
+    """A layout for binary `text`s, in which a part stands for about `range_bytes` of them."""
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     parts = max(shuffle_partitions(texts), total // range_bytes)
-    piece_bytes = 10 * min_bytes
-    draw = F.pmod(F.xxhash64("text_key", "piece"), 1 << 53) / 2.0**53
-    sample = stored(
-        texts.withColumn("piece", F.explode(indexes(F.ceil(F.length("text") / piece_bytes))))
-        .where(draw < parts * _SAMPLE_BYTES_PER_RANGE / total)
-        .select(F.substring("text", F.col("piece") * piece_bytes + 1, piece_bytes).alias("text")),
-        "suffix-sample",
-    )
+    sample = _sample(texts, 10 * min_bytes, parts * _SAMPLE_BYTES_PER_RANGE / total)
 
     def most_frequent(counted: DataFrame) -> frozenset[bytes]:
         hot = counted.where(F.col("count") >= _HOT_SAMPLES).orderBy(F.desc("count"), counted[0])
@@ -159,6 +153,17 @@ def plan_layout(texts: DataFrame, min_bytes: int, range_bytes: int) -> Layout:
     return replace(layout, splitters=splitters, stripes=-(-parts // ranges))
 
 
+def _sample(texts: DataFrame, piece_bytes: int, share: float) -> DataFrame:
+    """That share of all pieces of text. They do not overlap, so a string met twice is repeated."""
+
+    def is_drawn(piece: Column) -> Column:
+        return F.pmod(F.xxhash64("text_key", piece), 1 << 53) < share * 2.0**53
+
+    pieces = F.filter(indexes(F.ceil(F.length("text") / piece_bytes)), is_drawn)
+    content = F.substring("text", F.col("piece") * piece_bytes + 1, piece_bytes).alias("text")
+    return stored(texts.withColumn("piece", F.explode(pieces)).select(content), "suffix-sample")
+
+
 def _keys(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _SCAN_BYTES):
         rows = [
