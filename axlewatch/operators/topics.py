@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from axlewatch.functions.clock import MICROS_PER_SECOND, MINUTE, event_time, period_start
 from axlewatch.operators.codec import decode, timed
 from axlewatch.operators.quantiles import nearest_rank, rank_values, value_at
-from axlewatch.operators.relational import broadcast_if_small, fields, summary_rows
+from axlewatch.operators.relational import fields, summary_rows
 from axlewatch.operators.running import with_running
 from axlewatch.operators.windows import LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS
 from axlewatch.runtime import materialize
@@ -25,25 +25,26 @@ def audit(messages: DataFrame, field: str = "vehicle_id") -> DataFrame:
     second scan instead, by a filter on their offsets.
     """
     payload = F.col("payload")
-    partitions = materialize(
-        messages.groupBy("partition_no").agg(
-            F.count("*").alias("messages"),
-            F.count_if(payload.isNull()).alias("null_payloads"),
-            F.count_if(F.contains(payload, F.lit(field.encode()))).alias(f"with_{field}"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-        )
-    )
+    partitions = materialize(partition_counts(messages, field))
     offsets = [row.first_offset for row in partitions.collect()]
     firsts = messages.where(F.col("msg_offset").isin(offsets)).select(
         "partition_no", F.col("msg_offset").alias("first_offset"), payload
     )
-    summaries = broadcast_if_small(partitions, len(offsets))
-    return firsts.join(summaries, ["partition_no", "first_offset"]).select(
+    return partitions.join(firsts, ["partition_no", "first_offset"], "left").select(
         *partitions.columns, F.hex(payload).alias("first_payload_hex")
     )
 
 
+def partition_counts(messages: DataFrame, field: str) -> DataFrame:
+    return messages.groupBy("partition_no").agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.isnull("payload")).alias("null_payloads"),
+        F.count_if(F.contains("payload", F.lit(field.encode()))).alias(f"with_{field}"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+
+
 def ingest_lag(messages: DataFrame) -> DataFrame:
     """Throughput and exact percentiles of the sender-to-broker lag, per partition and minute."""
     keys = ["partition_no", "minute_start"]

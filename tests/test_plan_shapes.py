@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from axlewatch.operators.topics import partition_counts
 from axlewatch.plans import lake, scoring, topics
+from axlewatch.sources.dataset import FleetData
 from tests.support import physical_plan
 
 
@@ -44,6 +46,14 @@ def test_the_weekly_ranking_is_cut_before_its_shuffle(spark, data_dir):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_rolling_features_never_gather_a_whole_vehicle(spark, data_dir):
-    plan = physical_plan(lake.rolling_reading_features(spark, data_dir))
+@pytest.mark.parametrize("query", [lake.rolling_reading_features, lake.vehicle_daily_mileage])
+def test_steps_between_readings_never_gather_a_whole_vehicle(spark, data_dir, query):
+    plan = physical_plan(query(spark, data_dir))
     assert not re.search(r"hashpartitioning\(vehicle_id#\d+, \d+\)", plan)
+
+
+def test_the_audit_sorts_no_payloads_and_fetches_the_first_by_a_pushed_filter(spark, data_dir):
+    counts = partition_counts(FleetData(spark, data_dir).sensor_topic.read(), "vehicle_id")
+    assert "Sort" not in physical_plan(counts)
+    plan = physical_plan(topics.topic_audit(spark, data_dir))
+    assert "PushedFilters: [In(msg_offset" in plan and "Aggregate" not in plan
