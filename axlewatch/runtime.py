@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A lake has many small files, and opening one costs far less than Spark's default assumes.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs about a millisecond each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

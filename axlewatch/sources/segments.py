@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from axlewatch.paths import create_once, holds_only, matching, path_exists, read_text
+from axlewatch.paths import create_once, has_match, holds_only, matching, path_exists, read_text
 from axlewatch.runtime import local_frame
 from axlewatch.sources.tables import Delivery, FileTable
 
@@ -105,7 +105,9 @@ class SegmentedTable:
             return
         if not snapshot.version:
             self._check_nothing_is_hidden(snapshot.segments)
-        self._merge_small(self.commit([self.write_segment(rows)], delivery=delivery))
+        segment = self.write_segment(rows)
+        has_files = has_match(self.spark, f"{self.path}/{segment.folder}", "[^_.]*")
+        self._merge_small(self.commit([segment] if has_files else [], delivery=delivery))
 
     def compact(self) -> None:
         """Merge all segments below the last tier into one."""

@@ -94,10 +94,10 @@ def test_a_write_that_would_hide_other_rows_is_refused(spark, lake):
 
 def test_small_segments_are_merged_so_a_read_stays_short(spark, lake, monkeypatch):
     monkeypatch.setattr(segments, "MERGE_WIDTH", 3)
-    for n in range(10):
+    for n in range(11):
         lake.append(readings_frame(spark, [reading(rpm=n)] if n else []))
     assert [segment.tier for segment in lake.snapshot().segments] == [2, 0]
-    assert tuples(lake.read(), "rpm") == [(n,) for n in range(1, 10)]
+    assert tuples(lake.read(), "rpm") == [(n,) for n in range(1, 11)]
     retired, files = segments.retired_folders(spark, lake.path), lake.read().inputFiles()
     assert (len(retired), len(files)) == (12, 2)
     assert not any(folder in file for folder in retired for file in files)
