@@ -74,6 +74,9 @@ def _with_history(days: DataFrame, first: date, last: date) -> DataFrame:
     each_date = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("forecast_date")
     calendar = days.select("vehicle_id").distinct().select("vehicle_id", each_date)
 
+    # A clock that was reset by years must not make its vehicle look idle since then.
+    appeared = F.min("seen_on").over(in_order.rangeBetween(-max(_LOOK_BACK_DAYS), -1))
+
     def inputs(look_back: int) -> list[Column]:
         span = in_order.rangeBetween(-look_back, -1)
 
@@ -81,7 +84,7 @@ def _with_history(days: DataFrame, first: date, last: date) -> DataFrame:
             total = F.coalesce(F.sum(value).over(span), F.lit(0.0))
             return (total + usual * _PRIOR_DAYS) / (F.count(value).over(span) + _PRIOR_DAYS)
 
-        known_days = F.greatest(F.least("age", F.lit(look_back)), F.lit(1))
+        known_days = F.least(F.date_diff("forecast_date", appeared), F.lit(look_back))
         return [
             F.log(mean(F.col("alerted").cast("int"), _USUAL_ALERT_SHARE)),
             mean("level", _USUAL_VIBRATION),
@@ -93,9 +96,9 @@ def _with_history(days: DataFrame, first: date, last: date) -> DataFrame:
     features = F.array(*[one for look_back in _LOOK_BACK_DAYS for one in inputs(look_back)])
     return (
         days.join(calendar, ["vehicle_id", "forecast_date"], "full")
-        .withColumn("age", F.date_diff("forecast_date", F.min("seen_on").over(vehicle)))
+        .withColumn("known", F.col("forecast_date") > F.min("seen_on").over(vehicle))
         .withColumn("features", features)
-        .where(F.col("forecast_date").between(first, last) & (F.col("age") > 0))
+        .where(F.col("forecast_date").between(first, last) & F.col("known"))
         .select(
             "vehicle_id",
             "forecast_date",
