@@ -36,11 +36,13 @@ def fit_quality_rules(
 ) -> DecisionList:
     """Learn rules that reject documents like those labelled 0 in `labels[column]`.
 
-    The statistics of at most `sample_rows` labelled documents are collected. Without examples of
-    both kinds the list is empty, and only the fixed rules reject.
+    The fixed rules head the list, so only documents that pass them are learnt from. The statistics
+    of at most `sample_rows` labelled ones are collected. Without examples of both kinds, only the
+    fixed rules reject.
     """
     names = (*RATIOS, "n_words")
     sample = with_statistics(labelled_sample(docs, labels, column, sample_rows), or_empty())
+    sample = sample.where(~_fails_fixed_rules())
     rows = sorted(sample.select(F.xxhash64("doc_id"), "label", *names).collect())
     table = np.array([row[1:] for row in rows], float).reshape(-1, len(names) + 1)
     return learn_decision_list(dict(zip(names, table[:, 1:].T)), table[:, 0] == 0)
@@ -133,11 +135,15 @@ def _with_repeated_windows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_repeated", confirmed["start"]).drop("_hashed", "_suspects")
 
 
-def _with_verdict(rows: DataFrame, text: Column, rules: DecisionList) -> DataFrame:
+def _fails_fixed_rules() -> Column:
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    return (F.col("n_words") < MIN_WORDS) | too_repetitive
+
+
+def _with_verdict(rows: DataFrame, text: Column, rules: DecisionList) -> DataFrame:
     return (
         with_statistics(rows, text)
-        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+        .withColumn("base_failed", _fails_fixed_rules())
         .withColumn("rule", rules.first_match())
         .withColumn("kept", ~F.col("base_failed") & F.isnull("rule"))
     )

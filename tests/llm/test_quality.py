@@ -31,7 +31,7 @@ def test_learnt_rules_judge_held_out_documents(spark, data_root):
     rules = fit_quality_rules(docs, marks.where(~in_fold(0, 4)), sample_rows=1500)
     judged = judge_quality(docs.where(in_fold(0, 4)), rules).where("NOT base_failed")
     kept = judged.join(marks, "doc_id").toPandas().groupby("quality")["kept"].mean()
-    assert kept[1] > 0.99 and kept[0] < 0.05
+    assert kept[1] > 0.998 and kept[0] < 0.05
 
 
 def test_sequential_covering_recovers_conjunctions_despite_wrong_labels():
