@@ -39,6 +39,7 @@ _SAMPLE_BYTES_PER_RANGE = 1 << 15
 _SAMPLED_KEYS_PER_RANGE = 128
 _MAX_RANGES = 1024
 _HOT_SAMPLES = 48
+_SAMPLED = "key binary, stretch binary, lowest long, highest long, count long"
 
 # The text, then the first and last window start that a suffix serves, and the lowest and highest
 # that any suffix with its key could serve. The key is what all of the latter windows cover.
@@ -77,15 +78,11 @@ class Layout:
 
     def split(self, anchor: Anchor) -> Iterator[Anchor]:
         """The anchor itself, or its halves for as long as their keys are hot."""
-        text, first, last, lowest, highest = anchor
         if self.key_of(anchor) not in self.hot_keys or self.stretch_of(anchor) in self.common:
             yield anchor
-            return
-        middle = (lowest + highest) // 2
-        if first <= middle:
-            yield from self.split((text, first, min(last, middle), lowest, middle))
-        if last > middle:
-            yield from self.split((text, max(first, middle + 1), last, middle + 1, highest))
+        else:
+            for half in _halves(anchor):
+                yield from self.split(half)
 
     def anchors(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, Anchor]]:
         """The anchors of documents that lie end to end, each with its document's number."""
@@ -110,6 +107,15 @@ class Layout:
             base = end
 
 
+def _halves(anchor: Anchor) -> Iterator[Anchor]:
+    text, first, last, lowest, highest = anchor
+    middle = (lowest + highest) // 2
+    if first <= middle:
+        yield text, first, min(last, middle), lowest, middle
+    if last > middle:
+        yield text, max(first, middle + 1), last, middle + 1, highest
+
+
 def _least_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """For every `width` positions in a row, the first one whose eight bytes hash lowest."""
     low_half = np.uint64(0xFFFFFFFF)
@@ -132,19 +138,18 @@ def plan_layout(texts: DataFrame, min_bytes: int, range_bytes: int) -> Layout:
         hot = counted.where(F.col("count") >= _HOT_SAMPLES).orderBy(F.desc("count"), counted[0])
         return frozenset(value for value, _ in hot.limit(MOST_FREQUENT).collect())
 
-    def keyed(layout: Layout) -> DataFrame:
-        return sample.mapInArrow(partial(_keys, layout), "key binary, stretch binary")
-
-    layout = Layout(min_bytes)
-    layout = replace(layout, common=most_frequent(keyed(layout).groupBy("stretch").count()))
-    for halvings_left in reversed(range(min_bytes.bit_length() + 1)):
-        keys = materialize(keyed(layout).groupBy("key").count())
-        hot_keys = most_frequent(keys.where(F.length("key") < min_bytes))
-        if not hot_keys or not halvings_left:
+    layout, copies = Layout(min_bytes), F.sum("count").alias("count")
+    anchors, keys = sample.mapInArrow(partial(_sampled_anchors, layout), _SAMPLED), None
+    while True:
+        anchors = materialize(anchors.groupBy("key", "stretch", "lowest", "highest").agg(copies))
+        common = most_frequent(anchors.select("stretch", "count"))
+        rare = anchors.where(F.col("count") < _HOT_SAMPLES)
+        hot_keys = most_frequent(rare.where("lowest < highest").groupBy("key").agg(copies))
+        layout = replace(layout, common=layout.common | common, hot_keys=layout.hot_keys | hot_keys)
+        keys = rare.select("key") if keys is None else keys.union(rare.select("key"))
+        if not hot_keys:
             break
-        layout = replace(layout, hot_keys=layout.hot_keys | hot_keys)
-    common_windows = most_frequent(keys.where(F.length("key") == min_bytes))
-    layout = replace(layout, common=layout.common | common_windows)
+        anchors = rare.mapInArrow(partial(_halved_anchors, layout), _SAMPLED)
 
     every = 1 + keys.count() // (_MAX_RANGES * _SAMPLED_KEYS_PER_RANGE)
     ordered = sorted(row.key for row in keys.where(F.xxhash64("key") % every == 0).collect())
@@ -164,13 +169,34 @@ def _sample(texts: DataFrame, piece_bytes: int, share: float) -> DataFrame:
     return stored(texts.withColumn("piece", F.explode(pieces)).select(content), "suffix-sample")
 
 
-def _keys(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sampled_anchors(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _SCAN_BYTES):
-        rows = [
-            {"key": layout.key_of(half), "stretch": stretch}
-            for _, anchor in layout.anchors(*flat_bytes(block["text"]))
-            for half in layout.split(anchor)
-            if (stretch := layout.stretch_of(half)) not in layout.common
+        anchors = layout.anchors(*flat_bytes(block["text"]))
+        yield from _as_batches(layout, [(anchor, 1) for _, anchor in anchors])
+
+
+def _halved_anchors(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        halves = [
+            (half, count)
+            for key, stretch, lowest, highest, count in zip(*batch.to_pydict().values())
+            if key in layout.hot_keys
+            for half in _halves((stretch, 0, len(stretch) - layout.min_bytes, lowest, highest))
         ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+        yield from _as_batches(layout, halves)
+
+
+def _as_batches(layout: Layout, counted: list[tuple[Anchor, int]]) -> Iterator[pa.RecordBatch]:
+    """Anchors that stand alone: each has its stretch for a text."""
+    rows = [
+        {
+            "key": layout.key_of(anchor),
+            "stretch": layout.stretch_of(anchor),
+            "lowest": anchor[3] - anchor[1],
+            "highest": anchor[4] - anchor[1],
+            "count": count,
+        }
+        for anchor, count in counted
+    ]
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
