@@ -1,7 +1,14 @@
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.corpus import odd_documents, write_folder
 
+# Beside a busy JVM, the time that an example takes says nothing about the code.
+settings.register_profile(
+    "untimed", deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
