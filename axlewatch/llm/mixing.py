@@ -2,10 +2,11 @@
 
 Each source's documents are put in a seeded order and repeated until they reach its target of
 words. That stream is cut into a whole number of blocks, the source's quota; a document belongs to
-the block in which it starts and is never cut. A binary tree over the output shards splits the
-quotas at every node by a multivariate hypergeometric draw, as a shuffle of all blocks would. A
-shard learns its share by following its own path from the root, takes that many consecutive draws
-of each source's block permutation, which no other shard takes, and shuffles them locally.
+the block in which it starts and is never cut. The `splitting_tree` partitions the quotas among the
+output shards. A shard takes its share as consecutive draws of each source's block permutation,
+which no other shard takes, and shuffles them locally.
+
+The table of sources stays distributed, so they may be as many as the hosts of a web crawl.
 """
 
 import math
@@ -15,24 +16,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from axlewatch.llm.frames import repeated, shuffle_partitions
+from axlewatch.llm.frames import attach, repeated, shuffle_partitions
+from axlewatch.llm.splitting_tree import SplittingTree
 from axlewatch.llm.text import indexes, or_empty, word_count, wrapped
-from axlewatch.operators.running import with_running
+from axlewatch.operators.relational import broadcast_if_small
+from axlewatch.operators.running import with_running, with_serial_id
 from axlewatch.runtime import local_frame, materialize
 
-MAX_SOURCES = 100_000
 BLOCK_WORDS = 1024
 SHARD_WORDS = 1 << 20
+BAND_SOURCES = 4096
+BROADCAST_SOURCES = 100_000
 
-# NumPy draws exactly from fewer than a billion items.
-_MAX_BLOCKS = 900_000_000
-_SOURCES = "source string, source_no long, source_size long, target double, quota long"
+# NumPy draws exactly from fewer than a billion items, and each source rounds its quota up.
+_MAX_BLOCKS = 500_000_000
 
-Weights = Mapping[str | None, float] | Callable[[int], float]
+Weights = Mapping[str | None, float] | Sequence[float]
+SourceJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -77,108 +81,125 @@ def plan_mix(
     block_words: int = BLOCK_WORDS,
     shard_words: int = SHARD_WORDS,
     seed: int = 42,
+    broadcast_sources: int = BROADCAST_SOURCES,
 ) -> Mix:
     """Share `volume` times the words of `docs` among the values of `source`, by weight.
 
-    `weights` maps sources to weights, 0 where absent, or is a function of a source's rank by code
-    point. Null is a source, and ranks last. No document is taken more than `max_epochs` times, and
-    one without words never is. A source misses its target by at most half its longest document.
-    The same rows and seed give the same mix. More than `MAX_SOURCES` sources are an error.
+    `weights` maps sources to weights, 0 where absent, or is a sequence that repeats over the
+    sources in order of code point. Null is a source, and ranks last. No document is taken more than
+    `max_epochs` times, and one without words never is. A source misses its target by at most half
+    its longest document. The same rows and seed give the same mix. Up to `broadcast_sources`
+    sources are broadcast and more are joined, which does not change the result.
     """
     size = word_count(or_empty("row.text")).alias("size")
-    source = F.col("row.source").cast("string").alias("source")
+    source = _source_key(F.col("row.source"))
     counted = materialize(wrapped(docs).groupBy("identity", source, size).count())
-    totals = counted.groupBy("source").agg(F.sum(F.col("size") * F.col("count")))
-    found = dict(totals.limit(MAX_SOURCES + 1).collect())
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-
-    names = sorted(found, key=lambda name: (name is None, name))
-    sizes = np.array([found[name] for name in names], np.int64)
-    shares = [weights(n) if callable(weights) else weights.get(s, 0) for n, s in enumerate(names)]
-    targets = capped_shares(volume * sizes.sum(), shares, max_epochs * sizes)
-    block_words = max(block_words, targets.sum() / _MAX_BLOCKS)
-    quotas = np.ceil(targets / block_words).astype(np.int64)
-    shards = max(1, math.ceil(targets.sum() / shard_words))
-
-    spark, schema = docs.sparkSession, StructType.fromDDL(_SOURCES)
-    columns = zip(names, range(len(names)), sizes.tolist(), targets.tolist(), quotas.tolist())
-    sources = local_frame(spark, schema, [dict(zip(schema.names, row)) for row in columns])
-    sized = repeated(counted, "count").join(
-        F.broadcast(sources.withColumnRenamed("source", "name")), F.expr("source <=> name")
-    )
-    blocks = spark.range(shards, numPartitions=min(shards, shuffle_partitions(docs))).mapInArrow(
-        partial(_blocks_of_shards, quotas, shards, seed), "shard long, source_no long, block long"
+    sources = materialize(_weighted_sources(counted, weights))
+    cap = max_epochs * F.col("source_size")
+    usable = F.sum(F.when(F.col("weight") > 0, cap))
+    sums = sources.agg(F.count("*"), F.sum("n_rows"), F.sum("source_size"), usable).first()
+    n_sources, n_docs, n_words, usable_words = (total or 0 for total in sums)
+
+    def join_sources(rows: DataFrame, by_source: DataFrame, key: str) -> DataFrame:
+        if n_sources <= broadcast_sources:
+            return rows.join(F.broadcast(by_source), key, "left").drop("n_rows")
+        return attach(rows, by_source, key, n_docs).drop("n_rows")
+
+    mixed_words = min(volume * n_words, usable_words)
+    block_words = max(block_words, mixed_words / _MAX_BLOCKS)
+    sources = (
+        sources.withColumn("target", capped_share(sources, volume * n_words, F.col("weight"), cap))
+        .withColumn("quota", F.ceil(F.col("target") / block_words))
+        .withColumn("source_rows", F.col("n_rows"))
     )
+    sized = join_sources(repeated(counted, "count"), sources, "source")
+    blocks = _blocks_of_shards(sources, max(1, math.ceil(mixed_words / shard_words)), seed)
     position = F.xxhash64(F.lit(seed), "identity", "copy", "epoch").alias("position")
-    placements = _in_blocks(sized, seed).join(blocks.hint("merge"), ["source_no", "block"])
+    taken = _in_blocks(sized, seed, join_sources)
+    placements = taken.join(blocks.hint("merge"), ["source_no", "block"])
     return Mix(docs, sized, placements.select("identity", "copy", "shard", position))
 
 
-def capped_shares(total: float, weights: Sequence[float], caps: np.ndarray) -> np.ndarray:
-    """Share `total` by weight. What exceeds a cap is shared among the rest, until none does."""
-    weights, shares = np.array(weights, float), np.zeros(len(caps))
-    rising = weights > 0
-    while rising.any():
-        shares[rising] = (total - shares[~rising].sum()) * weights[rising] / weights[rising].sum()
-        over = rising & (shares > caps)
-        if not over.any():
-            break
-        shares[over] = caps[over]
-        rising &= ~over
-    return shares
+def capped_share(rows: DataFrame, total: float, weight: Column, cap: Column) -> Column:
+    """Each row's share of `total` by weight. What exceeds a cap is shared among the rest.
 
+    All shares are one level times their weight, up to their cap. Each pass raises that level by
+    what the rows that have reached their caps leave over, until no further row does.
+    """
+    level, weighted = 0.0, rows.where(weight > 0)
+    while True:
+        is_full = cap <= level * weight
+        # A sum of decimals does not depend on the order of the rows.
+        rising = F.sum(F.when(~is_full, weight.cast("decimal(38, 18)")))
+        spent, rising_weight = weighted.agg(F.sum(F.when(is_full, cap)), rising).first()
+        raised = (total - (spent or 0)) / float(rising_weight) if rising_weight else level
+        if raised <= level:
+            return F.when(weight > 0, F.least(cap, level * weight)).otherwise(0.0)
+        level = raised
+
+
+def _source_key(name: Column) -> Column:
+    """Inside a struct, null equals null in a join."""
+    return F.struct(name.cast("string").alias("name")).alias("source")
+
+
+def _weighted_sources(counted: DataFrame, weights: Weights) -> DataFrame:
+    """Each `source` with its rank `source_no`, its `n_rows`, `source_size` and `weight`."""
+    totals = counted.groupBy("source").agg(
+        F.sum("count").alias("n_rows"), F.sum(F.col("size") * F.col("count")).alias("source_size")
+    )
+    totals = totals.withColumn("nameless", F.isnull("source.name"))
+    ranked = with_serial_id(totals, ["nameless", "source"], 0).withColumnRenamed("id", "source_no")
+    if not isinstance(weights, Mapping):
+        turn = (F.col("source_no") % len(weights)).cast("int")
+        return ranked.withColumn("weight", F.get(F.lit(list(map(float, weights))), turn))
+    schema = StructType.fromDDL("name string, weight double")
+    entries = [{"name": name, "weight": float(weight)} for name, weight in weights.items()]
+    given = local_frame(counted.sparkSession, schema, entries)
+    given = broadcast_if_small(given.select(_source_key(F.col("name")), "weight"), len(weights))
+    return ranked.join(given, "source", "left").fillna({"weight": 0.0})
+
+
+def _blocks_of_shards(sources: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The `shard` of every `block` of each `source_no`. A task takes a band and a run of shards."""
+    in_order = F.sort_array(F.collect_list(F.struct("source_no", "quota")))
+    bands = sources.groupBy(F.expr(f"source_no DIV {BAND_SOURCES} AS band")).agg(
+        in_order["quota"].alias("quotas"), F.sum("quota").alias("total")
+    )
+    totals = [total for _, total in sorted(bands.select("band", "total").collect())]
+    tasks = shuffle_partitions(sources)
+    # A band gets tasks by its share of all blocks, so that a hot source is spread over many.
+    runs = F.least(F.ceil(F.col("total") * tasks / max(sum(totals), 1)), F.lit(shards))
+    tree = SplittingTree(np.array(totals, np.int64), shards, seed)
+    return (
+        bands.select("band", "quotas", runs.alias("runs"), F.explode(indexes(runs)).alias("run"))
+        .repartitionById(
+            max(1, min(tasks, shards * len(totals))), (F.col("band") + F.col("run")).cast("int")
+        )
+        .mapInArrow(partial(_deal_blocks, tree), "shard long, source_no long, block long")
+    )
 
-def shard_draws(
-    quotas: np.ndarray, shards: int, shard: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each source, the first of the draws that `shard` takes and how many it takes.
 
-    A node's split is seeded by the node, so all shards below it arrive at the same one.
-    """
-    total, first, counts = int(quotas.sum()), np.zeros_like(quotas), quotas
-    low, high = 0, shards
-    while high - low > 1:
-        middle = (low + high) // 2
-        room = total * middle // shards - total * low // shards
-        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(counts, room)
-        if shard < middle:
-            high, counts = middle, left
-        else:
-            low, first, counts = middle, first + left, counts - left
-    return first, counts
-
-
-def _blocks_of_shards(
-    quotas: np.ndarray, shards: int, seed: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    # Documents are in random order already, so an affine permutation of their blocks is enough.
-    moduli = np.maximum(quotas, 1)
-    strides, offsets = np.random.default_rng(seed).integers(0, moduli, (2, len(moduli)))
-    while (unfit := np.gcd(strides, moduli) != 1).any():
-        strides += unfit
-    for batch in batches:
-        for shard in batch["id"].to_pylist():
-            first, counts = shard_draws(quotas, shards, shard, seed)
-            source = np.repeat(np.arange(len(counts)), counts)
-            draw = np.arange(len(source)) + (first + counts - np.cumsum(counts))[source]
-            block = (draw * strides[source] + offsets[source]) % moduli[source]
-            yield pa.record_batch(
-                {"shard": np.full(len(source), shard), "source_no": source, "block": block}
-            )
-
-
-def _in_blocks(sized: DataFrame, seed: int) -> DataFrame:
+def _deal_blocks(tree: SplittingTree, work: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in work:
+        for quotas, row in zip(batch["quotas"], batch.drop_columns("quotas").to_pylist()):
+            band, runs, run = row["band"], row["runs"], row["run"]
+            wanted = range(tree.shards * run // runs, tree.shards * (run + 1) // runs)
+            for shard, source, block in tree.blocks((band, quotas.values.to_numpy()), wanted):
+                columns = [np.full(len(block), shard), band * BAND_SOURCES + source, block]
+                yield pa.record_batch(columns, ["shard", "source_no", "block"])
+
+
+def _in_blocks(sized: DataFrame, seed: int, join_sources: SourceJoin) -> DataFrame:
     """A row for each `epoch` in which a document is taken, with its `block`.
 
     The last, partial epoch takes documents in order while they fit, and then the one other
     document that comes closest to filling the gap.
     """
     rank = F.xxhash64(F.lit(seed), "identity", "copy").alias("rank")
+    of_source = "source_no", "source_rows", "source_size", "target", "quota"
     ordered = with_running(
-        sized.where("size > 0 AND quota > 0").select(
-            "identity", "copy", "size", "source_no", "source_size", "target", "quota", rank
-        ),
+        sized.where("size > 0 AND quota > 0").select("identity", "copy", "size", *of_source, rank),
         ["source_no"],
         ["rank", "identity", "copy"],
         sums=["size"],
@@ -189,18 +210,18 @@ def _in_blocks(sized: DataFrame, seed: int) -> DataFrame:
     ordered = materialize(ordered.withColumn("room", room))
     fits = size <= F.col("room")
 
-    gaps = ordered.where(~fits & (F.col("room") > 0)).selectExpr("source_no", "room AS gap")
+    source = "source_no", F.col("source_rows").alias("n_rows")
+    gaps = ordered.where(~fits & (F.col("room") > 0)).select(*source, F.col("room").alias("gap"))
     closers = (
-        ordered.where(~fits)
-        .join(F.broadcast(gaps), "source_no")
+        join_sources(ordered.where(~fits), gaps, "source_no")
         .where(size < 2 * F.col("gap"))
-        .groupBy("source_no")
+        .groupBy(*source)
         .agg(F.min_by(before, F.struct(F.abs(size - F.col("gap")), before)).alias("closer"))
     )
     epochs = whole_epochs + (fits | before.eqNullSafe(F.col("closer"))).cast("long")
     block = F.floor((F.col("epoch") * source_size + before) / F.col("target") * F.col("quota"))
     return (
-        ordered.join(F.broadcast(closers), "source_no", "left")
+        join_sources(ordered, closers, "source_no")
         .withColumn("epoch", F.explode(indexes(epochs)))
         .withColumn("block", F.least(block, F.col("quota") - 1))
     )

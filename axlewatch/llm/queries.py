@@ -122,9 +122,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DecisionList:
 
 def weighted_mix(docs: DataFrame) -> Mix:
     """Sources weigh 5, 2, 1 in turn and share 150% of all words, in at most two epochs."""
-    return plan_mix(
-        docs, lambda rank: SOURCE_WEIGHTS[rank % len(SOURCE_WEIGHTS)], MIX_VOLUME, MAX_EPOCHS
-    )
+    return plan_mix(docs, SOURCE_WEIGHTS, MIX_VOLUME, MAX_EPOCHS)
 
 
 def token_batches(docs: DataFrame) -> DataFrame:

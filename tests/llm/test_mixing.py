@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from axlewatch.llm.mixing import capped_shares, plan_mix, shard_draws
+from axlewatch.llm.mixing import BROADCAST_SOURCES, capped_share, plan_mix
 from axlewatch.llm.queries import source_mix
+from axlewatch.llm.splitting_tree import SplittingTree
 from tests.llm.corpus import document, frame, prose, read_table, words_of
 from tests.support import records
 
@@ -65,22 +67,74 @@ def test_shards_are_even_mixes_of_whole_documents_and_reruns_agree(spark):
     assert changes > 0.6 * len(taken)
 
 
-def test_excess_is_reshared_until_no_source_is_above_its_cap():
-    assert capped_shares(100, [8, 1, 1, 0], np.array([10, 20, 500, 9])).tolist() == [10, 20, 70, 0]
-    assert capped_shares(100, [1, 1], np.array([0, 30])).tolist() == [0, 30]
+def test_too_many_sources_to_broadcast_give_the_same_mix(spark):
+    names = [f"host-{n}" for n in range(BROADCAST_SOURCES + 1)] + ["hot", None] * 30_000
+    rows = [document(n, "word " * (1 + n % 5), source=name) for n, name in enumerate(names)]
+    docs, settings = frame(spark, rows), {"volume": 1.5, "block_words": 16, "shard_words": 50_000}
+    joined, broadcast = (
+        records(plan_mix(docs, (5, 2, 1), broadcast_sources=limit, **settings).report(), "doc_id")
+        for limit in (BROADCAST_SOURCES, len(names))
+    )
+    assert joined == broadcast
+
+    sizes, taken = Counter(), Counter()
+    for name, plan in zip(names, joined, strict=True):
+        sizes[name] += plan["size"]
+        taken[name] += plan["taken"]
+    targets = plain_targets(sizes)
+    assert np.allclose([plan["target"] for plan in joined], [targets[name] for name in names])
+    assert all(abs(taken[name] - target) <= 2.5 for name, target in targets.items())
+
+
+@pytest.mark.parametrize(
+    ("weights", "caps", "expected"),
+    [([8, 1, 1, 0], [10, 20, 500, 9], [10, 20, 70, 0]), ([1, 1], [0, 30], [0, 30])],
+)
+def test_excess_is_reshared_until_no_source_is_above_its_cap(spark, weights, caps, expected):
+    rows = spark.createDataFrame(list(zip(weights, caps)), "weight long, cap long")
+    share = capped_share(rows, 100, F.col("weight"), F.col("cap"))
+    assert [row[0] for row in rows.select(share).collect()] == expected
+
+
+def shard_draws(quotas: list[int], bands: int, shards: int, shard: int, seed: int) -> np.ndarray:
+    """Every source's first draw and number of draws, as the tasks of one shard would find them."""
+    banded = np.array_split(quotas, bands)
+    tree = SplittingTree(np.array([band.sum() for band in banded]), shards, seed)
+    found = [np.zeros((2, len(band)), int) for band in banded]
+    for band in enumerate(banded):
+        for _, (sources, *draws) in tree.draws(band, range(shard, shard + 1)):
+            found[band[0]][:, sources] = draws
+    return np.hstack(found)
+
 
+QUOTAS = st.lists(st.integers(0, 500), min_size=1, max_size=6)
 
-@given(st.lists(st.integers(0, 500), min_size=1, max_size=6), st.integers(1, 20))
-def test_shards_take_even_disjoint_ranges_that_make_up_the_quotas(quotas, shards):
+
+@given(QUOTAS, st.integers(1, 3), st.integers(1, 20))
+def test_shards_take_even_disjoint_ranges_that_make_up_the_quotas(quotas, bands, shards):
     reached = np.zeros(len(quotas), int)
     for shard in range(shards):
-        first, counts = shard_draws(np.array(quotas), shards, shard, seed=1)
-        assert (first == reached).all() and abs(counts.sum() - sum(quotas) / shards) < 1
+        first, counts = shard_draws(quotas, bands, shards, shard, seed=1)
+        assert (first == reached)[counts > 0].all() and abs(counts.sum() - sum(quotas) / shards) < 1
         reached += counts
     assert reached.tolist() == quotas
 
 
-def test_a_shard_varies_as_a_draw_without_replacement_does():
-    counts = [shard_draws(np.array([300, 700]), 5, 3, seed)[1][0] for seed in range(2000)]
+@given(QUOTAS, st.integers(0, 9))
+def test_every_block_goes_to_one_shard_however_tasks_share_the_shards(quotas, cut):
+    tree, band = SplittingTree(np.array([sum(quotas)]), 9, seed=1), (0, np.array(quotas))
+
+    def dealt(wanted: range) -> list[tuple]:
+        taken = tree.blocks(band, wanted)
+        return [(*block, shard) for shard, *blocks in taken for block in zip(*blocks)]
+
+    assert dealt(range(cut)) + dealt(range(cut, 9)) == dealt(range(9))
+    every_block = [(source, block) for source, n in enumerate(quotas) for block in range(n)]
+    assert sorted(entry[:2] for entry in dealt(range(9))) == every_block
+
+
+@pytest.mark.parametrize("bands", [1, 2])
+def test_a_shard_varies_as_a_draw_without_replacement_does(bands):
+    counts = [shard_draws([300, 200, 500], bands, 5, 3, seed)[1][0] for seed in range(2000)]
     assert np.mean(counts) == pytest.approx(60, abs=0.5)
     assert np.var(counts) == pytest.approx(200 * 0.3 * 0.7 * 800 / 999, rel=0.1)
