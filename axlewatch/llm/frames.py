@@ -15,7 +15,11 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Like `materialize`, but as Parquet: smaller for wide rows, and readers can prune it."""
-    path = scratch_folder(rows.sparkSession, label)
+    return stored_at(rows, scratch_folder(rows.sparkSession, label))
+
+
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as Parquet to a new folder, and read them from there."""
     with default_settings(rows.sparkSession, _SMALL_BATCHES):
         rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
