@@ -3,15 +3,21 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder, and works on all that the
 stage before it kept. All but the last return the columns that they were given. Null texts count
 as empty, repeated rows are copies of each other, and an empty table stays empty.
+
+Run as a script, it keeps every stage's output in a folder and resumes from there after a failure.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from axlewatch.llm.commands import corpus_parser, session_for
 from axlewatch.llm.exact_dedup import drop_exact_duplicates
-from axlewatch.llm.frames import stored
 from axlewatch.llm.quality import drop_low_quality
-from axlewatch.llm.queries import documents, quality_rules, token_batches, weighted_mix
+from axlewatch.llm.queries import quality_rules, token_batches, weighted_mix
 from axlewatch.llm.simhash import drop_near_duplicates
+from axlewatch.llm.stages import run_stages
+from axlewatch.runtime import scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +56,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each through Parquet in the shared folder."""
-    docs = documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *_, last = run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "corpus"))
+    return last.rows
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages that are not finished yet, and print each one's rows and their folder."""
+    args = corpus_parser("corpus_pipeline.py", __doc__.splitlines()[0]).parse_args(argv)
+    for output in run_stages(session_for(args), STAGES, args.data, args.output):
+        print(output.name, output.rows.count(), output.path, sep="\t", flush=True)
+
+
+if __name__ == "__main__":
+    main()
