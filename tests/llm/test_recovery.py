@@ -4,13 +4,20 @@ import random
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from axlewatch.llm.exact_dedup import exact_groups
-from axlewatch.llm.queries import weighted_mix
+from axlewatch.llm.language_id import fit_languages
+from axlewatch.llm.lm_scoring import score_documents
+from axlewatch.llm.quality import fit_quality_rules, judge_quality
+from axlewatch.llm.queries import text_encoder, token_batches, weighted_mix
 from axlewatch.llm.simhash import simhash_groups
 from axlewatch.llm.substring_dedup import remove_repeats
+from axlewatch.llm.token_store import TokenStore
+from axlewatch.llm.toxicity import fit_toxicity
+from axlewatch.runtime import scratch_folder
 from tests.llm.corpus import document, frame, prose
-from tests.support import records
+from tests.support import assert_same_rows, records
 
 
 def unreliable(batches):
@@ -33,3 +40,46 @@ def test_failed_tasks_and_a_third_of_copies_leave_no_trace(spark, operator):
     docs = frame(spark, rows)
     retried = operator(docs.mapInArrow(unreliable, docs.schema))
     assert records(retried, "doc_id") == records(operator(docs), "doc_id")
+
+
+def marks(docs):
+    is_marked = F.col("doc_id") % 6 == 1
+    return docs.select("doc_id", is_marked.cast("int"), (~is_marked).cast("int")).toDF(
+        "doc_id", "toxic", "quality"
+    )
+
+
+def model_scores(docs):
+    return score_documents(docs, learn_from=F.col("doc_id") % 5 > 0)
+
+
+def languages(docs):
+    return fit_languages(docs).predict(docs)
+
+
+def toxicity(docs):
+    return fit_toxicity(docs, marks(docs)).score(docs).drop("passages")
+
+
+def quality(docs):
+    return judge_quality(docs, fit_quality_rules(docs, marks(docs)))
+
+
+def token_files(docs):
+    store = TokenStore(docs.sparkSession, scratch_folder(docs.sparkSession, "token-ids"))
+    store.write(docs, text_encoder(docs.sparkSession))
+    return store.read(as_bytes=True)
+
+
+@pytest.mark.parametrize(
+    "operator", [model_scores, languages, toxicity, quality, token_batches, token_files]
+)
+def test_failed_tasks_change_no_model_and_no_token(spark, operator):
+    rows = [document(n, prose(n if n % 3 else 0, 90)) for n in range(300)]
+    # Shouted insults and a second language, both made up for the test.
+    for row in rows[1::6]:
+        row["text"] += " GRUZZ BLARK SNORV GRUZZ"
+    for row in rows[2::6]:
+        row.update(text=prose(row["doc_id"], 90, "uk zhe pyo wox"), lang="bb")
+    docs = frame(spark, rows)
+    assert_same_rows(operator(docs.mapInArrow(unreliable, docs.schema)), operator(docs))
