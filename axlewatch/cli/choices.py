@@ -27,3 +27,9 @@ JUDGES = {
     "windows": (scoring.score_window_means, scoring.WINDOW_VERDICT),
     "alerts": (alerts.confirm_alerts, alerts.CHECKED_ALERT),
 }
+
+# Those of them that can switch to each newly promoted model while they run.
+FOLLOWERS = {
+    "readings": (scoring.score_with_promoted, scoring.VERSIONED_VERDICT),
+    "windows": (scoring.score_windows_with_promoted, scoring.VERSIONED_WINDOW_VERDICT),
+}

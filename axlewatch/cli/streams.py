@@ -5,7 +5,7 @@ from contextlib import nullcontext
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from axlewatch.cli.choices import JUDGES, WATCHERS, WIRE_FORMATS
+from axlewatch.cli.choices import FOLLOWERS, JUDGES, WATCHERS, WIRE_FORMATS
 from axlewatch.models.registry import ModelRegistry
 from axlewatch.models.shipments import ShipmentForecaster
 from axlewatch.sources.documents import DocumentStore
@@ -69,15 +69,15 @@ def judge(
     progress: ProgressLog | None = None,
 ) -> None:
     """Apply a stored forest to the sensor topic's readings, windows or vibration alerts."""
-    start, schema = JUDGES[subject]
     consumer = Consumer(topic, checkpoint, starting, None if once else every)
     if not follow:
+        start, schema = JUDGES[subject]
         query = start(consumer, registry.serving_model(version), FileTable(spark, output, schema))
-    elif subject == "readings" and version is None:
-        verdicts = SegmentedTable(spark, output, scoring.VERSIONED_VERDICT)
-        query = scoring.score_with_promoted(consumer, registry, verdicts)
+    elif subject in FOLLOWERS and version is None:
+        start, schema = FOLLOWERS[subject]
+        query = start(consumer, registry, SegmentedTable(spark, output, schema))
     else:
-        raise ValueError("--follow goes with --subject readings and without --version")
+        raise ValueError("--follow goes with --subject readings or windows, and without --version")
     _await({f"judge-{subject}": query}, progress)
 
 

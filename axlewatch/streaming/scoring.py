@@ -34,6 +34,7 @@ WINDOW_VERDICT = record(
     threshold="double",
     anomaly="boolean",
 )
+VERSIONED_WINDOW_VERDICT = record(**fields_of(WINDOW_VERDICT), model_version="long")
 REQUEST_VERDICT = record(
     request_id="long", model_version="long", isolation_score="double", anomaly="boolean"
 )
@@ -71,10 +72,18 @@ def score_window_means(
     consumer: Consumer, model: IsolationForestModel, output: FileTable
 ) -> StreamingQuery:
     """Append a `WINDOW_VERDICT` per closed window with finite means, from a model of such means."""
-    windows = with_bounds(window_means(watermarked(decode_measures(consumer.messages()))))
-    verdicts = model.transform(windows.where(is_usable(MEANS)))
-    verdicts = verdicts.withColumn("threshold", F.lit(model.getThreshold()))
-    return consumer.start(output.stream_writer(verdicts))
+    return consumer.start(output.stream_writer(_judged(model, _usable_windows(consumer))))
+
+
+def score_windows_with_promoted(
+    consumer: Consumer, registry: ModelRegistry, output: SegmentedTable
+) -> StreamingQuery:
+    """Append a `VERSIONED_WINDOW_VERDICT` per such window, from the model serving as it closes.
+
+    The state holds only means, so a promotion costs no open window any of its readings.
+    """
+    writer = per_batch(_usable_windows(consumer), _follow_promotions(registry, output))
+    return consumer.start(writer)
 
 
 def serve_requests(
@@ -113,6 +122,15 @@ def serve_requests(
     return start_query(requests.sparkSession, per_batch(requests, answer), checkpoint, every)
 
 
+def _usable_windows(consumer: Consumer) -> DataFrame:
+    windows = with_bounds(window_means(watermarked(decode_measures(consumer.messages()))))
+    return windows.where(is_usable(MEANS))
+
+
+def _judged(model: IsolationForestModel, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).withColumn("threshold", F.lit(model.getThreshold()))
+
+
 def _received() -> Column:
     return F.unix_micros("received_at")
 
@@ -134,7 +152,7 @@ def _follow_promotions(
 
     def judge(batch: DataFrame, delivery: Delivery) -> None:
         version = registry.serving_version()
-        verdicts = load(version).transform(batch).withColumn("model_version", F.lit(version))
+        verdicts = _judged(load(version), batch).withColumn("model_version", F.lit(version))
         output.write_batch(verdicts, delivery)
 
     return judge

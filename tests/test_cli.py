@@ -99,6 +99,18 @@ def test_following_streams_answer_with_the_promoted_version(spark, folder, awkwa
         assert set(tuples(spark.read.parquet(f"{folder}/{name}"), "model_version")) == {(5,)}
 
 
+def test_windows_can_follow_promotions_and_alerts_cannot(spark, folder, run):
+    run("train-windows --lake IN/raw_readings.parquet --registry OUT/models")
+    options = (
+        "--topic IN/sensor_messages.parquet --registry OUT/models --output OUT/table",
+        "--checkpoint OUT/checkpoint --starting earliest --follow --once",
+    )
+    run("judge --subject windows", *options)
+    assert set(tuples(spark.read.parquet(f"{folder}/table"), "model_version")) == {(1,)}
+    with pytest.raises(ValueError, match="--follow"):
+        run("judge --subject alerts", *options)
+
+
 @pytest.mark.parametrize("watcher", WATCHERS)
 def test_every_watcher_fills_its_output(spark, folder, run, watcher):
     topic = "shipment" if watcher.startswith("shipment") else "sensor"

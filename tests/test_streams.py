@@ -3,9 +3,12 @@ from datetime import datetime, timezone
 
 import pytest
 
+from axlewatch.jobs.training import train_on_windows
 from axlewatch.models.registry import ModelRegistry
 from axlewatch.operators.codec import decode
-from axlewatch.schemas import READING, REQUEST
+from axlewatch.schemas import MEANS, READING, REQUEST
+from axlewatch.sources.dataset import FleetData
+from axlewatch.sources.segments import SegmentedTable
 from axlewatch.sources.tables import FileTable
 from axlewatch.streaming import alerts, ingest, scoring, shipments
 from axlewatch.streaming.control import await_all
@@ -134,3 +137,27 @@ def test_a_stream_of_rows_is_published_under_new_offsets(spark, feed, table):
     published = decode(feed.topic.read(), READING)
     assert tuples(published, "rpm") == [(n,) for n in range(20)]
     assert len(set(tuples(published, "partition_no", "msg_offset"))) == 20
+
+
+def test_a_window_that_is_open_during_a_promotion_is_judged_whole_by_the_new_model(
+    spark, folder, feed, awkward_dir, data_root
+):
+    registry = ModelRegistry(spark, f"{folder}/models")
+    lakes = [FleetData(spark, data).lake for data in (awkward_dir, str(data_root / "sf0.001"))]
+    old, new = (train_on_windows(lake, registry) for lake in lakes)
+    verdicts = SegmentedTable(spark, f"{folder}/verdicts", scoring.VERSIONED_WINDOW_VERDICT)
+
+    def job(consumer):
+        return scoring.score_windows_with_promoted(consumer, registry, verdicts)
+
+    registry.promote(old)
+    feed.run(job, [reading(1, 1.0), reading(101, 2.0)])
+    registry.promote(new)
+    feed.run(job, [reading(102, 4.0), reading(200)])
+    judged = verdicts.read()
+    assert tuples(judged, "model_version", "avg_vib") == [(old, 1.0)] * 2 + [(new, 3.0)] * 2
+    assert len(set(tuples(judged, "threshold"))) == 2
+    for version in (old, new):
+        own = judged.where(judged.model_version == version)
+        expected = registry.load(version).transform(own.select(*MEANS))
+        assert tuples(own, "isolation_score") == tuples(expected, "isolation_score")
