@@ -73,6 +73,20 @@ def _lists(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), values)
 
 
+def pack(trees: pa.ListArray) -> bytes:
+    """A forest as compressed bytes, which take a fraction of the room of its nodes in a row."""
+    batch, sink = pa.record_batch([trees], ["nodes"]), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: bytes) -> pa.ListArray:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(packed, options=options).read_next_batch()["nodes"]
+
+
 class Scorer:
     """Isolation scores for one forest. Pickles as its nodes and indexes them on first use."""
 

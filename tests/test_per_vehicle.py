@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -82,6 +83,25 @@ def test_each_reading_is_judged_by_its_own_vehicles_forest(readings, models):
     assert [row[2:] for row in found if row[0] in ("new", None)] == [(None, None)] * 556
 
 
+def test_forests_cross_one_shuffle_and_only_packed(readings, models, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    score_per_vehicle(readings, models.read(), ["timestamp"], TASK_ROWS).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput .*(trees#\d+)", plan)
+    packed = re.findall(r"\) MapInArrow\n.*\nArguments: .*(trees#\d+)", plan)
+    assert len(shuffled) == 1 and shuffled == packed
+
+
+def test_a_fleet_too_large_to_broadcast_gets_the_same_verdicts(readings, models, monkeypatch):
+    def verdicts():
+        scored = score_per_vehicle(readings, models.read(), ["timestamp"], TASK_ROWS)
+        return tuples(scored, "vehicle_id", "timestamp", "isolation_score", "anomaly")
+
+    expected = verdicts()
+    monkeypatch.setattr("axlewatch.models.per_vehicle.BROADCAST_ROWS", 1)
+    assert verdicts() == expected
+
+
 def test_forests_of_a_data_folder_flag_about_their_contamination(spark, data_dir):
     fleet = FleetData(spark, data_dir)
     forests = per_vehicle_forests(spark, data_dir)
