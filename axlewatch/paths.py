@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -71,6 +72,12 @@ def is_local_path(spark: SparkSession, path: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
+def as_local_path(spark: SparkSession, path: str) -> Path:
+    """Where a path on a plain file system lies, whatever its spelling."""
+    file_system, location = _locate(spark, path)
+    return Path(file_system.makeQualified(location).toUri().getPath())
+
+
 def takes_unicode_names(spark: SparkSession, path: str) -> bool:
     """False on a plain file system if the JVM was started without a UTF-8 locale."""
     encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")

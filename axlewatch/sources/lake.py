@@ -1,7 +1,6 @@
 """The archive of raw readings: segments of Parquet, each with one folder per vehicle."""
 
 import hashlib
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import date
@@ -15,13 +14,11 @@ from axlewatch.operators.daily import DAILY_TOTALS, daily_totals
 from axlewatch.paths import has_match, path_exists, takes_unicode_names
 from axlewatch.runtime import default_settings, local_frame
 from axlewatch.schemas import READING, fields_of, record
+from axlewatch.sources.fanout import ESCAPED, NULL_FOLDER, FanOutTable, folder_name
 from axlewatch.sources.segments import Segment, SegmentedTable
 
 _STORED = record(**fields_of(READING), original_id="string")
 
-# The characters that Spark writes as %XX in a folder name, and its name for a missing value.
-_ESCAPED = r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MAX_ID_BYTES = 255 - len("vehicle_id=")
 _DIGEST_CHARS = 64
 
@@ -42,6 +39,8 @@ class RawLake(SegmentedTable):
     SHA-256 instead, its rows keep it as `original_id`, and it reads back unchanged.
     """
 
+    segment_table = FanOutTable
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _STORED, partition_by="vehicle_id")
 
@@ -111,8 +110,7 @@ class RawLake(SegmentedTable):
         """Plain ids and digests are read apart, so that a filter on the id prunes folders."""
         wanted = [parent or _BY_VEHICLE for parent in parents]
         if names:
-            escaped = [re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", n) for n in names]
-            wanted = [f"{parent}vehicle_id={name}" for parent in parents for name in escaped]
+            wanted = [parent + folder_name("vehicle_id", n) for parent in parents for n in names]
             wanted = [one for one in wanted if path_exists(self.spark, f"{self.path}/{one}")]
         if not wanted:
             return
@@ -142,10 +140,10 @@ class RawLake(SegmentedTable):
 
     def _names_a_folder(self, vehicle_id: Column) -> Column:
         size = F.octet_length(vehicle_id)
-        escaped_size = size + 2 * F.regexp_count(vehicle_id, F.lit(_ESCAPED))
+        escaped_size = size + 2 * F.regexp_count(vehicle_id, F.lit(ESCAPED))
         # The first test spares ordinary ids the pattern search.
         short = (size <= _MAX_ID_BYTES // 3) | (escaped_size <= _MAX_ID_BYTES)
-        fits = short & ~vehicle_id.contains("\0") & (vehicle_id != _NULL_FOLDER)
+        fits = short & ~vehicle_id.contains("\0") & (vehicle_id != NULL_FOLDER)
         if takes_unicode_names(self.spark, self.path):
             return fits
         return fits & (size == F.length(vehicle_id))

@@ -53,6 +53,7 @@ class SegmentedTable:
 
     # Segments of this tier are large enough to be left alone.
     last_tier: int | None = 2
+    segment_table: type[FileTable] = FileTable
 
     def __init__(
         self,
@@ -118,7 +119,7 @@ class SegmentedTable:
     def write_segment(self, rows: DataFrame, tier: int = 0) -> Segment:
         """Store rows in a new folder, which no reader sees until it is committed."""
         segment = Segment(f"segment=s{uuid.uuid4().hex}", tier)
-        FileTable(self.spark, f"{self.path}/{segment.folder}", *self._layout).append(rows)
+        self.segment_table(self.spark, f"{self.path}/{segment.folder}", *self._layout).append(rows)
         return segment
 
     def commit(
