@@ -114,9 +114,13 @@ class RawLake(SegmentedTable):
             wanted = [one for one in wanted if path_exists(self.spark, f"{self.path}/{one}")]
         if not wanted:
             return
-        # Spark would otherwise start a task per vehicle just to list its folder.
         tasks = str(2 * self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        listing = {
+            # Spark would otherwise start a task per vehicle just to list its folder.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+            # It would also try, for each folder, to read the segment's name as a number or a time.
+            "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+        }
         with default_settings(self.spark, listing):
             stored = self._scan(wanted)
         in_segments = "segment" in stored.columns

@@ -58,3 +58,12 @@ def test_a_vehicle_that_spans_many_batches_gets_one_file(spark, folder, configur
     lake.append(readings.select(READING.names))
     assert len(lake.read().inputFiles()) == 5
     assert records(lake.read(), "rpm") == records(readings.drop("id"), "rpm")
+
+
+def test_imported_history_is_one_file_per_vehicle_and_listed_without_guessing_types(spark, lake):
+    lake.append(readings_frame(spark, FLEET))
+    assert len(vehicle_files(lake)) == 5
+    # A segment name made up for the test, which a guess would take for the number 7.
+    numeric = lake.snapshot().segments[0]._replace(folder="segment=007")
+    lake.read().write.parquet(f"{lake.path}/{numeric.folder}", partitionBy="vehicle_id")
+    assert set(tuples(next(lake._scans([numeric])), "folder")) == {(numeric.folder,)}
