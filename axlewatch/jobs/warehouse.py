@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import MICROS_PER_SECOND, midnight, utc_date
-from axlewatch.operators.daily import DAY_KEY, TOTALS, daily_totals, means_of_totals
+from axlewatch.operators.daily import daily_totals, means_of_totals, merged_totals
 from axlewatch.operators.relational import without_keys_of
 from axlewatch.operators.running import with_serial_id
 from axlewatch.operators.validation import parse_snapshot_lines
@@ -31,8 +31,7 @@ def load_daily_table(lake: RawLake, daily: Table) -> None:
     readings, expired = lake.read_with_expired()
     totals = daily_totals(readings)
     if expired is not None:
-        sums = [F.sum(name).alias(name) for name in TOTALS]
-        totals = totals.unionByName(expired).groupBy(*DAY_KEY).agg(*sums)
+        totals = merged_totals(totals.unionByName(expired))
     daily.replace(totals.withColumns(means_of_totals()).select(DAILY.names))
 
 

@@ -29,17 +29,22 @@ def daily_means(readings: DataFrame) -> DataFrame:
     return days.agg(*means, F.count("*").alias("readings_count"))
 
 
-def daily_totals(readings: DataFrame) -> DataFrame:
+def daily_totals(readings: DataFrame, *further_keys: str) -> DataFrame:
     """The sums and counts behind the daily means. Unlike means, they can be added up later."""
     sums = [
         F.coalesce(F.sum(F.col(measure).cast("double")), F.lit(0.0)).alias(name)
         for measure, name in zip(MEASURES, SUMS)
     ]
     counts = [F.count(measure).alias(name) for measure, name in zip(MEASURES, COUNTS)]
-    days = with_reading_date(readings).groupBy(*DAY_KEY)
+    days = with_reading_date(readings).groupBy(*DAY_KEY, *further_keys)
     return days.agg(*sums, *counts, F.count("*").alias("readings_count"))
 
 
+def merged_totals(totals: DataFrame) -> DataFrame:
+    """Daily totals added up to one row per vehicle and day."""
+    return totals.groupBy(*DAY_KEY).agg(*[F.sum(name).alias(name) for name in TOTALS])
+
+
 def means_of_totals(names: tuple[str, ...] = DAILY_MEANS) -> dict[str, Column]:
     return {name: F.try_divide(total, count) for name, total, count in zip(names, SUMS, COUNTS)}
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import text_date
-from axlewatch.operators.daily import DAILY_TOTALS, daily_totals
+from axlewatch.operators.daily import DAILY_TOTALS, daily_totals, merged_totals
 from axlewatch.paths import has_match, path_exists, takes_unicode_names
-from axlewatch.runtime import default_settings, local_frame
+from axlewatch.runtime import default_settings, local_frame, materialize
 from axlewatch.schemas import READING, fields_of, record
 from axlewatch.sources.fanout import ESCAPED, NULL_FOLDER, FanOutTable, folder_name
 from axlewatch.sources.segments import Segment, SegmentedTable
@@ -64,17 +64,19 @@ class RawLake(SegmentedTable):
         """
         is_old = (text_date() < before).eqNullSafe(True)
         segments = self._existing().segments
-        stale_folders = {
-            row.folder
-            for scan in self._scans(segments)
-            for row in scan.where(is_old).select("folder").distinct().collect()
-        }
+        scans = [scan.select(*READING.names, "folder") for scan in self._scans(segments)]
+        if not scans:
+            return
+        stored = reduce(DataFrame.union, scans)
+        # Opening every vehicle's file is the main cost, so one pass finds segments and totals.
+        expired = stored.where(is_old).replace("", None, "vehicle_id")
+        by_segment = materialize(daily_totals(expired, "folder"))
+        stale_folders = {row.folder for row in by_segment.select("folder").distinct().collect()}
         stale = [one for one in segments if one.folder in stale_folders]
         if stale:
-            readings = self.rows_of(stale)
+            readings = stored.where(F.col("folder").isin(stale_folders)).drop("folder")
             totals = Segment(f"{_EXPIRED}{uuid.uuid4().hex}", self.last_tier)
-            expired = readings.where(is_old).replace("", None, "vehicle_id")
-            daily_totals(expired).write.parquet(f"{self.path}/{totals.folder}/totals")
+            merged_totals(by_segment).write.parquet(f"{self.path}/{totals.folder}/totals")
             kept = self.write_segment(readings.where(~is_old), self.last_tier)
             self.commit([kept, totals], stale)
 

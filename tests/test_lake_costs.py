@@ -1,5 +1,6 @@
 """What the lake's folder per vehicle costs in files and passes, which no result shows."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -67,3 +68,24 @@ def test_imported_history_is_one_file_per_vehicle_and_listed_without_guessing_ty
     numeric = lake.snapshot().segments[0]._replace(folder="segment=007")
     lake.read().write.parquet(f"{lake.path}/{numeric.folder}", partitionBy="vehicle_id")
     assert set(tuples(next(lake._scans([numeric])), "folder")) == {(numeric.folder,)}
+
+
+def test_an_expiry_lists_the_lake_once_and_reads_it_twice(spark, lake, monkeypatch):
+    for _ in range(2):
+        lake.append(readings_frame(spark, [reading(0), reading(timestamp="2025-02-01")]))
+    scan, listings, rows_read = lake._scan, [], spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+
+    def counted_scan(folders):
+        listings.append(folders)
+        return scan(folders).where(tally())
+
+    monkeypatch.setattr(lake, "_scan", counted_scan)
+    assert lake.read().count() == 4
+    one_pass, rows_read.value = rows_read.value, 0
+    listings.clear()
+    lake.expire(date(2025, 1, 2))
+    assert (len(listings), rows_read.value) == (1, 2 * one_pass)
+    kept, expired = lake.read_with_expired()
+    assert tuples(kept, "timestamp") == [("2025-02-01",)] * 2
+    assert tuples(expired, "reading_date", "readings_count") == [(date(2025, 1, 1), 2)]
