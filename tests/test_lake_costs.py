@@ -89,3 +89,14 @@ def test_an_expiry_lists_the_lake_once_and_reads_it_twice(spark, lake, monkeypat
     kept, expired = lake.read_with_expired()
     assert tuples(kept, "timestamp") == [("2025-02-01",)] * 2
     assert tuples(expired, "reading_date", "readings_count") == [(date(2025, 1, 1), 2)]
+
+
+def test_a_resumed_archive_is_plain_parquet_with_one_file_per_vehicle_and_run(spark, folder, lake):
+    locations = [None, {}, {"lat": None}, {f"key{n}": n / 7 for n in range(64)}]
+    readings = [one | {"location": locations[one["rpm"] % 4]} for one in FLEET]
+    feed = Feed(spark, folder)
+    for arrivals in (readings[:10], readings[10:], []):
+        feed.run(lambda consumer: live.archive_readings(consumer, lake), arrivals)
+    assert len(vehicle_files(lake)) == 10
+    from_root = spark.read.schema(READING).parquet(lake.path).select(READING.names)
+    assert records(from_root, "rpm") == records(readings_frame(spark, readings), "rpm")
