@@ -100,3 +100,18 @@ def test_a_resumed_archive_is_plain_parquet_with_one_file_per_vehicle_and_run(sp
     assert len(vehicle_files(lake)) == 10
     from_root = spark.read.schema(READING).parquet(lake.path).select(READING.names)
     assert records(from_root, "rpm") == records(readings_frame(spark, readings), "rpm")
+
+
+def test_each_timed_trigger_adds_one_file_per_vehicle_that_reported(spark, folder, lake):
+    feed = Feed(spark, folder)
+    feed.send(FLEET)
+    consumer = control.Consumer(feed.topic, feed.checkpoint, EARLIEST, "100 milliseconds")
+    query = live.archive_readings(consumer, lake)
+    try:
+        control.await_idle(query)
+        feed.send([reading(rpm=20)])
+        control.await_idle(query)
+    finally:
+        query.stop()
+    assert len(vehicle_files(lake)) == 6
+    assert tuples(lake.read(), "rpm") == [(n,) for n in range(21)]
