@@ -22,6 +22,9 @@ from axlewatch.sources.tables import FileTable
 ESCAPED = r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# For so few rows, dictionaries and statistics cost more time and space than they save.
+_PLAIN_ROWS = 500
+_BUFFER_BYTES = 64 << 10
 _SHARED_CODECS = ("none", "snappy", "gzip", "zstd")
 _BATCHES_PER_ROW_GROUP = 16
 
@@ -70,9 +73,11 @@ def _write_attempt(
         folder.mkdir(exist_ok=True)
         pieces = map(itemgetter(1), run)
         group = list(islice(pieces, _BATCHES_PER_ROW_GROUP))
+        large = len(group) == _BATCHES_PER_ROW_GROUP or sum(map(len, group)) > _PLAIN_ROWS
+        indexes = {"use_dictionary": large, "write_statistics": large}
         with (
-            open(folder / f"part-{number:05}-{attempt}.parquet", "xb") as file,
-            pq.ParquetWriter(file, group[0].schema, **settings) as writer,
+            open(folder / f"part-{number:05}-{attempt}.parquet", "xb", _BUFFER_BYTES) as file,
+            pq.ParquetWriter(file, group[0].schema, **settings, **indexes) as writer,
         ):
             while group:
                 writer.write_table(pa.Table.from_batches(group))

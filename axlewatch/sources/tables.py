@@ -123,8 +123,11 @@ class FileTable:
         return self._configure(self._arrange(rows).write)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(self.schema.names)
+        # Converting rebuilds every map entry by entry, even one that has the right type already.
+        if rows.schema != self.schema:
+            rows = rows.to(self.schema)
         # Rebalancing gathers a small partition into one file and splits a large one among tasks.
-        rows = rows.select(self.schema.names).to(self.schema)
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def _configure(self, writer):

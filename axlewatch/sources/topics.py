@@ -19,6 +19,8 @@ EARLIEST = "earliest"
 LATEST = "latest"
 
 _FILES_METRIC = "files"
+# One task reads a whole row group, so large ones would leave a few tasks to decode everything.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(1 << 20)}
 _POSITION = record(offsets=MapType(LongType(), LongType()), after_micros="long")
 
 
@@ -105,7 +107,7 @@ class FileTopic:
     def __init__(self, spark: SparkSession, path: str, partitions: int = 8):
         self.spark = spark
         self.partitions = partitions
-        self._log = FileTable(spark, path, MESSAGE)
+        self._log = FileTable(spark, path, MESSAGE, options=_SMALL_ROW_GROUPS)
 
     def read(self) -> DataFrame:
         return self._log.read()
@@ -114,10 +116,13 @@ class FileTopic:
         if starting not in (EARLIEST, LATEST):
             raise ValueError(f"a stream starts at {EARLIEST!r} or {LATEST!r}, not at {starting!r}")
         start = self._start(starting, checkpoint)
-        messages = self._log.read_stream()
+        messages, path = self._log.read_stream(), F.col("_metadata.file_path")
         if start:
             messages = messages.where(start.lies_ahead())
-        traced = messages.withColumn("path", F.col("_metadata.file_path"))
+        else:
+            # No row is left out, so a file's first is enough to report it.
+            path = F.when(F.col("_metadata.row_index") == 0, path)
+        traced = messages.withColumn("path", path)
         return traced.observe(_FILES_METRIC, F.collect_set("path").alias("paths")).drop("path")
 
     def publish(self, payloads: DataFrame) -> None:
