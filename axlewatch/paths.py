@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach. Nothing here changes or removes a file."""
 
+import os
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
@@ -31,6 +32,16 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """How many files and folders lie directly in `folder`; none if it is absent."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return 0
+    if is_local_path(spark, folder):
+        return len(os.listdir(as_local_path(spark, folder)))
+    return len(file_system.listStatus(location))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:

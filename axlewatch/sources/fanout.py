@@ -3,7 +3,7 @@
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
@@ -12,8 +12,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from axlewatch.paths import as_local_path, is_local_path
 from axlewatch.sources.tables import FileTable
@@ -28,6 +29,9 @@ _BUFFER_BYTES = 64 << 10
 _SHARED_CODECS = ("none", "snappy", "gzip", "zstd")
 _BATCHES_PER_ROW_GROUP = 16
 
+_SMALL_FILE_BYTES = 256 << 10
+_SMALL_FILES_PER_TASK = 512
+
 
 def folder_name(column: str, value: str | None) -> str:
     """The folder in which Spark looks for the rows with this value of a partition column."""
@@ -35,6 +39,34 @@ def folder_name(column: str, value: str | None) -> str:
     return f"{column}={escaped}"
 
 
+def read_by_path(
+    spark: SparkSession, tables: Sequence[str], schema: StructType, column: str
+) -> DataFrame:
+    """The rows of fan-out tables, each with the name of its table's `folder`.
+
+    Spark's discovery of partitions takes time with the square of their number, so `column` is
+    taken from each file's path instead. A filter on it or on `folder` still skips files unopened.
+    """
+    stored = spark.read.schema(schema).parquet(*tables, recursiveFileLookup=True)
+
+    def parent(level: int) -> Column:
+        return F.substring_index(F.substring_index("_metadata.file_path", "/", -1 - level), "/", 1)
+
+    name = F.substring_index(parent(1), "=", -1)
+    # The value was escaped for the folder's name, and that name again for the path's URI.
+    value = F.when(name.contains("%"), _unescaped(_unescaped(name))).when(name != NULL_FOLDER, name)
+    from_path = {column: value, "folder": parent(2)}
+    is_small = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
+    small, large = (stored.where(kind).withColumns(from_path) for kind in (is_small, ~is_small))
+    # By default a task gets 32 files at most, however small. Large files keep their own tasks.
+    tasks = len(stored._jdf.inputFiles()) // _SMALL_FILES_PER_TASK
+    return large.union(small.coalesce(max(tasks, 3 * spark.sparkContext.defaultParallelism)))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 class FanOutTable(FileTable):
     """A Parquet table partitioned by a text column, whose first write is cheap per folder.
 

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import text_date
 from axlewatch.operators.daily import DAILY_TOTALS, daily_totals, merged_totals
-from axlewatch.paths import has_match, path_exists, takes_unicode_names
+from axlewatch.paths import count_entries, has_match, path_exists, takes_unicode_names
 from axlewatch.runtime import default_settings, local_frame, materialize
 from axlewatch.schemas import READING, fields_of, record
-from axlewatch.sources.fanout import ESCAPED, NULL_FOLDER, FanOutTable, folder_name
+from axlewatch.sources.fanout import ESCAPED, NULL_FOLDER, FanOutTable, folder_name, read_by_path
 from axlewatch.sources.segments import Segment, SegmentedTable
 
 _STORED = record(**fields_of(READING), original_id="string")
 
 _MAX_ID_BYTES = 255 - len("vehicle_id=")
 _DIGEST_CHARS = 64
+# Spark discovers this many vehicle folders as partitions in no time worth saving.
+_FEW_FOLDERS = 2000
 
 # Layouts in which readings may already lie in a lake's folder, or be that whole folder or file.
 _BY_VEHICLE = "vehicle_id=*"
@@ -123,17 +125,24 @@ class RawLake(SegmentedTable):
             # It would also try, for each folder, to read the segment's name as a number or a time.
             "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
         }
+        whole = [f"{self.path}/{parent}" for parent in parents if parent and not names]
         with default_settings(self.spark, listing):
-            stored = self._scan(wanted)
-        in_segments = "segment" in stored.columns
-        folder = F.concat(F.lit("segment="), "segment") if in_segments else F.lit(_BY_VEHICLE)
-        stored = stored.withColumn("folder", folder)
+            if sum(count_entries(self.spark, segment) for segment in whole) > _FEW_FOLDERS:
+                stored = read_by_path(self.spark, whole, self.schema, "vehicle_id")
+            else:
+                stored = self._discovered(wanted)
         if names:
             stored = stored.where(F.col("vehicle_id").isin(*names))
         yield stored.where(F.isnull("original_id"))
         digests = stored.where(f"length(vehicle_id) = {_DIGEST_CHARS} AND original_id IS NOT NULL")
         yield digests.withColumn("vehicle_id", F.col("original_id"))
 
+    def _discovered(self, folders: Sequence[str]) -> DataFrame:
+        stored = self._scan(folders)
+        in_segments = "segment" in stored.columns
+        folder = F.concat(F.lit("segment="), "segment") if in_segments else F.lit(_BY_VEHICLE)
+        return stored.withColumn("folder", folder)
+
     def _union(self, scans: Iterator[DataFrame]) -> DataFrame:
         parts = [scan.select(READING.names) for scan in scans]
         return reduce(DataFrame.union, parts) if parts else local_frame(self.spark, READING)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.schemas import READING
 from axlewatch.sources import fanout
+from axlewatch.sources import lake as lake_module
 from axlewatch.sources.documents import JsonDocuments
 from axlewatch.sources.lake import RawLake
 from axlewatch.sources.topics import EARLIEST
@@ -115,3 +116,43 @@ def test_each_timed_trigger_adds_one_file_per_vehicle_that_reported(spark, folde
         query.stop()
     assert len(vehicle_files(lake)) == 6
     assert tuples(lake.read(), "rpm") == [(n,) for n in range(21)]
+
+
+def test_a_large_fleet_is_read_in_few_tasks_without_discovering_partitions(spark, lake, configure):
+    configure("spark.sql.files.openCostInBytes", "32m")
+    fleet = readings_frame(spark, [reading(vehicle_id=f"van-{n}", rpm=n) for n in range(2100)])
+    lake.append(fleet)
+    stored = lake.read()
+    scans = stored._jdf.queryExecution().sparkPlan().collectLeaves()
+    assert all(scans.apply(n).relation().partitionSchema().isEmpty() for n in range(scans.size()))
+    assert stored.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert records(stored, "rpm") == records(fleet, "rpm")
+
+
+def test_ids_taken_from_paths_equal_discovered_ones(spark, folder, monkeypatch):
+    lake = RawLake(spark, f"{folder}/a+b %41 lake")
+    ids = [None, "", "007", "a/b", "a=b", "a+b c", "%2F", "%", "é\u2003車", "e\u0301", "\n", "\0"]
+    ids += ["x" * 64, "x" * 300, fanout.NULL_FOLDER, "_x", ".", "a:b?#[]{}|<>`"]
+    readings = [reading(vehicle_id=one, rpm=n) for n, one in enumerate([*ids, *["busy"] * 900])]
+    lake.append(readings_frame(spark, readings))
+    discovered = records(lake.read(), "rpm")
+    monkeypatch.setattr(lake_module, "_FEW_FOLDERS", 0)
+    largest = max(file.stat().st_size for file in vehicle_files(lake))
+    monkeypatch.setattr(fanout, "_SMALL_FILE_BYTES", largest)
+    assert records(lake.read(), "rpm") == discovered
+    assert [row["vehicle_id"] for row in discovered[: len(ids)]] == [one or None for one in ids]
+
+
+def test_a_lake_read_by_paths_expires_and_skips_other_vehicles(spark, lake, monkeypatch):
+    monkeypatch.setattr(lake_module, "_FEW_FOLDERS", 0)
+    recent = [reading(vehicle_id=one, timestamp="2025-02-01") for one in ("a/b", "other")]
+    lake.append(readings_frame(spark, recent))
+    lake.append(readings_frame(spark, [reading(0), recent[0]]))
+    untouched = lake.snapshot().segments[0]
+    lake.expire(date(2025, 1, 2))
+    assert untouched in lake.snapshot().segments
+    assert tuples(lake.read(), "timestamp") == [("2025-02-01",)] * 3
+    # The other vehicle's file is corrupted for the test, so that opening it would fail.
+    (file,) = Path(lake.path).glob("segment=*/vehicle_id=other/*")
+    file.write_bytes(bytes(file.stat().st_size))
+    assert tuples(lake.read().where("vehicle_id = 'a/b'"), "vehicle_id") == [("a/b",)] * 2
