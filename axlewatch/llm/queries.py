@@ -20,7 +20,7 @@ from axlewatch.llm.text import ascii_lower, in_fold, or_empty
 from axlewatch.llm.token_store import TokenStore
 from axlewatch.llm.tokenizer import TextEncoder, vocabulary_file
 from axlewatch.llm.toxicity import fit_toxicity
-from axlewatch.runtime import scratch_folder
+from axlewatch.runtime import default_settings, scratch_folder
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
@@ -29,6 +29,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
 
+# A batch of texts is held several times outside the heap on its way to Python, so it is kept small.
+_TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is under models learnt from four fifths of the corpus."""
@@ -126,4 +129,6 @@ def weighted_mix(docs: DataFrame) -> Mix:
 
 
 def token_batches(docs: DataFrame) -> DataFrame:
-    return pack_by_length(text_encoder(docs.sparkSession).count_tokens(docs))
+    """The batch and slot of every piece. The texts are read and counted during this call."""
+    with default_settings(docs.sparkSession, _TEXT_BATCHES):
+        return pack_by_length(text_encoder(docs.sparkSession).count_tokens(docs))

@@ -21,11 +21,13 @@ from axlewatch.llm.batches import (
     flat_bytes,
     flat_values,
     list_array,
+    sums_within,
     text_blocks,
 )
 from axlewatch.llm.text import doc_id, utf8
 
 _BLOCK_BYTES = 12 << 20
+_SLICE_BYTES = 1 << 18
 _PIECES_PER_CALL = 500
 _AT_SPACE, _AT_PUNCTUATION = 1, 2
 
@@ -51,24 +53,33 @@ class TextEncoder:
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Within a task: blocks of the rows, each with the ids of its `text` and their bounds."""
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encode = self._by_piece.encode if self._by_piece else _encode_whole
-        tokenizer = None
-        for block in _gathered(batches):
-            tokenizer = tokenizer or Tokenizer.from_str(self._shipped.value)
+        for tokenizer, block in self._blocks(batches):
             ids, bounds = encode(tokenizer, block["text"])
             yield block, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def count_tokens(self, docs: DataFrame) -> DataFrame:
         """Per document: `doc_id` and `n_tokens`, the end included."""
+        count_ids = self._by_piece.count_ids if self._by_piece else _count_whole
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, _, bounds in self.encode(batches):
-                yield pa.record_batch({"doc_id": block["doc_id"], "n_tokens": np.diff(bounds)})
+            for tokenizer, block in self._blocks(batches):
+                n_tokens = count_ids(tokenizer, block["text"]) + 1
+                yield pa.record_batch({"doc_id": block["doc_id"], "n_tokens": n_tokens})
 
         return docs.select(doc_id(), utf8()).mapInArrow(count, "doc_id long, n_tokens long")
 
+    def _blocks(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[Tokenizer, pa.RecordBatch]]:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = None
+        for block in _gathered(batches):
+            tokenizer = tokenizer or Tokenizer.from_str(self._shipped.value)
+            yield tokenizer, block
+            pa.default_memory_pool().release_unused()
+
 
 class PieceEncoder(NamedTuple):
     """Encodes each distinct piece of many texts once, which gives their ids several times faster.
@@ -113,14 +124,33 @@ class PieceEncoder(NamedTuple):
         return cls(token_bytes, after.tobytes(), before.tobytes())
 
     def encode(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spellings, pieces, bounds = self._spell(tokenizer, texts)
+        ids, piece_bounds = flat_values(spellings.take(pieces))
+        return ids, piece_bounds[bounds]
+
+    def count_ids(self, tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
+        """How many ids `encode` gives each text, without the memory for laying them all out."""
+        spellings, pieces, bounds = self._spell(tokenizer, texts)
+        lengths = spellings.value_lengths().take(pieces).to_numpy()
+        return sums_within(lengths, bounds, lengths.dtype).astype(np.int64)
+
+    def _spell(
+        self, tokenizer: Tokenizer, texts: pa.Array
+    ) -> tuple[pa.Array, pa.Array, np.ndarray]:
+        """The ids of each distinct piece, all pieces as indexes into those, and their bounds."""
+        pieces, counts = zip(*map(self._split, _slices(texts)))
+        pieces = pc.dictionary_encode(pa.chunked_array(pieces)).combine_chunks()
+        pa.default_memory_pool().release_unused()
+        spellings = [self._ids_of(tokenizer, some) for some in _slices(pieces.dictionary)]
+        return pa.concat_arrays(spellings), pieces.indices, bounds_of(np.concatenate(counts))
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts, and how many each text has."""
         data, bounds = flat_bytes(texts)
         is_cut = self._cuts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pc.dictionary_encode(binary_array(data, cuts))
-        spelt = self._ids_of(tokenizer, pieces.dictionary).take(pieces.indices)
-        ids, piece_bounds = flat_values(spelt)
-        return ids, piece_bounds[np.searchsorted(cuts, bounds)]
+        return binary_array(data, cuts), np.diff(np.searchsorted(cuts, bounds))
 
     def _ids_of(self, tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
         """The library is quicker on a run of joined pieces than on each of them alone."""
@@ -150,10 +180,21 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.append(block)
         size += block.nbytes
         if size >= _BLOCK_BYTES:
-            yield pa.concat_batches(held)
-            held, size = [], 0
+            whole, held, size = pa.concat_batches(held), [], 0
+            yield whole
     if held:
-        yield pa.concat_batches(held)
+        whole, held = pa.concat_batches(held), []
+        yield whole
+
+
+def _slices(texts: pa.Array) -> list[pa.Array]:
+    """The texts a few at a time, since finding their cuts takes many times their size."""
+    blocks = text_blocks([pa.record_batch({"text": texts})], _SLICE_BYTES)
+    return [block["text"] for block in blocks] or [texts]
+
+
+def _count_whole(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
+    return np.concatenate([np.diff(_encode_whole(tokenizer, some)[1]) for some in _slices(texts)])
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

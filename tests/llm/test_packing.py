@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -7,10 +8,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from axlewatch.llm import tokenizer as encoding
 from axlewatch.llm.packing import best_boundaries, fill_batches, pack_by_length
-from axlewatch.llm.queries import VOCABULARY, length_bucket_batches
+from axlewatch.llm.queries import VOCABULARY, length_bucket_batches, text_encoder, token_batches
 from axlewatch.llm.tokenizer import vocabulary_file
-from tests.llm.corpus import frame, read_table
+from tests.llm.corpus import frame, numbered, prose, read_table
 from tests.support import records, tuples
 
 LENGTH = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
@@ -79,3 +81,32 @@ def test_filled_batches_hold_every_piece_padded_to_its_bucket(spark):
         [([5, 6], 2), ([10, 11], 2), ([10, 11], 2), ([12, 0], 1)],
         [([1, 2, 3, 4], 4), ([7, 8, 9, 0], 3)],
     ]
+
+
+def test_counting_tokens_needs_little_memory_beside_the_texts(spark, monkeypatch):
+    docs = frame(spark, [])
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda _, function, schema: function)
+    count = text_encoder(spark).count_tokens(docs)
+    texts = ["", *(prose(n, 500) for n in range(20))]
+    batch = pa.record_batch({"doc_id": range(2100), "text": pa.array(texts * 100, pa.binary())})
+    tracemalloc.start()
+    try:
+        counted = pa.Table.from_batches(count([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    tokenizer = Tokenizer.from_file(str(vocabulary_file(VOCABULARY)))
+    assert counted["n_tokens"].to_pylist() == [len(tokenizer.encode(t)) + 1 for t in texts] * 100
+    assert peak < 3 * batch.nbytes
+
+
+def test_texts_reach_the_tokenizer_in_small_batches(spark, monkeypatch):
+    gathered = encoding._gathered
+
+    def checked(batch):
+        assert batch.nbytes < 3 << 20
+        return batch
+
+    monkeypatch.setattr(encoding, "_gathered", lambda batches: gathered(map(checked, batches)))
+    docs = frame(spark, numbered([prose(0, 2000)] * 500), partitions=1)
+    assert token_batches(docs).select("doc_id").distinct().count() == 500
