@@ -64,8 +64,8 @@ def one_task_per_file(readings: DataFrame, rows_per_file: int) -> DataFrame:
 
 def retain(lake: RawLake, daily: Table, before: date) -> None:
     """Expire the readings dated before `before`, and load the daily table with all history."""
-    lake.expire(before)
-    load_daily_table(lake, daily)
+    remaining = lake.expire(before)
+    load_daily_table(lake, daily, remaining)
 
 
 def describe_partitions(compacted: FileTable) -> DataFrame:

@@ -20,18 +20,21 @@ from axlewatch.operators.windows import (
 from axlewatch.runtime import local_frame, materialize
 from axlewatch.schemas import ALERT, DAILY, FEATURES, MEANS, SCORED_WINDOW
 from axlewatch.sources.documents import DocumentStore
-from axlewatch.sources.lake import RawLake
+from axlewatch.sources.lake import RawLake, SegmentTotals
 from axlewatch.sources.tables import Table
 
 WINDOW_KEY = ("vehicle_id", "window_start")
 
 
-def load_daily_table(lake: RawLake, daily: Table) -> None:
-    """Replace the daily table with the means of all readings ever archived, expired ones too."""
-    readings, expired = lake.read_with_expired()
+def load_daily_table(lake: RawLake, daily: Table, summed: SegmentTotals | None = None) -> None:
+    """Replace the daily table with the means of all readings ever archived, expired ones too.
+
+    Segments that an earlier step has `summed` up are not read again.
+    """
+    readings, known = lake.read_with_expired(summed)
     totals = daily_totals(readings)
-    if expired is not None:
-        totals = merged_totals(totals.unionByName(expired))
+    if known is not None:
+        totals = merged_totals(totals.unionByName(known))
     daily.replace(totals.withColumns(means_of_totals()).select(DAILY.names))
 
 

@@ -10,7 +10,7 @@ from axlewatch.functions.measures import coordinates, location_size
 from axlewatch.jobs.lake import retain
 from axlewatch.jobs.warehouse import load_daily_table, repair_windows
 from axlewatch.operators.codec import decode_measures, timed
-from axlewatch.operators.daily import DAY_KEY, with_reading_date
+from axlewatch.operators.daily import DAY_KEY
 from axlewatch.plans.workspace import Workspace, utc
 from axlewatch.runtime import materialize
 from axlewatch.schemas import DAILY, MEASURES
@@ -73,10 +73,11 @@ def lake_retention(
     archive(before)
     retain(lake, daily, kept_from)
     archive(after)
-    load_daily_table(lake, daily)
+    held = lake.sum_up()
+    load_daily_table(lake, daily, held)
 
     day = F.struct(*DAY_KEY).alias("day")
-    remaining = with_reading_date(lake.read()).groupBy(day).agg(F.count("*").alias("lake_readings"))
+    remaining = held.totals.select(day, F.col("readings_count").alias("lake_readings"))
     days = daily.read().select("*", day).join(remaining, "day", "left")
     return days.drop("day").fillna({"lake_readings": 0})
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,13 @@ _WHOLE = ""
 _EXPIRED = "_expired-"
 
 
+class SegmentTotals(NamedTuple):
+    """The `DAILY_TOTALS` of the readings in `segments`, which spare a later step their scan."""
+
+    segments: list[Segment]
+    totals: DataFrame
+
+
 class RawLake(SegmentedTable):
     """Reads and writes the six fields of `READING`. Ids such as `007` stay text.
 
@@ -58,36 +66,61 @@ class RawLake(SegmentedTable):
         readings = self._union(self._scans(self._existing().segments, names))
         return readings.where(F.col("vehicle_id") == vehicle_id)
 
-    def expire(self, before: date) -> None:
+    def sum_up(self) -> SegmentTotals:
+        """Read all that the lake holds, once, into a row of totals per vehicle and day."""
+        segments = self._existing().segments
+        return SegmentTotals(segments, materialize(daily_totals(self.rows_of(segments))))
+
+    def expire(self, before: date) -> SegmentTotals | None:
         """Take out the readings with a text date before `before`, keeping their daily totals.
 
         Only segments that hold such a reading are rewritten. Readings and totals change in one
         commit, so this can be repeated after a failure, and a stream can go on writing meanwhile.
+        Returns the totals of the readings that it left, unless there was nothing to read.
         """
-        is_old = (text_date() < before).eqNullSafe(True)
+
+        def is_old(day: Column) -> Column:
+            return (day < before).eqNullSafe(True)
+
         segments = self._existing().segments
         scans = [scan.select(*READING.names, "folder") for scan in self._scans(segments)]
         if not scans:
-            return
+            return None
         stored = reduce(DataFrame.union, scans)
         # Opening every vehicle's file is the main cost, so one pass finds segments and totals.
-        expired = stored.where(is_old).replace("", None, "vehicle_id")
-        by_segment = materialize(daily_totals(expired, "folder"))
-        stale_folders = {row.folder for row in by_segment.select("folder").distinct().collect()}
+        days = materialize(daily_totals(stored, "folder"))
+        expired = is_old(F.col("reading_date"))
+        found = days.where(expired).select("folder").distinct().collect()
+        stale_folders = {row.folder for row in found}
         stale = [one for one in segments if one.folder in stale_folders]
         if stale:
-            readings = stored.where(F.col("folder").isin(stale_folders)).drop("folder")
+            is_stale = F.col("folder").isin(stale_folders)
+            # An empty id is a missing one once its segment is rewritten.
+            vehicle_id = F.nullif("vehicle_id", F.when(is_stale, ""))
+            days = days.withColumn("vehicle_id", vehicle_id)
+            readings = stored.where(is_stale).drop("folder")
             totals = Segment(f"{_EXPIRED}{uuid.uuid4().hex}", self.last_tier)
-            merged_totals(by_segment).write.parquet(f"{self.path}/{totals.folder}/totals")
-            kept = self.write_segment(readings.where(~is_old), self.last_tier)
+            merged_totals(days.where(expired)).write.parquet(f"{self.path}/{totals.folder}/totals")
+            kept = self.write_segment(readings.where(~is_old(text_date())), self.last_tier)
             self.commit([kept, totals], stale)
+            segments = [kept, *(one for one in segments if one not in stale)]
+        return SegmentTotals(segments, days.where(~expired).drop("folder"))
 
-    def read_with_expired(self) -> tuple[DataFrame, DataFrame | None]:
-        """As of one commit: the readings, and the `DAILY_TOTALS` of the expiries, if any."""
+    def read_with_expired(
+        self, summed: SegmentTotals | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """As of one commit: the readings, and the `DAILY_TOTALS` of the expiries, if any.
+
+        Readings that are `summed` up already come as totals too, unless one of their segments has
+        been retired since.
+        """
         segments = self._existing().segments
         paths = [f"{self.path}/{f}/totals" for f, _ in segments if f.startswith(_EXPIRED)]
-        expired = self.spark.read.schema(DAILY_TOTALS).parquet(*paths) if paths else None
-        return self.rows_of(segments), expired
+        totals = [self.spark.read.schema(DAILY_TOTALS).parquet(*paths)] if paths else []
+        if summed and set(summed.segments) <= set(segments):
+            segments = [one for one in segments if one not in summed.segments]
+            totals.append(summed.totals)
+        return self.rows_of(segments), reduce(DataFrame.unionByName, totals) if totals else None
 
     def write_segment(self, rows: DataFrame, tier: int = 0) -> Segment:
         vehicle_id = F.col("vehicle_id")

@@ -15,6 +15,7 @@ from axlewatch.jobs.lake import (
     retain,
     vehicle_history,
 )
+from axlewatch.jobs.warehouse import load_daily_table
 from axlewatch.operators.daily import daily_means, with_reading_date
 from axlewatch.plans.lake import lake_compaction
 from axlewatch.schemas import DAILY, READING
@@ -23,6 +24,7 @@ from axlewatch.sources.lake import RawLake
 from axlewatch.sources.tables import FileTable
 from axlewatch.streaming.live import archive_readings
 from tests.support import (
+    NAN,
     Feed,
     assert_same_rows,
     at,
@@ -126,6 +128,42 @@ def test_expiry_keeps_the_daily_table_whole_however_often_it_runs(spark, folder,
     assert untouched in lake.snapshot().segments
 
 
+@pytest.mark.parametrize("before", [date(2025, 1, 1), date(2025, 1, 2), date(2026, 1, 1)])
+def test_reused_totals_give_the_table_that_a_full_read_gives(spark, folder, lake, before):
+    odd = [reading(n * DAY, n + 0.5, one) for n in range(2) for one in (None, "", "x" * 300)]
+    odd += [reading(timestamp=None), reading(timestamp="?"), dict.fromkeys(READING.names)]
+    odd += [reading(0, NAN), reading(DAY, None, rpm=None)] * 2
+    # Only files that are not laid out by vehicle tell an empty id from a missing one.
+    readings_frame(spark, odd).write.parquet(lake.path)
+    lake.append(readings_frame(spark, odd))
+    reused, full = (FileTable(spark, f"{folder}/{name}", DAILY) for name in ("reused", "full"))
+    retain(lake, reused, before)
+    load_daily_table(lake, full)
+    assert sum(count for (count,) in tuples(full.read(), "readings_count")) == 2 * len(odd)
+    assert_same_rows(reused.read(), full.read())
+    load_daily_table(lake, reused, lake.sum_up())
+    assert_same_rows(reused.read(), full.read())
+
+
+@pytest.mark.parametrize("merged", [False, True])
+def test_readings_that_arrive_during_an_expiry_count_once(spark, folder, lake, monkeypatch, merged):
+    history, arrivals = [reading(0), reading(DAY)], [reading(0, 2.0), reading(DAY, 4.0)]
+    for one in history:
+        lake.append(readings_frame(spark, [one]))
+    writer, commit = RawLake(spark, lake.path), lake.commit
+
+    def commit_after_another_writer(*change):
+        writer.append(readings_frame(spark, arrivals))
+        if merged:
+            writer._merge(writer.snapshot().segments[1:], tier=1)
+        return commit(*change)
+
+    monkeypatch.setattr(lake, "commit", commit_after_another_writer)
+    daily = FileTable(spark, f"{folder}/daily", DAILY)
+    retain(lake, daily, date(2025, 1, 2))
+    assert_same_rows(daily.read(), daily_means(readings_frame(spark, history + arrivals)))
+
+
 def test_of_two_rewrites_of_one_segment_only_the_first_commits(spark, lake):
     lake.append(readings_frame(spark, [reading()]))
     stale = lake.snapshot().segments

@@ -7,11 +7,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from axlewatch.schemas import READING
+from axlewatch.jobs.lake import retain
+from axlewatch.plans.live import lake_retention
+from axlewatch.schemas import DAILY, READING
 from axlewatch.sources import fanout
 from axlewatch.sources import lake as lake_module
 from axlewatch.sources.documents import JsonDocuments
 from axlewatch.sources.lake import RawLake
+from axlewatch.sources.tables import FileTable
 from axlewatch.sources.topics import EARLIEST
 from axlewatch.streaming import control, live
 from tests.support import Feed, reading, readings_frame, records, tuples
@@ -92,6 +95,33 @@ def test_an_expiry_lists_the_lake_once_and_reads_it_twice(spark, lake, monkeypat
     assert tuples(expired, "reading_date", "readings_count") == [(date(2025, 1, 1), 2)]
 
 
+@pytest.mark.parametrize(("before", "passes"), [(date(2025, 1, 2), 2), (date(2025, 1, 1), 1)])
+def test_the_load_after_an_expiry_adds_no_pass(spark, folder, lake, monkeypatch, before, passes):
+    lake.append(readings_frame(spark, [reading(0), reading(timestamp="2025-02-01")]))
+    scan, rows_read = lake._scan, spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(lake, "_scan", lambda folders: scan(folders).where(tally()))
+    assert lake.read().count() == 2
+    one_pass, rows_read.value = rows_read.value, 0
+    daily = FileTable(spark, f"{folder}/daily", DAILY)
+    retain(lake, daily, before)
+    assert rows_read.value == passes * one_pass
+    assert tuples(daily.read(), "reading_date") == [(date(2025, 1, 1),), (date(2025, 2, 1),)]
+
+
+def test_retention_opens_the_lake_for_the_expiry_and_once_more(spark, awkward_dir, monkeypatch):
+    scan, listings = RawLake._scan, []
+
+    def counted_scan(lake, folders):
+        listings.append(folders)
+        return scan(lake, folders)
+
+    monkeypatch.setattr(RawLake, "_scan", counted_scan)
+    days = lake_retention(spark, awkward_dir)
+    assert len(listings) == 2
+    assert not any("segment=" in file for file in days.inputFiles())
+
+
 def test_a_resumed_archive_is_plain_parquet_with_one_file_per_vehicle_and_run(spark, folder, lake):
     locations = [None, {}, {"lat": None}, {f"key{n}": n / 7 for n in range(64)}]
     readings = [one | {"location": locations[one["rpm"] % 4]} for one in FLEET]
