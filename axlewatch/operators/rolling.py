Shuffle fewer, narrower rows in rolling_reading_features

Symptom: rolling_reading_features wrote and read 388 MB of shuffle for 0.08 GB of input.
Evidence: The shuffle for the windows took 291 MB. Every moment was first copied into the next time block and given helper columns, so 2,863,135 rows became 5,726,270.
Fix: Shuffle a vehicle's moments in stretches of twelve blocks and make the copies inside the task, so only a stretch's last block is sent twice. Readings of one instant are still summed before any shuffle, and the session's partition count is kept so that tasks do not grow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 453 -> 426 s, shuffle 4.27 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 2237 -> 1621 s, shuffle 25.77 -> 14.53 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 538 -> 398 s, shuffle 4.24 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -1,6 +1,6 @@
 """Trailing aggregates at every moment a vehicle reports."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import MICROS_PER_SECOND, period_no
@@ -8,15 +8,23 @@ from axlewatch.functions.measures import is_usable
 from axlewatch.operators.windows import WINDOW_SECONDS
 from axlewatch.schemas import MEANS, MEASURES
 
+# Longer stretches would send fewer moments twice, but more of a busy vehicle to one task.
+_BLOCKS_PER_STRETCH = 12
+
+_AGGREGATES = {"readings": F.sum, **dict.fromkeys(MEASURES, F.sum), "max_vib": F.max}
+
 
 def rolling_features(readings: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Count, means and peak vibration of a vehicle's usable readings in (t - seconds, t].
 
     Spark recomputes a sliding frame for every row, which is quadratic for a busy id. Instead, time
     is cut into blocks as long as the span, so that every span is the head of one block plus the
-    tail of the one before. Each moment is also lent to the next block, at the time it expires;
-    there, one forward and one backward running aggregate give head and tail. A task needs only
+    tail of the one before. A forward running aggregate gives the head. Each moment is then lent to
+    the next block, at the time it expires, where a backward one gives the tail. A task needs only
     two blocks of a vehicle at a time, and nothing is subtracted, so glitches leave no residue.
+
+    Blocks are shuffled in short stretches and lend within their task, so only the last block of a
+    stretch is sent twice.
     """
     moments = (
         readings.where(F.col("vehicle_id").isNotNull() & is_usable())
@@ -27,36 +35,52 @@ def rolling_features(readings: DataFrame, seconds: int = WINDOW_SECONDS) -> Data
             F.max("vibration").alias("max_vib"),
         )
     )
+    expiry = F.timestamp_micros(F.unix_micros("event_time") + seconds * MICROS_PER_SECOND)
+
+    def stretch(time: Column | str) -> Column:
+        return period_no(time, seconds * _BLOCKS_PER_STRETCH)
+
+    needed_in = F.explode(F.sequence(stretch("event_time"), stretch(expiry))).alias("_stretch")
+    # Rows double after this shuffle, so Spark must not merge its partitions by their size.
+    tasks = _unmerged_partitions(readings.sparkSession)
+    gathered = moments.select("*", needed_in).repartition(tasks, "_stretch", "vehicle_id")
+
     lent = F.col("_lent")
-    shift = F.when(lent, seconds * MICROS_PER_SECOND).otherwise(0)
-    placed = (
-        moments.withColumn("_lent", F.explode(F.lit([False, True])))
-        .withColumn("_at", F.timestamp_micros(F.unix_micros("event_time") + shift))
-        .withColumn("_block", period_no("_at", seconds))
-    )
     # The block leads because numbers sort faster than ids that share their first letters.
-    block = Window.partitionBy("_block", "vehicle_id")
+    block = Window.partitionBy("_block", "_stretch", "vehicle_id")
     so_far = (Window.unboundedPreceding, Window.currentRow)
-    head = block.orderBy("_at").rowsBetween(*so_far)
+    head = block.orderBy("event_time").rowsBetween(*so_far)
     # A moment that expires exactly at t is outside the span, so it sorts behind t.
     tail = block.orderBy(F.desc("_at"), lent).rowsBetween(*so_far)
+    heads = {f"_head_{name}": aggregate(name).over(head) for name, aggregate in _AGGREGATES.items()}
+    placed = (
+        gathered.withColumn("_block", period_no("event_time", seconds))
+        .withColumns(heads)
+        .withColumn("_lent", F.explode(F.lit([False, True])))
+        .withColumn("_at", F.when(lent, expiry).otherwise(F.col("event_time")))
+        .withColumn("_block", period_no("_at", seconds))
+        .where(stretch("_at") == F.col("_stretch"))
+    )
 
-    def parts(aggregate, name: str) -> tuple[Column, Column]:
-        return (
-            aggregate(F.when(~lent, F.col(name))).over(head),
-            aggregate(F.when(lent, F.col(name))).over(tail),
-        )
+    def parts(name: str) -> tuple[Column, Column]:
+        return F.col(f"_head_{name}"), _AGGREGATES[name](F.when(lent, F.col(name))).over(tail)
 
     def total(name: str) -> Column:
-        own, borrowed = parts(F.sum, name)
+        own, borrowed = parts(name)
         return (own + F.coalesce(borrowed, F.lit(0))).alias(name)
 
     spans = placed.select(
         "vehicle_id",
-        "event_time",
+        F.col("_at").alias("event_time"),
         lent,
         *[total(name) for name in ("readings", *MEASURES)],
-        F.greatest(*parts(F.max, "max_vib")).alias("max_vib"),
+        F.greatest(*parts("max_vib")).alias("max_vib"),
     )
     means = [F.try_divide(name, "readings").alias(mean) for name, mean in zip(MEASURES, MEANS)]
     return spans.where(~lent).select("vehicle_id", "event_time", "readings", *means, "max_vib")
+
+
+def _unmerged_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle, before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,16 +4,25 @@ import re
 
 import pytest
 
+from axlewatch.operators.codec import timed
+from axlewatch.operators.rolling import rolling_features
 from axlewatch.operators.topics import partition_counts
 from axlewatch.plans import lake, scoring, topics
 from axlewatch.sources.dataset import FleetData
-from tests.support import physical_plan
+from tests.support import physical_plan, reading, readings_frame
 
 
 def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
+def rows_shuffled(node) -> int:
+    """The rows that all shuffles wrote in a plan that has run without adaptive execution."""
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(rows_shuffled(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 @pytest.mark.parametrize("query", [lake.lake_scored_windows, lake.custom_window_scorer])
 def test_rule_scoring_is_one_pre_aggregated_shuffle_without_python(spark, data_dir, query):
     plan = physical_plan(query(spark, data_dir))
@@ -52,6 +61,22 @@ def test_steps_between_readings_never_gather_a_whole_vehicle(spark, data_dir, qu
     assert not re.search(r"hashpartitioning\(vehicle_id#\d+, \d+\)", plan)
 
 
+def test_rolling_features_send_few_moments_twice_and_a_stuck_clock_summed_up(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    readings = [*map(reading, range(1200)), *(reading(0, n / 7) for n in range(1200))]
+    features = rolling_features(timed(readings_frame(spark, readings)))
+    assert len(features.collect()) == 1200
+    assert 1200 <= rows_shuffled(features._jdf.queryExecution().executedPlan()) < 2.2 * 1200
+
+
+def test_rolling_features_spread_a_busy_vehicle_over_unmerged_partitions(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    features = rolling_features(timed(readings_frame(spark, map(reading, range(0, 7200, 3)))))
+    sizes = features.select("readings").rdd.glom().map(len).collect()
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_the_audit_sorts_no_payloads_and_fetches_the_first_by_a_pushed_filter(spark, data_dir):
     counts = partition_counts(FleetData(spark, data_dir).sensor_topic.read(), "vehicle_id")
     assert "Sort" not in physical_plan(counts)

@@ -62,6 +62,32 @@ def test_rolling_features_equal_a_look_back_from_every_moment(spark):
         assert row["avg_vib"] == pytest.approx(sum(span) / len(span), rel=1e-12)
 
 
+@pytest.mark.parametrize("seconds", [10, 7])
+def test_rolling_spans_are_whole_across_every_border_and_skip_odd_rows(spark, seconds):
+    rng, length = random.Random(2), seconds * 1_000_000
+    epoch = -round(at(0).timestamp()) * 1_000_000
+    times = [epoch + n * length + step for n in range(-40, 40) for step in (-1, 0, 1, length // 2)]
+    # Times are drawn with replacement, which leaves gaps and gives some moments several readings.
+    series = [
+        (one, time, rng.random())
+        for one in ("", "van-1")
+        for time in rng.choices(times, k=2 * len(times))
+    ]
+    series += series[::5]
+    readings = [reading(time / 1e6, vibration, one) for one, time, vibration in series]
+    readings += [reading(timestamp=clock) for clock in (None, "", "?")]
+    faults = {"vehicle_id": None, "temperature": math.inf, "vibration": NAN, "rpm": None}
+    readings += [readings[0] | {name: value} for name, value in faults.items()]
+    features = rolling_features(timed_frame(spark, readings), seconds)
+    moments = sorted({(one, time) for one, time, _ in series})
+    for row, (van, now) in zip(records(features, "vehicle_id", "event_time"), moments, strict=True):
+        span = [value for one, time, value in series if one == van and now - length < time <= now]
+        assert (row["vehicle_id"], row["event_time"]) == (van, at(now / 1e6))
+        assert (row["readings"], row["max_vib"]) == (len(span), max(span))
+        assert (row["avg_temp"], row["avg_rpm"]) == (90, 2000)
+        assert row["avg_vib"] == pytest.approx(sum(span) / len(span), rel=1e-12)
+
+
 def session_bounds(sessions):
     return [
         (seconds_of(s["session_start"]), seconds_of(s["session_end"]), s["gap_before_us"])
